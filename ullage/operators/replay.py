@@ -79,7 +79,7 @@ def _answer(columns: Arrays, bounds: np.ndarray) -> Arrays:
 def _in_turns(events: DataFrame) -> DataFrame:
     """Give crowded tank-days a ``turn`` column, and each turn the digest of its past."""
     distinct = (
-        events.groupBy(TANK, DAY, TIME, AS_OF)
+        events.groupBy(TANK, DAY, TIME, AS_OF, F.isnull("weight").alias("is_question"))
         .agg(*sums(*_WEIGHTS))
         .withColumn("tick", tick_of(AS_OF, _ARRIVAL_TICK_S))
     )
@@ -106,7 +106,7 @@ def _plan_turns(events: DataFrame) -> DataFrame:
     opens_turn = F.col("tick") == F.col("first_asked")
     return (
         events.groupBy(TANK, DAY, "tick")
-        .agg(row_count("events"), F.bool_or(F.isnull("weight")).alias("has_question"))
+        .agg(row_count("events"), F.bool_or("is_question").alias("has_question"))
         .withColumn("period", period)
         .withColumn(
             "first_asked", F.min(F.when(F.col("has_question"), F.col("tick"))).over(same_period)
