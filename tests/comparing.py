@@ -34,6 +34,11 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | pd.Data
     pd.testing.assert_frame_equal(_in_order(got), _in_order(expected), rtol=1e-10, atol=1e-8)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text: the final one, if the frame has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _in_order(table: pa.Table) -> pd.DataFrame:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])

@@ -1,15 +1,22 @@
-"""The Spark session and the folders that the tests share."""
+"""The Spark sessions and the data folders that the tests share."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tests import odd_fleet
+from tests.frames import write_tables
+from ullage.operators.slicing import MAX_GROUP_ROWS_SETTING
 from ullage.session import open_session
 
 # Havana's clocks skip and repeat the hour after midnight, which exposes any use of the zone.
 SESSION_ZONE = "America/Havana"
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,18 +26,64 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": SESSION_ZONE,
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.driver.memory": "4g",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.driver.memory": "6g",
         # Hundreds of tiny jobs end before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
     }
     session = open_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def tight(spark):
+    """A session in which a few rows count as many: days are split, joins salted, batches cut."""
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, odd_fleet.MANY_ROWS)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
     return session
 
 
+@pytest.fixture(scope="session", params=["spark", "tight"])
+def either(request):
+    """Each of the two sessions in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample fleets."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """A data folder with the tables of :mod:`tests.odd_fleet`."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_fleet.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all cases of a ``side_by_side`` test at once, since planning a job uses just one core."""
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(min(os.cpu_count(), 8)) as pool:
+            for item in pyfuncitem.session.items:
+                if item.function is test:
+                    item.stash[_OUTCOME] = pool.submit(test, **{**shared, **item.callspec.params})
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

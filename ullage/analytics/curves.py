@@ -49,9 +49,9 @@ def level_curve(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> Data
 
     The level is the decayed mean of the tank's liters that day up to and including that time.
     """
-    slicing = plan_smoothing(readings, model.time_constant_s)
+    decay = Decay(model.time_constant_s)
     calibrated = readings.select(*READING, model.liters().alias("liters"))
-    return smooth_each_row(calibrated, slicing, model.time_constant_s).select(
+    return smooth_each_row(calibrated, plan_smoothing(readings, decay), decay).select(
         *READING, DAY, "liters", round_level(F.col("smoothed_liters")).alias(LEVEL)
     )
 
@@ -84,7 +84,7 @@ def time_constant_sweep(
 
 
 def _side_by_side(readings: DataFrame, decays: dict[str, Decay], knots: Knots) -> DataFrame:
-    slicing = plan_smoothing(readings, *(decay.time_constant_s for decay in decays.values()))
+    slicing = plan_smoothing(readings, *decays.values())
     points = reading_points(readings, slicing, liters_of(F.col(VOLTAGE), knots))
     levels = [round_level(F.col(name)).alias(name) for name in decays]
     return smooth(points, slicing, decays).select(TANK, TIME, *levels)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ullage.functions.clock import HOUR_S, Moment, day_of, seconds_between, wall_clock
-from ullage.functions.columns import row_count, sums
+from ullage.functions.columns import row_count
 from ullage.functions.payloads import decode_messages, good_messages
+from ullage.operators.joins import attach
 from ullage.operators.ranks import exact_percentiles
 from ullage.schema import DAY, READING, TANK, TIME
 from ullage.sources.workspace import materialize
@@ -34,15 +35,12 @@ def availability(readings: DataFrame) -> DataFrame:
 
 def arrival_delays(readings: DataFrame) -> DataFrame:
     """Per tank, the exact median, 99th percentile and maximum of the time from reading to store."""
-    delay = F.col("delay_s")
-    delays = readings.groupBy(TANK, seconds_between(TIME, "stored_at").alias("delay_s")).agg(
-        row_count("count"), F.count_if(day_of("stored_at") > day_of(TIME)).alias("after_midnight")
-    )
+    delays = readings.withColumn("delay_s", seconds_between(TIME, "stored_at"))
     totals = delays.groupBy(TANK).agg(
-        F.sum("count").alias("readings"),
-        F.max(delay).alias("max_delay_s"),
-        F.sum(F.when(delay > HOUR_S, F.col("count")).otherwise(0)).alias("over_one_hour"),
-        *sums("after_midnight"),
+        row_count("readings"),
+        F.max("delay_s").alias("max_delay_s"),
+        F.count_if(F.col("delay_s") > HOUR_S).alias("over_one_hour"),
+        F.count_if(day_of("stored_at") > day_of(TIME)).alias("after_midnight"),
     )
     percents = {"median_delay_s": 50, "p99_delay_s": 99}
     return totals.join(exact_percentiles(delays, TANK, "delay_s", percents), TANK).select(
@@ -93,7 +91,7 @@ def consumer_stop_points(messages: DataFrame, max_broken: int = MAX_BROKEN_PER_B
 
     waiting = F.coalesce(F.col("msg_offset") >= F.col("stop_offset"), F.lit(False))
     return (
-        verdicts.join(stops, "topic_partition", "left")
+        attach(verdicts, materialize(stops, "stops"), ["topic_partition"])
         .groupBy("topic_partition")
         .agg(
             row_count("messages"),

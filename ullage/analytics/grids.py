@@ -19,7 +19,7 @@ from ullage.functions.columns import sums
 from ullage.functions.level import STANDARD_MODEL, LevelModel, level_from_weights
 from ullage.operators.asof import MATCHED_TIME, match_nearest
 from ullage.operators.neighbours import with_neighbours
-from ullage.operators.slicing import Slicing, plan_slicing
+from ullage.operators.slicing import plan_slicing
 from ullage.operators.smoothing import level_points, reading_points
 from ullage.schema import DAY, LEVEL, TANK, TIME
 
@@ -86,9 +86,8 @@ def resample_linear(
         .withColumn("tick", F.explode(F.sequence(tick_of(TIME, step_s), tick_of("reach", step_s))))
         .withColumn("grid_time", from_whole_seconds(F.col("tick") * step_s))
         .where(between | (grid_time == F.col(TIME)))
-        .select(
-            TANK, grid_time, (F.col("liters") + change).alias("liters"), between.alias("interpolated")
-        )
+        .withColumns({"liters": F.col("liters") + change, "interpolated": between})
+        .select(TANK, "grid_time", "liters", "interpolated")
     )
 
 
@@ -110,9 +109,7 @@ def answer_from_summary(summary: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``has_answer`` is exact. The level is the last of the quarter-hour that holds the exact match.
     """
-    slicing = Slicing()
-    points = slicing.partition(summary.select(TANK, F.col("last_time").alias(TIME), LEVEL))
-    answers = match_nearest(
-        distinct_requests(requests), points, slicing, [LEVEL], forward=True, same_day=True
-    )
+    points = summary.select(TANK, F.col("last_time").alias(TIME), LEVEL)
+    targets = distinct_requests(requests)
+    answers = match_nearest(targets, points, [LEVEL], forward=True, same_day=True)
     return answers.select("request_id", F.isnotnull(MATCHED_TIME).alias("has_answer"), LEVEL)

@@ -6,7 +6,7 @@ on the target's own day. It never comes from the next day.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ullage.analytics.curves import as_single_series, on_day
@@ -19,10 +19,10 @@ from ullage.functions.clock import (
     wall_clock,
 )
 from ullage.functions.level import STANDARD_MODEL, LevelModel, round_level
-from ullage.operators.asof import MATCHED_TIME, TARGET, match_nearest
+from ullage.operators.asof import MATCHED_TIME, TARGET, match_smoothed
 from ullage.operators.replay import AS_OF, levels_as_of
-from ullage.operators.smoothing import level_points
-from ullage.schema import LEVEL, TANK, TIME
+from ullage.operators.smoothing import Decay, with_point_totals
+from ullage.schema import DAY, LEVEL, TANK, TIME
 
 # What a response says when no reading matches.
 NO_DATA_MESSAGE = "No Valid Data Available"
@@ -73,11 +73,18 @@ def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
 
 
 def look_up_levels(
-    readings: DataFrame, targets: DataFrame, model: LevelModel = STANDARD_MODEL
+    readings: DataFrame,
+    targets: DataFrame,
+    model: LevelModel = STANDARD_MODEL,
+    *,
+    forward: bool = True,
+    same_day: bool = True,
 ) -> DataFrame:
     """Add ``matched_time`` and ``fuel_level``, or nulls, to rows with a tank and a ``target``."""
-    points, slicing = level_points(readings, model)
-    return match_nearest(targets, points, slicing, [LEVEL], forward=True, same_day=True)
+    totals = with_point_totals(readings, model.liters())
+    decays = {LEVEL: Decay(model.time_constant_s)}
+    matched = match_smoothed(targets, totals, decays, forward=forward, same_day=same_day)
+    return matched.withColumn(LEVEL, round_level(F.col(LEVEL)))
 
 
 def answer_requests(
@@ -92,10 +99,8 @@ def last_known_levels(
     readings: DataFrame, requests: DataFrame, model: LevelModel = STANDARD_MODEL
 ) -> DataFrame:
     """Per request, the last level at or before its target on any day, and its age in seconds."""
-    points, slicing = level_points(readings, model)
-    answers = match_nearest(
-        distinct_requests(requests), points, slicing, [LEVEL], forward=False, same_day=False
-    )
+    targets = distinct_requests(requests)
+    answers = look_up_levels(readings, targets, model, forward=False, same_day=False)
     age = seconds_between(MATCHED_TIME, TARGET)
     return answers.select("request_id", MATCHED_TIME, LEVEL, age.alias("age_s"))
 
@@ -104,16 +109,23 @@ def audit_matches(
     readings: DataFrame, requests: DataFrame, model: LevelModel = STANDARD_MODEL
 ) -> DataFrame:
     """Per request, which reading answered it and how far ahead that was, or why none did."""
-    reporting_days = readings.groupBy(TANK).agg(F.collect_set(day_of(TIME)).alias("days"))
-    outcome = (
-        F.when(F.isnotnull(MATCHED_TIME), "matched")
-        .when(F.isnull(TANK) | F.isnull(TARGET), "incomplete")
-        .when(F.isnull("days"), "no_readings")
-        .when(F.array_contains("days", day_of(TARGET)), "after_last")
-        .otherwise("empty_day")
+    targets = distinct_requests(requests).withColumn(DAY, day_of(TARGET))
+    excuse = (
+        F.when(F.col("reported"), "after_last")
+        .when(F.bool_or("reported").over(Window.partitionBy(TANK)), "empty_day")
+        .otherwise("no_readings")
     )
-    answers = look_up_levels(readings, distinct_requests(requests), model)
-    return answers.join(reporting_days, TANK, "left").select(
+    excuses = (
+        readings.select(TANK, day_of(TIME).alias(DAY), F.lit(True).alias("reported"))
+        .unionByName(targets.select(TANK, DAY).dropna(), allowMissingColumns=True)
+        .groupBy(TANK, DAY)
+        .agg(F.bool_or("reported").alias("reported"))
+        .select(TANK, DAY, excuse.alias("excuse"))
+    )
+    matched = F.when(F.isnotnull(MATCHED_TIME), "matched")
+    outcome = F.coalesce(matched, "excuse", F.lit("incomplete"))
+    answers = look_up_levels(readings, targets, model)
+    return answers.join(excuses, [TANK, DAY], "left").select(
         "request_id",
         outcome.alias("outcome"),
         MATCHED_TIME,

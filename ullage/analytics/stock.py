@@ -55,7 +55,8 @@ def low_fuel_episodes(
     judged = with_reserve(points, slicing, tanks).withColumns(
         {"low": F.col(LEVEL) < F.col("reserve_liters"), "min_level": F.col(LEVEL)}
     )
-    runs = find_runs(judged, slicing, labels=["low"], merges={"min_level": F.min}, keep=F.col("low"))
+    lowest = {"min_level": F.min}
+    runs = find_runs(judged, slicing, labels=["low"], merges=lowest, keep=F.col("low"))
     return runs.select(
         TANK, "start_time", "end_time", F.col("next_time").alias("recovered_at"), "min_level"
     )

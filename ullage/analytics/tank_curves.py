@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from ullage.functions.calibration import interpolate
 from ullage.functions.columns import row_count
 from ullage.functions.level import STANDARD_MODEL, LevelModel
-from ullage.operators.joins import join_per_tank
+from ullage.operators.joins import attach, join_per_tank
 from ullage.operators.slicing import Slicing
-from ullage.operators.smoothing import plan_smoothing, smooth_each_row
+from ullage.operators.smoothing import Decay, plan_smoothing, smooth_each_row
 from ullage.schema import READING, TANK, VOLTAGE
 
 CURVE = "curve_id"
 
+_SEGMENT_ENDS = ("from_voltage", "from_liters", "to_voltage", "to_liters")
+
 
 def check_curves(knots: DataFrame, tanks: DataFrame, readings: DataFrame) -> DataFrame:
     """Per curve: its status, and how many tanks and readings depend on it or fall outside it."""
@@ -65,12 +67,12 @@ def own_curve_levels(
     readings: DataFrame, tanks: DataFrame, knots: DataFrame, model: LevelModel = STANDARD_MODEL
 ) -> DataFrame:
     """Every reading with unrounded ``liters`` and ``smoothed_liters`` by its tank's own curve."""
-    slicing = plan_smoothing(readings, model.time_constant_s)
+    decay = Decay(model.time_constant_s)
+    slicing = plan_smoothing(readings, decay)
     keyed = slicing.with_keys(readings.select(*READING))
     columns = [*READING, "own_curve", "liters"]
     calibrated = with_own_liters(keyed, slicing, tanks, knots, model).select(columns)
-    smoothed = smooth_each_row(calibrated, slicing, model.time_constant_s)
-    return smoothed.select(*columns, "smoothed_liters")
+    return smooth_each_row(calibrated, slicing, decay).select(*columns, "smoothed_liters")
 
 
 def with_own_liters(
@@ -80,41 +82,30 @@ def with_own_liters(
     curve of two or more voltages and the model's knots apply instead.
     """
     voltage = F.col(VOLTAGE)
-    on_segment = (
-        (F.col(CURVE) == F.col("segment_curve"))
-        & (F.isnull("from_voltage") | (voltage >= F.col("from_voltage")))
-        & (F.isnull("to_voltage") | (voltage < F.col("to_voltage")))
-    )
-    ends = [F.col(name) for name in ("from_voltage", "from_liters", "to_voltage", "to_liters")]
-    liters = F.coalesce(interpolate(voltage, *ends), "from_liters", "to_liters", model.liters())
-    return (
-        join_per_tank(rows, slicing, tanks.select(TANK, CURVE))
-        .join(_segments(knots), on_segment, "left")
-        .select(*rows.columns, F.isnotnull("segment_curve").alias("own_curve"), liters.alias("liters"))
+    from_start = F.isnull("from_voltage") | (voltage >= F.col("from_voltage"))
+    until_end = F.isnull("to_voltage") | (voltage < F.col("to_voltage"))
+    own = F.coalesce(interpolate(voltage, *map(F.col, _SEGMENT_ENDS)), "from_liters", "to_liters")
+    with_curve = join_per_tank(rows, slicing, tanks.select(TANK, CURVE))
+    return attach(with_curve, _segments(knots), [CURVE], where=from_start & until_end).select(
+        *rows.columns,
+        own.isNotNull().alias("own_curve"),
+        F.coalesce(own, model.liters()).alias("liters"),
     )
 
 
 def _distinct_knots(knots: DataFrame) -> DataFrame:
-    return knots.dropna().groupBy(CURVE, VOLTAGE).agg(
-        F.when(F.min("liters") == F.max("liters"), F.min("liters"))
-        .otherwise(F.avg("liters"))
-        .alias("liters"),
-        (F.min("liters") < F.max("liters")).alias("conflicts"),
-    )
+    conflicts = F.min("liters") < F.max("liters")
+    liters = F.when(conflicts, F.avg("liters")).otherwise(F.min("liters"))
+    by_voltage = knots.dropna(subset=[VOLTAGE, "liters"]).groupBy(CURVE, VOLTAGE)
+    return by_voltage.agg(liters.alias("liters"), conflicts.alias("conflicts"))
 
 
 def _segments(knots: DataFrame) -> DataFrame:
     """The stretches between a curve's knots, and an open-ended one beyond each end."""
     rising = Window.partitionBy(CURVE).orderBy(VOLTAGE)
     knot = F.struct(VOLTAGE, "liters")
-    linked = _distinct_knots(knots).select(
-        CURVE,
-        F.lag(knot).over(rising).alias("below"),
-        knot.alias("knot"),
-        F.lead(knot).over(rising).alias("above"),
-    ).dropna(how="all", subset=["below", "above"])
+    around = {"below": F.lag(knot).over(rising), "knot": knot, "above": F.lead(knot).over(rising)}
+    linked = _distinct_knots(knots).withColumns(around).dropna(how="all", subset=["below", "above"])
     upward = linked.select(CURVE, "knot", "above")
     from_below = linked.where(F.isnull("below")).select(CURVE, "below", "knot")
-    return upward.union(from_below).select(CURVE, "knot.*", "above.*").toDF(
-        "segment_curve", "from_voltage", "from_liters", "to_voltage", "to_liters"
-    )
+    return upward.union(from_below).select(CURVE, "knot.*", "above.*").toDF(CURVE, *_SEGMENT_ENDS)

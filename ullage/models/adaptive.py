@@ -17,11 +17,11 @@ from ullage.models.regimes import DRIVING, PARKED, describe_points, with_regime
 from ullage.models.ridge import fit_ridge, prediction
 from ullage.operators import kalman
 from ullage.operators.asof import TARGET, match_nearest
-from ullage.operators.joins import join_per_tank
+from ullage.operators.joins import attach, join_per_tank
 from ullage.operators.slicing import Slicing, plan_slicing
 from ullage.operators.smoothing import reading_points
 from ullage.operators.steady import REFILL_LITERS
-from ullage.schema import TANK, TIME
+from ullage.schema import TANK
 from ullage.sources.workspace import materialize
 
 # Square liters per second to start from, and the factors on them that hand measurements choose
@@ -89,18 +89,18 @@ def _choose_factors(observed: DataFrame, slicing: Slicing, checks: DataFrame) ->
     A straight line per tank is taken off the misses first: a wrong curve is no fault of the filter.
     """
     scales = [(factor, 1.0) for factor in _FACTORS]
-    trials = slicing.partition(kalman.filter_trials(observed, slicing, scales, keep=["motion"]))
+    trials = kalman.filter_trials(observed, slicing, scales, keep=["motion"])
     targets = plausible_checks(checks, "checked_at").withColumn(TARGET, F.col("checked_at"))
-    matched = match_nearest(
-        targets, trials, slicing, ["motion", "trials"], forward=False, same_day=True
-    ).select(TANK, "motion", "measured_liters", F.posexplode("trials").alias("trial", "liters"))
-    tried = materialize(matched, "filter-trials")
+    matched = match_nearest(targets, trials, ["motion", "trials"], forward=False, same_day=True)
+    each_trial = F.posexplode("trials").alias("trial", "liters")
+    tried = materialize(matched.select(TANK, "motion", "measured_liters", each_trial), "trials")
 
     line = {"offset": F.lit(1.0), "gain": F.col("liters") / 40 - 1}
     miss = F.col("measured_liters") - F.col("liters")
     lines = fit_ridge(tried.where(F.abs(miss) < 3 * REFILL_LITERS), [TANK], line, miss, penalty=1.0)
     error = clamped(F.abs(miss - prediction(line)), 0, _WORST_MISS_LITERS)
-    scores = tried.join(lines, TANK).groupBy("motion", "trial").agg(F.avg(error).alias("error"))
+    fitted = attach(tried, lines, [TANK], "inner")
+    scores = fitted.groupBy("motion", "trial").agg(F.avg(error).alias("error"))
     best = scores.groupBy("motion").agg(F.min_by("trial", F.struct(F.round("error", 6), "trial")))
     chosen = dict(best.collect())
     return {motion: _FACTORS[chosen.get(motion, 0)] for motion in _PROCESS_NOISE}

@@ -44,7 +44,10 @@ _IDLE_SPAN_HOURS = 3
 
 
 def score_tank_days(
-    readings: DataFrame, threshold: float = 6.0, min_days: int = 7, model: LevelModel = STANDARD_MODEL
+    readings: DataFrame,
+    threshold: float = 6.0,
+    min_days: int = 7,
+    model: LevelModel = STANDARD_MODEL,
 ) -> DataFrame:
     """One row per tank-day with its signals, its ``score`` and, if ``abnormal``, a ``suspicion``.
 

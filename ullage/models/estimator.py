@@ -14,14 +14,10 @@ from ullage.functions.clock import DAY_S, Moment, seconds_between, wall_clock
 from ullage.functions.columns import clamped, rounded, row_count
 from ullage.functions.level import STANDARD_MODEL, LevelModel, round_level
 from ullage.models.ridge import fit_ridge, prediction
-from ullage.operators.asof import MATCHED_TIME, TARGET, match_nearest
-from ullage.operators.smoothing import (
-    POINT_TOTALS,
-    Decay,
-    plan_smoothing,
-    smooth,
-    with_point_totals,
-)
+from ullage.operators.asof import MATCHED_TIME, TARGET, match_smoothed
+from ullage.operators.joins import attach
+from ullage.operators.slicing import plan_slicing
+from ullage.operators.smoothing import Decay, with_point_totals
 from ullage.schema import MAX_VOLTAGE, READING, TANK, VOLTAGE
 from ullage.sources.workspace import materialize
 
@@ -51,7 +47,8 @@ def estimate_held_out(
     quick = F.col("quick")
     blend = {"offset": F.lit(1.0), "trend": quick - F.col("slow")}
     miss = F.col("measured_liters") - quick
-    fleet = fit_ridge(training, [], blend, miss, _PENALTY, _trust(miss, _FLEET_OUTLIER_LITERS)).first()
+    trust = _trust(miss, _FLEET_OUTLIER_LITERS)
+    fleet = fit_ridge(training, [], blend, miss, _PENALTY, trust).first()
     blended = quick + sum(fleet[name] * value for name, value in blend.items())
 
     # Scaled to about -1..1, so that one penalty suits all three.
@@ -61,16 +58,17 @@ def estimate_held_out(
         "drift": seconds_between(wall_clock(cutoff), TARGET) / (15 * DAY_S) + 1,
     }
     miss = F.col("measured_liters") - blended
-    scored, left_over = training, miss
+    fleet_size = training.select(TANK).distinct().count()
+    scored, left_over = examples, miss
     for outlier_liters in _TANK_OUTLIER_LITERS:
-        per_tank = fit_ridge(scored, [TANK], own, miss, _PENALTY, _trust(left_over, outlier_liters))
-        scored, left_over = training.join(per_tank, TANK), miss - prediction(own)
+        trust = _trust(left_over, outlier_liters)
+        per_tank = fit_ridge(scored.where(is_training), [TANK], own, miss, _PENALTY, trust)
+        scored = attach(examples, per_tank, [TANK], fact_count=fleet_size)
+        left_over = miss - prediction(own)
 
     estimate = rounded(clamped(blended + prediction(own), 0, MAX_PLAUSIBLE_LITERS), 3)
-    return (
-        examples.where(~is_training)
-        .join(per_tank, TANK, "left")
-        .select("check_id", "baseline_level", estimate.alias("estimated_liters"), "measured_liters")
+    return scored.where(~is_training).select(
+        "check_id", "baseline_level", estimate.alias("estimated_liters"), "measured_liters"
     )
 
 
@@ -100,20 +98,18 @@ def _examples(
         "baseline_level": Decay(model.time_constant_s),
         **{name: Decay(t, total="own_sum", count="sound") for name, t in _AVERAGES_S.items()},
     }
-    slicing = plan_smoothing(readings, *(decay.time_constant_s for decay in decays.values()))
-    own = with_own_liters(slicing.with_keys(readings.select(*READING)), slicing, tanks, knots, model)
+    slicing = plan_slicing(readings)
+    keyed = slicing.with_keys(readings.select(*READING))
+    own = with_own_liters(keyed, slicing, tanks, knots, model)
     sound = F.col(VOLTAGE).between(1, MAX_VOLTAGE - 1).cast("long")
     totals = with_point_totals(own, model.liters()).withColumns(
         {"sound": sound, "own_sum": sound * F.col("liters")}
     )
-    points = slicing.collapse(totals, merges={**POINT_TOTALS, "sound": F.sum, "own_sum": F.sum})
 
     targets = plausible_checks(checks, "checked_at").select(
         "check_id", TANK, F.col("checked_at").alias(TARGET), "measured_liters"
     )
-    matched = match_nearest(
-        targets, smooth(points, slicing, decays), slicing, list(decays), forward=False, same_day=False
-    )
+    matched = match_smoothed(targets, totals, decays, forward=False, same_day=False)
     return matched.where(F.isnotnull(MATCHED_TIME)).withColumns(
         {
             "baseline_level": round_level(F.col("baseline_level")),

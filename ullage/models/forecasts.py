@@ -50,7 +50,7 @@ def daily_use(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> DataFr
 def forecast_use(
     readings: DataFrame, first_day: Moment, days: int = 7, model: LevelModel = STANDARD_MODEL
 ) -> DataFrame:
-    """``forecast_liters`` per tank for ``days`` days from ``first_day``, from earlier readings only.
+    """``forecast_liters`` per tank for ``days`` days from ``first_day``, from earlier readings.
 
     The forecast is a tank's own typical use times the fleet's pattern over the weekdays. Both are
     medians, since a theft or a day after a long silence would drag a mean along. The tank's plain
@@ -81,7 +81,7 @@ def forecast_use(
 def forecast_errors(
     forecast: DataFrame, readings: DataFrame, model: LevelModel = STANDARD_MODEL
 ) -> DataFrame:
-    """One row: the mean absolute errors of forecast and plain mean on the days that came to pass."""
+    """One row: the mean absolute errors of forecast and plain mean on the days since observed."""
     actual = daily_use(readings, model).withColumnRenamed(DAY, "forecast_date")
     return forecast.join(actual, [TANK, "forecast_date"]).agg(
         row_count("tank_days"),

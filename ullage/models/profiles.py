@@ -15,7 +15,7 @@ _MAX_ATTEMPTS = 10
 
 
 def usage_profiles(readings: DataFrame) -> DataFrame:
-    """Per tank, its ``profile``: the share of its distinct reading times in each hour of the day."""
+    """Per tank, its ``profile``: the share of its distinct times in each hour of the day."""
     times = plan_slicing(readings).collapse(readings).withColumn("hour", F.hour(TIME))
     shares = [F.count_if(F.col("hour") == hour) / F.count("*") for hour in _HOURS]
     return times.groupBy(TANK).agg(F.array(*shares).alias("profile"))

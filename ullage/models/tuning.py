@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ullage.analytics.filters import random_walk
 from ullage.analytics.sensors import plausible_checks
 from ullage.functions.columns import row_count, sums
 from ullage.functions.level import STANDARD_MODEL, LevelModel
-from ullage.operators.asof import MATCHED_TIME, TARGET, match_nearest
+from ullage.operators.asof import MATCHED_TIME, TARGET, match_smoothed
 from ullage.operators.kalman import prediction_loss
-from ullage.operators.smoothing import Decay, plan_smoothing, reading_points, smooth
+from ullage.operators.smoothing import Decay, with_point_totals
 from ullage.schema import TANK
 
 # Scores are compared at this many decimals, so that the order of summation cannot break a tie.
@@ -31,12 +31,11 @@ def tune_time_constant(
     The shorter time constant wins a tie.
     """
     decays = {f"level_{t}": Decay(t) for t in candidates_s}
-    slicing = plan_smoothing(readings, *candidates_s)
-    points = smooth(reading_points(readings, slicing, model.liters()), slicing, decays)
+    totals = with_point_totals(readings, model.liters())
     targets = plausible_checks(checks, "checked_at").withColumn(TARGET, F.col("checked_at"))
-    matched = match_nearest(targets, points, slicing, list(decays), forward=False, same_day=True)
+    matched = match_smoothed(targets, totals, decays, forward=False, same_day=True)
 
-    def score(name: str, decay: Decay):
+    def score(name: str, decay: Decay) -> Column:
         error = F.avg(F.abs(F.col(name) - F.col("measured_liters")))
         return F.struct(
             F.round(error, _TIE_DECIMALS).alias("rank"),

@@ -1,69 +1,110 @@
 """As-of lookups by sorting targets in among the points, never by pairing them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ullage.operators.slicing import Slicing
+from ullage.operators.slicing import Slicing, plan_slicing
+from ullage.operators.smoothing import Decay, plan_smoothing, smooth
 from ullage.schema import DAY, TANK, TIME
 
 TARGET = "target"
 MATCHED_TIME = "matched_time"
 
+_ROLES = {"_is_point": F.bool_or, "_is_target": F.bool_or}
+
 
 def match_nearest(
+    targets: DataFrame, points: DataFrame, columns: Sequence[str], *, forward: bool, same_day: bool
+) -> DataFrame:
+    """Give each row of ``targets`` the ``matched_time`` and ``columns`` of its nearest point.
+
+    That is the tank's first point at or after ``target`` when looking ``forward``, else its last
+    point at or before. Rows without a match, a tank or a target get nulls. ``points`` has one row
+    per tank and time. Equal targets are looked up once, however popular they are.
+    """
+    mixed = _mix(points, targets)
+    slicing = plan_slicing(mixed)
+    timeline = slicing.collapse(mixed, merges={**_ROLES, **dict.fromkeys(columns, F.max)})
+    return _sweep(targets, timeline, slicing, columns, forward, same_day)
+
+
+def match_smoothed(
     targets: DataFrame,
-    points: DataFrame,
-    slicing: Slicing,
-    columns: Sequence[str],
+    totals: DataFrame,
+    decays: Mapping[str, Decay],
     *,
     forward: bool,
     same_day: bool,
 ) -> DataFrame:
-    """Give each row of ``targets`` the ``matched_time`` and ``columns`` of its nearest point.
+    """As :func:`match_nearest`, for the unrounded decayed means of readings that carry ``totals``.
 
-    That is the tank's first point at or after ``target`` when looking ``forward``, else its last
-    point at or before. Rows without a match, a tank or a target get nulls. ``points`` has one row
-    per tank and time, and the slice keys. Equal targets are looked up once, so a popular target
-    does not grow its slice.
+    Targets join the series as rows without weight, so one shuffle and one sort serve both the
+    smoothing and the lookup.
     """
-    direction = F.desc if forward else F.asc
-    asked = targets.select(TANK, F.col(TARGET).alias(TIME)).dropna().distinct()
-    point = F.struct(F.col(TIME).alias(MATCHED_TIME), *columns)
-    mixed = points.select(*slicing.keys, TIME, point.alias("_point")).unionByName(
-        slicing.partition(asked), allowMissingColumns=True
-    )
+    mixed = _mix(totals, targets)
+    slicing = plan_smoothing(mixed, *decays.values())
+    summed = {name: F.sum for decay in decays.values() for name in (decay.total, decay.count)}
+    timeline = smooth(slicing.collapse(mixed, merges={**_ROLES, **summed}), slicing, decays)
+    return _sweep(targets, timeline, slicing, list(decays), forward, same_day)
+
+
+def _mix(points: DataFrame, targets: DataFrame) -> DataFrame:
+    asked = targets.select(TANK, F.col(TARGET).alias(TIME), F.lit(True).alias("_is_target"))
+    marked = points.withColumn("_is_point", F.lit(True))
+    return marked.unionByName(asked.dropna(), allowMissingColumns=True)
+
+
+def _sweep(
+    targets: DataFrame,
+    timeline: DataFrame,
+    slicing: Slicing,
+    columns: Sequence[str],
+    forward: bool,
+    same_day: bool,
+) -> DataFrame:
+    """``timeline`` has one row per tank and time at which there is a point, a target or both."""
+    along = slicing.window()
+    point = F.when(F.col("_is_point"), F.struct(F.col(TIME).alias(MATCHED_TIME), *columns))
+    if forward:
+        nearest = F.coalesce("_point", F.expr("lead(_point) ignore nulls").over(along))
+        at_rim = F.lag(TIME).over(along).isNull()
+    else:
+        nearest = F.last("_point", ignorenulls=True).over(along)
+        at_rim = F.lead(TIME).over(along).isNull()
 
-    # At equal times the point is passed before the target, so an exact hit counts.
-    is_target = F.col("_point").isNull()
-    sweep = slicing.window(direction(TIME), is_target)
-    passed = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     crosses_slices = slicing.splits_days or not same_day
-    needed = is_target | F.lead(TIME).over(sweep).isNull() if crosses_slices else is_target
+    needed = F.col("_is_target") | at_rim if crosses_slices else F.col("_is_target")
     found = (
-        mixed.withColumns(
-            {"_nearest": F.last("_point", ignorenulls=True).over(passed), "_needed": needed}
-        )
+        timeline.withColumn("_point", point)
+        .withColumns({"_nearest": nearest, "_needed": needed})
         .where("_needed")
         .select(*slicing.keys, TIME, "_nearest")
     )
-
     if crosses_slices:
-        last_passed = F.min_by if forward else F.max_by
-        slices_passed = (
-            Window.partitionBy(*([TANK, DAY] if same_day else [TANK]))
-            .orderBy(*map(direction, slicing.keys[1:]))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        beyond = (
-            found.groupBy(*slicing.keys)
-            .agg(last_passed("_nearest", TIME).alias("_edge"))
-            .select(*slicing.keys, F.last("_edge", True).over(slices_passed).alias("_beyond"))
-        )
-        found = found.join(beyond, slicing.keys).withColumn(
-            "_nearest", F.coalesce("_nearest", "_beyond")
-        )
-
+        found = _look_beyond_slices(found, slicing, forward, same_day)
     matches = found.select(TANK, F.col(TIME).alias(TARGET), "_nearest.*")
     return targets.join(matches, [TANK, TARGET], "left")
+
+
+def _look_beyond_slices(
+    found: DataFrame, slicing: Slicing, forward: bool, same_day: bool
+) -> DataFrame:
+    """Give targets without a match in their own slice the nearest point of another slice."""
+    direction, outermost = (F.desc, F.min_by) if forward else (F.asc, F.max_by)
+    slices_passed = (
+        Window.partitionBy(*([TANK, DAY] if same_day else [TANK]))
+        .orderBy(*map(direction, slicing.keys[1:]))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # Both uses below read this small shuffle, instead of each sorting the whole series again.
+    found = found.repartition(TANK, TIME)
+    beyond = (
+        found.groupBy(*slicing.keys)
+        .agg(outermost("_nearest", TIME).alias("_edge"))
+        .select(*slicing.keys, F.last("_edge", True).over(slices_passed).alias("_beyond"))
+    )
+    return found.join(beyond, slicing.keys).withColumn(
+        "_nearest", F.coalesce("_nearest", "_beyond")
+    )

@@ -40,12 +40,28 @@ def map_groups(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, keys):
-            columns = {name: table[name].to_numpy() for name in table.column_names}
-            result = step(columns, group_bounds(*(columns[key] for key in keys)))
-            arrays = [_to_arrow(result[field.name], field.type) for field in fields]
-            yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+            yield _apply(step, table, keys, fields)
 
-    return frame.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, struct)
+    return _in_groups(frame, keys, order).mapInArrow(run, struct)
+
+
+def thin_groups(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], step: GroupStep
+) -> DataFrame:
+    """As :func:`map_groups`, for a step that drops rows and needs to know only the last one kept.
+
+    That row is put in front of the next Arrow batch, so a group never has to fit in memory.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_kept = []
+        for batch in filter(len, batches):
+            kept = _apply(step, pa.Table.from_batches([*last_kept, batch]), keys, batch.schema)
+            yield kept[:-1]
+            last_kept = [kept[-1:]]
+        yield from last_kept
+
+    return _in_groups(frame, keys, order).mapInArrow(run, frame.schema)
 
 
 def group_bounds(*keys: np.ndarray) -> np.ndarray:
@@ -59,6 +75,19 @@ def take_rows(columns: Arrays, rows: np.ndarray) -> Arrays:
     return {name: values[rows] for name, values in columns.items()}
 
 
+def _in_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    return frame.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
+def _apply(
+    step: GroupStep, table: pa.Table, keys: Sequence[str], fields: pa.Schema
+) -> pa.RecordBatch:
+    columns = {name: table[name].to_numpy() for name in table.column_names}
+    result = step(columns, group_bounds(*(columns[key] for key in keys)))
+    arrays = [_to_arrow(result[field.name], field.type) for field in fields]
+    return pa.RecordBatch.from_arrays(arrays, schema=fields)
+
+
 def _to_arrow(values: np.ndarray, kind: pa.DataType) -> pa.Array:
     """One value per row; the rows of a matrix become arrays."""
     if values.ndim == 2:

@@ -17,7 +17,8 @@ def regroup_at_cuts(points: DataFrame, slicing: Slicing, cuts: DataFrame) -> Dat
 
     ``cuts`` has one row per slice. Its ``cut_time`` is where a new piece starts, or null.
     """
-    earlier = Window.partitionBy(TANK, DAY).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    day = Window.partitionBy(TANK, DAY).orderBy(SLICE)
+    earlier = day.rowsBetween(Window.unboundedPreceding, -1)
     last_cut_slice = F.max(F.when(F.col("cut_time").isNotNull(), F.col(SLICE))).over(earlier)
     linked = cuts.withColumn("_open_piece", F.coalesce(last_cut_slice, F.lit(-1)))
     piece = F.when(F.col(TIME) >= F.col("cut_time"), F.col(SLICE)).otherwise(F.col("_open_piece"))

@@ -1,19 +1,98 @@
-"""Attach facts about a tank to its series."""
+"""Attach a few facts per key to rows among which one key may be very common.
 
-from pyspark.sql import DataFrame
+Adaptive execution splits a crowded join partition only when both sides come straight from a
+shuffle, and facts usually come from an aggregation. So these joins spread the rows themselves.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from ullage.operators.slicing import Slicing, max_group_rows
 from ullage.schema import TANK
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
+
+
+def attach(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    where: Column | None = None,
+    fact_count: int | None = None,
+) -> DataFrame:
+    """Join ``facts`` to ``rows`` on equal ``keys`` and, if given, ``where``.
+
+    The facts are broadcast if a count shows them to be few, and joined with a salt otherwise.
+    Pass ``fact_count`` where it is known already, to save the counting job.
+    """
+    if fits_broadcast(facts, fact_count):
+        return _join(rows, F.broadcast(facts), keys, how, where)
+    return salted_join(rows, facts, keys, how, where=where)
+
+
+def salted_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    where: Column | None = None,
+) -> DataFrame:
+    """A shuffle join that spreads the most common keys of ``rows`` over all partitions.
+
+    With n shuffle partitions at most n keys are salted, which bounds their broadcast list. Any
+    other key holds under 1/n of the rows, no more than a partition gets anyway.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    common = F.broadcast(
+        rows.groupBy(*keys)
+        .count()
+        .where(F.col("count") > max_group_rows(spark))
+        .orderBy(F.desc("count"), *keys)
+        .limit(partitions)
+        .select(F.xxhash64(*keys).alias("_key"), F.lit(partitions).alias("_salts"))
+        .distinct()
+    )
+
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.withColumn("_key", F.xxhash64(*keys)).join(common, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = with_salt(rows, F.spark_partition_id() % salts)
+    copied = with_salt(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(spread, copied, [*keys, "_salt"], how, where).drop("_salt")
+
 
 def join_per_tank(rows: DataFrame, slicing: Slicing, per_tank: DataFrame) -> DataFrame:
-    """Left-join a few numbers per tank to rows that carry their slice keys.
+    """Left-join facts about tanks to rows that carry their slice keys, and keep them in slices.
 
-    The register grows with the fleet, so it is broadcast only after a count has shown it to be
-    small. Otherwise it is handed out per slice, which spreads a busy tank as its slices do.
+    Facts that are too many to broadcast are handed out per slice, which spreads a busy tank.
     """
-    if per_tank.count() <= max_group_rows(rows.sparkSession):
+    if fits_broadcast(per_tank):
         return rows.join(F.broadcast(per_tank), TANK, "left")
     per_slice = rows.select(slicing.keys).distinct().join(per_tank, TANK)
     return rows.join(per_slice, slicing.keys, "left")
+
+
+def fits_broadcast(facts: DataFrame, count: int | None = None) -> bool:
+    """Whether a frame is provably small: few rows, and only columns of a fixed width."""
+    if not all(isinstance(field.dataType, _FIXED_WIDTH) for field in facts.schema):
+        return False
+    return (facts.count() if count is None else count) <= max_group_rows(facts.sparkSession)
+
+
+def _join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
+    theirs = {key: f"_fact_{key}" for key in keys}
+    conditions = [F.col(key) == F.col(name) for key, name in theirs.items()]
+    if where is not None:
+        conditions.append(where)
+    return rows.join(facts.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())

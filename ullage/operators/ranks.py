@@ -7,47 +7,42 @@ from pyspark.sql import functions as F
 
 from ullage.functions.columns import sums
 
-# Bands per factor of e. Any doubles fall into fewer than 50,000 bands, delays into a few hundred.
-_BANDS = 32
+_UNITS_PER_BAND = 4096
 
 
 def exact_percentiles(
-    counts: DataFrame, key: str, value: str, percents: Mapping[str, int]
+    rows: DataFrame, key: str, value: str, percents: Mapping[str, int]
 ) -> DataFrame:
     """Per key and named percent, the value at position ``ceil(n * percent / 100)``, rising.
 
-    ``counts`` has one row per key and distinct value, with its ``count``. A histogram over narrow
-    logarithmic bands locates each position, and only the values of that band are sorted.
+    Histograms narrow each position down to a band, then to one whole unit of the value, and only
+    the distinct values within that unit are sorted.
     """
-    magnitude = F.signum(value) * F.log1p(F.abs(value))
-    banded = counts.withColumn("band", F.floor(magnitude * _BANDS))
-
-    total = F.sum("count").over(Window.partitionBy(key))
-    through = F.sum("count").over(Window.partitionBy(key).orderBy("band"))
-    below = through - F.col("count")
-    # Positions are held as hundredths, which avoids a division and its rounding.
-    positions = {name: total * percent - below * 100 for name, percent in percents.items()}
-    inside = [
-        F.when(F.col(name).between(1, F.col("count") * 100), F.col(name)).alias(name)
-        for name in percents
+    banded = rows.withColumn("unit", F.floor(value)).withColumn(
+        "band", F.floor(F.col("unit") / _UNITS_PER_BAND)
+    )
+    values = banded.groupBy(key, "unit", value).count()
+    units = banded.groupBy(key, "band", "unit").count()
+    bands = units.groupBy(key, "band").agg(*sums("count"))
+
+    positions = [
+        F.struct(F.lit(name).alias("name"), F.expr(f"(n * {percent} + 99) div 100").alias("place"))
+        for name, percent in percents.items()
     ]
-    wanted = (
-        banded.groupBy(key, "band")
-        .agg(*sums("count"))
-        .withColumns(positions)
-        .select(key, "band", *inside)
-        .dropna(how="all", subset=list(percents))
+    candidates = bands.withColumn("n", F.sum("count").over(Window.partitionBy(key)))
+    wanted = _locate(candidates.select("*", F.inline(F.array(*positions))), key, "band")
+    wanted = _locate(units.join(wanted, [key, "band"]), key, "unit")
+    wanted = _locate(values.join(wanted, [key, "unit"]), key, value)
+    return wanted.groupBy(key).agg(
+        *(F.max(F.when(F.col("name") == name, F.col(value))).alias(name) for name in percents)
     )
 
-    reached = F.sum("count").over(Window.partitionBy(key, "band").orderBy(value)) * 100
+
+def _locate(bins: DataFrame, key: str, order: str) -> DataFrame:
+    """For each named ``place``, the bin of a histogram that holds it and the place within it."""
+    through = F.sum("count").over(Window.partitionBy(key, "name").orderBy(order))
     return (
-        banded.join(wanted, [key, "band"])
-        .withColumn("reached", reached)
-        .groupBy(key)
-        .agg(
-            *(
-                F.min(F.when(F.col("reached") >= F.col(name), F.col(value))).alias(name)
-                for name in percents
-            )
-        )
+        bins.withColumn("place", F.col("place") - through + F.col("count"))
+        .where(F.col("place").between(1, F.col("count")))
+        .select(key, "name", "place", order)
     )

@@ -8,8 +8,10 @@ A crowded tank-day is replayed in *turns* along the order of arrival. Each turn
 that arrived during it and a digest, at most two rows per second, of everything that came before.
 """
 
+from datetime import datetime
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ullage.functions.clock import day_of, floor_time, tick_of, wall_clock
@@ -53,7 +55,7 @@ def levels_as_of(readings: DataFrame, questions: DataFrame, model: LevelModel) -
     return questions.join(answers, [TANK, TARGET, AS_OF], "left")
 
 
-def _aliased(model: LevelModel) -> list:
+def _aliased(model: LevelModel) -> list[Column]:
     return [value.alias(name) for name, value in model.day_weights().items()]
 
 
@@ -151,6 +153,6 @@ def _digests(past: DataFrame) -> DataFrame:
         (F.col("second") + F.expr("interval '0.999999' second")).alias(TIME),
         *((F.col(name) - head[name]).alias(name) for name in _WEIGHTS),
     )
-    return seconds.withColumn(
-        "turn", F.explode(F.sequence("turn", F.col("replaced_in") - 1))
-    ).select(TANK, DAY, "turn", wall_clock("0001-01-01").alias(AS_OF), F.inline(F.array(head, rest)))
+    since_ever = wall_clock(datetime.min).alias(AS_OF)
+    per_turn = seconds.withColumn("turn", F.explode(F.sequence("turn", F.col("replaced_in") - 1)))
+    return per_turn.select(TANK, DAY, "turn", since_ever, F.inline(F.array(head, rest)))

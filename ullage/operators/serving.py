@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ullage.functions.clock import DAY_S, day_of, plus_seconds, whole_seconds
 from ullage.operators.asof import TARGET
 from ullage.operators.batches import Arrays, map_groups, take_rows
+from ullage.operators.joins import salted_join
 from ullage.operators.ranges import first_reaching, split_questions
 from ullage.operators.slicing import plan_slicing
 from ullage.schema import DAY, TANK, TIME, VOLTAGE
@@ -34,9 +35,11 @@ def first_serving(requests: DataFrame, messages: DataFrame, wait_s: int) -> Data
     arrivals = asked.dropna().unionByName(offered.select(asked.columns))
     slicing = plan_slicing(arrivals.withColumn(TIME, F.col("arrival")))
 
-    def first_of_copies(dense: DataFrame) -> DataFrame:
-        first = F.min(F.struct(*_DETAILS)).alias("first")
-        return dense.groupBy(asked.columns).agg(first).select(*asked.columns, "first.*")
+    def first_per_second(dense: DataFrame) -> DataFrame:
+        """Messages that arrive together with readings of one second serve the same requests."""
+        first = F.min(F.struct(*_DETAILS, TIME)).alias("first")
+        alike = dense.groupBy(TANK, "arrival", whole_seconds(TIME))
+        return alike.agg(first).select(TANK, "arrival", "first.*")
 
     width_s = F.when(slicing.is_dense, slicing.dense_s).otherwise(DAY_S)
     period, last_period = (F.floor((whole_seconds("arrival") + s) / width_s) for s in (0, wait_s))
@@ -47,7 +50,7 @@ def first_serving(requests: DataFrame, messages: DataFrame, wait_s: int) -> Data
         .withColumns({"is_message": F.lit(False), **dict.fromkeys(_DETAILS, F.lit(0))})
     )
     events = (
-        slicing.by_density(offered, dense=first_of_copies)
+        slicing.by_density(offered, dense=first_per_second)
         .withColumns({"period": period, "is_message": F.lit(True)})
         .unionByName(questions)
         .withColumn(DAY, day_of(TIME))
@@ -62,7 +65,7 @@ def first_serving(requests: DataFrame, messages: DataFrame, wait_s: int) -> Data
         .agg(F.min(F.struct("served_at", *_DETAILS, TIME)).alias("first"))
         .select(*question, *(f"first.{name}" for name in ("served_at", TIME, VOLTAGE)))
     )
-    return requests.join(firsts, question, "left")
+    return salted_join(requests, firsts, question)
 
 
 def _search(columns: Arrays, bounds: np.ndarray) -> Arrays:

@@ -9,6 +9,7 @@ pass one small summary per slice across the cuts, so results never depend on whe
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from ullage.functions.clock import DAY_S, day_of, whole_seconds
 from ullage.schema import DAY, TANK, TIME
 
 MAX_GROUP_ROWS_SETTING = "spark.ullage.maxGroupRows"
+DENSE_TANKS_SETTING = "spark.ullage.denseTanks"
 DEFAULT_MAX_GROUP_ROWS = 300_000
 DENSE_SLICE_S = 300
 MAX_LISTED_TANKS = 10_000
@@ -63,10 +65,13 @@ class Slicing:
             return F.col(TANK).isin(list(self.dense_tanks))
         return F.lit(self.all_dense)
 
-    def no_wider_than(self, span_s: float) -> "Slicing":
-        """The same plan with slices of at most ``span_s`` seconds that still divide a day."""
-        width = next(w for w in range(int(min(span_s, DAY_S)), 0, -1) if DAY_S % w == 0)
-        return replace(self, sparse_s=min(self.sparse_s, width), dense_s=min(self.dense_s, width))
+    def no_wider_than(self, sparse_s: float, dense_s: float) -> Self:
+        """The same tanks in slices of at most these many seconds that still divide a day."""
+        return replace(
+            self,
+            sparse_s=_divisor_of_day(min(self.sparse_s, sparse_s)),
+            dense_s=_divisor_of_day(min(self.dense_s, dense_s)),
+        )
 
     def window(self, *order: Column | str) -> WindowSpec:
         """A window over one slice, by default in time order."""
@@ -78,7 +83,10 @@ class Slicing:
         if self.splits_days:
             width = F.when(self.is_dense, self.dense_s).otherwise(self.sparse_s)
             keys[SLICE] = (F.floor(whole_seconds(TIME) % DAY_S / width) * width).cast("int")
-        return rows.withColumns(keys)
+        # A join would add these conditions to its own branch of the plan alone, and branches that
+        # differ cannot share a shuffle.
+        complete = " and ".join(f"{name} is not null" for name in (*self.keys, TIME))
+        return rows.withColumns(keys).where(complete)
 
     def partition(self, rows: DataFrame) -> DataFrame:
         """Add the slice keys and bring each slice's rows together."""
@@ -124,8 +132,12 @@ def max_group_rows(spark: SparkSession) -> int:
 def plan_slicing(rows: DataFrame) -> Slicing:
     """Find the dense tanks. This runs one counting job over the tank and time columns.
 
-    With more dense tanks than fit a short list, every tank is treated as dense.
+    With more dense tanks than fit a short list, every tank is treated as dense. Whoever knows the
+    fleet can save the job by listing them, or none, in ``spark.ullage.denseTanks``.
     """
+    listed = rows.sparkSession.conf.get(DENSE_TANKS_SETTING, None)
+    if listed is not None:
+        return Slicing(dense_tanks=tuple(map(int, listed.replace(",", " ").split())))
     dense = (
         rows.groupBy(TANK, day_of(TIME))
         .count()
@@ -137,3 +149,7 @@ def plan_slicing(rows: DataFrame) -> Slicing:
     if len(dense) > MAX_LISTED_TANKS:
         return Slicing(all_dense=True)
     return Slicing(dense_tanks=tuple(sorted(row[TANK] for row in dense)))
+
+
+def _divisor_of_day(at_most_s: float) -> int:
+    return next(width for width in range(int(at_most_s), 0, -1) if DAY_S % width == 0)

@@ -2,7 +2,7 @@
 
 The mean of ``v`` under weights ``exp(-(now - t) / T)`` equals ``sum(v * w) / sum(w)`` with
 ``w = exp((t - anchor) / T)`` for any anchor, because the factor that depends on ``now`` cancels.
-Each slice anchors the weights at its own start and adds what is left of the earlier slices.
+Each slice anchors the weights within itself and adds what is left of the earlier slices.
 """
 
 import math
@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ullage.functions.clock import DAY_S, midnight_of, seconds_between
-from ullage.functions.columns import sums
 from ullage.functions.level import MAX_EXPONENT, STANDARD_MODEL, LevelModel, round_level
 from ullage.operators.slicing import Slicing, plan_slicing
 from ullage.schema import DAY, LEVEL, TANK, TIME
 
-# Lengths in time constants. Together they keep every weight finite, and whatever lies two eras
-# back weighs under exp(-200), far below what a double can add to a weight of 1.
+# Lengths in time constants. One anchor serves a lap, in whose middle it stands. A slice that hands
+# its totals on is short enough for them to stay finite when anchored at the start of an era, and
+# whatever lies two eras back weighs under exp(-200), far below what a double can add to 1.
+_LAP_LENGTH = 2 * MAX_EXPONENT
+_MAX_LAPS = 2
 _SLICE_LENGTH = MAX_EXPONENT // 3
 _ERA_LENGTH = MAX_EXPONENT - _SLICE_LENGTH
 
@@ -35,10 +37,17 @@ class Decay:
     total: str = "liters_sum"
     count: str = "readings"
 
+    @property
+    def fits_whole_days(self) -> bool:
+        """Whether a day can be smoothed in one piece and on its own."""
+        return self.restart_daily and DAY_S <= _MAX_LAPS * _LAP_LENGTH * self.time_constant_s
 
-def plan_smoothing(rows: DataFrame, *time_constants_s: float) -> Slicing:
-    """A slicing narrow enough that the weights of these time constants cannot overflow."""
-    return plan_slicing(rows).no_wider_than(_SLICE_LENGTH * min(time_constants_s))
+
+def plan_smoothing(rows: DataFrame, *decays: Decay) -> Slicing:
+    """A slicing narrow enough that the weights of these decays cannot overflow."""
+    span_s = _SLICE_LENGTH * min(decay.time_constant_s for decay in decays)
+    whole_days = all(decay.fits_whole_days for decay in decays)
+    return plan_slicing(rows).no_wider_than(DAY_S if whole_days else span_s, span_s)
 
 
 def with_point_totals(readings: DataFrame, liters: Column) -> DataFrame:
@@ -60,19 +69,19 @@ def level_points(
 
 def levels_from_totals(totals: DataFrame, time_constant_s: float) -> tuple[DataFrame, Slicing]:
     """As :func:`level_points`, from rows that already have ``readings`` and ``liters_sum``."""
-    slicing = plan_smoothing(totals, time_constant_s)
-    points = slicing.collapse(totals, merges=POINT_TOTALS)
-    smoothed = smooth(points, slicing, {LEVEL: Decay(time_constant_s)})
+    decay = Decay(time_constant_s)
+    slicing = plan_smoothing(totals, decay)
+    smoothed = smooth(slicing.collapse(totals, merges=POINT_TOTALS), slicing, {LEVEL: decay})
     return smoothed.withColumn(LEVEL, round_level(F.col(LEVEL))), slicing
 
 
-def smooth_each_row(rows: DataFrame, slicing: Slicing, time_constant_s: float) -> DataFrame:
+def smooth_each_row(rows: DataFrame, slicing: Slicing, decay: Decay) -> DataFrame:
     """Add ``smoothed_liters`` and the day to rows that have ``liters``, keeping every repeat.
 
     Sparse tanks run the window over their rows as they are. Dense tanks smooth their distinct
     times and join the result back, so that a flood of repeats never enters a window.
     """
-    decays = {"smoothed_liters": Decay(time_constant_s)}
+    decays = {"smoothed_liters": decay}
     columns = [*rows.columns, DAY, *decays]
 
     def in_place(sparse: DataFrame) -> DataFrame:
@@ -89,57 +98,63 @@ def smooth_each_row(rows: DataFrame, slicing: Slicing, time_constant_s: float) -
 def smooth(points: DataFrame, slicing: Slicing, decays: Mapping[str, Decay]) -> DataFrame:
     """Add one unrounded decayed mean per entry of ``decays``, all from a single sorted pass.
 
-    ``points`` carries the slice keys and the totals that the decays name. Rows with equal times
-    are peers of the window frame and get the same mean.
+    ``points`` carries the totals that the decays name, and the keys of a slicing from
+    :func:`plan_smoothing`. Rows with equal times are peers of the window and get the same mean.
     """
-    if slicing.sparse_s > _SLICE_LENGTH * min(decay.time_constant_s for decay in decays.values()):
-        raise ValueError("the slices are too wide for this time constant; use plan_smoothing")
-
+    placed = points.withColumn(
+        "_offset_s", seconds_between(midnight_of(DAY), TIME) - slicing.start_s
+    )
     terms = {
-        f"_{name}_{column}": (column, decay)
+        _carried(name, column): (column, decay)
         for name, decay in decays.items()
         for column in (decay.total, decay.count)
     }
-    weighted = points.withColumn(
-        "_offset_s", seconds_between(midnight_of(DAY), TIME) - slicing.start_s
-    ).withColumns(
-        {
-            term: F.col(column) * F.exp(F.col("_offset_s") / decay.time_constant_s)
-            for term, (column, decay) in terms.items()
-        }
-    )
-    running = {term: F.sum(term).over(slicing.window()) for term in terms}
-
-    crosses_midnight = not all(decay.restart_daily for decay in decays.values())
-    if crosses_midnight or slicing.splits_days:
-        every_tank = crosses_midnight or not slicing.keeps_sparse_days_whole
-        carried = _carry_between_slices(
-            weighted if every_tank else weighted.where(slicing.is_dense),
-            slicing,
-            {term: decay for term, (_, decay) in terms.items()},
+    if not all(decay.fits_whole_days for decay in decays.values()):
+        placed = placed.join(_carry(placed, slicing, terms), slicing.keys, "left")
+    elif slicing.splits_days:
+        dense = placed.where(slicing.is_dense)
+        placed = placed.join(_carry(dense, slicing, terms), slicing.keys, "left")
+    else:
+        placed = placed.withColumns(dict.fromkeys(terms, F.lit(0.0)))
+    means = [_running_mean(name, decay, slicing).alias(name) for name, decay in decays.items()]
+    return placed.select(*points.columns, *means)
+
+
+def _carried(name: str, column: str) -> str:
+    return f"_{name}_{column}_carried"
+
+
+def _running_mean(name: str, decay: Decay, slicing: Slicing) -> Column:
+    """The ratio of the running sums that are anchored in the row's own lap of the slice."""
+    elapsed = F.col("_offset_s") / decay.time_constant_s
+    length = slicing.sparse_s / decay.time_constant_s
+    laps = math.ceil(length / _LAP_LENGTH)
+
+    def mean_within(lap: int) -> Column:
+        anchor, end = (lap + 0.5) * length / laps, (lap + 1) * length / laps
+        total, count = (
+            F.sum(F.col(column) * F.exp(elapsed - anchor)).over(slicing.window())
+            + F.coalesce(_carried(name, column), F.lit(0.0)) * math.exp(-anchor)
+            for column in (decay.total, decay.count)
         )
-        weighted = weighted.join(carried, slicing.keys, "left")
-        running = {
-            term: own + F.coalesce(f"{term}_carried", F.lit(0.0)) for term, own in running.items()
-        }
-
-    means = [
-        F.try_divide(running[f"_{name}_{d.total}"], running[f"_{name}_{d.count}"]).alias(name)
-        for name, d in decays.items()
-    ]
-    return weighted.select(*points.columns, *means)
+        return F.when(elapsed <= end, F.try_divide(total, count))
 
+    return F.coalesce(*map(mean_within, range(laps)))
 
-def _carry_between_slices(
-    weighted: DataFrame, slicing: Slicing, decays: Mapping[str, Decay]
+
+def _carry(
+    placed: DataFrame, slicing: Slicing, terms: Mapping[str, tuple[str, Decay]]
 ) -> DataFrame:
-    """Per slice and term, what remains of all earlier slices when the slice starts."""
-    totals = weighted.groupBy(*slicing.keys).agg(*sums(*decays)).repartition(TANK)
-    carried = [
-        _remainder(F.col(term), slicing, decay).alias(f"{term}_carried")
-        for term, decay in decays.items()
+    """Per slice and term, what remains of a column's earlier slices when the slice starts."""
+    totals = [
+        F.sum(F.col(column) * F.exp(F.col("_offset_s") / decay.time_constant_s)).alias(term)
+        for term, (column, decay) in terms.items()
+    ]
+    remainders = [
+        _remainder(F.col(term), slicing, decay).alias(term) for term, (_, decay) in terms.items()
     ]
-    return totals.select(*slicing.keys, *carried)
+    per_slice = placed.groupBy(*slicing.keys).agg(*totals)
+    return per_slice.repartition(TANK).select(*slicing.keys, *remainders)
 
 
 def _remainder(total: Column, slicing: Slicing, decay: Decay) -> Column:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ullage.functions.clock import HOUR_S, QUARTER_S, from_whole_seconds, tick_of
 from ullage.functions.level import STANDARD_MODEL, LevelModel
-from ullage.schema import TANK, TIME
+from ullage.operators.slicing import plan_slicing
+from ullage.schema import TANK, TIME, VOLTAGE
 
 QUARTER = "quarter"
 QUARTERS_PER_HOUR = HOUR_S // QUARTER_S
@@ -24,13 +25,11 @@ def steady_series(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> Da
     neighbours in the series. The ends of the series stay as they are. ``step`` is the change from
     the row before, across gaps and midnight, and null in the first row.
     """
-    medians = readings.groupBy(TANK, tick_of(TIME, QUARTER_S).alias(QUARTER)).agg(
-        F.median(model.liters()).alias("median")
-    )
+    medians = _quarter_medians(readings, model)
     own = F.col("median")
     before, after = F.lag(own).over(along_tank()), F.lead(own).over(along_tank())
     steady = F.when(before.isNull() | after.isNull(), own).otherwise(
-        median_of_three(before, own, after)
+        _median_of_three(before, own, after)
     )
     return medians.select(
         TANK,
@@ -40,8 +39,32 @@ def steady_series(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> Da
     ).withColumn("step", F.col("steady") - F.lag("steady").over(along_tank()))
 
 
-def median_of_three(a: Column, b: Column, c: Column) -> Column:
-    """The middle one of three values."""
+def _quarter_medians(readings: DataFrame, model: LevelModel) -> DataFrame:
+    """The middle of each sorted quarter-hour. Dense tanks are counted per voltage beforehand."""
+    keys = [TANK, QUARTER, VOLTAGE]
+    singles = readings.withColumn(QUARTER, tick_of(TIME, QUARTER_S)).select(keys)
+    counted = plan_slicing(readings).by_density(
+        singles,
+        sparse=lambda rows: rows.withColumn("count", F.lit(1)),
+        dense=lambda rows: rows.groupBy(keys).count(),
+    )
+
+    rising = Window.partitionBy(TANK, QUARTER).orderBy("liters")
+    through, total = (
+        F.sum("count").over(rising.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
+    past_middle = F.col("past_middle")
+    upper = F.when(past_middle == 0, F.col("next")).otherwise(F.col("liters"))
+    return (
+        counted.withColumn("liters", model.liters())
+        .withColumns({"past_middle": through - total / 2, "next": F.lead("liters").over(rising)})
+        .where((past_middle >= 0) & (past_middle < F.col("count")))
+        .select(TANK, QUARTER, ((F.col("liters") + upper) / 2).alias("median"))
+    )
+
+
+def _median_of_three(a: Column, b: Column, c: Column) -> Column:
     return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
 
 

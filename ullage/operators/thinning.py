@@ -4,10 +4,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ullage.operators.batches import Arrays, group_bounds, map_groups, take_rows
+from ullage.operators.batches import Arrays, group_bounds, map_groups, take_rows, thin_groups
 from ullage.operators.cuts import regroup_at_cuts
 from ullage.operators.slicing import Slicing
-from ullage.schema import DAY, LEVEL, READING_FIELDS, TANK, TIME, VOLTAGE
+from ullage.schema import DAY, LEVEL, READING, TANK, TIME, VOLTAGE
 
 
 def deadband(pairs: DataFrame, slicing: Slicing, band: int, heartbeat_s: int) -> DataFrame:
@@ -27,12 +27,12 @@ def deadband(pairs: DataFrame, slicing: Slicing, band: int, heartbeat_s: int) ->
             if time >= due or abs(voltage - anchor) > band or row in starts:
                 kept.append(row)
                 due, anchor = time + heartbeat_s * 1_000_000, voltage
-        rows = np.array(kept)
-        return {**take_rows(columns, rows), "stands_for": np.diff(rows, append=bounds[-1])}
+        stands_for = np.add.reduceat(columns["stands_for"], kept)
+        return {**take_rows(columns, np.array(kept)), "stands_for": stands_for}
 
     def compress(pieces: DataFrame) -> DataFrame:
-        narrow = pieces.select(*slicing.keys, *order)
-        return map_groups(narrow, slicing.keys, order, step, f"{READING_FIELDS}, stands_for bigint")
+        narrow = pieces.select(*slicing.keys, *order, F.lit(1).cast("long").alias("stands_for"))
+        return thin_groups(narrow, slicing.keys, order, step).select(*READING, "stands_for")
 
     def cut_and_compress(dense: DataFrame) -> DataFrame:
         series = slicing.window(*order)

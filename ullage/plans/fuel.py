@@ -135,7 +135,7 @@ monthly AS (
     FROM steady LEFT JOIN tanks USING (tank_id) GROUP BY 1, 2, 3
 )
 SELECT depot, yyyymm,
-       row_number() OVER (PARTITION BY depot, yyyymm ORDER BY consumed_liters DESC, tank_id)::INTEGER
+       row_number() OVER (PARTITION BY depot, yyyymm ORDER BY consumed_liters DESC, tank_id)::INT
            AS place,
        tank_id, consumed_liters
 FROM monthly QUALIFY place <= 5

@@ -84,7 +84,8 @@ earlier AS (
     SELECT check_id, measured_liters, p.*,
            max(server_date_time) OVER (PARTITION BY check_id) AS newest
     FROM dip_checks d JOIN points p
-      ON d.tank_id = p.tank_id AND checked_at::DATE = reading_date AND server_date_time <= checked_at
+      ON d.tank_id = p.tank_id AND checked_at::DATE = reading_date
+     AND server_date_time <= checked_at
     WHERE measured_liters BETWEEN 0 AND 100
 ),
 misses AS (

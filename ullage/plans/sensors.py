@@ -32,7 +32,8 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 STUCK_SENSOR_RUNS_SQL = """
 WITH pairs AS (
     SELECT *, row_number() OVER (PARTITION BY tank_id ORDER BY server_date_time, analog_in1)
-              - row_number() OVER (PARTITION BY tank_id, analog_in1 ORDER BY server_date_time) AS run
+              - row_number() OVER (PARTITION BY tank_id, analog_in1 ORDER BY server_date_time)
+           AS run
     FROM (SELECT DISTINCT tank_id, server_date_time, analog_in1 FROM fuel_readings)
 )
 SELECT tank_id, min(server_date_time) AS start_time, max(server_date_time) AS end_time, analog_in1,

@@ -79,8 +79,11 @@ def reconcile_topic_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
 RECONCILE_TOPIC_WITH_STORE_SQL = f"""
 WITH {sql.MESSAGES},
 sent AS (SELECT tank_id, server_date_time, analog_in1, count(*) AS n FROM good GROUP BY ALL),
-held AS (SELECT tank_id, server_date_time, analog_in1, count(*) AS m FROM fuel_readings GROUP BY ALL)
-SELECT tank_id, server_date_time, analog_in1, coalesce(n, 0) AS in_topic, coalesce(m, 0) AS in_store,
+held AS (
+    SELECT tank_id, server_date_time, analog_in1, count(*) AS m FROM fuel_readings GROUP BY ALL
+)
+SELECT tank_id, server_date_time, analog_in1,
+       coalesce(n, 0) AS in_topic, coalesce(m, 0) AS in_store,
        CASE WHEN m IS NULL THEN 'not_stored' WHEN n IS NULL THEN 'not_in_topic'
             ELSE 'count_differs' END AS finding
 FROM sent FULL JOIN held USING (tank_id, server_date_time, analog_in1)

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage.analytics import curves, lookups
+from ullage.functions.cells import parse_time
 from ullage.functions.clock import Moment, to_datetime
 from ullage.functions.columns import row_count
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.jobs.exports import write_levels
 from ullage.jobs.publishing import Backfill, BackfillReport
+from ullage.operators.joins import fits_broadcast
 from ullage.schema import LEVEL, TANK, TIME
 from ullage.sources.store import open_store
 from ullage.sources.topics import FolderTopic, Topic
+from ullage.sources.workbooks import TimeParser
 from ullage.streaming.ingest import Ingest
 
 
@@ -29,12 +32,13 @@ class FuelLevelService:
         topic: Topic | None = None,
         model: LevelModel = STANDARD_MODEL,
         max_broken: int | None = None,
+        parser: TimeParser = parse_time,
     ):
         self.folder = folder
         self.model = model
         self.topic = topic or FolderTopic(spark, f"{folder}/topic")
         self.store = open_store(spark, f"{folder}/store")
-        self.backfill = Backfill(spark, f"{folder}/backfill", self.topic)
+        self.backfill = Backfill(spark, f"{folder}/backfill", self.topic, parser)
         self.ingest = Ingest(spark, f"{folder}/ingest", self.store, max_broken)
 
     def start(self, workbook_rows: DataFrame) -> BackfillReport:
@@ -49,8 +53,13 @@ class FuelLevelService:
         return self.answer(requests)
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """One response per request, reading only the days that are asked about."""
+        """One response per request. Only the days that are asked about are read, and for a short
+        log only the tanks that are asked about are shuffled.
+        """
         readings = self.store.read_days_of(requests, "target_date_time")
+        tanks = requests.select(TANK)
+        if fits_broadcast(tanks):
+            readings = readings.join(F.broadcast(tanks), TANK, "semi")
         return lookups.answer_requests(readings, requests, self.model)
 
     def level_at(self, target: Moment) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ullage.sources.files import literal_path
 
 FILE = "file"
+FILE_NO = "file_no"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -29,7 +30,7 @@ def stream_paths(
 
 
 def read_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The records of some files as ``file``, ``row_no`` (the header is 1) and ``cells``.
+    """The records of some files: ``file``, ``file_no``, ``row_no`` (the header is 1) and ``cells``.
 
     Quoted cells may hold commas, doubled quotes and line breaks. Because of the line breaks each
     file is parsed by one task, which a sheet's limit of about a million rows keeps short.
@@ -43,9 +44,9 @@ def read_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.array(*names).alias("cells"),
     )
-    firsts = records.groupBy(FILE).agg(F.min("position").alias("first"))
-    row_no = (F.col("position") - F.col("first") + 1).cast("int")
-    return records.join(firsts, FILE).select(FILE, row_no.alias("row_no"), "cells")
+    firsts = records.groupBy(FILE).agg(F.min("position").alias(FILE_NO))
+    row_no = (F.col("position") - F.col(FILE_NO) + 1).cast("int")
+    return records.join(firsts, FILE).select(FILE, FILE_NO, row_no.alias("row_no"), "cells")
 
 
 def _widest_record(spark: SparkSession, patterns: list[str]) -> int:

@@ -8,9 +8,13 @@ from ullage.sources.files import literal_path
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    path = literal_path(f"{data_dir}/{name}.parquet")
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    """Read one table of a data folder."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet at any path with the declared schema of the table ``name``."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal_path(path))
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

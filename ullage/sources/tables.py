@@ -176,7 +176,7 @@ class Table:
         if not self.time_column:
             rows.write.parquet(self.folder / write)
             return [write]
-        # Rebalancing splits a crowded hour and joins small ones, without range sampling's extra pass.
+        # Rebalancing splits a crowded hour and joins small ones, and needs no sampling pass.
         hour = tick_of(F.col(self.time_column).cast("timestamp_ntz"), HOUR_S)
         (
             rows.withColumn("_hour", hour)

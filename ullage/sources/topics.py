@@ -66,11 +66,15 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic keyed by tank. Needs Spark's ``spark-sql-kafka`` package on the class path."""
+    """A Kafka topic keyed by tank. Needs Spark's ``spark-sql-kafka`` package on the class path.
+
+    Records without a key belong to ``default_tank``; without that they count as broken.
+    """
 
     spark: SparkSession
     brokers: str
     name: str = DEFAULT_TOPIC
+    default_tank: int | None = None
 
     def send(self, messages: DataFrame, label: str) -> int:
         """Publish messages at least once and return their number. A failed delivery raises."""
@@ -87,7 +91,7 @@ class KafkaTopic:
         """No rows: Kafka cannot be asked what a label sent, so an interrupted send is repeated."""
         return empty_frame(self.spark, MESSAGE_SCHEMA)
 
-    def stream(self, default_tank: int | None = None, records_per_task: int = 500_000) -> DataFrame:
+    def stream(self, records_per_task: int = 500_000) -> DataFrame:
         """The messages from the earliest offset on. A busy partition is read by several tasks."""
         options = {
             "kafka.bootstrap.servers": self.brokers,
@@ -96,7 +100,7 @@ class KafkaTopic:
             "maxRecordsPerPartition": records_per_task,
         }
         records = self.spark.readStream.format("kafka").options(**options).load()
-        return from_kafka_records(records, default_tank)
+        return from_kafka_records(records, self.default_tank)
 
 
 Topic = FolderTopic | KafkaTopic

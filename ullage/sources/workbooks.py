@@ -1,6 +1,6 @@
 """History exports, given as one row per sheet row, turned into readings or reasons to skip them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ullage.functions.cells import has_four_digit_year, is_blank, parse_time, parse_value
 from ullage.functions.columns import computed_once, row_count
 from ullage.functions.payloads import TIME_FIELD, VALUE_FIELD
+from ullage.operators.joins import attach
 from ullage.schema import TANK, TIME, VOLTAGE
 
 READINGS_SHEET = "Result 1"
@@ -21,24 +22,25 @@ READING_CELLS = {"time_cell": TIME_FIELD, "value_cell": VALUE_FIELD}
 TimeParser = Callable[[Column], Column]
 
 
-def header_positions(sheets: DataFrame, sheet_key: str, wanted: dict[str, str]) -> DataFrame:
-    """One row per sheet whose row 1 has all the ``wanted`` names, with where each first stands."""
+def header_positions(
+    sheets: DataFrame, sheet_key: str, wanted: Mapping[str, str], optional: Collection[str] = ()
+) -> DataFrame:
+    """Where each ``wanted`` name first stands in row 1, for the sheets that have all they need."""
     positions = {
-        f"{cell}_at": F.nullif(F.array_position("cells", name), F.lit(0)).cast("int")
+        cell: F.nullif(F.array_position("cells", name), F.lit(0)).cast("int")
         for cell, name in wanted.items()
     }
     headers = sheets.where(F.col("row_no") == 1).withColumns(positions)
-    return headers.select(sheet_key, *positions).dropna().distinct()
+    needed = [cell for cell in wanted if cell not in optional]
+    return headers.select(sheet_key, *wanted).dropna(subset=needed).distinct()
 
 
-def pick_cells(sheets: DataFrame, sheet_key: str, wanted: dict[str, str]) -> DataFrame:
-    """The rows below each usable header, with the ``wanted`` cells as columns; null if absent."""
-    cells = [F.try_element_at("cells", F.col(f"{cell}_at")).alias(cell) for cell in wanted]
-    return (
-        sheets.where(F.col("row_no") > 1)
-        .join(header_positions(sheets, sheet_key, wanted), sheet_key)
-        .select(*(name for name in sheets.columns if name != "cells"), *cells)
-    )
+def pick_cells(sheets: DataFrame, headers: DataFrame, sheet_key: str) -> DataFrame:
+    """The rows below each header, with the cells at its positions as columns; null if absent."""
+    wanted = [cell for cell in headers.columns if cell != sheet_key]
+    cells = {cell: F.try_element_at("cells", F.col(cell)) for cell in wanted}
+    rows = attach(sheets.where(F.col("row_no") > 1), headers, [sheet_key], "inner")
+    return rows.withColumns(cells).drop("cells")
 
 
 def judge_cells(cells: DataFrame, parser: TimeParser = parse_time) -> DataFrame:
@@ -55,7 +57,8 @@ def judge_cells(cells: DataFrame, parser: TimeParser = parse_time) -> DataFrame:
 
 def judge_rows(workbook_rows: DataFrame, parser: TimeParser = parse_time) -> DataFrame:
     """Every data row of every usable readings sheet, once however often it was delivered."""
-    cells = pick_cells(_readings_sheets(workbook_rows), WORKBOOK, READING_CELLS)
+    sheets = _readings_sheets(workbook_rows)
+    cells = pick_cells(sheets, header_positions(sheets, WORKBOOK, READING_CELLS), WORKBOOK)
     return judge_cells(cells.distinct(), parser)
 
 
@@ -82,7 +85,7 @@ def load_report(workbook_rows: DataFrame, judged: DataFrame) -> DataFrame:
     )
     status = (
         F.when(~F.col("has_sheet"), "no_sheet")
-        .when(F.isnull("time_cell_at"), "missing_column")
+        .when(F.isnull("time_cell"), "missing_column")
         .otherwise("loaded")
     )
     return (

@@ -28,7 +28,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the length of a block. Its lineage stays, so a lost executor is harmless."""
+    """Cache a frame for the length of a block. Its lineage stays, in case of lost executors."""
     try:
         yield frame.persist()
     finally:

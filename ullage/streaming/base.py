@@ -1,6 +1,7 @@
 """What the streaming jobs share: a checkpoint, and tables that take each micro-batch once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ullage.functions.payloads import good_messages
 from ullage.schema import READING
 from ullage.sources.files import Folder
-from ullage.sources.tables import Marks
+from ullage.sources.tables import Marks, Table
 from ullage.sources.workspace import cached
 
 
@@ -57,6 +58,12 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.read()
 
+    def compact(self, months: Collection[int] | None = None) -> None:
+        """Merge the small writes that batches leave in the job's tables. Call it between runs."""
+        for table in vars(self).values():
+            if isinstance(table, Table):
+                table.compact(months if table.time_column else None)
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(batch):

@@ -5,17 +5,26 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ullage.functions.cells import is_blank, parse_time
 from ullage.functions.columns import row_count, stripped
 from ullage.schema import MONTH, READING, TANK, VOLTAGE
-from ullage.sources.csv_files import FILE, read_rows, stream_paths
+from ullage.session import settings
+from ullage.sources.csv_files import FILE, FILE_NO, read_rows, stream_paths
 from ullage.sources.store import as_stored, open_store
 from ullage.sources.tables import Marks, Table
-from ullage.sources.workbooks import READING_CELLS, header_positions, judge_cells, pick_cells
+from ullage.sources.workbooks import (
+    READING_CELLS,
+    TimeParser,
+    header_positions,
+    judge_cells,
+    pick_cells,
+)
 from ullage.sources.workspace import cached
 from ullage.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _CELLS = {"tank_cell": TANK, **READING_CELLS}
 _FILE_SCHEMA = f"{FILE} string, status string, rows_read bigint, stored bigint"
 _REJECTED_SCHEMA = (
@@ -27,19 +36,32 @@ _REJECTED_SCHEMA = (
 class CsvBackfill(StreamJob):
     """Load CSV files whose own header names ``tank_id``, ``ServerDateTime`` and ``AnalogIN1``.
 
-    The stream carries file paths, so its checkpoint knows which files are new. ``files`` reports
-    on each file, and ``rejected`` keeps every skipped row with its reason.
+    With a ``default_tank``, files need no tank column. The stream carries file paths, so its
+    checkpoint knows which files are new. ``files`` reports on each file, and ``rejected`` keeps
+    every skipped row with its reason.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, store: Table | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        store: Table | None = None,
+        default_tank: int | None = None,
+        parser: TimeParser = parse_time,
+    ):
         super().__init__(spark, folder)
+        self.default_tank = default_tank
+        self.parser = parser
         self.store = store or open_store(spark, self.folder / "store")
         self.files = Table(spark, self.folder / "files", _FILE_SCHEMA)
         self.rejected = Table(spark, self.folder / "rejected", _REJECTED_SCHEMA)
 
     def load(self, exports: str, pattern: str = "*.csv") -> DataFrame:
         """Load the files below ``exports`` that no earlier run has, and return the store."""
-        return self.drain(stream_paths(self.spark, exports, pattern))
+        # By default Spark starts a task for each path that it lists, which outlasts small files.
+        listing = {_LISTING_TASKS_SETTING: self.spark.sparkContext.defaultParallelism}
+        with settings(self.spark, listing):
+            return self.drain(stream_paths(self.spark, exports, pattern))
 
     def prepare(self, paths: DataFrame) -> DataFrame:
         return paths
@@ -51,32 +73,36 @@ class CsvBackfill(StreamJob):
         paths = [row.path for row in batch.collect()]
         if not paths:
             return
-        with cached(read_rows(self.spark, paths)) as rows, cached(_judge(rows)) as judged:
-            self.rejected.append(judged.where(F.isnotnull("reason")), marks)
-            self.store.append(as_stored(judged.where(F.isnull("reason")), "csv"), marks)
-            report = self.files.append(_file_report(rows, judged), marks)
+        with cached(read_rows(self.spark, paths)) as rows:
+            optional = [] if self.default_tank is None else ["tank_cell"]
+            headers = header_positions(rows, FILE_NO, _CELLS, optional)
+            with cached(self._judge(pick_cells(rows, headers, FILE_NO))) as judged:
+                self.rejected.append(judged.where(F.isnotnull("reason")), marks)
+                self.store.append(as_stored(judged.where(F.isnull("reason")), "csv"), marks)
+                report = self.files.append(_file_report(rows, headers, judged), marks)
         if unusable := report.where(F.col("status") != "loaded").count():
             log.warning("%d files lack a column; see %s", unusable, self.files.folder.path)
 
-
-def _judge(rows: DataFrame) -> DataFrame:
-    unfit = F.when(F.col(VOLTAGE) < 0, "negative_value").when(F.isnull(TANK), "no_tank")
-    return (
-        judge_cells(pick_cells(rows, FILE, _CELLS).hint("rebalance"))
-        .withColumn(TANK, stripped("tank_cell").try_cast("long"))
-        .withColumn("reason", F.coalesce("reason", unfit))
-    )
+    def _judge(self, cells: DataFrame) -> DataFrame:
+        named = stripped("tank_cell").try_cast("long")
+        tank = F.when(is_blank(F.col("tank_cell")), self.default_tank).otherwise(named)
+        unfit = F.when(F.col(VOLTAGE) < 0, "negative_value").when(F.isnull(TANK), "no_tank")
+        return (
+            judge_cells(cells.hint("rebalance"), self.parser)
+            .withColumn(TANK, tank)
+            .withColumn("reason", F.coalesce("reason", unfit))
+        )
 
 
-def _file_report(rows: DataFrame, judged: DataFrame) -> DataFrame:
-    counts = judged.groupBy(FILE).agg(
+def _file_report(rows: DataFrame, headers: DataFrame, judged: DataFrame) -> DataFrame:
+    counts = judged.groupBy(FILE_NO).agg(
         row_count("rows_read"), F.count_if(F.isnull("reason")).alias("stored")
     )
-    status = F.when(F.isnull("time_cell_at"), "missing_column").otherwise("loaded")
+    status = F.when(F.isnull("time_cell"), "missing_column").otherwise("loaded")
     return (
         rows.where(F.col("row_no") == 1)
-        .join(header_positions(rows, FILE, _CELLS), FILE, "left")
-        .join(counts, FILE, "left")
+        .join(headers, FILE_NO, "left")
+        .join(counts, FILE_NO, "left")
         .select(FILE, status.alias("status"), "rows_read", "stored")
         .fillna(0)
     )

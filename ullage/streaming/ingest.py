@@ -1,6 +1,7 @@
 """From the topic into the store."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from ullage.functions.columns import row_count, sums
 from ullage.functions.payloads import decode_messages, encode_payload
 from ullage.jobs.maintenance import add_missing
 from ullage.jobs.quarantine import broken_messages, open_quarantine
+from ullage.operators.joins import attach
 from ullage.schema import MONTH, READING, TANK, TIME
 from ullage.sources.store import as_stored, open_store
 from ullage.sources.tables import Marks, Table
@@ -59,7 +61,7 @@ class Ingest(StreamJob):
 
     def set_aside(self) -> DataFrame:
         """All messages of the failed blocks, good and broken, to inspect or to send again."""
-        broken = self.quarantine.read().join(self.failed_blocks(), BLOCK, "semi")
+        broken = attach(self.quarantine.read(), self.failed_blocks(), [BLOCK], "semi")
         return self._withheld.read().unionByName(broken.select(MESSAGE_COLUMNS))
 
     def absorb(self, batch: DataFrame, marks: Marks) -> None:
@@ -97,19 +99,20 @@ class Ingest(StreamJob):
         count, first, last = failed.agg(
             F.count("*"), F.min("stored_from"), F.max("stored_to")
         ).first()
+        by_block = partial(attach, facts=failed.select(BLOCK), keys=[BLOCK], fact_count=count)
         tainted = []
         if first is not None:
             suspects = self.store.read_parts(self.store.parts(range(first, last + 1)))
-            tainted = self.store.parts_holding(suspects.join(failed, BLOCK, "semi"))
+            tainted = self.store.parts_holding(by_block(suspects, how="semi"))
         earlier = self.store.read_parts(tainted).select(self.store.schema.names)
 
         if count:
             log.warning("%d blocks hold too many broken messages and were set aside", count)
             taken_back = earlier.select(BLOCK, TANK, encode_payload())
             offered = good.select(MESSAGE_COLUMNS).unionByName(taken_back, allowMissingColumns=True)
-            self._withheld.append(offered.join(failed, BLOCK, "semi"), marks)
+            self._withheld.append(by_block(offered, how="semi"), marks)
         rows = as_stored(good, "topic").unionByName(earlier)
-        self.store.replace(tainted, rows.join(failed, BLOCK, "anti") if count else rows, marks)
+        self.store.replace(tainted, by_block(rows, how="anti") if count else rows, marks)
 
 
 class DistinctIngest(StreamJob):

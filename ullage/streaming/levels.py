@@ -1,6 +1,7 @@
 """Live levels. A late reading corrects whatever was worked out without it."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ullage.analytics.stock import DAY_TOTALS, day_totals
 from ullage.functions.clock import day_of
 from ullage.functions.columns import sums
 from ullage.functions.level import STANDARD_MODEL, LevelModel, level_from_weights
+from ullage.operators.joins import attach
 from ullage.operators.runs import find_runs
 from ullage.operators.slicing import plan_slicing
 from ullage.operators.smoothing import POINT_TOTALS, levels_from_totals, with_point_totals
@@ -72,14 +74,13 @@ class LevelCurve(StreamJob):
         touched = batch.groupBy(TANK, day_of(TIME).alias(DAY)).agg(F.min(TIME).alias("since"))
         known = self.curve.read_days_of(batch, TIME).withColumn(DAY, day_of(TIME))
         columns = [TANK, TIME, *POINT_TOTALS]
-        totals = (
-            with_point_totals(batch, self.model.liters())
-            .select(columns)
-            .unionByName(known.join(touched, [TANK, DAY], "semi").select(columns))
+        of_touched_days = partial(
+            attach, facts=touched, keys=[TANK, DAY], how="semi", fact_count=touched.count()
         )
+        added = with_point_totals(batch, self.model.liters()).select(columns)
+        totals = added.unionByName(of_touched_days(known).select(columns))
         points, _ = levels_from_totals(totals, self.model.time_constant_s)
-        changed = points.join(touched, [TANK, DAY]).where(F.col(TIME) >= F.col("since"))
-        self.curve.upsert(changed, marks)
+        self.curve.upsert(of_touched_days(points, where=F.col(TIME) >= F.col("since")), marks)
 
     def read(self) -> DataFrame:
         return self.curve.read().select(TANK, TIME, "readings", LEVEL)
@@ -102,19 +103,20 @@ class LowFuelAlerts(LevelCurve):
 
     def absorb(self, batch: DataFrame, marks: Marks) -> None:
         super().absorb(batch, marks)
-        first_day = batch.agg(F.min(day_of(TIME))).first()[0]
-        if first_day is None:
-            return
         touched = batch.groupBy(TANK).agg(F.min(TIME).alias("since"))
+        count, first_day = touched.agg(F.count("*"), F.min(day_of("since"))).first()
+        if not count:
+            return
+        with_since = partial(attach, facts=touched, keys=[TANK], how="inner", fact_count=count)
         replayed = F.col(TIME) >= F.col("since")
 
-        known = self.turns.read().join(touched, TANK)
+        known = with_since(self.turns.read())
         settled = (
             known.where(~replayed)
             .groupBy(TANK)
             .agg(*(F.max_by(name, TIME).alias(name) for name in (TIME, LEVEL, "low")))
         )
-        levels = self.curve.read_range(first_day, datetime.max).join(touched, TANK).where(replayed)
+        levels = with_since(self.curve.read_range(first_day, datetime.max)).where(replayed)
         series = settled.unionByName(levels.select(TANK, TIME, LEVEL), allowMissingColumns=True)
         old = settled.unionByName(known.where(replayed).select(settled.columns))
         self.turns.revise(old, self._turns_of(series), marks)

@@ -74,7 +74,8 @@ class LateMessages(StreamJob):
 
     def absorb(self, batch: DataFrame, marks: Marks) -> None:
         # Offsets are unique in a partition, so a fixed range of them bounds each window.
-        messages = batch.withColumn("leg", F.floor(F.col("msg_offset") / max_group_rows(self.spark)))
+        leg = F.floor(F.col("msg_offset") / max_group_rows(self.spark))
+        messages = batch.withColumn("leg", leg)
         legs = (
             messages.groupBy(*_LANE, "leg")
             .agg(
@@ -85,8 +86,9 @@ class LateMessages(StreamJob):
             .unionByName(self._fronts.read(), allowMissingColumns=True)
         )
 
+        # What earlier batches left has no leg, and so sorts first.
         before = (Window.unboundedPreceding, -1)
-        earlier_legs = Window.partitionBy(_LANE).orderBy(F.asc_nulls_first("leg")).rowsBetween(*before)
+        earlier_legs = Window.partitionBy(_LANE).orderBy("leg").rowsBetween(*before)
         steps_back = F.col("first_offset") <= F.max("last_offset").over(earlier_legs)
         carried = F.when(
             steps_back, F.raise_error("a partition's messages arrived out of offset order")

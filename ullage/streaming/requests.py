@@ -1,15 +1,17 @@
 """Live requests that wait for a fresh reading."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage.functions.clock import day_of, floor_time, plus_seconds
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.functions.payloads import good_messages
 from ullage.operators.asof import TARGET
+from ullage.operators.joins import attach
 from ullage.operators.serving import first_serving
 from ullage.schema import READING_FIELDS, TANK, TIME
 from ullage.sources.tables import KeyedTable, Marks, Table
+from ullage.sources.workspace import cached
 from ullage.streaming.base import StreamJob
 
 _REQUEST = ["request_id", "requested_at", TANK, TARGET]
@@ -56,23 +58,22 @@ class WaitingRequests(StreamJob):
             plus_seconds(F.min("appended_at"), -self.wait_s).alias("earliest"),
             F.max("appended_at").alias("latest"),
         )
-        reopened = (
-            self.answers.read_days_of(_days_near(messages, "appended_at", -self.wait_s), "day")
-            .join(reach, TANK)
-            .where(F.col("requested_at").between(F.col("earliest"), F.col("latest")))
-        )
+        recent = _read_near(self.answers, messages, "appended_at", -self.wait_s)
+        overlaps = F.col("requested_at").between(F.col("earliest"), F.col("latest"))
+        reopened = attach(recent, reach, [TANK], "semi", where=overlaps)
         new = batch.where(F.isnotnull("request_id"))
-        waiting = new.select(_REQUEST).unionByName(reopened.select(_REQUEST))
+        asked = new.select(_REQUEST).unionByName(reopened.select(_REQUEST))
 
-        offered = self._arrivals.read_days_of(_days_near(waiting, "requested_at", self.wait_s), "day")
-        served = first_serving(waiting.distinct(), offered, self.wait_s)
-        self.answers.upsert(served.withColumn("liters", self.model.liters()), marks)
+        with cached(asked.distinct()) as waiting:
+            offered = _read_near(self._arrivals, waiting, "requested_at", self.wait_s)
+            served = first_serving(waiting, offered, self.wait_s)
+            self.answers.upsert(served.withColumn("liters", self.model.liters()), marks)
 
     def read(self) -> DataFrame:
         return self.answers.read().select("request_id", "served_at", TIME, "liters")
 
 
-def _days_near(rows: DataFrame, time: Column | str, shift_s: int) -> DataFrame:
-    """The days from each row's time to ``shift_s`` seconds before or after it."""
+def _read_near(table: Table, rows: DataFrame, time: str, shift_s: int) -> DataFrame:
+    """A table's days from each row's time to ``shift_s`` seconds before or after it."""
     days = F.sequence(day_of(time), day_of(plus_seconds(time, shift_s)))
-    return rows.select(F.explode(days).alias("day"))
+    return table.read_days_of(rows.select(F.explode(days).alias("day")), "day")
