@@ -20,7 +20,7 @@ def tank_days(readings: Iterable[tuple]) -> dict[tuple[int, date], Points]:
     days = defaultdict(lambda: defaultdict(list))
     for tank, time, voltage, *_ in sorted(readings):
         days[tank, time.date()][time].append(liters(voltage))
-    return dict(days)
+    return {key: dict(points) for key, points in days.items()}
 
 
 def decayed_mean(points: Points, now: datetime, time_constant_s: float = 3600) -> float:

@@ -102,9 +102,10 @@ def _workbook_rows(stored: list[tuple]) -> list[tuple]:
     time = "2025-01-07 13:30:00"
     dirt = [[], [time], [None, "1"], [" ", "x"], HEADER, [f'"{time}"', "1"], ["45664.5", "1"]]
     dirt += [[time, value] for value in ("812.5", "2,310", "3e3", "32768", "-17", "۲۴۸۰", "\n5")]
+    remarked = [['a,"b"\nc', *cells[::-1]] for cells in export(1, 30)]
     rows = [
         *sheet(1, BUSY, HEADER, *export(BUSY, 150), *dirt),
-        *sheet(2, 1, ["Remark", *HEADER[::-1]], *(['a,"b"\nc', v, t] for t, v in export(1, 30))) * 2,
+        *sheet(2, 1, ["Remark", *HEADER[::-1]], *remarked) * 2,
         *sheet(3, 2, [*HEADER, "AnalogIN1"], *([*cells, "0"] for cells in export(2, 30))),
         *sheet(3, 2, HEADER, [time, "1"], name="Result 2"),
         *sheet(4, 2, HEADER, [time, "1"], name="result 1"),

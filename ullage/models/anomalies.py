@@ -52,8 +52,9 @@ def score_tank_days(
     """One row per tank-day with its signals, its ``score`` and, if ``abnormal``, a ``suspicion``.
 
     A tank's normal day is the median of each signal over its days. The score is the largest number
-    of robust standard deviations by which a signal, named in ``top_signal``, exceeds it. A tank
-    with fewer than ``min_days`` days is scored but not called abnormal.
+    of robust standard deviations by which a signal, named in ``top_signal``, exceeds it. A signal
+    of a failing sensor that passes the threshold comes first, since such a sensor also feigns leaks
+    and thefts. A tank with fewer than ``min_days`` days is scored but not called abnormal.
     """
     days = _sensor_signals(readings, model).join(_fuel_signals(readings, model), [TANK, DAY])
     own_days = Window.partitionBy(TANK)
@@ -65,6 +66,7 @@ def score_tank_days(
         spread = _MAD_TO_SIGMA * F.median(F.abs(excess(name))).over(own_days)
         score = F.greatest(excess(name) / F.greatest(spread, F.lit(signal.min_spread)), F.lit(0.0))
         return F.struct(
+            (score > threshold) & F.lit(signal.suspicion == "failing_sensor"),
             rounded(score, 3).alias("score"),
             F.lit(name).alias("top_signal"),
             F.lit(signal.suspicion).alias("suspicion"),
