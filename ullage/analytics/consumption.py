@@ -48,7 +48,8 @@ def refuel_events(steady: DataFrame) -> DataFrame:
         }
     )
     before, after = F.min("left_with"), F.max("steady")
-    return _runs_where(departures, is_refill()).agg(
+    runs = _runs_where(departures, is_refill())
+    return runs.agg(
         F.min("left_at").alias("start_time"),
         F.max("quarter_start").alias("end_time"),
         rounded(before, 2).alias("liters_before"),
@@ -62,7 +63,8 @@ def sudden_drains(steady: DataFrame, liters_per_hour: float = 12.0) -> DataFrame
     than an engine could have burned.
     """
     drops = steady.withColumn("drop", drop_within_hour())
-    return _runs_where(drops, F.col("drop") > liters_per_hour).agg(
+    runs = _runs_where(drops, F.col("drop") > liters_per_hour)
+    return runs.agg(
         F.min("quarter_start").alias("start_time"),
         F.max("quarter_start").alias("end_time"),
         rounded(F.max("drop"), 2).alias("liters_lost"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ullage.analytics.lookups import distinct_requests
+from ullage.analytics.lookups import request_targets
 from ullage.functions.clock import (
     HOUR_S,
     QUARTER_S,
@@ -110,6 +110,5 @@ def answer_from_summary(summary: DataFrame, requests: DataFrame) -> DataFrame:
     ``has_answer`` is exact. The level is the last of the quarter-hour that holds the exact match.
     """
     points = summary.select(TANK, F.col("last_time").alias(TIME), LEVEL)
-    targets = distinct_requests(requests)
-    answers = match_nearest(targets, points, [LEVEL], forward=True, same_day=True)
-    return answers.select("request_id", F.isnotnull(MATCHED_TIME).alias("has_answer"), LEVEL)
+    answers = match_nearest(request_targets(requests), points, [LEVEL], forward=True, same_day=True)
+    return answers.select("request_id", F.isnotnull(LEVEL).alias("has_answer"), LEVEL).distinct()

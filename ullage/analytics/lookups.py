@@ -66,10 +66,13 @@ def level_response(
     return level_at(series, target, model).agg(F.max(LEVEL).alias(LEVEL)).select(_response())
 
 
-def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
-    """Each logged request once, with its tank, its ``target`` in whole seconds and ``columns``."""
+def request_targets(requests: DataFrame, *columns: str) -> DataFrame:
+    """Each line of a request log with its tank, its ``target`` in whole seconds and ``columns``.
+
+    Lookups read their targets several times, so repeated lines are best dropped from the answers.
+    """
     target = floor_time("target_date_time").alias(TARGET)
-    return requests.select("request_id", TANK, target, *columns).distinct()
+    return requests.select("request_id", TANK, target, *columns)
 
 
 def look_up_levels(
@@ -91,25 +94,25 @@ def answer_requests(
     readings: DataFrame, requests: DataFrame, model: LevelModel = STANDARD_MODEL
 ) -> DataFrame:
     """One response per request: a single-precision level, or 0.0 and a ``message``."""
-    answers = look_up_levels(readings, distinct_requests(requests), model)
-    return answers.select("request_id", *_response())
+    answers = look_up_levels(readings, request_targets(requests), model)
+    return answers.select("request_id", LEVEL).distinct().select("request_id", *_response())
 
 
 def last_known_levels(
     readings: DataFrame, requests: DataFrame, model: LevelModel = STANDARD_MODEL
 ) -> DataFrame:
     """Per request, the last level at or before its target on any day, and its age in seconds."""
-    targets = distinct_requests(requests)
+    targets = request_targets(requests)
     answers = look_up_levels(readings, targets, model, forward=False, same_day=False)
     age = seconds_between(MATCHED_TIME, TARGET)
-    return answers.select("request_id", MATCHED_TIME, LEVEL, age.alias("age_s"))
+    return answers.select("request_id", MATCHED_TIME, LEVEL, age.alias("age_s")).distinct()
 
 
 def audit_matches(
     readings: DataFrame, requests: DataFrame, model: LevelModel = STANDARD_MODEL
 ) -> DataFrame:
     """Per request, which reading answered it and how far ahead that was, or why none did."""
-    targets = distinct_requests(requests).withColumn(DAY, day_of(TARGET))
+    targets = request_targets(requests).withColumn(DAY, day_of(TARGET))
     excuse = (
         F.when(F.col("reported"), "after_last")
         .when(F.bool_or("reported").over(Window.partitionBy(TANK)), "empty_day")
@@ -124,13 +127,12 @@ def audit_matches(
     )
     matched = F.when(F.isnotnull(MATCHED_TIME), "matched")
     outcome = F.coalesce(matched, "excuse", F.lit("incomplete"))
-    answers = look_up_levels(readings, targets, model)
-    return answers.join(excuses, [TANK, DAY], "left").select(
-        "request_id",
-        outcome.alias("outcome"),
-        MATCHED_TIME,
-        seconds_between(TARGET, MATCHED_TIME).alias("ahead_s"),
-        LEVEL,
+    return (
+        look_up_levels(readings, targets, model)
+        .join(excuses, [TANK, DAY], "left")
+        .withColumns({"outcome": outcome, "ahead_s": seconds_between(TARGET, MATCHED_TIME)})
+        .select("request_id", "outcome", MATCHED_TIME, "ahead_s", LEVEL)
+        .distinct()
     )
 
 
@@ -139,7 +141,7 @@ def changed_answers(
 ) -> DataFrame:
     """Per request, its answer from the rows stored when it was asked, and its answer now."""
     moments = {"level_then": F.col("requested_at"), "level_now": wall_clock(datetime.max)}
-    questions = distinct_requests(requests, "requested_at").withColumn(
+    questions = request_targets(requests, "requested_at").withColumn(
         AS_OF, F.explode(F.array(*moments.values()))
     )
     levels = [

@@ -1,6 +1,6 @@
 """Sensor health: silence, stuck values, noise, and agreement with hand measurements."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ullage.analytics.curves import level_curve
@@ -9,7 +9,7 @@ from ullage.functions.clock import HOUR_S, floor_time, plus_seconds, seconds_bet
 from ullage.functions.columns import rounded, row_count
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.operators.asof import TARGET
-from ullage.operators.runs import find_runs
+from ullage.operators.runs import find_runs, gapless_spans
 from ullage.operators.slicing import plan_slicing
 from ullage.schema import DAY, LEVEL, TANK, TIME, VOLTAGE
 
@@ -21,10 +21,10 @@ def reporting_gaps(readings: DataFrame, max_silence_s: int = 2 * HOUR_S) -> Data
 
     A sensor that is still silent has no ``gap_end``; its gap runs to the fleet's latest reading.
     """
-    slicing = plan_slicing(readings)
-    spells = find_runs(slicing.collapse(readings), slicing, max_gap_s=max_silence_s)
+    following = F.lead("start_time").over(Window.partitionBy(TANK).orderBy("start_time"))
+    spans = gapless_spans(readings, max_silence_s, {}).withColumn("next_time", following)
     latest = readings.agg(F.max(TIME)).scalar()
-    return spells.select(
+    return spans.select(
         TANK,
         F.col("end_time").alias("gap_start"),
         F.col("next_time").alias("gap_end"),
@@ -47,7 +47,8 @@ def noise_report(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> Dat
     """Per tank-day, how far readings lie from their level and how many the curve clamps."""
     voltages = [voltage for voltage, _ in model.knots]
     residual = F.col("liters") - F.col(LEVEL)
-    return level_curve(readings, model).groupBy(TANK, DAY).agg(
+    tank_days = level_curve(readings, model).groupBy(TANK, DAY)
+    return tank_days.agg(
         row_count("readings"),
         rounded(F.sqrt(F.avg(residual * residual)), 4).alias("rms_residual"),
         rounded(F.max(F.abs(residual)), 4).alias("max_residual"),

@@ -39,15 +39,11 @@ def check_curves(knots: DataFrame, tanks: DataFrame, readings: DataFrame) -> Dat
     )
 
     outside = ~F.col(VOLTAGE).between(F.col("lowest"), F.col("highest"))
+    ranges = attach(users, shapes.select(CURVE, "lowest", "highest"), [CURVE])
     usage = (
-        readings.groupBy(TANK, VOLTAGE)
-        .count()
-        .join(users.join(shapes, CURVE, "left"), TANK)
+        attach(readings, ranges, [TANK], "inner", fact_count=users.count())
         .groupBy(CURVE)
-        .agg(
-            F.sum("count").alias("readings"),
-            F.sum(F.when(outside, F.col("count"))).alias("out_of_range"),
-        )
+        .agg(row_count("readings"), F.count_if(outside).alias("out_of_range"))
     )
     status = (
         F.when(F.col("voltages") < 2, "too_few_knots")
@@ -103,7 +99,7 @@ def _distinct_knots(knots: DataFrame) -> DataFrame:
 def _segments(knots: DataFrame) -> DataFrame:
     """The stretches between a curve's knots, and an open-ended one beyond each end."""
     rising = Window.partitionBy(CURVE).orderBy(VOLTAGE)
-    knot = F.struct(VOLTAGE, "liters")
+    knot = F.struct(F.col(VOLTAGE).cast("long"), "liters")
     around = {"below": F.lag(knot).over(rising), "knot": knot, "above": F.lead(knot).over(rising)}
     linked = _distinct_knots(knots).withColumns(around).dropna(how="all", subset=["below", "above"])
     upward = linked.select(CURVE, "knot", "above")

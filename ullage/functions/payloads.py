@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ullage.functions.cells import is_blank
 from ullage.functions.columns import computed_once, stripped
 from ullage.schema import MAX_VOLTAGE, TANK, TIME, VOLTAGE
 
@@ -11,7 +12,9 @@ TIME_FIELD = "ServerDateTime"
 VALUE_FIELD = "AnalogIN1"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
-_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}\z"
+_TIME_SHAPE = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}"
+_BEFORE_TIME, _BEFORE_VALUE = f'{{"{TIME_FIELD}":"', f'","{VALUE_FIELD}":'
+_AS_ENCODED = rf"\A\Q{_BEFORE_TIME}\E{_TIME_SHAPE}{_BEFORE_VALUE}(?:0|[1-9]\d{{0,4}})\}}\z"
 _UNPARSED = "_unparsed"
 _MEMBERS = f"{TIME_FIELD} string, {VALUE_FIELD} int, {_UNPARSED} string"
 _STRICT_JSON = {
@@ -34,34 +37,33 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     and ``no_tank``. Member order, other members and text after the object do not matter. Works on
     batch and streaming frames alike.
     """
-    text = stripped("payload")
-    members = F.col("_members")
-    spelled_time, voltage = members[TIME_FIELD], members[VALUE_FIELD]
+    # Nearly all payloads are spelled exactly as they are encoded here, and skip the JSON parser.
+    is_plain, members = F.col("_is_plain"), F.col("_members")
+    parsed = F.when(~is_plain, F.from_json(stripped("payload"), _MEMBERS, _STRICT_JSON))
+    plain_time = F.substring("payload", len(_BEFORE_TIME) + 1, len(TIME_FORMAT))
+    plain_value = F.substring_index(F.substring_index("payload", ":", -1), "}", 1).try_cast("int")
+    has_shape = members[TIME_FIELD].rlike(rf"\A{_TIME_SHAPE}\z")
+    time = F.when(is_plain, plain_time).when(has_shape, members[TIME_FIELD])
+    voltage = F.when(is_plain, plain_value).otherwise(members[VALUE_FIELD])
+
     # A member of the wrong type also counts as unparsed, so those few payloads are read once more
     # without asking for any member: that fails only if the object itself is malformed.
     malformed = members[_UNPARSED].isNotNull() & (
         F.from_json(members[_UNPARSED], f"{_UNPARSED} string", _STRICT_JSON)[_UNPARSED].isNotNull()
     )
-    reason = (
-        F.when(F.col("_empty"), "empty")
-        .when(malformed, "not_object")
-        .when(F.col("_time").isNull(), "bad_time")
-        .when(voltage.isNull() | ~voltage.between(0, MAX_VOLTAGE), "bad_value")
-        .when(F.col(TANK).isNull(), "no_tank")
+    is_empty = ~is_plain.eqNullSafe(True) & is_blank(F.col("payload"))
+    unreadable = F.when(is_empty, "empty").when(malformed, "not_object")
+    unstorable = (
+        F.when(F.isnull(TIME), "bad_time")
+        .when(F.isnull(VOLTAGE) | ~F.col(VOLTAGE).between(0, MAX_VOLTAGE), "bad_value")
+        .when(F.isnull(TANK), "no_tank")
     )
-    time = F.when(spelled_time.rlike(_TIME_SHAPE), spelled_time.try_cast("timestamp_ntz"))
+    decoded = {TIME: time.try_cast("timestamp_ntz"), VOLTAGE: voltage, "reason": unreadable}
     return (
-        messages.withColumns(
-            {
-                "_members": F.from_json(text, _MEMBERS, _STRICT_JSON),
-                "_empty": text.isNull() | (text == ""),
-            }
-        )
-        .withColumn("_time", time)
-        .select(
-            *messages.columns,
-            computed_once(**{TIME: F.col("_time"), VOLTAGE: voltage, "reason": reason}),
-        )
+        messages.withColumn("_is_plain", F.col("payload").rlike(_AS_ENCODED))
+        .withColumn("_members", parsed)
+        .select(*messages.columns, computed_once(**decoded))
+        .withColumn("reason", F.coalesce("reason", unstorable))
     )
 
 

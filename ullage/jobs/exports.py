@@ -18,7 +18,8 @@ COMPACT_SCHEMA = f"{TABLE_SCHEMAS['fuel_readings']}, copies bigint, conflicting
 def export_by_month(readings: DataFrame, path: str) -> DataFrame:
     """Write the readings as Parquet by month, and return a manifest of what is read back."""
     table = Table(readings.sparkSession, path, TABLE_SCHEMAS["fuel_readings"], TIME)
-    return table.overwrite(readings).groupBy(MONTH).agg(
+    written = table.overwrite(readings)
+    return written.groupBy(MONTH).agg(
         row_count("readings"),
         F.count_distinct(TANK).alias("tanks"),
         F.min(TIME).alias("first_time"),

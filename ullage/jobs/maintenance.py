@@ -10,7 +10,7 @@ from ullage.functions.payloads import good_messages
 from ullage.schema import DAY, MONTH, READING, TANK, TIME, VOLTAGE
 from ullage.sources.store import as_stored
 from ullage.sources.tables import Marks, Table
-from ullage.sources.workbooks import WORKBOOK, accepted_rows, judge_rows
+from ullage.sources.workbooks import WORKBOOK, accepted_rows, judge_rows, read_headers
 from ullage.sources.workspace import cached, materialize
 
 ARCHIVE_SCHEMA = (
@@ -43,7 +43,8 @@ def merge_topic(store: Table, messages: DataFrame) -> None:
 
 def merge_report(store: Table) -> DataFrame:
     """Per tank-day of the store: its rows, how many of them merges added, and their voltage sum."""
-    return store.read().groupBy(TANK, day_of(TIME).alias(DAY)).agg(
+    tank_days = store.read().groupBy(TANK, day_of(TIME).alias(DAY))
+    return tank_days.agg(
         row_count("readings"),
         F.count_if(F.col("origin") == _MERGED).alias("inserted"),
         F.sum(VOLTAGE).alias("analog_sum"),
@@ -58,7 +59,7 @@ def apply_corrections(store: Table, workbook_rows: DataFrame) -> DataFrame:
     """
     key = [TANK, TIME]
     winners = (
-        accepted_rows(judge_rows(workbook_rows))
+        accepted_rows(judge_rows(workbook_rows, read_headers(workbook_rows)))
         .where(F.col(VOLTAGE) >= 0)
         .groupBy(key)
         .agg(F.max_by(VOLTAGE, F.struct(WORKBOOK, "row_no")).alias(VOLTAGE))

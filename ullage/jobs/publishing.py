@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage.functions.cells import parse_time
+from ullage.operators.joins import attach
 from ullage.schema import TANK
 from ullage.sources.tables import KeyedTable
 from ullage.sources.topics import FolderTopic, Topic, as_messages
@@ -19,6 +20,7 @@ from ullage.sources.workbooks import (
     accepted_rows,
     judge_rows,
     load_report,
+    read_headers,
     rejected_rows,
 )
 from ullage.sources.workspace import cached
@@ -72,8 +74,9 @@ class Backfill:
     def run(self, workbook_rows: DataFrame) -> BackfillReport:
         """Send the workbooks that are not loaded yet, and only then mark them as loaded."""
         is_loaded = F.col("status") == "loaded"
-        pending = workbook_rows.join(self.ledger.read().where(is_loaded), WORKBOOK, "anti")
-        with cached(judge_rows(pending, self.parser)) as judged:
+        loaded = self.ledger.read().where(is_loaded)
+        pending = read_headers(workbook_rows).join(loaded, WORKBOOK, "anti")
+        with cached(judge_rows(workbook_rows, pending, self.parser)) as judged:
             self.unparsable.upsert(rejected_rows(judged).where(F.col("reason") != "blank"))
             due, sent = self._send(accepted_rows(judged))
             entries = self.ledger.append(load_report(pending, judged))
@@ -96,10 +99,11 @@ class Backfill:
         identity = hashlib.sha256(self.ledger.folder.path.encode()).hexdigest()[:12]
         label = f"backfill-{identity}-{self.ledger.version().number:010d}"
         on_topic = self.topic.sent(label).select(F.col("topic_partition").alias(WORKBOOK))
-        unsent = readings.join(on_topic.distinct(), WORKBOOK, "anti")
+        if not on_topic.isEmpty():
+            readings = attach(readings, on_topic.distinct(), [WORKBOOK], "anti")
 
-        due = unsent.count()
-        messages = as_messages(unsent, F.col(WORKBOOK), F.col("row_no"))
+        due = readings.count()
+        messages = as_messages(readings, F.col(WORKBOOK), F.col("row_no"))
         try:
             sent = self.topic.send(messages, label) if due else 0
         except Exception as error:

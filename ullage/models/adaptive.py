@@ -21,7 +21,7 @@ from ullage.operators.joins import attach, join_per_tank
 from ullage.operators.slicing import Slicing, plan_slicing
 from ullage.operators.smoothing import reading_points
 from ullage.operators.steady import REFILL_LITERS
-from ullage.schema import TANK
+from ullage.schema import TANK, TIME
 from ullage.sources.workspace import materialize
 
 # Square liters per second to start from, and the factors on them that hand measurements choose
@@ -51,12 +51,13 @@ def adaptive_filter(
 
     Regimes look up to three readings ahead, so this is a filter for history, not for live data.
     """
-    slicing = plan_slicing(readings)
+    targets = plausible_checks(checks, "checked_at").withColumnRenamed("checked_at", TARGET)
+    slicing = plan_slicing(readings.select(TANK, TIME).union(targets.select(TANK, TARGET)))
     described = describe_points(reading_points(readings, slicing, model.liters()), slicing)
     classified = with_regime(materialize(described, "described-points"), slicing)
     observed = materialize(_observations(classified, slicing), "observations")
 
-    factors = _choose_factors(observed, slicing, checks)
+    factors = _choose_factors(observed, slicing, targets)
     tuned = observed.withColumn("drift", F.col("drift") * _by_motion(factors))
     levels = kalman.filter_forward(tuned, slicing, keep=["regime", "liters"])
     return AdaptiveLevels(levels, {name: q * factors[name] for name, q in _PROCESS_NOISE.items()})
@@ -83,15 +84,16 @@ def _observations(classified: DataFrame, slicing: Slicing) -> DataFrame:
     return kalman.observations(points, slicing, drift, noise, keep=["motion", "regime"])
 
 
-def _choose_factors(observed: DataFrame, slicing: Slicing, checks: DataFrame) -> dict[str, float]:
+def _choose_factors(observed: DataFrame, slicing: Slicing, targets: DataFrame) -> dict[str, float]:
     """For each motion, the factor whose filter comes closest to the checks made in that motion.
 
     A straight line per tank is taken off the misses first: a wrong curve is no fault of the filter.
     """
     scales = [(factor, 1.0) for factor in _FACTORS]
     trials = kalman.filter_trials(observed, slicing, scales, keep=["motion"])
-    targets = plausible_checks(checks, "checked_at").withColumn(TARGET, F.col("checked_at"))
-    matched = match_nearest(targets, trials, ["motion", "trials"], forward=False, same_day=True)
+    matched = match_nearest(
+        targets, trials, ["motion", "trials"], forward=False, same_day=True, slicing=slicing
+    )
     each_trial = F.posexplode("trials").alias("trial", "liters")
     tried = materialize(matched.select(TANK, "motion", "measured_liters", each_trial), "trials")
 

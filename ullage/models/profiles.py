@@ -5,7 +5,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ullage.operators.slicing import plan_slicing
 from ullage.schema import TANK, TIME
 from ullage.sources.workspace import materialize
 
@@ -16,7 +15,7 @@ _MAX_ATTEMPTS = 10
 
 def usage_profiles(readings: DataFrame) -> DataFrame:
     """Per tank, its ``profile``: the share of its distinct times in each hour of the day."""
-    times = plan_slicing(readings).collapse(readings).withColumn("hour", F.hour(TIME))
+    times = readings.select(TANK, TIME).distinct().withColumn("hour", F.hour(TIME))
     shares = [F.count_if(F.col("hour") == hour) / F.count("*") for hour in _HOURS]
     return times.groupBy(TANK).agg(F.array(*shares).alias("profile"))
 

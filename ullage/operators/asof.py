@@ -16,16 +16,23 @@ _ROLES = {"_is_point": F.bool_or, "_is_target": F.bool_or}
 
 
 def match_nearest(
-    targets: DataFrame, points: DataFrame, columns: Sequence[str], *, forward: bool, same_day: bool
+    targets: DataFrame,
+    points: DataFrame,
+    columns: Sequence[str],
+    *,
+    forward: bool,
+    same_day: bool,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """Give each row of ``targets`` the ``matched_time`` and ``columns`` of its nearest point.
 
     That is the tank's first point at or after ``target`` when looking ``forward``, else its last
     point at or before. Rows without a match, a tank or a target get nulls. ``points`` has one row
-    per tank and time. Equal targets are looked up once, however popular they are.
+    per tank and time. Equal targets are looked up once, however popular they are. A ``slicing``
+    that suits both sides saves the job that would plan one.
     """
     mixed = _mix(points, targets)
-    slicing = plan_slicing(mixed)
+    slicing = slicing or plan_slicing(mixed)
     timeline = slicing.collapse(mixed, merges={**_ROLES, **dict.fromkeys(columns, F.max)})
     return _sweep(targets, timeline, slicing, columns, forward, same_day)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ullage.functions.clock import plus_seconds
+from ullage.functions.clock import plus_seconds, tick_of
 from ullage.operators.slicing import Merges, Slicing, merged
 from ullage.schema import TANK, TIME
 
@@ -14,12 +14,11 @@ def find_runs(
     points: DataFrame,
     slicing: Slicing,
     *,
-    labels: Sequence[str] = (),
-    max_gap_s: int | None = None,
-    merges: Merges | None = None,
+    labels: Sequence[str],
+    merges: Merges,
     keep: Column | None = None,
 ) -> DataFrame:
-    """One row per run of a tank's points with equal ``labels`` and no gap over ``max_gap_s``.
+    """One row per run of a tank's points with equal ``labels``, across days and gaps.
 
     Points are ordered by time, then by label. A run has its labels, ``start_time``, ``end_time``,
     ``next_time`` (the point after it, null at the end of the series) and its ``merges``. Only runs
@@ -28,9 +27,8 @@ def find_runs(
     A run in the middle of a slice is final at once and is filtered there. Only the first and last
     run of each slice meet in a window over the tank.
     """
-    merges = merges or {}
     keep = F.lit(True) if keep is None else keep
-    rule = {"labels": labels, "max_gap_s": max_gap_s, "merges": merges}
+    rule = {"labels": labels, "merges": merges}
 
     spans = points.withColumns({"start_time": F.col(TIME), "end_time": F.col(TIME)})
     pieces = fuse_spans(spans, slicing.keys, [TIME, *labels], **rule)
@@ -43,6 +41,16 @@ def find_runs(
     return runs.where(keep).select(TANK, *labels, "start_time", "end_time", "next_time", *merges)
 
 
+def gapless_spans(rows: DataFrame, max_gap_s: int, merges: Merges) -> DataFrame:
+    """Reduce a tank's rows to one span per clock interval of ``max_gap_s``, without a sort.
+
+    No longer gap can hide inside such a span, and the clock bounds how many spans a tank has.
+    """
+    ends = [F.min(TIME).alias("start_time"), F.max(TIME).alias("end_time")]
+    intervals = rows.groupBy(TANK, tick_of(TIME, max_gap_s).alias("_tick"))
+    return intervals.agg(*ends, *merged(merges)).drop("_tick")
+
+
 def fuse_spans(
     spans: DataFrame,
     keys: Sequence[str],

@@ -7,7 +7,7 @@ from ullage.jobs.publishing import backfill_into_folder
 from ullage.plans import shared_sql as sql
 from ullage.service import FuelLevelService
 from ullage.sources.datasets import load
-from ullage.sources.workbooks import judge_rows, load_report, rejected_rows
+from ullage.sources.workbooks import judge_rows, load_report, read_headers, rejected_rows
 from ullage.sources.workspace import new_folder
 
 _BACKFILLED_LEVELS = f"""{sql.SHEET_ROWS},
@@ -34,7 +34,8 @@ def backfill_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every workbook row that the backfill skips, with its cells and the reason."""
-    return rejected_rows(judge_rows(load(spark, data_dir, "workbook_rows")))
+    rows = load(spark, data_dir, "workbook_rows")
+    return rejected_rows(judge_rows(rows, read_headers(rows)))
 
 
 BACKFILL_REJECTED_ROWS_SQL = f"""
@@ -46,7 +47,8 @@ SELECT workbook_id, row_no, reason, time_cell, value_cell FROM judged WHERE reas
 def backfill_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's status, and its rows read, accepted and rejected by reason."""
     rows = load(spark, data_dir, "workbook_rows")
-    return load_report(rows, judge_rows(rows))
+    headers = read_headers(rows)
+    return load_report(headers, judge_rows(rows, headers))
 
 
 BACKFILL_LOAD_REPORT_SQL = f"""

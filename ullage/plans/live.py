@@ -125,7 +125,9 @@ FROM placed GROUP BY 1, 2
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrive over ten minutes behind newer ones, and so change given answers."""
-    return LateMessages(spark, new_folder(spark, "late")).drain(_messages(spark, data_dir))
+    # Unlike a live topic, a table's files need not come in offset order, so they form one batch.
+    messages = load_stream(spark, data_dir, "sensor_messages", batch_bytes=None)
+    return LateMessages(spark, new_folder(spark, "late")).drain(messages)
 
 
 STREAM_LATE_MESSAGES_SQL = f"""

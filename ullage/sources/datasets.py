@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 from ullage.schema import TABLE_SCHEMAS
 from ullage.sources.files import literal_path
 
+_BATCH_BYTES = 256 * 2**30
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
@@ -17,11 +19,14 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal_path(path))
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table as a stream."""
+def load_stream(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = _BATCH_BYTES
+) -> DataFrame:
+    """Read one table as a stream, in batches of about ``batch_bytes`` or, without, all at once."""
     # The file source refuses a single file unless it is named by a pattern.
     pattern = f"{literal_path(str(data_dir))}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limit).parquet(pattern)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

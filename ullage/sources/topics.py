@@ -55,12 +55,11 @@ class FolderTopic:
             return empty_frame(self.spark, MESSAGE_SCHEMA)
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*paths)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, files_per_batch: int = 10_000) -> DataFrame:
         """The messages as a stream that also picks up later sends."""
         self.folder.create()
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**options)
         return reader.parquet(literal_path(self.folder.path))
 
 
@@ -91,13 +90,14 @@ class KafkaTopic:
         """No rows: Kafka cannot be asked what a label sent, so an interrupted send is repeated."""
         return empty_frame(self.spark, MESSAGE_SCHEMA)
 
-    def stream(self, records_per_task: int = 500_000) -> DataFrame:
+    def stream(self, records_per_task: int = 500_000, tasks_per_batch: int = 10_000) -> DataFrame:
         """The messages from the earliest offset on. A busy partition is read by several tasks."""
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxRecordsPerPartition": records_per_task,
+            "maxOffsetsPerTrigger": records_per_task * tasks_per_batch,
         }
         records = self.spark.readStream.format("kafka").options(**options).load()
         return from_kafka_records(records, self.default_tank)

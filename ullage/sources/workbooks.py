@@ -1,6 +1,6 @@
 """History exports, given as one row per sheet row, turned into readings or reasons to skip them."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from ullage.functions.columns import computed_once, row_count
 from ullage.functions.payloads import TIME_FIELD, VALUE_FIELD
 from ullage.operators.joins import attach
 from ullage.schema import TANK, TIME, VOLTAGE
+from ullage.sources.workspace import materialize
 
 READINGS_SHEET = "Result 1"
 WORKBOOK = "workbook_id"
@@ -22,25 +23,20 @@ READING_CELLS = {"time_cell": TIME_FIELD, "value_cell": VALUE_FIELD}
 TimeParser = Callable[[Column], Column]
 
 
-def header_positions(
-    sheets: DataFrame, sheet_key: str, wanted: Mapping[str, str], optional: Collection[str] = ()
-) -> DataFrame:
-    """Where each ``wanted`` name first stands in row 1, for the sheets that have all they need."""
-    positions = {
+def header_positions(names: Mapping[str, str]) -> dict[str, Column]:
+    """For each cell, where its name first stands among a header's ``cells``; null if nowhere."""
+    return {
         cell: F.nullif(F.array_position("cells", name), F.lit(0)).cast("int")
-        for cell, name in wanted.items()
+        for cell, name in names.items()
     }
-    headers = sheets.where(F.col("row_no") == 1).withColumns(positions)
-    needed = [cell for cell in wanted if cell not in optional]
-    return headers.select(sheet_key, *wanted).dropna(subset=needed).distinct()
 
 
-def pick_cells(sheets: DataFrame, headers: DataFrame, sheet_key: str) -> DataFrame:
-    """The rows below each header, with the cells at its positions as columns; null if absent."""
-    wanted = [cell for cell in headers.columns if cell != sheet_key]
-    cells = {cell: F.try_element_at("cells", F.col(cell)) for cell in wanted}
-    rows = attach(sheets.where(F.col("row_no") > 1), headers, [sheet_key], "inner")
-    return rows.withColumns(cells).drop("cells")
+def pick_cells(sheets: DataFrame, headers: DataFrame, key: str, cells: Iterable[str]) -> DataFrame:
+    """The rows below each ``usable`` header, with ``cells`` from its positions; null if absent."""
+    picked = {cell: F.try_element_at("cells", F.col(cell)) for cell in cells}
+    positions = headers.where("usable").select(key, *picked)
+    rows = attach(sheets.where(F.col("row_no") > 1), positions, [key], "inner")
+    return rows.withColumns(picked).drop("cells")
 
 
 def judge_cells(cells: DataFrame, parser: TimeParser = parse_time) -> DataFrame:
@@ -55,11 +51,30 @@ def judge_cells(cells: DataFrame, parser: TimeParser = parse_time) -> DataFrame:
     return cells.select("*", parsed).withColumn("reason", reason)
 
 
-def judge_rows(workbook_rows: DataFrame, parser: TimeParser = parse_time) -> DataFrame:
-    """Every data row of every usable readings sheet, once however often it was delivered."""
-    sheets = _readings_sheets(workbook_rows)
-    cells = pick_cells(sheets, header_positions(sheets, WORKBOOK, READING_CELLS), WORKBOOK)
-    return judge_cells(cells.distinct(), parser)
+def read_headers(workbook_rows: DataFrame) -> DataFrame:
+    """Per workbook: whether it ``has_sheet``, where its two columns stand, and if it is ``usable``.
+
+    This takes one pass over the rows. The result is written down, since it is used several times.
+    """
+    is_header = _on_readings_sheet() & (F.col("row_no") == 1)
+    positions = (
+        F.max(F.when(is_header, position)).alias(cell)
+        for cell, position in header_positions(READING_CELLS).items()
+    )
+    headers = (
+        workbook_rows.groupBy(WORKBOOK)
+        .agg(F.bool_or(_on_readings_sheet()).alias("has_sheet"), *positions)
+        .withColumn("usable", F.isnotnull("time_cell") & F.isnotnull("value_cell"))
+    )
+    return materialize(headers, "headers")
+
+
+def judge_rows(
+    workbook_rows: DataFrame, headers: DataFrame, parser: TimeParser = parse_time
+) -> DataFrame:
+    """Every data row of the usable workbooks of ``headers``, once however often it came."""
+    sheets = workbook_rows.where(_on_readings_sheet()).select(WORKBOOK, "row_no", TANK, "cells")
+    return judge_cells(pick_cells(sheets, headers, WORKBOOK, READING_CELLS).distinct(), parser)
 
 
 def accepted_rows(judged: DataFrame) -> DataFrame:
@@ -72,31 +87,24 @@ def rejected_rows(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason")).select(WORKBOOK, "row_no", "reason", *READING_CELLS)
 
 
-def load_report(workbook_rows: DataFrame, judged: DataFrame) -> DataFrame:
+def load_report(headers: DataFrame, judged: DataFrame) -> DataFrame:
     """Per workbook: ``loaded``, ``no_sheet`` or ``missing_column``, and its rows by verdict."""
-    workbooks = workbook_rows.groupBy(WORKBOOK).agg(
-        F.bool_or(F.col("sheet_name") == READINGS_SHEET).alias("has_sheet")
-    )
-    headers = header_positions(_readings_sheets(workbook_rows), WORKBOOK, READING_CELLS)
     counts = judged.groupBy(WORKBOOK).agg(
         row_count("rows_read"),
         F.count_if(F.isnull("reason")).alias("accepted"),
         *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),
     )
     status = (
-        F.when(~F.col("has_sheet"), "no_sheet")
-        .when(F.isnull("time_cell"), "missing_column")
-        .otherwise("loaded")
+        F.when(F.col("usable"), "loaded")
+        .when(F.col("has_sheet"), "missing_column")
+        .otherwise("no_sheet")
     )
     return (
-        workbooks.join(headers, WORKBOOK, "left")
-        .join(counts, WORKBOOK, "left")
+        headers.join(counts, WORKBOOK, "left")
         .select(WORKBOOK, status.alias("status"), *COUNTS)
         .fillna(0, list(COUNTS))
     )
 
 
-def _readings_sheets(workbook_rows: DataFrame) -> DataFrame:
-    return workbook_rows.where(F.col("sheet_name") == READINGS_SHEET).select(
-        WORKBOOK, "row_no", TANK, "cells"
-    )
+def _on_readings_sheet() -> Column:
+    return F.col("sheet_name") == READINGS_SHEET

@@ -9,10 +9,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ullage.session import settings
 from ullage.sources.files import literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below the session's shared folder."""
@@ -29,8 +32,11 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage stays, in case of lost executors."""
+    # Without this, adaptive execution neither merges nor splits the partitions of a cached plan.
+    with settings(frame.sparkSession, {_ADAPTIVE_CACHE_SETTING: True}):
+        frame.persist()
     try:
-        yield frame.persist()
+        yield frame
     finally:
         frame.unpersist()
 

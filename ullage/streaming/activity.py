@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ullage.functions.clock import HOUR_S, day_of, floor_time, plus_seconds, wall_clock
 from ullage.functions.level import STANDARD_MODEL, LevelModel
-from ullage.operators.runs import find_runs, fuse_spans
-from ullage.operators.slicing import merged, plan_slicing
+from ullage.operators.runs import fuse_spans, gapless_spans
+from ullage.operators.slicing import merged
 from ullage.schema import TANK, TIME, VOLTAGE
 from ullage.sources.tables import KeyedTable, Marks
 from ullage.streaming.base import StreamJob
@@ -55,8 +55,8 @@ class HourlyRollup(StreamJob):
 class ReportingSessions(StreamJob):
     """Runs of readings at most ``max_gap_s`` apart, which mark when an engine ran.
 
-    A batch is first reduced to sessions of its own. These are fused with the stored sessions that
-    they reach, so a late reading can join two of those into one.
+    A batch is first reduced to short spans. These are fused with each other and with the stored
+    sessions that they reach, so a late reading can join two of those into one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap_s: int = 900):
@@ -71,10 +71,8 @@ class ReportingSessions(StreamJob):
         if first_day is None:
             return
         rule = {"max_gap_s": self.max_gap_s, "merges": _SESSION_MERGES}
-        slicing = plan_slicing(batch)
         single = {**dict.fromkeys(_SESSION_MERGES, F.col(VOLTAGE)), "readings": F.lit(1)}
-        points = slicing.collapse(batch.withColumns(single), merges=_SESSION_MERGES)
-        added = find_runs(points, slicing, **rule).select(_SESSION_COLUMNS)
+        added = gapless_spans(batch.withColumns(single), **rule)
 
         reach = plus_seconds(F.min(TIME), -self.max_gap_s)
         recent = F.col("end_time") >= plus_seconds(wall_clock(first_day), -self.max_gap_s)
@@ -84,7 +82,7 @@ class ReportingSessions(StreamJob):
             .where(F.col("end_time") >= F.col("reach"))
             .select(_SESSION_COLUMNS)
         )
-        # Sessions on either side are more than a gap apart, so the clock bounds a tank's window.
+        # Each side has at most one row per gap's length, so the clock bounds a tank's window.
         fused = fuse_spans(added.unionByName(known), [TANK], ["start_time", "end_time"], **rule)
         self.table.revise(known, fused, marks)
 

@@ -19,7 +19,7 @@ from ullage.sources.workbooks import (
     judge_cells,
     pick_cells,
 )
-from ullage.sources.workspace import cached
+from ullage.sources.workspace import cached, materialize
 from ullage.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
@@ -74,15 +74,22 @@ class CsvBackfill(StreamJob):
         if not paths:
             return
         with cached(read_rows(self.spark, paths)) as rows:
-            optional = [] if self.default_tank is None else ["tank_cell"]
-            headers = header_positions(rows, FILE_NO, _CELLS, optional)
-            with cached(self._judge(pick_cells(rows, headers, FILE_NO))) as judged:
+            headers = materialize(self._headers(rows), "headers")
+            with cached(self._judge(pick_cells(rows, headers, FILE_NO, _CELLS))) as judged:
                 self.rejected.append(judged.where(F.isnotnull("reason")), marks)
                 self.store.append(as_stored(judged.where(F.isnull("reason")), "csv"), marks)
-                report = self.files.append(_file_report(rows, headers, judged), marks)
+                report = self.files.append(_file_report(headers, judged), marks)
         if unusable := report.where(F.col("status") != "loaded").count():
             log.warning("%d files lack a column; see %s", unusable, self.files.folder.path)
 
+    def _headers(self, rows: DataFrame) -> DataFrame:
+        has_tank = F.isnotnull("tank_cell") | F.lit(self.default_tank is not None)
+        return (
+            rows.where(F.col("row_no") == 1)
+            .withColumns(header_positions(_CELLS))
+            .withColumn("usable", F.isnotnull("time_cell") & F.isnotnull("value_cell") & has_tank)
+        )
+
     def _judge(self, cells: DataFrame) -> DataFrame:
         named = stripped("tank_cell").try_cast("long")
         tank = F.when(is_blank(F.col("tank_cell")), self.default_tank).otherwise(named)
@@ -94,15 +101,13 @@ class CsvBackfill(StreamJob):
         )
 
 
-def _file_report(rows: DataFrame, headers: DataFrame, judged: DataFrame) -> DataFrame:
+def _file_report(headers: DataFrame, judged: DataFrame) -> DataFrame:
     counts = judged.groupBy(FILE_NO).agg(
         row_count("rows_read"), F.count_if(F.isnull("reason")).alias("stored")
     )
-    status = F.when(F.isnull("time_cell"), "missing_column").otherwise("loaded")
+    status = F.when(F.col("usable"), "loaded").otherwise("missing_column")
     return (
-        rows.where(F.col("row_no") == 1)
-        .join(headers, FILE_NO, "left")
-        .join(counts, FILE_NO, "left")
+        headers.join(counts, FILE_NO, "left")
         .select(FILE, status.alias("status"), "rows_read", "stored")
         .fillna(0)
     )

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ullage.functions.clock import seconds_between
 from ullage.functions.columns import row_count
 from ullage.functions.payloads import decode_messages, good_messages
 from ullage.operators.slicing import max_group_rows
 from ullage.schema import MONTH, TANK, TIME
+from ullage.session import settings
 from ullage.sources.tables import KeyedTable, Marks, Table
 from ullage.streaming.base import StreamJob
 
+_RATE_STATE_STORES = 8
 _RATE_SCHEMA = (
     "topic_partition bigint, window_start timestamp_ntz, "
     "messages bigint, broken bigint, broken_share double"
@@ -36,6 +39,11 @@ class BrokenRate(StreamJob):
         key = ["topic_partition", "window_start"]
         self.table = KeyedTable(spark, self.folder / "rates", _RATE_SCHEMA, key, "window_start")
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with few state stores: each costs a file per batch, however little it holds."""
+        with settings(self.spark, {"spark.sql.shuffle.partitions": _RATE_STATE_STORES}):
+            return super().start(*streams, every=every)
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         return (
             decode_messages(messages)
