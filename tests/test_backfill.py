@@ -12,6 +12,8 @@ from tests.stopping import stops_at
 from ullage.functions.free_form_times import parse_free_form_time
 from ullage.jobs.publishing import Backfill, BackfillReport, SendError, backfill_into_folder
 from ullage.schema import TANK, VOLTAGE
+from ullage.session import settings
+from ullage.sources.csv_files import read_rows
 from ullage.sources.topics import FolderTopic
 from ullage.streaming.csv_backfill import CsvBackfill
 
@@ -88,6 +90,15 @@ def test_csv_files_are_read_by_their_own_header_and_loaded_once(spark, tmp_path)
     ]
 
 
+def test_a_large_csv_file_is_read_in_splits_and_keeps_its_row_numbers(spark, tmp_path):
+    _write(tmp_path / "large.csv", "".join(f'{number},"a,b"\n' for number in range(1, 2001)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        rows = read_rows(spark, [str(tmp_path / "large.csv")])
+    assert len(rows.inputFiles()) > 5
+    assert rows_of(rows, "row_no", "cells") == [(n, [str(n), "a,b"]) for n in range(1, 2001)]
+    assert rows.select("file_no").distinct().count() == 1
+
+
 def test_the_export_of_a_single_sensor_needs_no_tank_column(spark, tmp_path):
     _write(tmp_path / "in" / "fuel.csv", f"ServerDateTime,AnalogIN1\n{NOON},4114\n")
     job = CsvBackfill(spark, str(tmp_path / "job"), default_tank=1)

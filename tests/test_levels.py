@@ -1,15 +1,19 @@
 """The smoothed level, and looking it up."""
 
 from collections import ChainMap
+from datetime import timedelta
+from random import Random
 
 import pytest
 
 from tests import by_hand, odd_fleet
-from tests.frames import at, frame, readings, rows_of
+from tests.comparing import assert_same_rows, run_sql
+from tests.frames import at, frame, readings, rows_of, write_tables
 from ullage.analytics import curves, lookups
 from ullage.functions.level import LevelModel
 from ullage.operators.slicing import DENSE_TANKS_SETTING, Slicing, plan_slicing
 from ullage.operators.smoothing import Decay, plan_smoothing, reading_points, smooth
+from ullage.plans import requests
 from ullage.schema import LEVEL, TANK, TIME
 from ullage.session import settings
 
@@ -98,6 +102,20 @@ def test_a_late_reading_changes_an_answer_that_was_given(spark):
     assert rows_of(changes) == [(0, None, 35, True), (1, 70, 35, True), (2, 35, 35, False)]
 
 
+def test_bulk_loads_with_many_readings_per_second_are_replayed_exactly(tight, tmp_path):
+    random, start = Random(5), at("2025-01-07 10:00")
+    loads = [at("2025-01-09") + timedelta(seconds=25 * i) for i in range(12)]
+
+    def some_time():
+        return start + timedelta(milliseconds=100 * random.randrange(120))
+
+    stored = [(1, some_time(), random.randrange(6000), random.choice(loads)) for _ in range(400)]
+    log = [(number, 1, some_time(), random.choice(loads)) for number in range(150)]
+    data_dir = write_tables(tmp_path, {"fuel_readings": stored, "level_requests": log})
+    expected = run_sql(data_dir, requests.ANSWERS_CHANGED_BY_LATE_ROWS_SQL)
+    assert_same_rows(requests.answers_changed_by_late_rows(tight, data_dir), expected)
+
+
 def test_only_tanks_with_a_crowded_day_are_split(spark, tight):
     assert plan_slicing(frame(spark, "fuel_readings", odd_fleet.READINGS)) == Slicing()
     crowded = frame(tight, "fuel_readings", odd_fleet.READINGS)

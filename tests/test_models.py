@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from tests import by_hand, odd_fleet
 from tests.comparing import assert_same_rows, run_sql
 from tests.frames import at, frame, readings, rows_of
+from ullage.analytics.lookups import look_up_levels
+from ullage.analytics.sensors import plausible_checks
 from ullage.analytics.tank_curves import own_curve_levels
 from ullage.models import adaptive, anomalies, calibration, estimator, forecasts, profiles
+from ullage.operators.asof import TARGET, match_nearest
 from ullage.plans import fuel, learning
 from ullage.schema import DAY, TANK, TIME
 from ullage.sources.datasets import load
@@ -148,6 +151,22 @@ def test_the_adaptive_filter_finds_the_regimes_and_beats_the_standard_level(spar
     assert np.abs(filtered - true_liters).mean() < 0.3 * np.abs(standard - true_liters).mean()
 
 
+def test_the_adaptive_filter_beats_the_standard_level_on_held_out_checks(spark, sample_dir):
+    stored = load(spark, sample_dir, "fuel_readings")
+    checks = plausible_checks(load(spark, sample_dir, "dip_checks"), "checked_at")
+    held_out = F.to_date("checked_at") >= learning.FIRST_HELD_OUT_CHECK
+    levels = adaptive.adaptive_filter(stored, checks.where(~held_out)).levels
+
+    targets = checks.where(held_out).withColumnRenamed("checked_at", TARGET)
+    learned = match_nearest(targets, levels, ["corrected_liters"], forward=False, same_day=True)
+    standard = look_up_levels(stored, targets, forward=False)
+
+    def error(matched, name):
+        return matched.agg(F.median(F.abs(F.col(name) - F.col("measured_liters")))).first()[0]
+
+    assert error(learned, "corrected_liters") <= 0.8 * error(standard, "fuel_level")
+
+
 def test_planted_faults_are_found_and_named(spark):
     faults = {5: "stuck", 9: "leak", 13: "theft", 17: "erratic"}
     story = [point for day in range(1, 21) for point in _working_day(day, faults.get(day))]

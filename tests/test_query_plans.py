@@ -28,6 +28,11 @@ def test_calibration_needs_no_shuffle(spark, odd_dir):
     assert "Exchange" not in plan_of(QUERIES["calibrate_liters"](spark, odd_dir))
 
 
+@pytest.mark.parametrize("name", ["day_curve", "single_series_curve", "level_hourly_grid"])
+def test_a_curve_needs_one_shuffle(spark, odd_dir, name):
+    assert plan_of(QUERIES[name](spark, odd_dir)).count("Exchange") == 1
+
+
 def test_a_good_payload_is_parsed_once(spark, odd_dir):
     plan = plan_of(good_messages(load(spark, odd_dir, "sensor_messages")))
     assert plan.count("from_json(StructField(ServerDateTime") == 1
@@ -46,6 +51,7 @@ def test_a_good_payload_is_parsed_once(spark, odd_dir):
         "level_time_constant_sweep",
         "level_without_reset",
         "sensor_noise_report",
+        "single_series_curve",
     ],
 )
 def test_readings_are_shuffled_once_by_tank_and_day_and_sorted_once(spark, odd_dir, name):

@@ -31,7 +31,8 @@ def on_day(readings: DataFrame, moment: Moment) -> DataFrame:
 
 def as_single_series(readings: DataFrame) -> DataFrame:
     """All readings as those of one tank, number 0. They need not have a tank column."""
-    return readings.withColumn(TANK, F.lit(0).cast("long"))
+    # Catalyst would drop a plain literal from some keys but not others, and shuffle in between.
+    return readings.withColumn(TANK, (F.col(VOLTAGE) * 0).cast("long"))
 
 
 def calibrate(readings: DataFrame, knots: Knots = STANDARD_KNOTS) -> DataFrame:

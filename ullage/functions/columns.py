@@ -1,5 +1,8 @@
 """Small helpers that several modules use to spell out columns."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +42,15 @@ def stripped(text: Column | str) -> Column:
     return F.btrim(text, F.lit(ASCII_WHITE_SPACE))
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Stating this up front lets branches share a shuffle.
+
+    A join adds such conditions for its keys to its own branch of a plan alone, and Spark reuses
+    an exchange only between branches that are exactly alike.
+    """
+    return reduce(and_, map(F.isnotnull, names))
+
+
 def computed_once(**columns: Column) -> Column:
     """Columns for a ``select`` that later filters read instead of computing them again.
 

@@ -7,6 +7,7 @@ from ullage.functions.clock import HOUR_S, day_of, floor_time, month_of
 from ullage.functions.columns import row_count, sums
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.functions.payloads import good_messages
+from ullage.operators.joins import prefilter
 from ullage.schema import DAY, MONTH, READING, TANK, TIME, VOLTAGE
 from ullage.sources.store import as_stored
 from ullage.sources.tables import Marks, Table
@@ -24,10 +25,10 @@ _ARCHIVED_PARTS = "archived parts"
 
 def add_missing(store: Table, readings: DataFrame, origin: str, marks: Marks | None = None) -> None:
     """Append, once, each distinct reading that the store lacks. Nothing stored is rewritten."""
-    held = store.read_days_of(readings, TIME).select(*READING, F.lit(True).alias("held"))
+    held = prefilter(store.read_days_of(readings, TIME), readings, READING)
     missing = (
         readings.select(*READING, F.lit(False).alias("held"))
-        .unionByName(held)
+        .unionByName(held.select(*READING, F.lit(True).alias("held")))
         .groupBy(*READING)
         .agg(F.bool_or("held").alias("held"))
         .where(~F.col("held"))
@@ -70,7 +71,8 @@ def apply_corrections(store: Table, workbook_rows: DataFrame) -> DataFrame:
         .otherwise("corrected")
     )
     with cached(winners):
-        held = store.read_days_of(winners, TIME).groupBy(key).agg(
+        stored = prefilter(store.read_days_of(winners, TIME), winners, key)
+        held = stored.groupBy(key).agg(
             row_count("replaced_rows"),
             F.when(F.min(VOLTAGE) == F.max(VOLTAGE), F.min(VOLTAGE)).alias("only_voltage"),
         )

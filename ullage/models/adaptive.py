@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ullage.analytics.sensors import plausible_checks
+from ullage.analytics.sensors import MAX_PLAUSIBLE_LITERS, plausible_checks
 from ullage.functions.columns import clamped
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.models.regimes import DRIVING, PARKED, describe_points, with_regime
@@ -49,7 +49,8 @@ def adaptive_filter(
 ) -> AdaptiveLevels:
     """Per tank and time: its ``regime``, its raw ``liters``, ``filtered_liters`` and variance.
 
-    Regimes look up to three readings ahead, so this is a filter for history, not for live data.
+    ``corrected_liters`` also takes off the tank's calibration error as its hand measurements show
+    it. Regimes look up to three readings ahead, so this is a filter for history, not for live data.
     """
     targets = plausible_checks(checks, "checked_at").withColumnRenamed("checked_at", TARGET)
     slicing = plan_slicing(readings.select(TANK, TIME).union(targets.select(TANK, TARGET)))
@@ -57,9 +58,16 @@ def adaptive_filter(
     classified = with_regime(materialize(described, "described-points"), slicing)
     observed = materialize(_observations(classified, slicing), "observations")
 
-    factors = _choose_factors(observed, slicing, targets)
+    tried = _try_factors(observed, slicing, targets)
+    lines = _fit_lines(tried)
+    factors = _choose_factors(attach(tried, lines, [TANK], "inner"))
+
     tuned = observed.withColumn("drift", F.col("drift") * _by_motion(factors))
-    levels = kalman.filter_forward(tuned, slicing, keep=["regime", "liters"])
+    filtered = kalman.filter_forward(tuned, slicing, keep=["regime", "liters"])
+    corrected = clamped(F.col("filtered_liters") + prediction(_line()), 0, MAX_PLAUSIBLE_LITERS)
+    levels = attach(filtered, lines, [TANK]).select(
+        *filtered.columns, corrected.alias("corrected_liters")
+    )
     return AdaptiveLevels(levels, {name: q * factors[name] for name, q in _PROCESS_NOISE.items()})
 
 
@@ -84,25 +92,35 @@ def _observations(classified: DataFrame, slicing: Slicing) -> DataFrame:
     return kalman.observations(points, slicing, drift, noise, keep=["motion", "regime"])
 
 
-def _choose_factors(observed: DataFrame, slicing: Slicing, targets: DataFrame) -> dict[str, float]:
-    """For each motion, the factor whose filter comes closest to the checks made in that motion.
-
-    A straight line per tank is taken off the misses first: a wrong curve is no fault of the filter.
-    """
+def _try_factors(observed: DataFrame, slicing: Slicing, targets: DataFrame) -> DataFrame:
+    """Each check beside the ``filtered_liters`` that every ``trial`` of a factor had before it."""
     scales = [(factor, 1.0) for factor in _FACTORS]
     trials = kalman.filter_trials(observed, slicing, scales, keep=["motion"])
     matched = match_nearest(
         targets, trials, ["motion", "trials"], forward=False, same_day=True, slicing=slicing
     )
-    each_trial = F.posexplode("trials").alias("trial", "liters")
-    tried = materialize(matched.select(TANK, "motion", "measured_liters", each_trial), "trials")
-
-    line = {"offset": F.lit(1.0), "gain": F.col("liters") / 40 - 1}
-    miss = F.col("measured_liters") - F.col("liters")
-    lines = fit_ridge(tried.where(F.abs(miss) < 3 * REFILL_LITERS), [TANK], line, miss, penalty=1.0)
-    error = clamped(F.abs(miss - prediction(line)), 0, _WORST_MISS_LITERS)
-    fitted = attach(tried, lines, [TANK], "inner")
-    scores = fitted.groupBy("motion", "trial").agg(F.avg(error).alias("error"))
+    each_trial = F.posexplode("trials").alias("trial", "filtered_liters")
+    return materialize(matched.select(TANK, "motion", "measured_liters", each_trial), "trials")
+
+
+def _line() -> dict[str, Column]:
+    return {"offset": F.lit(1.0), "gain": F.col("filtered_liters") / 40 - 1}
+
+
+def _miss() -> Column:
+    return F.col("measured_liters") - F.col("filtered_liters")
+
+
+def _fit_lines(tried: DataFrame) -> DataFrame:
+    """Per tank, a straight line through its misses: a wrong curve is no fault of the filter."""
+    plausible = tried.where(F.abs(_miss()) < 3 * REFILL_LITERS)
+    return materialize(fit_ridge(plausible, [TANK], _line(), _miss(), penalty=1.0), "lines")
+
+
+def _choose_factors(tried: DataFrame) -> dict[str, float]:
+    """For each motion, the factor whose corrected filter comes closest to the checks made in it."""
+    error = clamped(F.abs(_miss() - prediction(_line())), 0, _WORST_MISS_LITERS)
+    scores = tried.groupBy("motion", "trial").agg(F.avg(error).alias("error"))
     best = scores.groupBy("motion").agg(F.min_by("trial", F.struct(F.round("error", 6), "trial")))
     chosen = dict(best.collect())
     return {motion: _FACTORS[chosen.get(motion, 0)] for motion in _PROCESS_NOISE}

@@ -81,6 +81,12 @@ def join_per_tank(rows: DataFrame, slicing: Slicing, per_tank: DataFrame) -> Dat
     return rows.join(per_slice, slicing.keys, "left")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep rows out of a coming shuffle if the ``wanted`` keys are few. Otherwise all rows stay."""
+    listed = wanted.select(*keys)
+    return rows.join(F.broadcast(listed), list(keys), "semi") if fits_broadcast(listed) else rows
+
+
 def fits_broadcast(facts: DataFrame, count: int | None = None) -> bool:
     """Whether a frame is provably small: few rows, and only columns of a fixed width."""
     if not all(isinstance(field.dataType, _FIXED_WIDTH) for field in facts.schema):

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ullage.functions.columns import sums
+from ullage.functions.columns import all_present, sums
 
 _UNITS_PER_BAND = 4096
 
@@ -18,8 +18,10 @@ def exact_percentiles(
     Histograms narrow each position down to a band, then to one whole unit of the value, and only
     the distinct values within that unit are sorted.
     """
-    banded = rows.withColumn("unit", F.floor(value)).withColumn(
-        "band", F.floor(F.col("unit") / _UNITS_PER_BAND)
+    banded = (
+        rows.withColumn("unit", F.floor(value))
+        .withColumn("band", F.floor(F.col("unit") / _UNITS_PER_BAND))
+        .where(all_present(key, "unit", "band"))
     )
     values = banded.groupBy(key, "unit", value).count()
     units = banded.groupBy(key, "band", "unit").count()

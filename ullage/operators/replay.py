@@ -80,11 +80,7 @@ def _answer(columns: Arrays, bounds: np.ndarray) -> Arrays:
 
 def _in_turns(events: DataFrame) -> DataFrame:
     """Give crowded tank-days a ``turn`` column, and each turn the digest of its past."""
-    distinct = (
-        events.groupBy(TANK, DAY, TIME, AS_OF, F.isnull("weight").alias("is_question"))
-        .agg(*sums(*_WEIGHTS))
-        .withColumn("tick", tick_of(AS_OF, _ARRIVAL_TICK_S))
-    )
+    distinct = _merge_simultaneous(events).withColumn("tick", tick_of(AS_OF, _ARRIVAL_TICK_S))
     placed = distinct.join(_plan_turns(distinct), [TANK, DAY, "tick"])
     live = placed.where("is_asked").select(*events.columns, "turn")
     past = placed.withColumn("turn", F.col("turn") + F.col("is_asked").cast("long")).where(
@@ -93,6 +89,28 @@ def _in_turns(events: DataFrame) -> DataFrame:
     return live.unionByName(_digests(past))
 
 
+def _merge_simultaneous(events: DataFrame) -> DataFrame:
+    """Reduce rows that arrive at one instant, as in a bulk load, to two per second of the day.
+
+    Targets are whole seconds, so only the earliest time of a second can be matched. It keeps its
+    own weights. The rest of the second is added up and placed at the second's very end.
+    """
+    alike = [TANK, DAY, "second", AS_OF, "is_question"]
+    is_earliest = F.col(TIME) == F.min(TIME).over(Window.partitionBy(alike))
+    return (
+        events.withColumns({"second": floor_time(TIME), "is_question": F.isnull("weight")})
+        .groupBy(*alike, TIME)
+        .agg(*sums(*_WEIGHTS))
+        .withColumn(TIME, F.when(is_earliest, F.col(TIME)).otherwise(_end_of_second()))
+        .groupBy(*alike, TIME)
+        .agg(*sums(*_WEIGHTS))
+    )
+
+
+def _end_of_second() -> Column:
+    return F.col("second") + F.expr("interval '0.999999' second")
+
+
 def _plan_turns(events: DataFrame) -> DataFrame:
     """Pack the minutes of arrival into periods of bounded size; those with questions are turns.
 
@@ -125,16 +143,12 @@ def _plan_turns(events: DataFrame) -> DataFrame:
 
 
 def _digests(past: DataFrame) -> DataFrame:
-    """For each turn, two stand-in readings per second for the rows that are known from it on.
-
-    Targets are whole seconds, so only the earliest time of a second can be matched. It keeps its
-    own weights. The rest of the second is added up and placed at the second's very end.
-    """
+    """For each turn, every second's earliest time and its rest, over the rows known by then."""
     same_second = Window.partitionBy(TANK, DAY, "second").orderBy("turn")
     same_time = Window.partitionBy(TANK, DAY, "second", TIME).orderBy("turn")
     own_sums = [F.sum(name).over(same_time).alias(name) for name in _WEIGHTS]
     seconds = (
-        past.groupBy(TANK, DAY, floor_time(TIME).alias("second"), TIME, "turn", "turns")
+        past.groupBy(TANK, DAY, "second", TIME, "turn", "turns")
         .agg(*sums(*_WEIGHTS))
         .repartition(TANK, DAY, "second")
         .withColumn("head", F.struct(TIME, (-F.col("turn")).alias("age"), *own_sums))
@@ -150,7 +164,7 @@ def _digests(past: DataFrame) -> DataFrame:
     )
     head = F.col("head").dropFields("age")
     rest = F.struct(
-        (F.col("second") + F.expr("interval '0.999999' second")).alias(TIME),
+        _end_of_second().alias(TIME),
         *((F.col(name) - head[name]).alias(name) for name in _WEIGHTS),
     )
     since_ever = wall_clock(datetime.min).alias(AS_OF)

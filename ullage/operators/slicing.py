@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ullage.functions.clock import DAY_S, day_of, whole_seconds
+from ullage.functions.columns import all_present
 from ullage.schema import DAY, TANK, TIME
 
 MAX_GROUP_ROWS_SETTING = "spark.ullage.maxGroupRows"
@@ -83,10 +84,7 @@ class Slicing:
         if self.splits_days:
             width = F.when(self.is_dense, self.dense_s).otherwise(self.sparse_s)
             keys[SLICE] = (F.floor(whole_seconds(TIME) % DAY_S / width) * width).cast("int")
-        # A join would add these conditions to its own branch of the plan alone, and branches that
-        # differ cannot share a shuffle.
-        complete = " and ".join(f"{name} is not null" for name in (*self.keys, TIME))
-        return rows.withColumns(keys).where(complete)
+        return rows.withColumns(keys).where(all_present(*self.keys, TIME))
 
     def partition(self, rows: DataFrame) -> DataFrame:
         """Add the slice keys and bring each slice's rows together."""

@@ -10,7 +10,7 @@ from ullage.functions.columns import row_count
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.jobs.exports import write_levels
 from ullage.jobs.publishing import Backfill, BackfillReport
-from ullage.operators.joins import fits_broadcast
+from ullage.operators.joins import prefilter
 from ullage.schema import LEVEL, TANK, TIME
 from ullage.sources.store import open_store
 from ullage.sources.topics import FolderTopic, Topic
@@ -57,10 +57,7 @@ class FuelLevelService:
         log only the tanks that are asked about are shuffled.
         """
         readings = self.store.read_days_of(requests, "target_date_time")
-        tanks = requests.select(TANK)
-        if fits_broadcast(tanks):
-            readings = readings.join(F.broadcast(tanks), TANK, "semi")
-        return lookups.answer_requests(readings, requests, self.model)
+        return lookups.answer_requests(prefilter(readings, requests, [TANK]), requests, self.model)
 
     def level_at(self, target: Moment) -> DataFrame:
         """Every tank's level at one moment."""

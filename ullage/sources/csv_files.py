@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ullage.functions.columns import row_count
 from ullage.sources.files import literal_path
+from ullage.sources.workspace import materialize
 
 FILE = "file"
 FILE_NO = "file_no"
@@ -32,23 +34,45 @@ def stream_paths(
 def read_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The records of some files: ``file``, ``file_no``, ``row_no`` (the header is 1) and ``cells``.
 
-    Quoted cells may hold commas, doubled quotes and line breaks. Because of the line breaks each
-    file is parsed by one task, which a sheet's limit of about a million rows keeps short.
+    Quoted cells may hold commas, doubled quotes and line breaks. A large file is read by many
+    tasks, unless it does have such line breaks.
     """
     patterns = [literal_path(path) for path in paths]
-    names = [f"cell_{i}" for i in range(_widest_record(spark, patterns))]
+    width, with_breaks = _measure(spark, patterns)
+    names = [f"cell_{i}" for i in range(width)]
     # With a spare column left unselected, the parser pads short records instead of failing each.
     schema = ", ".join(f"{name} string" for name in [*names, "spare"])
-    records = spark.read.csv(patterns, schema, escape='"', multiLine=True).select(
-        F.col("_metadata.file_path").alias(FILE),
-        F.monotonically_increasing_id().alias("position"),
-        F.array(*names).alias("cells"),
-    )
-    firsts = records.groupBy(FILE).agg(F.min("position").alias(FILE_NO))
-    row_no = (F.col("position") - F.col(FILE_NO) + 1).cast("int")
-    return records.join(firsts, FILE).select(FILE, FILE_NO, row_no.alias("row_no"), "cells")
+    file = F.col("_metadata.file_path").alias(FILE)
+    split = F.col("_metadata.file_block_start").alias("split")
+
+    def read(multi_line: bool) -> DataFrame:
+        return (
+            spark.read.csv(patterns, schema, escape='"', multiLine=multi_line)
+            .where(file.isin(with_breaks) == multi_line)
+            .select(file, split, F.array(*names).alias("cells"))
+        )
+
+    return _numbered(read(False).union(read(True)) if with_breaks else read(False))
 
 
-def _widest_record(spark: SparkSession, patterns: list[str]) -> int:
+def _measure(spark: SparkSession, patterns: list[str]) -> tuple[int, list[str]]:
+    """The most cells on any line, and the files in which a line ends inside quotes."""
     separators = F.length(F.regexp_replace("value", '"[^"]*"|[^,"]+|"', ""))
-    return (spark.read.text(patterns).agg(F.max(separators)).first()[0] or 0) + 1
+    is_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    with_breaks = F.collect_set(F.when(is_open, F.col("_metadata.file_path")))
+    most, files = spark.read.text(patterns).select(F.max(separators), with_breaks).first()
+    return (most or 0) + 1, files
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Number each file's records in the order of its splits, without a sort."""
+    placed = materialize(records.withColumn("position", F.monotonically_increasing_id()), "records")
+    so_far = Window.partitionBy(FILE).orderBy("split")
+    splits = (
+        placed.groupBy(FILE, "split")
+        .agg(F.max("position").alias("last"), row_count("records"))
+        .withColumn(FILE_NO, F.first("last").over(so_far))
+        .withColumn("shift", F.sum("records").over(so_far) - F.col("last"))
+    )
+    row_no = (F.col("position") + F.col("shift")).cast("int").alias("row_no")
+    return placed.join(splits, [FILE, "split"]).select(FILE, FILE_NO, row_no, "cells")

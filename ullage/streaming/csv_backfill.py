@@ -73,12 +73,12 @@ class CsvBackfill(StreamJob):
         paths = [row.path for row in batch.collect()]
         if not paths:
             return
-        with cached(read_rows(self.spark, paths)) as rows:
-            headers = materialize(self._headers(rows), "headers")
-            with cached(self._judge(pick_cells(rows, headers, FILE_NO, _CELLS))) as judged:
-                self.rejected.append(judged.where(F.isnotnull("reason")), marks)
-                self.store.append(as_stored(judged.where(F.isnull("reason")), "csv"), marks)
-                report = self.files.append(_file_report(headers, judged), marks)
+        rows = read_rows(self.spark, paths)
+        headers = materialize(self._headers(rows), "headers")
+        with cached(self._judge(pick_cells(rows, headers, FILE_NO, _CELLS))) as judged:
+            self.rejected.append(judged.where(F.isnotnull("reason")), marks)
+            self.store.append(as_stored(judged.where(F.isnull("reason")), "csv"), marks)
+            report = self.files.append(_file_report(headers, judged), marks)
         if unusable := report.where(F.col("status") != "loaded").count():
             log.warning("%d files lack a column; see %s", unusable, self.files.folder.path)
 
@@ -95,7 +95,7 @@ class CsvBackfill(StreamJob):
         tank = F.when(is_blank(F.col("tank_cell")), self.default_tank).otherwise(named)
         unfit = F.when(F.col(VOLTAGE) < 0, "negative_value").when(F.isnull(TANK), "no_tank")
         return (
-            judge_cells(cells.hint("rebalance"), self.parser)
+            judge_cells(cells, self.parser)
             .withColumn(TANK, tank)
             .withColumn("reason", F.coalesce("reason", unfit))
         )
