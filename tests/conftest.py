@@ -28,7 +28,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.maxMetadataStringLength": "1000",
-        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.driver.memory": "6g",
         # Hundreds of tiny jobs end before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": (

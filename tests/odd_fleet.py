@@ -147,6 +147,11 @@ MESSAGES = _messages(READINGS)
 WORKBOOK_ROWS = _workbook_rows(READINGS)
 REQUESTS = _requests(READINGS)
 DIP_CHECKS = _dip_checks(READINGS)
+
+# Clocks that are as wrong as they can be.
+READINGS += [(9, datetime.min, 900, datetime.max), (9, at("9999-12-31 23:59"), 900, datetime.min)]
+REQUESTS += [(-1, 9, datetime.min, datetime.max), (-2, 9, datetime.max, datetime.min)]
+
 TANKS = [
     (BUSY, " ŁÓDŹ ", 1, 25.0, "x" * 5000),
     (1, "łódź", 2, None, None),

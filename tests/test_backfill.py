@@ -99,6 +99,14 @@ def test_a_large_csv_file_is_read_in_splits_and_keeps_its_row_numbers(spark, tmp
     assert rows.select("file_no").distinct().count() == 1
 
 
+def test_line_breaks_in_every_record_hide_no_column(spark, tmp_path):
+    _write(tmp_path / "broken-up.csv", '"a\nb","c","d\n,\ne","f"\n"1\n","2"\n')
+    assert rows_of(read_rows(spark, [str(tmp_path / "broken-up.csv")]), "row_no", "cells") == [
+        (1, ["a\nb", "c", "d\n,\ne", "f"]),
+        (2, ["1\n", "2", None, None]),
+    ]
+
+
 def test_the_export_of_a_single_sensor_needs_no_tank_column(spark, tmp_path):
     _write(tmp_path / "in" / "fuel.csv", f"ServerDateTime,AnalogIN1\n{NOON},4114\n")
     job = CsvBackfill(spark, str(tmp_path / "job"), default_tank=1)

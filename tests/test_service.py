@@ -60,6 +60,12 @@ def test_the_commands_work_on_one_home_folder(spark, tmp_path, tmp_path_factory,
     assert rows_of(result("ready"), "row_kind", "days_with_data") == [("all", 2), ("tank", 2)]
 
 
+def test_a_mistyped_home_is_an_error_and_is_not_created(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no store"):
+        main(["level", "2025-01-07", "--home", str(tmp_path / "typo")])
+    assert not (tmp_path / "typo").exists()
+
+
 def test_ready_made_queries_can_be_listed_and_run(spark, odd_dir, capsys):
     main(["queries"])
     assert "level_at_datetime: Each tank's" in capsys.readouterr().out

@@ -65,7 +65,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _level(spark: SparkSession, args: Namespace) -> DataFrame:
     """The level at one datetime: the response for one tank, or a row for every tank."""
-    service = _service(spark, args)
+    service = _started(spark, args)
     if args.tank is None:
         return service.level_at(args.target)
     return service.respond(args.target, args.tank)
@@ -73,40 +73,40 @@ def _level(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
     """One response for each request of a log."""
-    return _service(spark, args).answer(read_table(spark, args.requests, "level_requests"))
+    return _started(spark, args).answer(read_table(spark, args.requests, "level_requests"))
 
 
 def _curve(spark: SparkSession, args: Namespace) -> DataFrame:
     """One day's raw liters beside the smoothed level."""
-    return _service(spark, args).day_curve(args.day)
+    return _started(spark, args).day_curve(args.day)
 
 
 def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
     """The raw readings from one time up to, and without, another."""
-    return _service(spark, args).store.read_range(args.start, args.end).select(*READING)
+    return _started(spark, args).store.read_range(args.start, args.end).select(*READING)
 
 
 def _ready(spark: SparkSession, args: Namespace) -> DataFrame:
     """From when to when the store can be queried."""
-    return availability(_service(spark, args).store.read())
+    return availability(_started(spark, args).store.read())
 
 
 def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
     """Let re-exported workbooks replace the stored readings at their times."""
     rows = read_table(spark, args.workbook_rows, "workbook_rows")
-    return maintenance.apply_corrections(_service(spark, args).store, rows)
+    return maintenance.apply_corrections(_started(spark, args).store, rows)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite months of the store as few files, and list the folders it no longer uses."""
-    store = _service(spark, args).store
+    store = _started(spark, args).store
     store.compact(args.months)
     print("\n".join(store.unused_folders()))
 
 
 def _retire(spark: SparkSession, args: Namespace) -> None:
     """Replace old months by hourly summaries, and list the folders the store no longer uses."""
-    service = _service(spark, args)
+    service = _started(spark, args)
     archive = maintenance.open_archive(spark, f"{args.home}/archive")
     maintenance.retire_months(service.store, archive, args.before, service.model)
     print("\n".join(service.store.unused_folders()))
@@ -125,6 +125,14 @@ def _service(
     return FuelLevelService(spark, args.home, topic, model, max_broken, args.time_parser)
 
 
+def _started(spark: SparkSession, args: Namespace) -> FuelLevelService:
+    """The service of a home that has a store, so that a mistyped path does not pass for no data."""
+    service = _service(spark, args)
+    if not service.store.exists():
+        raise SystemExit(f"there is no store below {args.home}; load or ingest readings first")
+    return service
+
+
 def _knots(text: str) -> Knots:
     pairs = (knot.split(":") for knot in text.split(","))
     return tuple((int(voltage), float(liters)) for voltage, liters in pairs)

@@ -41,11 +41,6 @@ def to_utc(local: Column, sign: Column, hours: Column, minutes: Column) -> Colum
     return plus_seconds(local, shift_s)
 
 
-def has_four_digit_year(time: Column) -> Column:
-    """Whether a time lies in the years 1 to 9999, the only ones that a message can spell."""
-    return F.coalesce(F.year(time).between(1, 9999), F.lit(False))
-
-
 def parse_value(cell: Column) -> Column:
     """The signed 16-bit whole number in a cell: ASCII digits, an optional sign, nothing else."""
     text = stripped(cell)

@@ -14,7 +14,7 @@ from ullage.sources.tables import KeyedTable
 from ullage.sources.workspace import cached
 
 _KEY = [TANK, DAY]
-_READ_UNTIL = "read until"
+_READ_THROUGH = "read through"
 _SCHEMA = (
     f"{TANK} bigint, {DAY} date, readings bigint, closing_level double, "
     "weight double, weighted_liters double"
@@ -28,9 +28,10 @@ class ClosingLevels:
         self.model = model
         self.table = KeyedTable(spark, path, _SCHEMA, _KEY, DAY)
 
-    def read_until(self) -> datetime:
-        """Rows stored before this moment have been taken in."""
-        return to_datetime(self.table.version().marks.get(_READ_UNTIL, datetime.min))
+    def read_through(self) -> datetime | None:
+        """Rows stored up to and including this moment have been taken in."""
+        mark = self.table.version().marks.get(_READ_THROUGH)
+        return to_datetime(mark) if mark else None
 
     def refresh(self, readings: DataFrame, until: Moment | None = None) -> None:
         """Take in the rows stored since the last refresh and before ``until``.
@@ -38,22 +39,23 @@ class ClosingLevels:
         Without ``until`` that is all of them. While the store is being written, pass a moment that
         its writer has certainly passed.
         """
-        since = self.read_until()
-        unread = readings.where(F.col("stored_at") >= wall_clock(since))
+        done = self.read_through()
+        unread = readings.where(F.col("stored_at") > wall_clock(done)) if done else readings
         if until is None:
-            latest = unread.agg(F.max("stored_at")).first()[0]
-            until = latest + timedelta(microseconds=1) if latest else since
-        if to_datetime(until) <= since:
+            last = unread.agg(F.max("stored_at")).first()[0]
+        else:
+            last = to_datetime(until) - timedelta(microseconds=1)
+        if last is None or (done and last <= done):
             return
 
         columns = [*_KEY, *DAY_TOTALS]
-        new_rows = unread.where(F.col("stored_at") < wall_clock(until))
+        new_rows = unread.where(F.col("stored_at") <= wall_clock(last))
         with cached(day_totals(new_rows, self.model).select(columns)) as added:
             known = self.table.read_days_of(added, DAY).join(added, _KEY, "semi").select(columns)
             totals = added.unionByName(known).groupBy(_KEY).agg(*sums(*DAY_TOTALS))
             self.table.upsert(
                 totals.withColumn("closing_level", level_from_weights()),
-                {_READ_UNTIL: to_datetime(until).isoformat()},
+                {_READ_THROUGH: last.isoformat()},
             )
 
     def read(self) -> DataFrame:

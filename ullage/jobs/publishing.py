@@ -96,7 +96,7 @@ class Backfill:
         """The label changes only when the ledger does. A run that follows a stop between sending
         and marking therefore finds the workbooks that are on the topic already.
         """
-        identity = hashlib.sha256(self.ledger.folder.path.encode()).hexdigest()[:12]
+        identity = hashlib.sha256(self.ledger.folder.uri().encode()).hexdigest()[:12]
         label = f"backfill-{identity}-{self.ledger.version().number:010d}"
         on_topic = self.topic.sent(label).select(F.col("topic_partition").alias(WORKBOOK))
         if not on_topic.isEmpty():

@@ -192,7 +192,7 @@ def calibrate_by_tank_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CALIBRATE_BY_TANK_CURVE_SQL = f"""
 WITH knots AS (
-    SELECT curve_id, analog_in1 AS x, avg(liters) AS y FROM calibration_knots
+    SELECT curve_id, analog_in1::BIGINT AS x, avg(liters) AS y FROM calibration_knots
     WHERE analog_in1 IS NOT NULL AND liters IS NOT NULL
     GROUP BY 1, 2 QUALIFY count(*) OVER (PARTITION BY curve_id) >= 2
 ),

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Split a join's crowded partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch compiles more than the 100 classes that Spark keeps for the next by default.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     # Recording the Python call site of every column expression takes longer than most small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

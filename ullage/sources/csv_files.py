@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ullage.functions.columns import row_count
@@ -38,30 +38,40 @@ def read_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     tasks, unless it does have such line breaks.
     """
     patterns = [literal_path(path) for path in paths]
-    width, with_breaks = _measure(spark, patterns)
-    names = [f"cell_{i}" for i in range(width)]
-    # With a spare column left unselected, the parser pads short records instead of failing each.
-    schema = ", ".join(f"{name} string" for name in [*names, "spare"])
-    file = F.col("_metadata.file_path").alias(FILE)
-    split = F.col("_metadata.file_block_start").alias("split")
-
-    def read(multi_line: bool) -> DataFrame:
-        return (
-            spark.read.csv(patterns, schema, escape='"', multiLine=multi_line)
-            .where(file.isin(with_breaks) == multi_line)
-            .select(file, split, F.array(*names).alias("cells"))
+    file = F.col("_metadata.file_path")
+    ends_in_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    width, with_breaks = (
+        spark.read.text(patterns)
+        .select(_most_cells(F.col("value")), F.collect_set(F.when(ends_in_quotes, file)))
+        .first()
+    )
+
+    def read(names: list[str], multi_line: bool) -> DataFrame:
+        schema = ", ".join(f"{name} string" for name in names)
+        records = spark.read.csv(patterns, schema, escape='"', multiLine=multi_line)
+        return records.where(file.isin(with_breaks) == multi_line)
+
+    def read_cells(count: int, multi_line: bool) -> DataFrame:
+        names = [f"cell_{i}" for i in range(count)]
+        # With a spare column left unselected, the parser pads short records instead of failing.
+        return read([*names, "spare"], multi_line).select(
+            file.alias(FILE),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.array(*names).alias("cells"),
         )
 
-    return _numbered(read(False).union(read(True)) if with_breaks else read(False))
+    records = read_cells(width, multi_line=False)
+    if with_breaks:
+        # Under a schema of one column, every wider record is handed over whole as corrupt.
+        whole = read(["first", "_corrupt_record"], multi_line=True)
+        [width] = whole.select(_most_cells(F.coalesce("_corrupt_record", "first"))).first()
+        records = records.union(read_cells(width, multi_line=True))
+    return _numbered(records)
 
 
-def _measure(spark: SparkSession, patterns: list[str]) -> tuple[int, list[str]]:
-    """The most cells on any line, and the files in which a line ends inside quotes."""
-    separators = F.length(F.regexp_replace("value", '"[^"]*"|[^,"]+|"', ""))
-    is_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    with_breaks = F.collect_set(F.when(is_open, F.col("_metadata.file_path")))
-    most, files = spark.read.text(patterns).select(F.max(separators), with_breaks).first()
-    return (most or 0) + 1, files
+def _most_cells(record: Column) -> Column:
+    separators = F.length(F.regexp_replace(record, '"[^"]*"|[^,"]+|"', ""))
+    return F.coalesce(F.max(separators), F.lit(0)) + 1
 
 
 def _numbered(records: DataFrame) -> DataFrame:

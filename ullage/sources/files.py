@@ -18,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The folder's full address, which is the same however its path was spelled."""
+        return self._system.makeQualified(self._locate()).toString()
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         self._system.mkdirs(self._locate())

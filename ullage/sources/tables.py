@@ -23,6 +23,7 @@ from ullage.functions.clock import (
     HOUR_S,
     Moment,
     day_of,
+    has_four_digit_year,
     month_number,
     month_of,
     tick_of,
@@ -72,6 +73,10 @@ class Table:
             self._version = Version(**json.loads(self.folder.read_text(_version_file(number))))
         return self._version
 
+    def exists(self) -> bool:
+        """Whether the table has been created or written to."""
+        return self.version().number > 0
+
     def has(self, marks: Marks | None) -> bool:
         """Whether the change that carries these marks has been made already."""
         return bool(marks) and marks.items() <= self.version().marks.items()
@@ -108,7 +113,8 @@ class Table:
         """The rows of the days that some other rows fall on. Only the list of days is collected."""
         if not self.parts():
             return self.read()
-        days = rows.select(day_of(time_of_row).alias("day")).dropna().distinct()
+        day = day_of(time_of_row)
+        days = rows.where(has_four_digit_year(day)).select(day.alias("day")).distinct()
         return self.read_days([row.day for row in days.collect()])
 
     def read_parts(self, parts: Collection[str]) -> DataFrame:
@@ -128,7 +134,7 @@ class Table:
 
     def create(self) -> None:
         """Make the table, empty, if it is absent."""
-        if not self.version().number:
+        if not self.exists():
             self.replace((), None)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:

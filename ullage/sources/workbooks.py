@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ullage.functions.cells import has_four_digit_year, is_blank, parse_time, parse_value
+from ullage.functions.cells import is_blank, parse_time, parse_value
+from ullage.functions.clock import has_four_digit_year
 from ullage.functions.columns import computed_once, row_count
 from ullage.functions.payloads import TIME_FIELD, VALUE_FIELD
 from ullage.operators.joins import attach

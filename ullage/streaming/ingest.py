@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ullage.analytics.delivery import MAX_BROKEN_PER_BLOCK
 from ullage.functions.clock import month_of
@@ -47,7 +48,11 @@ class Ingest(StreamJob):
         self.quarantine = open_quarantine(spark, self.folder / "quarantine")
         self._tallies = Table(spark, self.folder / "blocks", _TALLY_SCHEMA)
         self._withheld = Table(spark, self.folder / "withheld", MESSAGE_SCHEMA)
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Create the store if it is absent, then start or resume."""
         self.store.create()
+        return super().start(*streams, every=every)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode_messages(messages)
