@@ -11,8 +11,8 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.frames import at, frame, readings, rows_of, write_tables
 from ullage.analytics import curves, lookups
 from ullage.functions.level import LevelModel
-from ullage.operators.slicing import DENSE_TANKS_SETTING, Slicing, plan_slicing
-from ullage.operators.smoothing import Decay, plan_smoothing, reading_points, smooth
+from ullage.operators.slicing import DENSE_TANKS_SETTING, Density, measure_density
+from ullage.operators.smoothing import Decay, smooth_points, with_point_totals
 from ullage.plans import requests
 from ullage.schema import LEVEL, TANK, TIME
 from ullage.session import settings
@@ -117,21 +117,23 @@ def test_bulk_loads_with_many_readings_per_second_are_replayed_exactly(tight, tm
 
 
 def test_only_tanks_with_a_crowded_day_are_split(spark, tight):
-    assert plan_slicing(frame(spark, "fuel_readings", odd_fleet.READINGS)) == Slicing()
+    assert measure_density(frame(spark, "fuel_readings", odd_fleet.READINGS)) == Density()
     crowded = frame(tight, "fuel_readings", odd_fleet.READINGS)
-    assert plan_slicing(crowded) == Slicing((odd_fleet.BUSY,))
+    assert measure_density(crowded) == Density((odd_fleet.BUSY,), flooded=True)
+    without_repeats = crowded.select(TANK, TIME).distinct()
+    assert measure_density(without_repeats) == Density((odd_fleet.BUSY,), flooded=False)
+    assert measure_density(curves.as_single_series(crowded)) == Density(all_dense=True)
     with settings(tight, {DENSE_TANKS_SETTING: "3, -7"}):
-        assert plan_slicing(crowded) == Slicing((3, -7))
+        assert measure_density(crowded) == Density((3, -7))
 
 
 def test_with_too_many_dense_tanks_to_list_all_are_split(spark, tight, monkeypatch):
     monkeypatch.setattr("ullage.operators.slicing.MAX_LISTED_TANKS", 0)
-    assert plan_slicing(frame(tight, "fuel_readings", odd_fleet.READINGS)).all_dense
+    assert measure_density(frame(tight, "fuel_readings", odd_fleet.READINGS)).all_dense
     assert _smoothed(tight, Decay(3600)) == pytest.approx(_smoothed(spark, Decay(3600)))
 
 
 def _smoothed(session, decay):
     stored = frame(session, "fuel_readings", odd_fleet.READINGS)
-    slicing = plan_smoothing(stored, decay)
-    points = smooth(reading_points(stored, slicing, LevelModel().liters()), slicing, {LEVEL: decay})
+    points = smooth_points(with_point_totals(stored, LevelModel().liters()), {LEVEL: decay})
     return {(tank, time): level for tank, time, level in rows_of(points, TANK, TIME, LEVEL)}

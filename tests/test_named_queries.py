@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparing import assert_same_rows, plan_of, run_sql
+from ullage.plans import levels
 from ullage.plans.catalog import QUERIES, sql_of
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
@@ -30,6 +31,12 @@ def test_odd_fleet_with_a_split_tank_agrees_with_sql(tight, odd_dir, name):
     assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
 
 
+@pytest.mark.parametrize("name", [name for name in WITH_SQL if hasattr(levels, name)])
+def test_sample_fleet_in_slices_without_a_flood_agrees_with_sql(tight, data_root, name):
+    data_dir = str(data_root / "sf0.001")
+    assert_same_rows(QUERIES[name](tight, data_dir), run_sql(data_dir, sql_of(name)))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == (name in ALWAYS_ONE_ROW)

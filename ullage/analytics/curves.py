@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 from ullage.functions.calibration import STANDARD_KNOTS, Knots, liters_of, segment_of
 from ullage.functions.clock import Moment, month_number, to_datetime, wall_clock
 from ullage.functions.level import STANDARD_MODEL, LevelModel, round_level
+from ullage.operators.slicing import in_slices
 from ullage.operators.smoothing import (
     Decay,
     level_points,
-    plan_smoothing,
-    reading_points,
-    smooth,
     smooth_each_row,
+    smooth_points,
+    with_point_totals,
 )
 from ullage.schema import DAY, LEVEL, MONTH, READING, TANK, TIME, VOLTAGE
 
@@ -50,9 +51,9 @@ def level_curve(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> Data
 
     The level is the decayed mean of the tank's liters that day up to and including that time.
     """
-    decay = Decay(model.time_constant_s)
+    smooth = partial(smooth_each_row, time_constant_s=model.time_constant_s)
     calibrated = readings.select(*READING, model.liters().alias("liters"))
-    return smooth_each_row(calibrated, plan_smoothing(readings, decay), decay).select(
+    return in_slices(calibrated, smooth).select(
         *READING, DAY, "liters", round_level(F.col("smoothed_liters")).alias(LEVEL)
     )
 
@@ -64,8 +65,7 @@ def day_curve(readings: DataFrame, day: Moment, model: LevelModel = STANDARD_MOD
 
 def single_series_curve(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> DataFrame:
     """The level at each distinct time when all readings are taken as one sensor's."""
-    points, _ = level_points(as_single_series(readings), model)
-    return points.select(TIME, "readings", LEVEL)
+    return level_points(as_single_series(readings), model).select(TIME, "readings", LEVEL)
 
 
 def continuous_curve(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> DataFrame:
@@ -85,7 +85,6 @@ def time_constant_sweep(
 
 
 def _side_by_side(readings: DataFrame, decays: dict[str, Decay], knots: Knots) -> DataFrame:
-    slicing = plan_smoothing(readings, *decays.values())
-    points = reading_points(readings, slicing, liters_of(F.col(VOLTAGE), knots))
+    totals = with_point_totals(readings, liters_of(F.col(VOLTAGE), knots))
     levels = [round_level(F.col(name)).alias(name) for name in decays]
-    return smooth(points, slicing, decays).select(TANK, TIME, *levels)
+    return smooth_points(totals, decays).select(TANK, TIME, *levels)

@@ -1,13 +1,13 @@
 """Alternatives to the decayed average for taking noise out of the readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ullage.functions.columns import median_of
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.operators import kalman
 from ullage.operators.neighbours import with_neighbours
-from ullage.operators.slicing import Slicing, plan_slicing
+from ullage.operators.slicing import Slicing, Step, in_slices
 from ullage.operators.smoothing import reading_points
 from ullage.operators.total_variation import denoise
 from ullage.schema import READING, TIME, VOLTAGE
@@ -24,7 +24,7 @@ def kalman_filter(
     model: LevelModel = STANDARD_MODEL,
 ) -> DataFrame:
     """Per tank and time, the liters and their variance given that day's readings so far."""
-    return kalman.filter_forward(*random_walk(readings, process_noise, sensor_noise, model))
+    return random_walk(readings, process_noise, sensor_noise, model, kalman.filter_forward)
 
 
 def kalman_smoother(
@@ -34,27 +34,33 @@ def kalman_smoother(
     model: LevelModel = STANDARD_MODEL,
 ) -> DataFrame:
     """Per tank and time, the liters given all of that day's readings, and so without lag."""
-    return kalman.smooth_both_ways(*random_walk(readings, process_noise, sensor_noise, model))
+    return random_walk(readings, process_noise, sensor_noise, model, kalman.smooth_both_ways)
 
 
 def random_walk(
-    readings: DataFrame, process_noise: float, sensor_noise: float, model: LevelModel
-) -> tuple[DataFrame, Slicing]:
-    """The readings as noisy observations of a wandering level, and the slicing they lie in."""
+    readings: DataFrame, process_noise: float, sensor_noise: float, model: LevelModel, then: Step
+) -> DataFrame:
+    """Take the readings as noisy observations of a wandering level, and hand them to ``then``."""
     if process_noise <= 0 or sensor_noise <= 0:
         raise ValueError("both noise settings must be positive")
-    slicing = plan_slicing(readings)
-    points = kalman.with_gaps(reading_points(readings, slicing, model.liters()), slicing)
-    drift = F.col("gap_s") * process_noise
-    return kalman.observations(points, slicing, drift, sensor_noise), slicing
+
+    def observe(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        points = kalman.with_gaps(reading_points(rows, slicing, model.liters()), slicing)
+        drift = F.col("gap_s") * process_noise
+        return then(kalman.observations(points, drift, sensor_noise, slicing.keys), slicing)
+
+    return in_slices(readings, observe)
 
 
 def step_preserving(
     readings: DataFrame, penalty: float = 5.0, model: LevelModel = STANDARD_MODEL
 ) -> DataFrame:
     """Per tank and time, liters with the slosh flattened but refuels and drains left as steps."""
-    slicing = plan_slicing(readings)
-    return denoise(reading_points(readings, slicing, model.liters()), slicing, penalty)
+
+    def flatten(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        return denoise(reading_points(rows, slicing, model.liters()), slicing, penalty)
+
+    return in_slices(readings, flatten)
 
 
 def despike(
@@ -66,15 +72,15 @@ def despike(
     side than both ``min_jump`` and ``deviations`` times their median absolute deviation.
     ``clean_analog`` replaces a spike with that median.
     """
-    slicing = plan_slicing(readings)
     shifts = {f"_near_{reach + shift}": shift for shift in range(-reach, reach + 1) if shift}
-    rows = with_neighbours(
-        slicing.collapse(readings, [TIME, VOLTAGE]),
-        slicing,
-        lambda series: {name: F.lag(VOLTAGE, shift).over(series) for name, shift in shifts.items()},
-        reach=reach,
-        order=[TIME, VOLTAGE],
-    )
+    order = [TIME, VOLTAGE]
+
+    def around(series: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag(VOLTAGE, shift).over(series) for name, shift in shifts.items()}
+
+    def with_nearby(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        pairs = slicing.collapse(rows, order)
+        return with_neighbours(pairs, slicing, around, reach=reach, order=order)
 
     nearby = [F.col(name) for name in (VOLTAGE, *shifts)]
     middle = F.col("_middle")
@@ -82,7 +88,8 @@ def despike(
     distance = F.abs(F.col(VOLTAGE) - middle)
     clean = F.when(F.col("is_spike"), middle).otherwise(F.col(VOLTAGE))
     return (
-        rows.withColumn("_middle", median_of(*nearby))
+        in_slices(readings, with_nearby)
+        .withColumn("_middle", median_of(*nearby))
         .withColumn("is_spike", (distance > min_jump) & (distance > deviations * spread))
         .select(*READING, "is_spike", clean.alias("clean_analog"))
     )

@@ -1,6 +1,6 @@
 """Levels on a regular clock grid, and the compact summary that can stand in for the readings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ullage.analytics.lookups import request_targets
@@ -19,7 +19,7 @@ from ullage.functions.columns import sums
 from ullage.functions.level import STANDARD_MODEL, LevelModel, level_from_weights
 from ullage.operators.asof import MATCHED_TIME, match_nearest
 from ullage.operators.neighbours import with_neighbours
-from ullage.operators.slicing import plan_slicing
+from ullage.operators.slicing import Slicing, in_slices
 from ullage.operators.smoothing import level_points, reading_points
 from ullage.schema import DAY, LEVEL, TANK, TIME
 
@@ -30,7 +30,7 @@ SUMMARY_SCHEMA = (
 
 def hourly_grid(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> DataFrame:
     """The answer to a request for each of the 24 full hours of every tank-day with readings."""
-    points, _ = level_points(readings, model)
+    points = level_points(readings, model)
     firsts = points.groupBy(TANK, DAY, F.hour(TIME).alias("hour")).agg(
         F.min(TIME).alias(MATCHED_TIME), F.min_by(LEVEL, TIME).alias(LEVEL)
     )
@@ -62,31 +62,27 @@ def resample_linear(
 
     Gaps of more than ``max_gap_s`` stay open and nothing is extrapolated.
     """
-    slicing = plan_slicing(readings)
-    points = reading_points(readings, slicing, model.liters()).select(
-        *slicing.keys, TIME, (F.col("liters_sum") / F.col("readings")).alias("liters")
-    )
-    links = with_neighbours(
-        points,
-        slicing,
-        lambda series: {
-            "next_time": F.lead(TIME).over(series),
-            "next_liters": F.lead("liters").over(series),
-        },
-    )
+    mean = F.col("liters_sum") / F.col("readings")
+
+    def following(series: WindowSpec) -> dict[str, Column]:
+        return {"next_time": F.lead(TIME).over(series), "next_liters": F.lead(mean).over(series)}
+
+    def link(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        return with_neighbours(reading_points(rows, slicing, model.liters()), slicing, following)
 
     bridged = F.col("next_time") <= plus_seconds(TIME, max_gap_s)
     reach = F.when(bridged, F.col("next_time")).otherwise(F.col(TIME))
     grid_time = F.col("grid_time")
     between = (grid_time > F.col(TIME)) & (grid_time < F.col("reach"))
     share = seconds_between(TIME, grid_time) / seconds_between(TIME, "reach")
-    change = F.when(between, (F.col("next_liters") - F.col("liters")) * share).otherwise(0.0)
+    change = F.when(between, (F.col("next_liters") - mean) * share).otherwise(0.0)
     return (
-        links.withColumn("reach", reach)
+        in_slices(readings, link)
+        .withColumn("reach", reach)
         .withColumn("tick", F.explode(F.sequence(tick_of(TIME, step_s), tick_of("reach", step_s))))
         .withColumn("grid_time", from_whole_seconds(F.col("tick") * step_s))
         .where(between | (grid_time == F.col(TIME)))
-        .withColumns({"liters": F.col("liters") + change, "interpolated": between})
+        .withColumns({"liters": mean + change, "interpolated": between})
         .select(TANK, "grid_time", "liters", "interpolated")
     )
 

@@ -1,11 +1,13 @@
 """Smaller series for charts and for keeping."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ullage.functions.clock import HOUR_S
 from ullage.functions.level import STANDARD_MODEL, LevelModel
-from ullage.operators.slicing import plan_slicing
+from ullage.operators.slicing import Slicing, in_slices
 from ullage.operators.smoothing import level_points
 from ullage.operators.thinning import deadband, simplify
 from ullage.schema import DAY, LEVEL, TANK, TIME, VOLTAGE
@@ -13,7 +15,6 @@ from ullage.schema import DAY, LEVEL, TANK, TIME, VOLTAGE
 
 def hourly_extremes(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> DataFrame:
     """Each tank-hour's first, last, lowest and highest level; the earliest among equal ones."""
-    points, _ = level_points(readings, model)
     point = F.struct(TIME, LEVEL).alias("point")
     chosen = F.array(
         F.min(point),
@@ -22,7 +23,8 @@ def hourly_extremes(readings: DataFrame, model: LevelModel = STANDARD_MODEL) ->
         F.min(F.struct(-F.col(LEVEL), point))["point"],
     )
     return (
-        points.groupBy(TANK, DAY, F.hour(TIME))
+        level_points(readings, model)
+        .groupBy(TANK, DAY, F.hour(TIME))
         .agg(F.array_distinct(chosen).alias("chosen"))
         .select(TANK, F.inline("chosen"))
     )
@@ -32,10 +34,13 @@ def simplified_curve(
     readings: DataFrame, tolerance_liters: float = 0.5, model: LevelModel = STANDARD_MODEL
 ) -> DataFrame:
     """A few points per tank-day whose connecting lines stay within the tolerance of every level."""
-    return simplify(*level_points(readings, model), tolerance_liters)
+    return level_points(readings, model, partial(simplify, tolerance_liters=tolerance_liters))
 
 
 def deadband_readings(readings: DataFrame, band: int = 100, heartbeat_s: int = HOUR_S) -> DataFrame:
     """The readings that moved by more than ``band`` or are due, and how many each stands for."""
-    slicing = plan_slicing(readings)
-    return deadband(slicing.collapse(readings, [TIME, VOLTAGE]), slicing, band, heartbeat_s)
+
+    def compress(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        return deadband(slicing.collapse(rows, [TIME, VOLTAGE]), slicing, band, heartbeat_s)
+
+    return in_slices(readings, compress)

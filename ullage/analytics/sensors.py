@@ -10,7 +10,7 @@ from ullage.functions.columns import rounded, row_count
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.operators.asof import TARGET
 from ullage.operators.runs import find_runs, gapless_spans
-from ullage.operators.slicing import plan_slicing
+from ullage.operators.slicing import Slicing, in_slices
 from ullage.schema import DAY, LEVEL, TANK, TIME, VOLTAGE
 
 MAX_PLAUSIBLE_LITERS = 100
@@ -34,12 +34,15 @@ def reporting_gaps(readings: DataFrame, max_silence_s: int = 2 * HOUR_S) -> Data
 
 def stuck_runs(readings: DataFrame, min_readings: int = 10, min_span_s: int = HOUR_S) -> DataFrame:
     """One row per long run of distinct readings with exactly the same voltage."""
-    slicing = plan_slicing(readings)
-    pairs = slicing.collapse(readings, [TIME, VOLTAGE]).withColumn("readings", F.lit(1))
     is_long = (F.col("readings") >= min_readings) & (
         F.col("end_time") >= plus_seconds("start_time", min_span_s)
     )
-    runs = find_runs(pairs, slicing, labels=[VOLTAGE], merges={"readings": F.sum}, keep=is_long)
+
+    def long_runs(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        pairs = slicing.collapse(rows, [TIME, VOLTAGE]).withColumn("readings", F.lit(1))
+        return find_runs(pairs, slicing, labels=[VOLTAGE], merges={"readings": F.sum}, keep=is_long)
+
+    runs = in_slices(readings, long_runs)
     return runs.select(TANK, "start_time", "end_time", VOLTAGE, "readings")
 
 

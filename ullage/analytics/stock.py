@@ -1,6 +1,8 @@
 """How much fuel tanks and depots held, and when it ran low."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ullage.analytics.register import with_depot, with_reserve
@@ -9,6 +11,7 @@ from ullage.functions.columns import row_count, sums
 from ullage.functions.level import STANDARD_MODEL, LevelModel, level_from_weights
 from ullage.operators.neighbours import with_neighbours
 from ullage.operators.runs import find_runs
+from ullage.operators.slicing import Slicing
 from ullage.operators.smoothing import level_points
 from ullage.schema import DAY, LEVEL, TANK, TIME
 
@@ -30,13 +33,12 @@ def daily_summary(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> Da
 
     For the mean, each level holds until the next reading, and the last one until midnight.
     """
-    points, slicing = level_points(readings, model)
-    held = with_neighbours(
-        points, slicing, lambda series: {"next_time": F.lead(TIME).over(series)}, same_day=True
-    ).withColumn(
-        "held_s",
-        seconds_between(TIME, F.coalesce("next_time", plus_seconds(midnight_of(DAY), DAY_S))),
-    )
+
+    def holding(series: WindowSpec) -> dict[str, Column]:
+        until = F.coalesce(F.lead(TIME).over(series), plus_seconds(midnight_of(DAY), DAY_S))
+        return {"held_s": seconds_between(TIME, until)}
+
+    held = level_points(readings, model, partial(with_neighbours, columns=holding, same_day=True))
     return held.groupBy(TANK, DAY).agg(
         *sums("readings"),
         F.min_by(LEVEL, TIME).alias("opening_level"),
@@ -51,13 +53,15 @@ def low_fuel_episodes(
     readings: DataFrame, tanks: DataFrame, model: LevelModel = STANDARD_MODEL
 ) -> DataFrame:
     """One row per unbroken run of levels under the tank's reserve, across days and gaps."""
-    points, slicing = level_points(readings, model)
-    judged = with_reserve(points, slicing, tanks).withColumns(
-        {"low": F.col(LEVEL) < F.col("reserve_liters"), "min_level": F.col(LEVEL)}
-    )
-    lowest = {"min_level": F.min}
-    runs = find_runs(judged, slicing, labels=["low"], merges=lowest, keep=F.col("low"))
-    return runs.select(
+
+    def low_runs(points: DataFrame, slicing: Slicing) -> DataFrame:
+        judged = with_reserve(points, slicing, tanks).withColumns(
+            {"low": F.col(LEVEL) < F.col("reserve_liters"), "min_level": F.col(LEVEL)}
+        )
+        lowest = {"min_level": F.min}
+        return find_runs(judged, slicing, labels=["low"], merges=lowest, keep=F.col("low"))
+
+    return level_points(readings, model, low_runs).select(
         TANK, "start_time", "end_time", F.col("next_time").alias("recovered_at"), "min_level"
     )
 

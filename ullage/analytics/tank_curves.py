@@ -7,8 +7,8 @@ from ullage.functions.calibration import interpolate
 from ullage.functions.columns import row_count
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.operators.joins import attach, join_per_tank
-from ullage.operators.slicing import Slicing
-from ullage.operators.smoothing import Decay, plan_smoothing, smooth_each_row
+from ullage.operators.slicing import Slicing, in_slices
+from ullage.operators.smoothing import smooth_each_row
 from ullage.schema import READING, TANK, VOLTAGE
 
 CURVE = "curve_id"
@@ -63,26 +63,25 @@ def own_curve_levels(
     readings: DataFrame, tanks: DataFrame, knots: DataFrame, model: LevelModel = STANDARD_MODEL
 ) -> DataFrame:
     """Every reading with unrounded ``liters`` and ``smoothed_liters`` by its tank's own curve."""
-    decay = Decay(model.time_constant_s)
-    slicing = plan_smoothing(readings, decay)
-    keyed = slicing.with_keys(readings.select(*READING))
     columns = [*READING, "own_curve", "liters"]
-    calibrated = with_own_liters(keyed, slicing, tanks, knots, model).select(columns)
-    return smooth_each_row(calibrated, slicing, decay).select(*columns, "smoothed_liters")
 
+    def smooth(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        with_curve = join_per_tank(slicing.with_keys(rows), slicing, tanks.select(TANK, CURVE))
+        calibrated = with_own_liters(with_curve, knots, model).select(columns)
+        return smooth_each_row(calibrated, slicing, model.time_constant_s)
 
-def with_own_liters(
-    rows: DataFrame, slicing: Slicing, tanks: DataFrame, knots: DataFrame, model: LevelModel
-) -> DataFrame:
-    """Add ``liters`` by the tank's curve and ``own_curve``, which is false where the tank has no
+    return in_slices(readings.select(*READING), smooth).select(*columns, "smoothed_liters")
+
+
+def with_own_liters(rows: DataFrame, knots: DataFrame, model: LevelModel) -> DataFrame:
+    """Add ``liters`` by each row's ``curve_id``, and ``own_curve``, which is false where that is no
     curve of two or more voltages and the model's knots apply instead.
     """
     voltage = F.col(VOLTAGE)
     from_start = F.isnull("from_voltage") | (voltage >= F.col("from_voltage"))
     until_end = F.isnull("to_voltage") | (voltage < F.col("to_voltage"))
     own = F.coalesce(interpolate(voltage, *map(F.col, _SEGMENT_ENDS)), "from_liters", "to_liters")
-    with_curve = join_per_tank(rows, slicing, tanks.select(TANK, CURVE))
-    return attach(with_curve, _segments(knots), [CURVE], where=from_start & until_end).select(
+    return attach(rows, _segments(knots), [CURVE], where=from_start & until_end).select(
         *rows.columns,
         own.isNotNull().alias("own_curve"),
         F.coalesce(own, model.liters()).alias("liters"),

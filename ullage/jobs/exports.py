@@ -7,7 +7,7 @@ from ullage.analytics.curves import level_curve
 from ullage.analytics.grids import SUMMARY_SCHEMA, quarter_hour_summary
 from ullage.functions.columns import row_count
 from ullage.functions.level import STANDARD_MODEL, LevelModel
-from ullage.operators.slicing import plan_slicing
+from ullage.operators.slicing import Slicing, in_slices
 from ullage.schema import LEVEL, MONTH, READING_FIELDS, TABLE_SCHEMAS, TANK, TIME, VOLTAGE
 from ullage.sources.tables import Table
 
@@ -46,12 +46,12 @@ def write_without_repeats(readings: DataFrame, path: str) -> DataFrame:
     ``copies`` is how many rows it had, and ``conflicting`` whether the tank has another voltage at
     that time. The result can be opened as a store; ``path`` may be that of the store being read.
     """
-    slicing = plan_slicing(readings)
-    distinct = slicing.collapse(
-        readings.withColumn("copies", F.lit(1).cast("long")),
-        [TIME, VOLTAGE],
-        {"stored_at": F.min, "copies": F.sum},
-    )
-    same_time = Window.partitionBy(*slicing.keys, TIME)
+
+    def merge_copies(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        distinct = slicing.collapse(rows, [TIME, VOLTAGE], {"stored_at": F.min, "copies": F.sum})
+        same_time = Window.partitionBy(*slicing.keys, TIME)
+        return distinct.withColumn("conflicting", F.count("*").over(same_time) > 1)
+
+    singles = readings.withColumn("copies", F.lit(1).cast("long"))
     table = Table(readings.sparkSession, path, COMPACT_SCHEMA, TIME)
-    return table.overwrite(distinct.withColumn("conflicting", F.count("*").over(same_time) > 1))
+    return table.overwrite(in_slices(singles, merge_copies))

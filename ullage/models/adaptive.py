@@ -17,8 +17,8 @@ from ullage.models.regimes import DRIVING, PARKED, describe_points, with_regime
 from ullage.models.ridge import fit_ridge, prediction
 from ullage.operators import kalman
 from ullage.operators.asof import TARGET, match_nearest
-from ullage.operators.joins import attach, join_per_tank
-from ullage.operators.slicing import Slicing, plan_slicing
+from ullage.operators.joins import attach
+from ullage.operators.slicing import Density, Slicing, measure_density
 from ullage.operators.smoothing import reading_points
 from ullage.operators.steady import REFILL_LITERS
 from ullage.schema import TANK, TIME
@@ -52,18 +52,24 @@ def adaptive_filter(
     ``corrected_liters`` also takes off the tank's calibration error as its hand measurements show
     it. Regimes look up to three readings ahead, so this is a filter for history, not for live data.
     """
+
+    def describe(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        return describe_points(reading_points(rows, slicing, model.liters()), slicing)
+
+    def run_filter(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        return kalman.filter_forward(slicing.with_keys(rows), slicing, keep=["regime", "liters"])
+
     targets = plausible_checks(checks, "checked_at").withColumnRenamed("checked_at", TARGET)
-    slicing = plan_slicing(readings.select(TANK, TIME).union(targets.select(TANK, TARGET)))
-    described = describe_points(reading_points(readings, slicing, model.liters()), slicing)
-    classified = with_regime(materialize(described, "described-points"), slicing)
-    observed = materialize(_observations(classified, slicing), "observations")
+    density = measure_density(readings.select(TANK, TIME).union(targets.select(TANK, TARGET)))
+    described = materialize(density.apply(readings, describe), "described-points")
+    observed = materialize(_observations(with_regime(described)), "observations")
 
-    tried = _try_factors(observed, slicing, targets)
+    tried = _try_factors(observed, density, targets)
     lines = _fit_lines(tried)
     factors = _choose_factors(attach(tried, lines, [TANK], "inner"))
 
     tuned = observed.withColumn("drift", F.col("drift") * _by_motion(factors))
-    filtered = kalman.filter_forward(tuned, slicing, keep=["regime", "liters"])
+    filtered = density.apply(tuned, run_filter)
     corrected = clamped(F.col("filtered_liters") + prediction(_line()), 0, MAX_PLAUSIBLE_LITERS)
     levels = attach(filtered, lines, [TANK]).select(
         *filtered.columns, corrected.alias("corrected_liters")
@@ -75,7 +81,7 @@ def _by_motion(values: dict) -> Column:
     return F.when(F.col("motion") == DRIVING, values[DRIVING]).otherwise(values[PARKED])
 
 
-def _observations(classified: DataFrame, slicing: Slicing) -> DataFrame:
+def _observations(classified: DataFrame) -> DataFrame:
     def measured_noise(motion: str) -> Column:
         hundredths = F.rint(clamped(F.abs("change"), 0, REFILL_LITERS) * 100)
         usual_change = F.median(F.when(F.col("motion") == motion, hundredths)) / 100
@@ -88,16 +94,20 @@ def _observations(classified: DataFrame, slicing: Slicing) -> DataFrame:
     )
     jump = F.when(F.isnotnull("shift"), _UNKNOWN_VARIANCE).otherwise(0.0)
     drift = F.col("gap_s") * _by_motion(_PROCESS_NOISE) + jump
-    points = join_per_tank(classified, slicing, materialize(noises, "sensor-noise"))
-    return kalman.observations(points, slicing, drift, noise, keep=["motion", "regime"])
+    points = attach(classified, materialize(noises, "sensor-noise"), [TANK])
+    return kalman.observations(points, drift, noise, keep=[TANK, "motion", "regime"])
 
 
-def _try_factors(observed: DataFrame, slicing: Slicing, targets: DataFrame) -> DataFrame:
+def _try_factors(observed: DataFrame, density: Density, targets: DataFrame) -> DataFrame:
     """Each check beside the ``filtered_liters`` that every ``trial`` of a factor had before it."""
     scales = [(factor, 1.0) for factor in _FACTORS]
-    trials = kalman.filter_trials(observed, slicing, scales, keep=["motion"])
+
+    def run_trials(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        return kalman.filter_trials(slicing.with_keys(rows), slicing, scales, keep=["motion"])
+
+    trials = density.apply(observed, run_trials)
     matched = match_nearest(
-        targets, trials, ["motion", "trials"], forward=False, same_day=True, slicing=slicing
+        targets, trials, ["motion", "trials"], forward=False, same_day=True, density=density
     )
     each_trial = F.posexplode("trials").alias("trial", "filtered_liters")
     return materialize(matched.select(TANK, "motion", "measured_liters", each_trial), "trials")

@@ -2,14 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ullage.functions.clock import day_of
 from ullage.functions.columns import clamped, rounded
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.operators.neighbours import with_neighbours
-from ullage.operators.slicing import plan_slicing
+from ullage.operators.slicing import Slicing, in_slices
 from ullage.operators.steady import (
     QUARTER,
     QUARTERS_PER_HOUR,
@@ -91,18 +91,19 @@ def score_tank_days(
 
 def _sensor_signals(readings: DataFrame, model: LevelModel) -> DataFrame:
     """How much successive readings differ, how often they do not, and how many are off scale."""
-    slicing = plan_slicing(readings)
-    liters, voltage = model.liters(), F.col(VOLTAGE)
-    pairs = with_neighbours(
-        slicing.collapse(readings, [TIME, VOLTAGE]),
-        slicing,
-        lambda series: {
+    liters, voltage, order = model.liters(), F.col(VOLTAGE), [TIME, VOLTAGE]
+
+    def since_last(series: WindowSpec) -> dict[str, Column]:
+        return {
             "change": F.abs(liters - F.lag(liters).over(series)),
             "frozen": voltage == F.lag(voltage).over(series),
-        },
-        order=[TIME, VOLTAGE],
-        same_day=True,
-    )
+        }
+
+    def compare(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        distinct = slicing.collapse(rows, order)
+        return with_neighbours(distinct, slicing, since_last, order=order, same_day=True)
+
+    pairs = in_slices(readings, compare)
     size = F.count("*") + _PRIOR_READINGS
     return pairs.groupBy(TANK, DAY).agg(
         (F.sum(clamped(F.col("change"), 0, REFILL_LITERS)) / size).alias("jitter_liters"),

@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ullage.analytics.sensors import MAX_PLAUSIBLE_LITERS, plausible_checks
-from ullage.analytics.tank_curves import with_own_liters
+from ullage.analytics.tank_curves import CURVE, with_own_liters
 from ullage.functions.clock import DAY_S, Moment, seconds_between, wall_clock
 from ullage.functions.columns import clamped, rounded, row_count
 from ullage.functions.level import STANDARD_MODEL, LevelModel, round_level
 from ullage.models.ridge import fit_ridge, prediction
 from ullage.operators.asof import MATCHED_TIME, TARGET, match_smoothed
 from ullage.operators.joins import attach
-from ullage.operators.slicing import plan_slicing
 from ullage.operators.smoothing import Decay, with_point_totals
 from ullage.schema import MAX_VOLTAGE, READING, TANK, VOLTAGE
 from ullage.sources.workspace import materialize
@@ -98,9 +97,8 @@ def _examples(
         "baseline_level": Decay(model.time_constant_s),
         **{name: Decay(t, total="own_sum", count="sound") for name, t in _AVERAGES_S.items()},
     }
-    slicing = plan_slicing(readings)
-    keyed = slicing.with_keys(readings.select(*READING))
-    own = with_own_liters(keyed, slicing, tanks, knots, model)
+    with_curve = attach(readings.select(*READING), tanks.select(TANK, CURVE), [TANK])
+    own = with_own_liters(with_curve, knots, model)
     sound = F.col(VOLTAGE).between(1, MAX_VOLTAGE - 1).cast("long")
     totals = with_point_totals(own, model.liters()).withColumns(
         {"sound": sound, "own_sum": sound * F.col("liters")}

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from ullage.functions.clock import seconds_between
 from ullage.functions.columns import clamped, median_of
-from ullage.operators.joins import join_per_tank
+from ullage.operators.joins import attach
 from ullage.operators.neighbours import with_neighbours
 from ullage.operators.slicing import Slicing
 from ullage.operators.steady import REFILL_LITERS
 from ullage.schema import TANK, TIME
+from ullage.sources.workspace import materialize
 
 PARKED, DRIVING, REFUELLING = "parked", "driving", "refuelling"
 
@@ -60,10 +61,10 @@ def describe_points(points: DataFrame, slicing: Slicing) -> DataFrame:
     )
 
 
-def with_regime(described: DataFrame, slicing: Slicing) -> DataFrame:
+def with_regime(described: DataFrame) -> DataFrame:
     """Add ``motion`` (parked or driving) and ``regime``, which is refuelling where liters jump."""
     paces = described.groupBy(TANK).agg(F.avg(F.log("spacing_s")).alias("usual_pace"))
-    paced = join_per_tank(described, slicing, paces)
+    paced = attach(described, materialize(paces, "paces"), [TANK])
     traits = [
         clamped(trait, -_TRAIT_LIMIT, _TRAIT_LIMIT)
         for trait in (

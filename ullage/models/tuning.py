@@ -1,6 +1,7 @@
 """Choosing the settings of the smoothers. All candidates are tried in one pass over the data."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -68,13 +69,12 @@ def tune_kalman_noise(
     On a tie the smaller process noise wins, then the smaller sensor noise.
     """
     settings = sorted(product(map(float, process_noises), map(float, sensor_noises)))
-    observed, slicing = random_walk(readings, 1.0, 1.0, model)
+    losses = random_walk(readings, 1.0, 1.0, model, partial(prediction_loss, scales=settings))
     mean_loss = F.col("loss") / F.col("updates")
     score = F.struct(F.round(mean_loss, _TIE_DECIMALS), "setting", mean_loss.alias("mean_loss"))
     chosen = F.lit([list(setting) for setting in settings])[F.col("best.setting")]
     return (
-        prediction_loss(observed, slicing, settings)
-        .where(F.col("updates") > 0)
+        losses.where(F.col("updates") > 0)
         .groupBy(TANK, "setting")
         .agg(*sums("updates", "loss"))
         .groupBy(TANK, "updates")

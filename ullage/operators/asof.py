@@ -1,12 +1,13 @@
 """As-of lookups by sorting targets in among the points, never by pairing them."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ullage.operators.slicing import Slicing, plan_slicing
-from ullage.operators.smoothing import Decay, plan_smoothing, smooth
+from ullage.operators.slicing import Density, Slicing, measure_density
+from ullage.operators.smoothing import Decay, smooth_points
 from ullage.schema import DAY, TANK, TIME
 
 TARGET = "target"
@@ -22,19 +23,23 @@ def match_nearest(
     *,
     forward: bool,
     same_day: bool,
-    slicing: Slicing | None = None,
+    density: Density | None = None,
 ) -> DataFrame:
     """Give each row of ``targets`` the ``matched_time`` and ``columns`` of its nearest point.
 
     That is the tank's first point at or after ``target`` when looking ``forward``, else its last
     point at or before. Rows without a match, a tank or a target get nulls. ``points`` has one row
-    per tank and time. Equal targets are looked up once, however popular they are. A ``slicing``
-    that suits both sides saves the job that would plan one.
+    per tank and time. Equal targets are looked up once, however popular they are. A ``density``
+    that covers both sides saves the job that would measure it.
     """
+
+    def match(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        timeline = slicing.collapse(rows, merges={**_ROLES, **dict.fromkeys(columns, F.max)})
+        return _sweep(timeline, slicing, columns, forward, same_day)
+
     mixed = _mix(points, targets)
-    slicing = slicing or plan_slicing(mixed)
-    timeline = slicing.collapse(mixed, merges={**_ROLES, **dict.fromkeys(columns, F.max)})
-    return _sweep(targets, timeline, slicing, columns, forward, same_day)
+    matches = (density or measure_density(mixed)).apply(mixed, match)
+    return targets.join(matches, [TANK, TARGET], "left")
 
 
 def match_smoothed(
@@ -50,11 +55,10 @@ def match_smoothed(
     Targets join the series as rows without weight, so one shuffle and one sort serve both the
     smoothing and the lookup.
     """
-    mixed = _mix(totals, targets)
-    slicing = plan_smoothing(mixed, *decays.values())
     summed = {name: F.sum for decay in decays.values() for name in (decay.total, decay.count)}
-    timeline = smooth(slicing.collapse(mixed, merges={**_ROLES, **summed}), slicing, decays)
-    return _sweep(targets, timeline, slicing, list(decays), forward, same_day)
+    match = partial(_sweep, columns=list(decays), forward=forward, same_day=same_day)
+    matches = smooth_points(_mix(totals, targets), decays, match, {**_ROLES, **summed})
+    return targets.join(matches, [TANK, TARGET], "left")
 
 
 def _mix(points: DataFrame, targets: DataFrame) -> DataFrame:
@@ -64,12 +68,7 @@ def _mix(points: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _sweep(
-    targets: DataFrame,
-    timeline: DataFrame,
-    slicing: Slicing,
-    columns: Sequence[str],
-    forward: bool,
-    same_day: bool,
+    timeline: DataFrame, slicing: Slicing, columns: Sequence[str], forward: bool, same_day: bool
 ) -> DataFrame:
     """``timeline`` has one row per tank and time at which there is a point, a target or both."""
     along = slicing.window()
@@ -91,8 +90,7 @@ def _sweep(
     )
     if crosses_slices:
         found = _look_beyond_slices(found, slicing, forward, same_day)
-    matches = found.select(TANK, F.col(TIME).alias(TARGET), "_nearest.*")
-    return targets.join(matches, [TANK, TARGET], "left")
+    return found.select(TANK, F.col(TIME).alias(TARGET), "_nearest.*")
 
 
 def _look_beyond_slices(

@@ -42,11 +42,7 @@ def with_gaps(points: DataFrame, slicing: Slicing) -> DataFrame:
 
 
 def observations(
-    points: DataFrame,
-    slicing: Slicing,
-    drift: Column,
-    sensor_noise: Column | float,
-    keep: Sequence[str] = (),
+    points: DataFrame, drift: Column, sensor_noise: Column | float, keep: Sequence[str]
 ) -> DataFrame:
     """What the filter needs of each point: its mean ``liters``, their ``noise`` and the ``drift``.
 
@@ -55,7 +51,6 @@ def observations(
     ``keep`` are passed through.
     """
     return points.select(
-        *slicing.keys,
         TIME,
         (F.col("liters_sum") / F.col("readings")).alias("liters"),
         (sensor_noise / F.col("readings")).alias("noise"),
@@ -136,16 +131,12 @@ def _over_whole_days(
     def step(columns: Arrays, bounds: np.ndarray) -> Arrays:
         return finish(columns, bounds, _stretches(columns, scales))
 
-    def whole_days(sparse: DataFrame) -> DataFrame:
-        return map_groups(sparse, slicing.keys, [TIME], step, schema)
-
-    def split_days(dense: DataFrame) -> DataFrame:
-        padded = dense.withColumn("side", F.lit(0)).unionByName(
-            _rest_of_day(dense, slicing, scales), allowMissingColumns=True
-        )
-        return map_groups(padded, slicing.keys, ["side", TIME], step, schema)
-
-    return slicing.by_density(observed, sparse=whole_days, dense=split_days)
+    if not slicing.splits_days:
+        return map_groups(observed, slicing.keys, [TIME], step, schema)
+    padded = observed.withColumn("side", F.lit(0)).unionByName(
+        _rest_of_day(observed, slicing, scales), allowMissingColumns=True
+    )
+    return map_groups(padded, slicing.keys, ["side", TIME], step, schema)
 
 
 def _rest_of_day(dense: DataFrame, slicing: Slicing, scales: Scales) -> DataFrame:

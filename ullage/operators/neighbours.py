@@ -24,20 +24,14 @@ def with_neighbours(
     slice, together with the rows that these look at, go on to a window over the whole tank.
     """
     inside = slicing.window(*order)
-    across = Window.partitionBy(*([TANK, DAY] if same_day else [TANK])).orderBy(*order)
+    if same_day and not slicing.splits_days:
+        return points.withColumns(columns(inside))
 
     def near_an_end(rows: int) -> Column:
         return F.lag(TIME, rows).over(inside).isNull() | F.lead(TIME, rows).over(inside).isNull()
 
-    def within_slices(frame: DataFrame) -> DataFrame:
-        return frame.withColumns(columns(inside))
-
-    def across_slices(frame: DataFrame) -> DataFrame:
-        marks = {"_rim": near_an_end(reach), "_seen_from_rim": near_an_end(2 * reach)}
-        core = frame.withColumns({**marks, **columns(inside)}).where(~F.col("_rim"))
-        rim = frame.withColumns(marks).where("_seen_from_rim").withColumns(columns(across))
-        return core.unionByName(rim.where("_rim")).drop(*marks)
-
-    if same_day and slicing.keeps_sparse_days_whole:
-        return slicing.by_density(points, sparse=within_slices, dense=across_slices)
-    return across_slices(points)
+    across = Window.partitionBy(*([TANK, DAY] if same_day else [TANK])).orderBy(*order)
+    marks = {"_rim": near_an_end(reach), "_seen_from_rim": near_an_end(2 * reach)}
+    core = points.withColumns({**marks, **columns(inside)}).where(~F.col("_rim"))
+    rim = points.withColumns(marks).where("_seen_from_rim").withColumns(columns(across))
+    return core.unionByName(rim.where("_rim")).drop(*marks)

@@ -20,8 +20,9 @@ from ullage.functions.level import LevelModel, round_level
 from ullage.operators.asof import TARGET
 from ullage.operators.batches import Arrays, group_bounds, map_groups, take_rows
 from ullage.operators.ranges import first_reaching, split_questions, sums_up_to
-from ullage.operators.slicing import max_group_rows, plan_slicing
+from ullage.operators.slicing import Slicing, max_group_rows, measure_density
 from ullage.schema import DAY, LEVEL, TANK, TIME
+from ullage.sources.workspace import materialize
 
 AS_OF = "as_of"
 
@@ -37,16 +38,14 @@ def levels_as_of(readings: DataFrame, questions: DataFrame, model: LevelModel) -
     """
     asked = questions.select(TANK, F.col(TARGET).alias(TIME), AS_OF).dropna()
     stored = readings.select(TANK, TIME, F.col("stored_at").alias(AS_OF), *_aliased(model))
-    slicing = plan_slicing(stored.select(TANK, TIME).unionByName(asked.select(TANK, TIME)))
+    density = measure_density(stored.select(TANK, TIME).unionByName(asked.select(TANK, TIME)))
+
+    def with_turns(days: DataFrame, slicing: Slicing) -> DataFrame:
+        return _in_turns(days) if slicing.splits_days else days.withColumn("turn", F.lit(0))
 
     events = stored.unionByName(asked.distinct(), allowMissingColumns=True)
-    turns = slicing.by_density(
-        events.withColumn(DAY, day_of(TIME)),
-        sparse=lambda days: days.withColumn("turn", F.lit(0).cast("long")),
-        dense=_in_turns,
-    )
     answers = map_groups(
-        turns,
+        density.apply(events.withColumn(DAY, day_of(TIME)), with_turns),
         [TANK, DAY, "turn"],
         [TIME, F.isnotnull("weight")],
         _answer,
@@ -80,7 +79,8 @@ def _answer(columns: Arrays, bounds: np.ndarray) -> Arrays:
 
 def _in_turns(events: DataFrame) -> DataFrame:
     """Give crowded tank-days a ``turn`` column, and each turn the digest of its past."""
-    distinct = _merge_simultaneous(events).withColumn("tick", tick_of(AS_OF, _ARRIVAL_TICK_S))
+    merged = materialize(_merge_simultaneous(events), "arrivals")
+    distinct = merged.withColumn("tick", tick_of(AS_OF, _ARRIVAL_TICK_S))
     placed = distinct.join(_plan_turns(distinct), [TANK, DAY, "tick"])
     live = placed.where("is_asked").select(*events.columns, "turn")
     past = placed.withColumn("turn", F.col("turn") + F.col("is_asked").cast("long")).where(

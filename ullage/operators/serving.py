@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ullage.functions.clock import DAY_S, day_of, plus_seconds, whole_seconds
+from ullage.functions.clock import day_of, plus_seconds, tick_of, whole_seconds
 from ullage.operators.asof import TARGET
 from ullage.operators.batches import Arrays, map_groups, take_rows
 from ullage.operators.joins import salted_join
 from ullage.operators.ranges import first_reaching, split_questions
-from ullage.operators.slicing import plan_slicing
+from ullage.operators.slicing import Slicing, measure_density
 from ullage.schema import DAY, TANK, TIME, VOLTAGE
 
 _DETAILS = ("topic_partition", "msg_offset", VOLTAGE)
@@ -32,34 +32,23 @@ def first_serving(requests: DataFrame, messages: DataFrame, wait_s: int) -> Data
     """
     asked = requests.select(TANK, F.col("requested_at").alias("arrival"), F.col(TARGET).alias(TIME))
     offered = messages.select(TANK, F.col("appended_at").alias("arrival"), TIME, *_DETAILS)
-    arrivals = asked.dropna().unionByName(offered.select(asked.columns))
-    slicing = plan_slicing(arrivals.withColumn(TIME, F.col("arrival")))
+    as_question = {"is_message": F.lit(False), **dict.fromkeys(_DETAILS, F.lit(0))}
+    questions = asked.dropna().withColumns(as_question)
+    events = offered.withColumn("is_message", F.lit(True)).unionByName(questions)
+    leaves_at = plus_seconds("arrival", F.when(F.col("is_message"), 0).otherwise(wait_s))
 
-    def first_per_second(dense: DataFrame) -> DataFrame:
-        """Messages that arrive together with readings of one second serve the same requests."""
-        first = F.min(F.struct(*_DETAILS, TIME)).alias("first")
-        alike = dense.groupBy(TANK, "arrival", whole_seconds(TIME))
-        return alike.agg(first).select(TANK, "arrival", "first.*")
+    def search_periods(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        if slicing.flooded:
+            rows = _first_per_second(rows)
+        periods = F.sequence(*(tick_of(time, slicing.width_s) for time in ("arrival", leaves_at)))
+        placed = rows.withColumn("period", F.explode(periods)).withColumn(DAY, day_of(TIME))
+        order = ["arrival", "is_message", "topic_partition", "msg_offset"]
+        return map_groups(placed, [TANK, DAY, "period"], order, _search, _HIT_SCHEMA)
 
-    width_s = F.when(slicing.is_dense, slicing.dense_s).otherwise(DAY_S)
-    period, last_period = (F.floor((whole_seconds("arrival") + s) / width_s) for s in (0, wait_s))
-    questions = (
-        asked.dropna()
-        .distinct()
-        .withColumn("period", F.explode(F.sequence(period, last_period)))
-        .withColumns({"is_message": F.lit(False), **dict.fromkeys(_DETAILS, F.lit(0))})
-    )
-    events = (
-        slicing.by_density(offered, dense=first_per_second)
-        .withColumns({"period": period, "is_message": F.lit(True)})
-        .unionByName(questions)
-        .withColumn(DAY, day_of(TIME))
-    )
-
-    order = ["arrival", "is_message", "topic_partition", "msg_offset"]
     question = [TANK, TARGET, "requested_at"]
     firsts = (
-        map_groups(events, [TANK, DAY, "period"], order, _search, _HIT_SCHEMA)
+        measure_density(events.withColumn(TIME, F.col("arrival")))
+        .apply(events, search_periods)
         .where(F.col("served_at") <= plus_seconds("requested_at", wait_s))
         .groupBy(question)
         .agg(F.min(F.struct("served_at", *_DETAILS, TIME)).alias("first"))
@@ -68,6 +57,13 @@ def first_serving(requests: DataFrame, messages: DataFrame, wait_s: int) -> Data
     return salted_join(requests, firsts, question)
 
 
+def _first_per_second(events: DataFrame) -> DataFrame:
+    """Equal requests are one, and messages that arrive together about one second serve alike."""
+    keys = [TANK, "arrival", "is_message"]
+    first = F.min(F.struct(*_DETAILS, TIME)).alias("first")
+    return events.groupBy(*keys, whole_seconds(TIME)).agg(first).select(*keys, "first.*")
+
+
 def _search(columns: Arrays, bounds: np.ndarray) -> Arrays:
     is_message = columns["is_message"]
     asked, offered = take_rows(columns, ~is_message), take_rows(columns, is_message)

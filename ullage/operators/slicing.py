@@ -1,10 +1,10 @@
 """Cut each tank's series into slices that are small enough for one task.
 
 Ordered work needs a group of rows in one place. For nearly every tank a calendar day is such a
-group, and one shuffle is enough. A *dense* tank, one with a day of more rows than
-``spark.ullage.maxGroupRows``, has its repeats merged before that shuffle and its days cut into
-five-minute slices, which hold at most 300,000 distinct milliseconds. The operators in this package
-pass one small summary per slice across the cuts, so results never depend on where the cuts are.
+group. A *dense* tank, one with a day of more rows than ``spark.ullage.maxGroupRows``, has its days
+cut into five-minute slices. If even one of those is *flooded* with more rows, repeats are merged
+before the shuffle, which leaves at most 300,000 distinct milliseconds. The operators in this
+package pass one small summary per slice across the cuts, so results never depend on the cuts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ullage.functions.clock import DAY_S, day_of, whole_seconds
+from ullage.functions.clock import DAY_S, day_of, tick_of
 from ullage.functions.columns import all_present
 from ullage.schema import DAY, TANK, TIME
 
@@ -27,27 +27,19 @@ MAX_LISTED_TANKS = 10_000
 SLICE = "slice_start_s"
 
 Merges = Mapping[str, Callable[[str], Column]]
-Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """Which tanks are dense, and how many seconds a slice of either kind of tank spans."""
+    """How many seconds a slice spans, and whether it may be flooded with repeats."""
 
-    dense_tanks: tuple[int, ...] = ()
-    all_dense: bool = False
-    sparse_s: int = DAY_S
-    dense_s: int = DENSE_SLICE_S
-
-    @property
-    def keeps_sparse_days_whole(self) -> bool:
-        """Whether a sparse tank's slices are its calendar days."""
-        return self.sparse_s == DAY_S
+    width_s: int = DAY_S
+    flooded: bool = False
 
     @property
     def splits_days(self) -> bool:
-        """Whether any tank-day is cut into several slices."""
-        return self.all_dense or bool(self.dense_tanks) or not self.keeps_sparse_days_whole
+        """Whether a tank-day is cut into several slices."""
+        return self.width_s < DAY_S
 
     @property
     def keys(self) -> list[str]:
@@ -59,20 +51,10 @@ class Slicing:
         """The second of its day at which a row's slice starts."""
         return F.col(SLICE) if self.splits_days else F.lit(0)
 
-    @property
-    def is_dense(self) -> Column:
-        """Whether a row belongs to a dense tank."""
-        if self.dense_tanks:
-            return F.col(TANK).isin(list(self.dense_tanks))
-        return F.lit(self.all_dense)
-
-    def no_wider_than(self, sparse_s: float, dense_s: float) -> Self:
-        """The same tanks in slices of at most these many seconds that still divide a day."""
-        return replace(
-            self,
-            sparse_s=_divisor_of_day(min(self.sparse_s, sparse_s)),
-            dense_s=_divisor_of_day(min(self.dense_s, dense_s)),
-        )
+    def no_wider_than(self, span_s: float) -> Self:
+        """The same with slices of at most ``span_s`` seconds that still divide a day."""
+        widths = range(int(min(span_s, self.width_s)), 0, -1)
+        return replace(self, width_s=next(width for width in widths if DAY_S % width == 0))
 
     def window(self, *order: Column | str) -> WindowSpec:
         """A window over one slice, by default in time order."""
@@ -82,21 +64,13 @@ class Slicing:
         """Add the columns that name each row's slice."""
         keys = {DAY: day_of(TIME)}
         if self.splits_days:
-            width = F.when(self.is_dense, self.dense_s).otherwise(self.sparse_s)
-            keys[SLICE] = (F.floor(whole_seconds(TIME) % DAY_S / width) * width).cast("int")
+            keys[SLICE] = (tick_of(TIME, self.width_s) * self.width_s % DAY_S).cast("int")
         return rows.withColumns(keys).where(all_present(*self.keys, TIME))
 
     def partition(self, rows: DataFrame) -> DataFrame:
         """Add the slice keys and bring each slice's rows together."""
         return self.with_keys(rows).repartition(*self.keys)
 
-    def by_density(self, rows: DataFrame, *, dense: Step, sparse: Step | None = None) -> DataFrame:
-        """Apply one step to the dense tanks and another to the rest, planning only what occurs."""
-        sparse = sparse or (lambda unchanged: unchanged)
-        if not self.dense_tanks:
-            return dense(rows) if self.all_dense else sparse(rows)
-        return sparse(rows.where(~self.is_dense)).unionByName(dense(rows.where(self.is_dense)))
-
     def collapse(
         self, rows: DataFrame, by: Sequence[str] = (TIME,), merges: Merges | None = None
     ) -> DataFrame:
@@ -113,41 +87,67 @@ class Slicing:
             return frame.groupBy(*keys, *by).agg(*merged(merges))
 
         narrow = rows.select(TANK, *by, *merges)
-        thinned = self.by_density(narrow, dense=lambda frame: merge(frame, [TANK]))
-        return merge(self.partition(thinned), self.keys)
+        return merge(self.partition(merge(narrow, [TANK]) if self.flooded else narrow), self.keys)
 
 
-def merged(merges: Merges) -> list[Column]:
-    """Each column's aggregate under the column's own name."""
-    return [aggregate(name).alias(name) for name, aggregate in merges.items()]
+Step = Callable[[DataFrame, Slicing], DataFrame]
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """How many rows one tank-day may have before it is spread over several tasks."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+@dataclass(frozen=True)
+class Density:
+    """Which tanks are dense, and whether any of their slices may be flooded."""
 
+    dense_tanks: tuple[int, ...] = ()
+    all_dense: bool = False
+    flooded: bool = True
 
-def plan_slicing(rows: DataFrame) -> Slicing:
-    """Find the dense tanks. This runs one counting job over the tank and time columns.
+    def apply(self, rows: DataFrame, step: Step) -> DataFrame:
+        """Run ``step`` on the dense tanks and on the others, each with the slicing that suits."""
+
+        def run(some_rows: DataFrame, *, dense: bool) -> DataFrame:
+            slicing = Slicing(DENSE_SLICE_S, self.flooded) if dense else Slicing()
+            return step(some_rows, slicing).drop(SLICE)
+
+        if not self.dense_tanks:
+            return run(rows, dense=self.all_dense)
+        is_dense = F.col(TANK).isin(list(self.dense_tanks))
+        others = run(rows.where(~is_dense), dense=False)
+        return others.unionByName(run(rows.where(is_dense), dense=True))
+
+
+def in_slices(rows: DataFrame, step: Step) -> DataFrame:
+    """Run ``step(rows, slicing)``, a calculation per tank, in slices that fit every tank."""
+    return measure_density(rows).apply(rows, step)
+
+
+def measure_density(rows: DataFrame) -> Density:
+    """Find the dense tanks by a counting job, and if there are any, count their slices too.
 
     With more dense tanks than fit a short list, every tank is treated as dense. Whoever knows the
-    fleet can save the job by listing them, or none, in ``spark.ullage.denseTanks``.
+    fleet can save the counting by listing them, or none, in ``spark.ullage.denseTanks``.
     """
     listed = rows.sparkSession.conf.get(DENSE_TANKS_SETTING, None)
     if listed is not None:
-        return Slicing(dense_tanks=tuple(map(int, listed.replace(",", " ").split())))
-    dense = (
-        rows.groupBy(TANK, day_of(TIME))
-        .count()
-        .where(F.col("count") > max_group_rows(rows.sparkSession))
-        .select(TANK)
-        .distinct()
-        .take(MAX_LISTED_TANKS + 1)
-    )
-    if len(dense) > MAX_LISTED_TANKS:
-        return Slicing(all_dense=True)
-    return Slicing(dense_tanks=tuple(sorted(row[TANK] for row in dense)))
-
-
-def _divisor_of_day(at_most_s: float) -> int:
-    return next(width for width in range(int(at_most_s), 0, -1) if DAY_S % width == 0)
+        return Density(tuple(map(int, listed.replace(",", " ").split())))
+
+    is_crowded = F.col("count") > max_group_rows(rows.sparkSession)
+    crowded_days = rows.groupBy(TANK, day_of(TIME)).count().where(is_crowded)
+    found = crowded_days.select(TANK).distinct().take(MAX_LISTED_TANKS + 1)
+    tanks = sorted(row[TANK] for row in found)
+    if not 0 < len(tanks) <= MAX_LISTED_TANKS:
+        return Density(all_dense=bool(tanks))
+
+    own_slice = F.when(F.col(TANK).isin(tanks), F.xxhash64(TANK, tick_of(TIME, DENSE_SLICE_S)))
+    slices, is_dense = rows.groupBy(own_slice.alias(SLICE)).count(), F.isnotnull(SLICE)
+    all_dense, flooded = slices.agg(F.every(is_dense), F.bool_or(is_dense & is_crowded)).first()
+    return Density(() if all_dense else tuple(tanks), all_dense, flooded)
+
+
+def merged(merges: Merges) -> list[Column]:
+    """Each column's aggregate under the column's own name."""
+    return [aggregate(name).alias(name) for name, aggregate in merges.items()]
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """How many rows one tank-day may have before it is spread over several tasks."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ullage.functions.clock import DAY_S, midnight_of, seconds_between
 from ullage.functions.level import MAX_EXPONENT, STANDARD_MODEL, LevelModel, round_level
-from ullage.operators.slicing import Slicing, plan_slicing
+from ullage.operators.slicing import Merges, Slicing, Step, in_slices
 from ullage.schema import DAY, LEVEL, TANK, TIME
 
 # Lengths in time constants. One anchor serves a lap, in whose middle it stands. A slice that hands
@@ -43,13 +43,6 @@ class Decay:
         return self.restart_daily and DAY_S <= _MAX_LAPS * _LAP_LENGTH * self.time_constant_s
 
 
-def plan_smoothing(rows: DataFrame, *decays: Decay) -> Slicing:
-    """A slicing narrow enough that the weights of these decays cannot overflow."""
-    span_s = _SLICE_LENGTH * min(decay.time_constant_s for decay in decays)
-    whole_days = all(decay.fits_whole_days for decay in decays)
-    return plan_slicing(rows).no_wider_than(DAY_S if whole_days else span_s, span_s)
-
-
 def with_point_totals(readings: DataFrame, liters: Column) -> DataFrame:
     """Let each reading stand as a point of its own: one of ``readings`` and its ``liters_sum``."""
     return readings.withColumns({"readings": F.lit(1).cast("long"), "liters_sum": liters})
@@ -61,46 +54,72 @@ def reading_points(readings: DataFrame, slicing: Slicing, liters: Column) -> Dat
 
 
 def level_points(
-    readings: DataFrame, model: LevelModel = STANDARD_MODEL
-) -> tuple[DataFrame, Slicing]:
-    """Each tank's distinct times with their rounded level, and the slicing they are laid out by."""
-    return levels_from_totals(with_point_totals(readings, model.liters()), model.time_constant_s)
+    readings: DataFrame, model: LevelModel = STANDARD_MODEL, then: Step | None = None
+) -> DataFrame:
+    """Each tank's distinct times with their day, their totals and their rounded level.
+
+    Here and below, ``then`` goes on with the points while they still lie sorted in their slices.
+    """
+    totals = with_point_totals(readings, model.liters())
+    return levels_from_totals(totals, model.time_constant_s, then)
 
 
-def levels_from_totals(totals: DataFrame, time_constant_s: float) -> tuple[DataFrame, Slicing]:
+def levels_from_totals(
+    totals: DataFrame, time_constant_s: float, then: Step | None = None
+) -> DataFrame:
     """As :func:`level_points`, from rows that already have ``readings`` and ``liters_sum``."""
-    decay = Decay(time_constant_s)
-    slicing = plan_smoothing(totals, decay)
-    smoothed = smooth(slicing.collapse(totals, merges=POINT_TOTALS), slicing, {LEVEL: decay})
-    return smoothed.withColumn(LEVEL, round_level(F.col(LEVEL))), slicing
 
+    def rounded(smoothed: DataFrame, slicing: Slicing) -> DataFrame:
+        points = smoothed.withColumn(LEVEL, round_level(F.col(LEVEL)))
+        return then(points, slicing) if then else points
+
+    return smooth_points(totals, {LEVEL: Decay(time_constant_s)}, rounded)
 
-def smooth_each_row(rows: DataFrame, slicing: Slicing, decay: Decay) -> DataFrame:
+
+def smooth_points(
+    totals: DataFrame,
+    decays: Mapping[str, Decay],
+    then: Step | None = None,
+    merges: Merges = POINT_TOTALS,
+) -> DataFrame:
+    """Each tank's distinct times with their ``merges`` and one unrounded mean per decay."""
+
+    def step(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        slicing = _narrowed(slicing, decays)
+        points = _smooth(slicing.collapse(rows, merges=merges), slicing, decays)
+        return then(points, slicing) if then else points
+
+    return in_slices(totals, step)
+
+
+def smooth_each_row(rows: DataFrame, slicing: Slicing, time_constant_s: float) -> DataFrame:
     """Add ``smoothed_liters`` and the day to rows that have ``liters``, keeping every repeat.
 
-    Sparse tanks run the window over their rows as they are. Dense tanks smooth their distinct
-    times and join the result back, so that a flood of repeats never enters a window.
+    A flood of repeats never enters a window: its distinct times are smoothed and joined back.
     """
-    decays = {"smoothed_liters": decay}
-    columns = [*rows.columns, DAY, *decays]
+    decays = {"smoothed_liters": Decay(time_constant_s)}
+    slicing, liters = _narrowed(slicing, decays), F.col("liters")
+    if slicing.flooded:
+        points = _smooth(reading_points(rows, slicing, liters), slicing, decays)
+        smoothed = rows.join(points.select(TANK, TIME, DAY, *decays), [TANK, TIME])
+    else:
+        smoothed = _smooth(with_point_totals(slicing.partition(rows), liters), slicing, decays)
+    return smoothed.select(*rows.columns, DAY, *decays)
 
-    def in_place(sparse: DataFrame) -> DataFrame:
-        points = with_point_totals(slicing.partition(sparse), F.col("liters"))
-        return smooth(points, slicing, decays).select(columns)
 
-    def through_points(dense: DataFrame) -> DataFrame:
-        points = smooth(reading_points(dense, slicing, F.col("liters")), slicing, decays)
-        return dense.join(points.select(TANK, TIME, DAY, *decays), [TANK, TIME]).select(columns)
+def _narrowed(slicing: Slicing, decays: Mapping[str, Decay]) -> Slicing:
+    """Slices narrow enough that the weights of these decays cannot overflow."""
+    if _stand_alone(slicing, decays):
+        return slicing
+    return slicing.no_wider_than(_SLICE_LENGTH * min(d.time_constant_s for d in decays.values()))
 
-    return slicing.by_density(rows, sparse=in_place, dense=through_points)
 
+def _stand_alone(slicing: Slicing, decays: Mapping[str, Decay]) -> bool:
+    return not slicing.splits_days and all(decay.fits_whole_days for decay in decays.values())
 
-def smooth(points: DataFrame, slicing: Slicing, decays: Mapping[str, Decay]) -> DataFrame:
-    """Add one unrounded decayed mean per entry of ``decays``, all from a single sorted pass.
 
-    ``points`` carries the totals that the decays name, and the keys of a slicing from
-    :func:`plan_smoothing`. Rows with equal times are peers of the window and get the same mean.
-    """
+def _smooth(points: DataFrame, slicing: Slicing, decays: Mapping[str, Decay]) -> DataFrame:
+    """All means from a single sorted pass. Rows with equal times are peers and get the same."""
     placed = points.withColumn(
         "_offset_s", seconds_between(midnight_of(DAY), TIME) - slicing.start_s
     )
@@ -109,13 +128,10 @@ def smooth(points: DataFrame, slicing: Slicing, decays: Mapping[str, Decay]) ->
         for name, decay in decays.items()
         for column in (decay.total, decay.count)
     }
-    if not all(decay.fits_whole_days for decay in decays.values()):
-        placed = placed.join(_carry(placed, slicing, terms), slicing.keys, "left")
-    elif slicing.splits_days:
-        dense = placed.where(slicing.is_dense)
-        placed = placed.join(_carry(dense, slicing, terms), slicing.keys, "left")
-    else:
+    if _stand_alone(slicing, decays):
         placed = placed.withColumns(dict.fromkeys(terms, F.lit(0.0)))
+    else:
+        placed = placed.join(_carry(placed, slicing, terms), slicing.keys)
     means = [_running_mean(name, decay, slicing).alias(name) for name, decay in decays.items()]
     return placed.select(*points.columns, *means)
 
@@ -127,7 +143,7 @@ def _carried(name: str, column: str) -> str:
 def _running_mean(name: str, decay: Decay, slicing: Slicing) -> Column:
     """The ratio of the running sums that are anchored in the row's own lap of the slice."""
     elapsed = F.col("_offset_s") / decay.time_constant_s
-    length = slicing.sparse_s / decay.time_constant_s
+    length = slicing.width_s / decay.time_constant_s
     laps = math.ceil(length / _LAP_LENGTH)
 
     def mean_within(lap: int) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ullage.functions.clock import HOUR_S, QUARTER_S, from_whole_seconds, tick_of
 from ullage.functions.level import STANDARD_MODEL, LevelModel
-from ullage.operators.slicing import plan_slicing
+from ullage.operators.slicing import Slicing, in_slices
 from ullage.schema import TANK, TIME, VOLTAGE
 
 QUARTER = "quarter"
@@ -42,12 +42,12 @@ def steady_series(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> Da
 def _quarter_medians(readings: DataFrame, model: LevelModel) -> DataFrame:
     """The middle of each sorted quarter-hour. Dense tanks are counted per voltage beforehand."""
     keys = [TANK, QUARTER, VOLTAGE]
-    singles = readings.withColumn(QUARTER, tick_of(TIME, QUARTER_S)).select(keys)
-    counted = plan_slicing(readings).by_density(
-        singles,
-        sparse=lambda rows: rows.withColumn("count", F.lit(1)),
-        dense=lambda rows: rows.groupBy(keys).count(),
-    )
+
+    def with_counts(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        singles = rows.withColumn(QUARTER, tick_of(TIME, QUARTER_S))
+        if slicing.splits_days:
+            return singles.groupBy(keys).count()
+        return singles.select(*keys, F.lit(1).alias("count"))
 
     rising = Window.partitionBy(TANK, QUARTER).orderBy("liters")
     through, total = (
@@ -57,7 +57,8 @@ def _quarter_medians(readings: DataFrame, model: LevelModel) -> DataFrame:
     past_middle = F.col("past_middle")
     upper = F.when(past_middle == 0, F.col("next")).otherwise(F.col("liters"))
     return (
-        counted.withColumn("liters", model.liters())
+        in_slices(readings, with_counts)
+        .withColumn("liters", model.liters())
         .withColumns({"past_middle": through - total / 2, "next": F.lead("liters").over(rising)})
         .where((past_middle >= 0) & (past_middle < F.col("count")))
         .select(TANK, QUARTER, ((F.col("liters") + upper) / 2).alias("median"))

@@ -30,22 +30,9 @@ def deadband(pairs: DataFrame, slicing: Slicing, band: int, heartbeat_s: int) ->
         stands_for = np.add.reduceat(columns["stands_for"], kept)
         return {**take_rows(columns, np.array(kept)), "stands_for": stands_for}
 
-    def compress(pieces: DataFrame) -> DataFrame:
-        narrow = pieces.select(*slicing.keys, *order, F.lit(1).cast("long").alias("stands_for"))
-        return thin_groups(narrow, slicing.keys, order, step).select(*READING, "stands_for")
-
-    def cut_and_compress(dense: DataFrame) -> DataFrame:
-        series = slicing.window(*order)
-        jumps = F.abs(F.col(VOLTAGE) - F.lag(VOLTAGE).over(series)) > 2 * band
-        certain = jumps & (F.col(TIME) > F.lag(TIME).over(series))
-        cuts = (
-            dense.withColumn("cut_time", F.when(certain, F.col(TIME)))
-            .groupBy(*slicing.keys)
-            .agg(F.min("cut_time").alias("cut_time"))
-        )
-        return compress(regroup_at_cuts(dense, slicing, cuts))
-
-    return slicing.by_density(pairs, sparse=compress, dense=cut_and_compress)
+    pieces = _cut_at_jumps(pairs, slicing, 2 * band) if slicing.splits_days else pairs
+    narrow = pieces.select(*slicing.keys, *order, F.lit(1).cast("long").alias("stands_for"))
+    return thin_groups(narrow, slicing.keys, order, step).select(*READING, "stands_for")
 
 
 def simplify(points: DataFrame, slicing: Slicing, tolerance_liters: float) -> DataFrame:
@@ -63,17 +50,28 @@ def simplify(points: DataFrame, slicing: Slicing, tolerance_liters: float) -> Da
         micros = columns[TIME].astype(np.int64)
         return take_rows(columns, _douglas_peucker(micros, hundredths, bounds, tolerance))
 
-    def per_day(days: DataFrame) -> DataFrame:
-        return map_groups(days.select(TANK, DAY, TIME, LEVEL), [TANK, DAY], [TIME], step, schema)
+    kept = _without_flats(points, slicing) if slicing.splits_days else points
+    return map_groups(kept.select(TANK, DAY, TIME, LEVEL), [TANK, DAY], [TIME], step, schema)
+
 
+def _cut_at_jumps(pairs: DataFrame, slicing: Slicing, min_jump: int) -> DataFrame:
+    series = slicing.window(TIME, VOLTAGE)
+    jumps = F.abs(F.col(VOLTAGE) - F.lag(VOLTAGE).over(series)) > min_jump
+    certain = jumps & (F.col(TIME) > F.lag(TIME).over(series))
+    cuts = (
+        pairs.withColumn("cut_time", F.when(certain, F.col(TIME)))
+        .groupBy(*slicing.keys)
+        .agg(F.min("cut_time").alias("cut_time"))
+    )
+    return regroup_at_cuts(pairs, slicing, cuts)
+
+
+def _without_flats(points: DataFrame, slicing: Slicing) -> DataFrame:
     def same_level(neighbour: Column) -> Column:
         return neighbour.over(slicing.window()).eqNullSafe(F.col(LEVEL))
 
-    def without_flats(dense: DataFrame) -> DataFrame:
-        flat = same_level(F.lag(LEVEL)) & same_level(F.lead(LEVEL))
-        return dense.withColumn("_flat", flat).where(~F.col("_flat")).drop("_flat")
-
-    return per_day(slicing.by_density(points, dense=without_flats))
+    flat = same_level(F.lag(LEVEL)) & same_level(F.lead(LEVEL))
+    return points.withColumn("_flat", flat).where(~F.col("_flat"))
 
 
 def _douglas_peucker(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, limit: int) -> np.ndarray:

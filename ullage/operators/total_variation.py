@@ -30,16 +30,10 @@ def denoise(points: DataFrame, slicing: Slicing, penalty: float) -> DataFrame:
         totals, weights = columns["liters_sum"], columns["readings"]
         return {**columns, "denoised_liters": _solve_groups(totals, weights, bounds, penalty)}
 
-    def solve(pieces: DataFrame) -> DataFrame:
-        narrow = pieces.select(*slicing.keys, TIME, "readings", "liters_sum")
-        schema = f"{TANK} bigint, {TIME} timestamp_ntz, denoised_liters double"
-        return map_groups(narrow, slicing.keys, [TIME], step, schema)
-
-    return slicing.by_density(
-        points,
-        sparse=solve,
-        dense=lambda dense: solve(_cut_at_certain_steps(dense, slicing, penalty)),
-    )
+    pieces = _cut_at_certain_steps(points, slicing, penalty) if slicing.splits_days else points
+    narrow = pieces.select(*slicing.keys, TIME, "readings", "liters_sum")
+    schema = f"{TANK} bigint, {TIME} timestamp_ntz, denoised_liters double"
+    return map_groups(narrow, slicing.keys, [TIME], step, schema)
 
 
 def _cut_at_certain_steps(points: DataFrame, slicing: Slicing, penalty: float) -> DataFrame:

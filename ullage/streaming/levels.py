@@ -13,7 +13,7 @@ from ullage.functions.columns import sums
 from ullage.functions.level import STANDARD_MODEL, LevelModel, level_from_weights
 from ullage.operators.joins import attach
 from ullage.operators.runs import find_runs
-from ullage.operators.slicing import plan_slicing
+from ullage.operators.slicing import Slicing, in_slices
 from ullage.operators.smoothing import POINT_TOTALS, levels_from_totals, with_point_totals
 from ullage.schema import DAY, LEVEL, TANK, TIME
 from ullage.sources.tables import KeyedTable, Marks, Table
@@ -79,7 +79,7 @@ class LevelCurve(StreamJob):
         )
         added = with_point_totals(batch, self.model.liters()).select(columns)
         totals = added.unionByName(of_touched_days(known).select(columns))
-        points, _ = levels_from_totals(totals, self.model.time_constant_s)
+        points = levels_from_totals(totals, self.model.time_constant_s)
         self.curve.upsert(of_touched_days(points, where=F.col(TIME) >= F.col("since")), marks)
 
     def read(self) -> DataFrame:
@@ -119,14 +119,13 @@ class LowFuelAlerts(LevelCurve):
         levels = with_since(self.curve.read_range(first_day, datetime.max)).where(replayed)
         series = settled.unionByName(levels.select(TANK, TIME, LEVEL), allowMissingColumns=True)
         old = settled.unionByName(known.where(replayed).select(settled.columns))
-        self.turns.revise(old, self._turns_of(series), marks)
+        self.turns.revise(old, in_slices(series, self._turns_of), marks)
 
     def read(self) -> DataFrame:
         return self.turns.read().where("low").select(TANK, F.col(TIME).alias("alert_time"), LEVEL)
 
-    def _turns_of(self, series: DataFrame) -> DataFrame:
+    def _turns_of(self, series: DataFrame, slicing: Slicing) -> DataFrame:
         """Levels between the two thresholds change nothing. Of the rest, each run starts a turn."""
-        slicing = plan_slicing(series)
         level, reserve = F.col(LEVEL), F.col("reserve_liters")
         low = F.when(level < reserve, True).when(level >= reserve + REARM_MARGIN_LITERS, False)
         decisive = (
