@@ -49,6 +49,8 @@ def test_the_commands_work_on_one_home_folder(spark, tmp_path, tmp_path_factory,
     assert "23.68" in capsys.readouterr().out
     assert rows_of(result("answer", f"{data_dir}/level_requests.parquet")) == RESPONSES
     assert rows_of(result("curve", "2025-02-12", "--knots", "0:0,5122:10"), LEVEL) == [(5.0,)]
+    corrections = result("correct", f"{data_dir}/workbook_rows.parquet")
+    assert rows_of(corrections, "outcome") == [("confirmed",)] * 2
 
     (tmp_path / "more.csv").write_text('AnalogIN1,ServerDateTime\n477,"Feb 13, 2025 1 PM"\n')
     files = result("load-csv", data_dir, "--default-tank", "1", "--free-form-times")

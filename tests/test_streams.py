@@ -84,6 +84,19 @@ def test_the_eleventh_broken_message_takes_its_whole_block_out_of_the_store(spar
     assert aside == [None, *[""] * 10, payload(NOON, 100), payload(NOON, 101)]
 
 
+def test_a_running_stream_picks_up_new_messages(spark, tmp_path):
+    job = CurrentLevels(spark, str(tmp_path / "job"))
+    _send(job, tmp_path, [(1, payload(NOON, 477))])
+    query = job.start(load_stream(spark, str(tmp_path), "sensor_messages"), every="1 second")
+    try:
+        late = frame(spark, "sensor_messages", [(0, 1, 1, NOON, 1, payload(NOON, 5836))])
+        late.write.parquet(str(tmp_path / "sensor_messages.parquet"), mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.read()) == [(1, at(NOON), 35.0, 2)]
+
+
 def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     job = ReportingSessions(spark, str(tmp_path / "job"))
     start, between, end = map(at, ("2025-01-31 23:50", "2025-02-01 00:05", "2025-02-01 00:20"))

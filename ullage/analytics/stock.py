@@ -55,11 +55,11 @@ def low_fuel_episodes(
     """One row per unbroken run of levels under the tank's reserve, across days and gaps."""
 
     def low_runs(points: DataFrame, slicing: Slicing) -> DataFrame:
-        judged = with_reserve(points, slicing, tanks).withColumns(
+        marked = with_reserve(points, slicing, tanks).withColumns(
             {"low": F.col(LEVEL) < F.col("reserve_liters"), "min_level": F.col(LEVEL)}
         )
         lowest = {"min_level": F.min}
-        return find_runs(judged, slicing, labels=["low"], merges=lowest, keep=F.col("low"))
+        return find_runs(marked, slicing, labels=["low"], merges=lowest, keep=F.col("low"))
 
     return level_points(readings, model, low_runs).select(
         TANK, "start_time", "end_time", F.col("next_time").alias("recovered_at"), "min_level"

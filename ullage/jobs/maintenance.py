@@ -11,7 +11,7 @@ from ullage.operators.joins import prefilter
 from ullage.schema import DAY, MONTH, READING, TANK, TIME, VOLTAGE
 from ullage.sources.store import as_stored
 from ullage.sources.tables import Marks, Table
-from ullage.sources.workbooks import WORKBOOK, accepted_rows, judge_rows, read_headers
+from ullage.sources.workbooks import WORKBOOK, accepted_rows, parse_rows, read_headers
 from ullage.sources.workspace import cached, materialize
 
 ARCHIVE_SCHEMA = (
@@ -60,7 +60,7 @@ def apply_corrections(store: Table, workbook_rows: DataFrame) -> DataFrame:
     """
     key = [TANK, TIME]
     winners = (
-        accepted_rows(judge_rows(workbook_rows, read_headers(workbook_rows)))
+        accepted_rows(parse_rows(workbook_rows, read_headers(workbook_rows)))
         .where(F.col(VOLTAGE) >= 0)
         .groupBy(key)
         .agg(F.max_by(VOLTAGE, F.struct(WORKBOOK, "row_no")).alias(VOLTAGE))

@@ -18,8 +18,8 @@ from ullage.sources.workbooks import (
     WORKBOOK,
     TimeParser,
     accepted_rows,
-    judge_rows,
     load_report,
+    parse_rows,
     read_headers,
     rejected_rows,
 )
@@ -76,10 +76,10 @@ class Backfill:
         is_loaded = F.col("status") == "loaded"
         loaded = self.ledger.read().where(is_loaded)
         pending = read_headers(workbook_rows).join(loaded, WORKBOOK, "anti")
-        with cached(judge_rows(workbook_rows, pending, self.parser)) as judged:
-            self.unparsable.upsert(rejected_rows(judged).where(F.col("reason") != "blank"))
-            due, sent = self._send(accepted_rows(judged))
-            entries = self.ledger.append(load_report(pending, judged))
+        with cached(parse_rows(workbook_rows, pending, self.parser)) as parsed:
+            self.unparsable.upsert(rejected_rows(parsed).where(F.col("reason") != "blank"))
+            due, sent = self._send(accepted_rows(parsed))
+            entries = self.ledger.append(load_report(pending, parsed))
 
         totals = entries.agg(
             F.count_if(is_loaded),

@@ -7,7 +7,7 @@ from ullage.jobs.publishing import backfill_into_folder
 from ullage.plans import shared_sql as sql
 from ullage.service import FuelLevelService
 from ullage.sources.datasets import load
-from ullage.sources.workbooks import judge_rows, load_report, read_headers, rejected_rows
+from ullage.sources.workbooks import load_report, parse_rows, read_headers, rejected_rows
 from ullage.sources.workspace import new_folder
 
 _BACKFILLED_LEVELS = f"""{sql.SHEET_ROWS},
@@ -35,12 +35,12 @@ def backfill_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every workbook row that the backfill skips, with its cells and the reason."""
     rows = load(spark, data_dir, "workbook_rows")
-    return rejected_rows(judge_rows(rows, read_headers(rows)))
+    return rejected_rows(parse_rows(rows, read_headers(rows)))
 
 
 BACKFILL_REJECTED_ROWS_SQL = f"""
 WITH {sql.SHEET_ROWS}
-SELECT workbook_id, row_no, reason, time_cell, value_cell FROM judged WHERE reason IS NOT NULL
+SELECT workbook_id, row_no, reason, time_cell, value_cell FROM parsed WHERE reason IS NOT NULL
 """
 
 
@@ -48,7 +48,7 @@ def backfill_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's status, and its rows read, accepted and rejected by reason."""
     rows = load(spark, data_dir, "workbook_rows")
     headers = read_headers(rows)
-    return load_report(headers, judge_rows(rows, headers))
+    return load_report(headers, parse_rows(rows, headers))
 
 
 BACKFILL_LOAD_REPORT_SQL = f"""
@@ -61,7 +61,7 @@ SELECT workbook_id,
        count(*) FILTER (reason = 'blank') AS blank,
        count(*) FILTER (reason = 'bad_timestamp') AS bad_timestamp,
        count(*) FILTER (reason = 'bad_value') AS bad_value
-FROM (SELECT DISTINCT workbook_id FROM workbook_rows) LEFT JOIN judged USING (workbook_id)
+FROM (SELECT DISTINCT workbook_id FROM workbook_rows) LEFT JOIN parsed USING (workbook_id)
 GROUP BY workbook_id
 """
 

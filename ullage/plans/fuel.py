@@ -91,7 +91,7 @@ def low_fuel_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOW_FUEL_EPISODES_SQL = f"""
 WITH {sql.LEVELS},
-judged AS (
+marked AS (
     SELECT *, fuel_level < coalesce(reserve_liters, 10) AS low,
            count(*) FILTER (NOT low) OVER w AS run, lead(server_date_time) OVER w AS next_time
     FROM levels LEFT JOIN tanks USING (tank_id)
@@ -99,7 +99,7 @@ judged AS (
 )
 SELECT tank_id, min(server_date_time) AS start_time, max(server_date_time) AS end_time,
        last(next_time ORDER BY server_date_time) AS recovered_at, min(fuel_level) AS min_level
-FROM judged WHERE low GROUP BY tank_id, run
+FROM marked WHERE low GROUP BY tank_id, run
 """
 
 

@@ -138,7 +138,7 @@ picked AS (
            ) AS iso
     FROM sheet JOIN headers USING (workbook_id) WHERE row_no > 1
 ),
-judged AS (
+parsed AS (
     SELECT workbook_id, row_no, tank_id, time_cell, value_cell,
            CASE WHEN regexp_full_match(time_text, '\d\d/\d\d/\d{4} \d\d:\d\d(:\d\d)?')
                 THEN try_strptime(time_text, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M'])
@@ -153,7 +153,7 @@ judged AS (
                 WHEN analog_in1 IS NULL THEN 'bad_value' END AS reason
     FROM picked
 ),
-accepted AS (SELECT * FROM judged WHERE reason IS NULL),
+accepted AS (SELECT * FROM parsed WHERE reason IS NULL),
 storable AS (SELECT * FROM accepted WHERE analog_in1 >= 0)"""
 
 # Needs ``settings`` with one row per pair of noises q and r, and WITH RECURSIVE.

@@ -40,7 +40,7 @@ def pick_cells(sheets: DataFrame, headers: DataFrame, key: str, cells: Iterable[
     return rows.withColumns(picked).drop("cells")
 
 
-def judge_cells(cells: DataFrame, parser: TimeParser = parse_time) -> DataFrame:
+def parse_cells(cells: DataFrame, parser: TimeParser = parse_time) -> DataFrame:
     """Add the parsed time and voltage, and the first ``reason`` to skip the row, if any."""
     time_cell, value_cell = map(F.col, READING_CELLS)
     reason = (
@@ -70,27 +70,27 @@ def read_headers(workbook_rows: DataFrame) -> DataFrame:
     return materialize(headers, "headers")
 
 
-def judge_rows(
+def parse_rows(
     workbook_rows: DataFrame, headers: DataFrame, parser: TimeParser = parse_time
 ) -> DataFrame:
     """Every data row of the usable workbooks of ``headers``, once however often it came."""
     sheets = workbook_rows.where(_on_readings_sheet()).select(WORKBOOK, "row_no", TANK, "cells")
-    return judge_cells(pick_cells(sheets, headers, WORKBOOK, READING_CELLS).distinct(), parser)
+    return parse_cells(pick_cells(sheets, headers, WORKBOOK, READING_CELLS).distinct(), parser)
 
 
-def accepted_rows(judged: DataFrame) -> DataFrame:
-    """The readings among judged rows, with where each came from."""
-    return judged.where(F.isnull("reason")).select(WORKBOOK, "row_no", TANK, TIME, VOLTAGE)
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """The readings among parsed rows, with where each came from."""
+    return parsed.where(F.isnull("reason")).select(WORKBOOK, "row_no", TANK, TIME, VOLTAGE)
 
 
-def rejected_rows(judged: DataFrame) -> DataFrame:
-    """The skipped rows among judged rows, with the reason and both cells unchanged."""
-    return judged.where(F.isnotnull("reason")).select(WORKBOOK, "row_no", "reason", *READING_CELLS)
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """The skipped rows among parsed rows, with the reason and both cells unchanged."""
+    return parsed.where(F.isnotnull("reason")).select(WORKBOOK, "row_no", "reason", *READING_CELLS)
 
 
-def load_report(headers: DataFrame, judged: DataFrame) -> DataFrame:
+def load_report(headers: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per workbook: ``loaded``, ``no_sheet`` or ``missing_column``, and its rows by verdict."""
-    counts = judged.groupBy(WORKBOOK).agg(
+    counts = parsed.groupBy(WORKBOOK).agg(
         row_count("rows_read"),
         F.count_if(F.isnull("reason")).alias("accepted"),
         *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),

@@ -16,7 +16,7 @@ from ullage.sources.workbooks import (
     READING_CELLS,
     TimeParser,
     header_positions,
-    judge_cells,
+    parse_cells,
     pick_cells,
 )
 from ullage.sources.workspace import cached, materialize
@@ -75,10 +75,10 @@ class CsvBackfill(StreamJob):
             return
         rows = read_rows(self.spark, paths)
         headers = materialize(self._headers(rows), "headers")
-        with cached(self._judge(pick_cells(rows, headers, FILE_NO, _CELLS))) as judged:
-            self.rejected.append(judged.where(F.isnotnull("reason")), marks)
-            self.store.append(as_stored(judged.where(F.isnull("reason")), "csv"), marks)
-            report = self.files.append(_file_report(headers, judged), marks)
+        with cached(self._parse(pick_cells(rows, headers, FILE_NO, _CELLS))) as parsed:
+            self.rejected.append(parsed.where(F.isnotnull("reason")), marks)
+            self.store.append(as_stored(parsed.where(F.isnull("reason")), "csv"), marks)
+            report = self.files.append(_file_report(headers, parsed), marks)
         if unusable := report.where(F.col("status") != "loaded").count():
             log.warning("%d files lack a column; see %s", unusable, self.files.folder.path)
 
@@ -90,19 +90,19 @@ class CsvBackfill(StreamJob):
             .withColumn("usable", F.isnotnull("time_cell") & F.isnotnull("value_cell") & has_tank)
         )
 
-    def _judge(self, cells: DataFrame) -> DataFrame:
+    def _parse(self, cells: DataFrame) -> DataFrame:
         named = stripped("tank_cell").try_cast("long")
         tank = F.when(is_blank(F.col("tank_cell")), self.default_tank).otherwise(named)
         unfit = F.when(F.col(VOLTAGE) < 0, "negative_value").when(F.isnull(TANK), "no_tank")
         return (
-            judge_cells(cells, self.parser)
+            parse_cells(cells, self.parser)
             .withColumn(TANK, tank)
             .withColumn("reason", F.coalesce("reason", unfit))
         )
 
 
-def _file_report(headers: DataFrame, judged: DataFrame) -> DataFrame:
-    counts = judged.groupBy(FILE_NO).agg(
+def _file_report(headers: DataFrame, parsed: DataFrame) -> DataFrame:
+    counts = parsed.groupBy(FILE_NO).agg(
         row_count("rows_read"), F.count_if(F.isnull("reason")).alias("stored")
     )
     status = F.when(F.col("usable"), "loaded").otherwise("missing_column")
