@@ -2,12 +2,14 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any file system that the session reaches. It offers no way to delete."""
+    """A folder on any file system that the session reaches."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -64,6 +66,16 @@ class Folder:
         if not self._system.rename(self._locate(draft), self._locate(name)):
             raise OSError(f"could not publish {self / name}")
 
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[str]:
+        """Make a new subfolder, hand out its path, and remove it when the block ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._locate(name))
+        try:
+            yield self / name
+        finally:
+            self._system.delete(self._locate(name), True)
+
     def _locate(self, name: str = ""):
         return self._hadoop_path(self / name)
 

@@ -7,10 +7,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ullage.session import settings
-from ullage.sources.files import literal_path
+from ullage.sources.files import Folder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,9 +25,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to the shared folder and read it back, for results that are used many times."""
-    path = new_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
+    return _write_and_read(frame, new_folder(frame.sparkSession, purpose))
+
+
+class Scratch:
+    """The intermediate tables of one job. They cut its lineage and survive lost executors."""
+
+    def __init__(self, path: str):
+        self._path = path
+
+    def table(self, frame: DataFrame, name: str) -> DataFrame:
+        """Write a frame and read it back."""
+        return _write_and_read(frame, f"{self._path}/{name}-{uuid.uuid4().hex[:12]}")
+
+    def measured(self, frame: DataFrame, name: str, **totals: Column) -> tuple[DataFrame, dict]:
+        """As :meth:`table`, with its number of ``rows`` and other totals taken while writing."""
+        observation = Observation()
+        named = [F.zeroifnull(total).alias(label) for label, total in totals.items()]
+        observed = frame.observe(observation, F.count("*").alias("rows"), *named)
+        return self.table(observed, name), observation.get
+
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
+    """Room in the shared folder for tables that are needed only until the block ends."""
+    with Folder(spark, _shared_folder(spark)).temporary(purpose) as path:
+        yield Scratch(path)
 
 
 @contextmanager
@@ -41,6 +65,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
@@ -49,7 +78,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    scratch = tempfile.mkdtemp(prefix="ullage-")
-    atexit.register(shutil.rmtree, scratch, ignore_errors=True)
-    context.setCheckpointDir(scratch)
+    folder = tempfile.mkdtemp(prefix="ullage-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
