@@ -89,6 +89,19 @@ def test_the_level_at_one_target_matches_the_definition(spark, time_constant_s):
     assert rows_of(found) == expected
 
 
+def test_an_exact_tie_rounds_to_even_at_every_time_of_day(spark):
+    times = {tank: at("2025-01-07") + timedelta(seconds=215.7 * tank) for tank in range(400)}
+    rows = [(*point, voltage) for point in times.items() for voltage in (998, 5836, 5836, 5836)]
+    log = frame(spark, "level_requests", [(n, n, "2025-01-07", "2025-02-01") for n in times])
+    stored = readings(spark, rows)
+    for found in (
+        curves.level_curve(stored),
+        lookups.audit_matches(stored, log),
+        lookups.level_at(stored, "2025-01-07"),
+    ):
+        assert set(rows_of(found, LEVEL)) == {(15.62,)}
+
+
 def test_a_late_reading_changes_an_answer_that_was_given(spark):
     stored = [
         (1, "2025-01-07 10:00", 477, "2025-01-07 10:00"),

@@ -50,8 +50,11 @@ STANDARD_MODEL = LevelModel()
 
 
 def round_level(liters: Column) -> Column:
-    """Half-even to two decimals; unlike ``bround`` it builds no decimal number per row."""
-    return F.rint(liters * 100) / 100
+    """Half-even to two decimals; unlike ``bround`` it builds no decimal number per row.
+
+    Rounding to ten decimals first puts a mean back on a tie that its weights pushed it just off.
+    """
+    return F.rint(F.rint(liters * 1e10) / 1e8) / 100
 
 
 def level_from_weights() -> Column:

@@ -66,7 +66,8 @@ times AS (
     FROM calibrated GROUP BY reading_date, server_date_time
 )
 SELECT server_date_time, readings,
-       round_even(sum(liters * weight) OVER w / sum(readings * weight) OVER w, 2) AS fuel_level
+       {sql.rounded_level("sum(liters * weight) OVER w / sum(readings * weight) OVER w")}
+           AS fuel_level
 FROM times WINDOW w AS (PARTITION BY reading_date ORDER BY server_date_time)
 """
 
@@ -81,7 +82,7 @@ LEVEL_WITHOUT_RESET_SQL = f"""
 WITH {sql.LEVELS},
 lingering AS (SELECT *, reading_date + unnest([0, 1, 2]) AS felt_on FROM points)
 SELECT p.tank_id, p.server_date_time, p.fuel_level,
-       round_even({sql.decayed_mean(3600)}, 2) AS continuous_level
+       {sql.rounded_level(sql.decayed_mean(3600))} AS continuous_level
 FROM levels p JOIN lingering e
   ON e.tank_id = p.tank_id AND e.felt_on = p.reading_date
  AND e.server_date_time <= p.server_date_time
@@ -95,7 +96,9 @@ def level_time_constant_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.time_constant_sweep(readings, SWEEP_TIME_CONSTANTS_S)
 
 
-_SWEPT = (f"round_even({sql.decayed_mean(t)}, 2) AS level_{t}" for t in SWEEP_TIME_CONSTANTS_S)
+_SWEPT = (
+    f"{sql.rounded_level(sql.decayed_mean(t))} AS level_{t}" for t in SWEEP_TIME_CONSTANTS_S
+)
 LEVEL_TIME_CONSTANT_SWEEP_SQL = f"""
 WITH {sql.CALIBRATED}, {sql.POINTS}
 SELECT p.tank_id, p.server_date_time, {", ".join(_SWEPT)}

@@ -37,7 +37,7 @@ SINGLE_SERIES_RESPONSE_SQL = f"""
 WITH {sql.CALIBRATED}, {sql.POINTS},
 hit AS (SELECT min(server_date_time) AS server_date_time FROM points WHERE {_FROM_TARGET_ON}),
 answer AS (
-    SELECT round_even({sql.decayed_mean(3600)}, 2) AS fuel_level
+    SELECT {sql.rounded_level(sql.decayed_mean(3600))} AS fuel_level
     FROM hit p JOIN points e
       ON e.server_date_time BETWEEN date_trunc('day', p.server_date_time) AND p.server_date_time
 )
@@ -103,7 +103,7 @@ visible AS (
       ON r.tank_id = c.tank_id AND target_date = reading_date AND stored_at <= requested_at
 ),
 replayed AS (
-    SELECT request_id, round_even({sql.decayed_mean(3600, "hit")}, 2) AS level_then
+    SELECT request_id, {sql.rounded_level(sql.decayed_mean(3600, "hit"))} AS level_then
     FROM visible e WHERE server_date_time <= hit GROUP BY request_id
 )
 SELECT request_id, level_then, fuel_level AS level_now,

@@ -32,6 +32,11 @@ def decayed_mean(time_constant_s: object, now: str = "p.server_date_time") -> st
     return f"sum(e.liters * {weight}) / sum({weight})"
 
 
+def rounded_level(liters: str) -> str:
+    """Half-even to two decimals, as a decimal number so that ties are exact."""
+    return f"round_even(CAST({liters} AS DECIMAL(18, 10)) * 100, 0)::DOUBLE / 100"
+
+
 EARLIER_THAT_DAY = """
 points p JOIN points e ON e.tank_id = p.tank_id AND e.reading_date = p.reading_date
                       AND e.server_date_time <= p.server_date_time"""
@@ -40,7 +45,7 @@ SMOOTHING = f"""{POINTS},
 levels AS (
     SELECT p.tank_id, p.reading_date, p.server_date_time, p.readings,
            {decayed_mean(3600)} AS smoothed_liters,
-           round_even({decayed_mean(3600)}, 2) AS fuel_level
+           {rounded_level(decayed_mean(3600))} AS fuel_level
     FROM {EARLIER_THAT_DAY}
     GROUP BY 1, 2, 3, 4
 )"""
