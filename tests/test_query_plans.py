@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.comparing import plan_of
-from ullage.analytics.lookups import level_at
+from tests.watching import counting_scans, scratch_tables
+from ullage.analytics.delivery import arrival_delays
+from ullage.analytics.lookups import answer_requests, level_at
 from ullage.functions.clock import month_of
 from ullage.functions.payloads import good_messages
 from ullage.plans.catalog import QUERIES
@@ -24,6 +26,27 @@ def test_one_target_reads_one_day_of_one_month_and_sorts_nothing(spark, odd_dir,
     assert "Sort" not in plan
 
 
+def test_requests_scan_the_readings_twice_also_with_a_dense_tank(either, odd_dir):
+    with counting_scans(load(either, odd_dir, "fuel_readings")) as (stored, scans):
+        answers = answer_requests(stored, load(either, odd_dir, "level_requests"))
+        answers.collect()
+    assert scans == [2]
+    plan = plan_of(answers)
+    assert "LeftSemi" in plan[plan.index("Window [sum(") :]
+
+
+def test_arrival_delays_scan_the_readings_twice(spark, odd_dir):
+    with counting_scans(load(spark, odd_dir, "fuel_readings")) as (stored, scans):
+        arrival_delays(stored).collect()
+    assert scans == [2]
+
+
+def test_the_adaptive_filter_writes_one_copy_of_the_points(spark, odd_dir):
+    with scratch_tables(spark) as written:
+        points = QUERIES["adaptive_level_filter"](spark, odd_dir).count()
+    assert [spark.read.parquet(str(path)).count() for path in written].count(points) == 1
+
+
 def test_calibration_needs_no_shuffle(spark, odd_dir):
     assert "Exchange" not in plan_of(QUERIES["calibrate_liters"](spark, odd_dir))
 

@@ -35,15 +35,17 @@ def availability(readings: DataFrame) -> DataFrame:
 
 def arrival_delays(readings: DataFrame) -> DataFrame:
     """Per tank, the exact median, 99th percentile and maximum of the time from reading to store."""
-    delays = readings.withColumn("delay_s", seconds_between(TIME, "stored_at"))
-    totals = delays.groupBy(TANK).agg(
-        row_count("readings"),
-        F.max("delay_s").alias("max_delay_s"),
-        F.count_if(F.col("delay_s") > HOUR_S).alias("over_one_hour"),
-        F.count_if(day_of("stored_at") > day_of(TIME)).alias("after_midnight"),
-    )
+    delay = seconds_between(TIME, "stored_at")
+    counted = {
+        "readings": F.lit(True),
+        "over_one_hour": delay > HOUR_S,
+        "after_midnight": day_of("stored_at") > day_of(TIME),
+    }
+    ones = {name: condition.cast("long") for name, condition in counted.items()}
+    delays = readings.withColumns({"delay_s": delay, "max_delay_s": delay, **ones})
+    merges = {"max_delay_s": F.max, **dict.fromkeys(counted, F.sum)}
     percents = {"median_delay_s": 50, "p99_delay_s": 99}
-    return totals.join(exact_percentiles(delays, TANK, "delay_s", percents), TANK).select(
+    return exact_percentiles(delays, TANK, "delay_s", percents, merges).select(
         TANK, "readings", *percents, "max_delay_s", "over_one_hour", "after_midnight"
     )
 

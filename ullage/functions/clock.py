@@ -77,7 +77,7 @@ def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
     return _column(time) + F.lit(seconds).cast("interval second")
 
 
-def tick_of(time: Column | str, width_s: int) -> Column:
+def tick_of(time: Column | str, width_s: Column | int) -> Column:
     """The number of the clock interval of ``width_s`` seconds that holds ``time``."""
     return F.floor(whole_seconds(time) / width_s)
 

@@ -22,7 +22,7 @@ from ullage.operators.slicing import Density, Slicing, measure_density
 from ullage.operators.smoothing import reading_points
 from ullage.operators.steady import REFILL_LITERS
 from ullage.schema import TANK, TIME
-from ullage.sources.workspace import materialize
+from ullage.sources.workspace import cached, materialize
 
 # Square liters per second to start from, and the factors on them that hand measurements choose
 # among. Without measurements the first factor stands.
@@ -61,8 +61,8 @@ def adaptive_filter(
 
     targets = plausible_checks(checks, "checked_at").withColumnRenamed("checked_at", TARGET)
     density = measure_density(readings.select(TANK, TIME).union(targets.select(TANK, TARGET)))
-    described = materialize(density.apply(readings, describe), "described-points")
-    observed = materialize(_observations(with_regime(described)), "observations")
+    with cached(density.apply(readings, describe)) as described:
+        observed = materialize(_observations(with_regime(described)), "observations")
 
     tried = _try_factors(observed, density, targets)
     lines = _fit_lines(tried)

@@ -1,13 +1,13 @@
 """As-of lookups by sorting targets in among the points, never by pairing them."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ullage.operators.slicing import Density, Slicing, measure_density
-from ullage.operators.smoothing import Decay, smooth_points
+from ullage.functions.clock import day_of
+from ullage.operators.slicing import Density, Slicing, common_slicing, measure_density
+from ullage.operators.smoothing import Decay, narrowed, smooth_slices
 from ullage.schema import DAY, TANK, TIME
 
 TARGET = "target"
@@ -53,11 +53,20 @@ def match_smoothed(
     """As :func:`match_nearest`, for the unrounded decayed means of readings that carry ``totals``.
 
     Targets join the series as rows without weight, so one shuffle and one sort serve both the
-    smoothing and the lookup.
+    smoothing and the lookup. Where no day bears on another, the tank-days that nobody asked about
+    are dropped before the sort and, if the others are few enough to broadcast, before the shuffle.
     """
     summed = {name: F.sum for decay in decays.values() for name in (decay.total, decay.count)}
-    match = partial(_sweep, columns=list(decays), forward=forward, same_day=same_day)
-    matches = smooth_points(_mix(totals, targets), decays, match, {**_ROLES, **summed})
+    mixed = _mix(totals, targets)
+    slicing = narrowed(common_slicing(mixed), decays)
+    # Always true. It keeps both columns in every use of the timeline, which can then share a scan.
+    has_role = F.col("_is_point") | F.col("_is_target")
+    timeline = slicing.collapse(mixed, merges={**_ROLES, **summed}).where(has_role)
+    if same_day and all(decay.restart_daily for decay in decays.values()):
+        asked = targets.select(TANK, day_of(TARGET).alias(DAY)).distinct()
+        timeline = timeline.join(slicing.slices_of(asked), slicing.keys, "semi")
+    smoothed = smooth_slices(timeline, slicing, decays)
+    matches = _sweep(smoothed, slicing, list(decays), forward, same_day)
     return targets.join(matches, [TANK, TARGET], "left")
 
 

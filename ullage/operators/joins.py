@@ -83,7 +83,7 @@ def join_per_tank(rows: DataFrame, slicing: Slicing, per_tank: DataFrame) -> Dat
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep rows out of a coming shuffle if the ``wanted`` keys are few. Otherwise all rows stay."""
-    listed = wanted.select(*keys)
+    listed = wanted.select(*keys).distinct()
     return rows.join(F.broadcast(listed), list(keys), "semi") if fits_broadcast(listed) else rows
 
 

@@ -5,37 +5,45 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ullage.functions.columns import all_present, sums
+from ullage.functions.columns import all_present, row_count, sums
+from ullage.operators.joins import attach
+from ullage.operators.slicing import Merges, merged
+from ullage.sources.workspace import cached, materialize
 
 _UNITS_PER_BAND = 4096
 
 
 def exact_percentiles(
-    rows: DataFrame, key: str, value: str, percents: Mapping[str, int]
+    rows: DataFrame, key: str, value: str, percents: Mapping[str, int], merges: Merges | None = None
 ) -> DataFrame:
     """Per key and named percent, the value at position ``ceil(n * percent / 100)``, rising.
 
-    Histograms narrow each position down to a band, then to one whole unit of the value, and only
-    the distinct values within that unit are sorted.
+    A first scan makes histograms that narrow each position down to a band, then to one whole unit
+    of the value; it also takes any other totals that ``merges`` names. A second scan keeps only
+    the values within those units, and sorts the distinct ones.
     """
-    banded = (
-        rows.withColumn("unit", F.floor(value))
-        .withColumn("band", F.floor(F.col("unit") / _UNITS_PER_BAND))
-        .where(all_present(key, "unit", "band"))
-    )
-    values = banded.groupBy(key, "unit", value).count()
-    units = banded.groupBy(key, "band", "unit").count()
-    bands = units.groupBy(key, "band").agg(*sums("count"))
-
+    merges, of_key = merges or {}, Window.partitionBy(key)
+    rows = rows.withColumn("unit", F.floor(value)).where(all_present(key, "unit"))
+    band = F.floor(F.col("unit") / _UNITS_PER_BAND).alias("band")
     positions = [
         F.struct(F.lit(name).alias("name"), F.expr(f"(n * {percent} + 99) div 100").alias("place"))
         for name, percent in percents.items()
     ]
-    candidates = bands.withColumn("n", F.sum("count").over(Window.partitionBy(key)))
-    wanted = _locate(candidates.select("*", F.inline(F.array(*positions))), key, "band")
-    wanted = _locate(units.join(wanted, [key, "band"]), key, "unit")
-    wanted = _locate(values.join(wanted, [key, "unit"]), key, value)
-    return wanted.groupBy(key).agg(
+    with cached(rows.groupBy(key, band, "unit").agg(row_count("count"), *merged(merges))) as units:
+        candidates = (
+            units.groupBy(key, "band")
+            .agg(*sums("count"), *merged(merges))
+            .withColumns({name: merge(name).over(of_key) for name, merge in merges.items()})
+            .withColumn("n", F.sum("count").over(of_key))
+            .select("*", F.inline(F.array(*positions)))
+        )
+        in_bands = units.drop(*merges).join(_locate(candidates, key, "band"), [key, "band"])
+        wanted = materialize(_locate(in_bands, key, "unit"), "percentile-units")
+
+    near = attach(rows, wanted.select(key, "unit"), [key, "unit"], "semi")
+    values = near.groupBy(key, "unit", value).count()
+    found = _locate(values.join(wanted, [key, "unit"]), key, value)
+    return found.groupBy(key, *merges).agg(
         *(F.max(F.when(F.col("name") == name, F.col(value))).alias(name) for name in percents)
     )
 
@@ -46,5 +54,5 @@ def _locate(bins: DataFrame, key: str, order: str) -> DataFrame:
     return (
         bins.withColumn("place", F.col("place") - through + F.col("count"))
         .where(F.col("place").between(1, F.col("count")))
-        .select(key, "name", "place", order)
+        .drop("count")
     )

@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ullage.functions.clock import DAY_S, day_of, tick_of
+from ullage.functions.clock import DAY_S, HOUR_S, day_of, tick_of
 from ullage.functions.columns import all_present
 from ullage.schema import DAY, TANK, TIME
 
@@ -31,15 +31,19 @@ Merges = Mapping[str, Callable[[str], Column]]
 
 @dataclass(frozen=True)
 class Slicing:
-    """How many seconds a slice spans, and whether it may be flooded with repeats."""
+    """How many seconds a slice spans at most, and whether it may be flooded with repeats.
+
+    The slices of the ``dense_tanks`` span no more than five minutes.
+    """
 
     width_s: int = DAY_S
     flooded: bool = False
+    dense_tanks: tuple[int, ...] = ()
 
     @property
     def splits_days(self) -> bool:
         """Whether a tank-day is cut into several slices."""
-        return self.width_s < DAY_S
+        return self.width_s < DAY_S or bool(self.dense_tanks)
 
     @property
     def keys(self) -> list[str]:
@@ -64,9 +68,15 @@ class Slicing:
         """Add the columns that name each row's slice."""
         keys = {DAY: day_of(TIME)}
         if self.splits_days:
-            keys[SLICE] = (tick_of(TIME, self.width_s) * self.width_s % DAY_S).cast("int")
+            width_s = self._own_width_s()
+            keys[SLICE] = (tick_of(TIME, width_s) * width_s % DAY_S).cast("int")
         return rows.withColumns(keys).where(all_present(*self.keys, TIME))
 
+    def slices_of(self, tank_days: DataFrame) -> DataFrame:
+        """The keys of all slices of some tank-days."""
+        starts = F.sequence(F.lit(0), F.lit(DAY_S - 1), self._own_width_s())
+        return tank_days.withColumn(SLICE, F.explode(starts)) if self.splits_days else tank_days
+
     def partition(self, rows: DataFrame) -> DataFrame:
         """Add the slice keys and bring each slice's rows together."""
         return self.with_keys(rows).repartition(*self.keys)
@@ -89,6 +99,10 @@ class Slicing:
         narrow = rows.select(TANK, *by, *merges)
         return merge(self.partition(merge(narrow, [TANK]) if self.flooded else narrow), self.keys)
 
+    def _own_width_s(self) -> Column:
+        is_dense = F.col(TANK).isin(list(self.dense_tanks))
+        return F.when(is_dense, min(self.width_s, DENSE_SLICE_S)).otherwise(self.width_s)
+
 
 Step = Callable[[DataFrame, Slicing], DataFrame]
 
@@ -143,6 +157,32 @@ def measure_density(rows: DataFrame) -> Density:
     return Density(() if all_dense else tuple(tanks), all_dense, flooded)
 
 
+def common_slicing(rows: DataFrame) -> Slicing:
+    """One slicing for dense and other tanks alike, so that a plan scans the rows only once.
+
+    It takes one counting scan, or none with ``spark.ullage.denseTanks``. An hour that is crowded
+    is taken for a flood, since counting every slice would shuffle nearly every row.
+    """
+    if rows.sparkSession.conf.get(DENSE_TANKS_SETTING, None) is not None:
+        tanks = measure_density(rows).dense_tanks
+        return Slicing(flooded=bool(tanks), dense_tanks=tanks)
+
+    limit, hours = max_group_rows(rows.sparkSession), DAY_S // HOUR_S
+    peak = F.greatest(*(F.count_if(F.col("hour") == hour) for hour in range(hours)))
+    found = (
+        rows.select(TANK, day_of(TIME).alias(DAY), (tick_of(TIME, HOUR_S) % hours).alias("hour"))
+        .groupBy(TANK, DAY)
+        .agg(F.count("*").alias("rows"), peak.alias("peak"))
+        .where(F.col("rows") > limit)
+        .groupBy(TANK)
+        .agg(F.max("peak") > limit)
+        .take(MAX_LISTED_TANKS + 1)
+    )
+    if len(found) > MAX_LISTED_TANKS:
+        return Slicing(DENSE_SLICE_S, flooded=True)
+    return Slicing(DAY_S, any(row[1] for row in found), tuple(sorted(row[0] for row in found)))
+
+
 def merged(merges: Merges) -> list[Column]:
     """Each column's aggregate under the column's own name."""
     return [aggregate(name).alias(name) for name, aggregate in merges.items()]

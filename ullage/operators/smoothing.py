@@ -85,8 +85,8 @@ def smooth_points(
     """Each tank's distinct times with their ``merges`` and one unrounded mean per decay."""
 
     def step(rows: DataFrame, slicing: Slicing) -> DataFrame:
-        slicing = _narrowed(slicing, decays)
-        points = _smooth(slicing.collapse(rows, merges=merges), slicing, decays)
+        slicing = narrowed(slicing, decays)
+        points = smooth_slices(slicing.collapse(rows, merges=merges), slicing, decays)
         return then(points, slicing) if then else points
 
     return in_slices(totals, step)
@@ -98,16 +98,17 @@ def smooth_each_row(rows: DataFrame, slicing: Slicing, time_constant_s: float) -
     A flood of repeats never enters a window: its distinct times are smoothed and joined back.
     """
     decays = {"smoothed_liters": Decay(time_constant_s)}
-    slicing, liters = _narrowed(slicing, decays), F.col("liters")
+    slicing, liters = narrowed(slicing, decays), F.col("liters")
     if slicing.flooded:
-        points = _smooth(reading_points(rows, slicing, liters), slicing, decays)
+        points = smooth_slices(reading_points(rows, slicing, liters), slicing, decays)
         smoothed = rows.join(points.select(TANK, TIME, DAY, *decays), [TANK, TIME])
     else:
-        smoothed = _smooth(with_point_totals(slicing.partition(rows), liters), slicing, decays)
+        singles = with_point_totals(slicing.partition(rows), liters)
+        smoothed = smooth_slices(singles, slicing, decays)
     return smoothed.select(*rows.columns, DAY, *decays)
 
 
-def _narrowed(slicing: Slicing, decays: Mapping[str, Decay]) -> Slicing:
+def narrowed(slicing: Slicing, decays: Mapping[str, Decay]) -> Slicing:
     """Slices narrow enough that the weights of these decays cannot overflow."""
     if _stand_alone(slicing, decays):
         return slicing
@@ -118,7 +119,7 @@ def _stand_alone(slicing: Slicing, decays: Mapping[str, Decay]) -> bool:
     return not slicing.splits_days and all(decay.fits_whole_days for decay in decays.values())
 
 
-def _smooth(points: DataFrame, slicing: Slicing, decays: Mapping[str, Decay]) -> DataFrame:
+def smooth_slices(points: DataFrame, slicing: Slicing, decays: Mapping[str, Decay]) -> DataFrame:
     """All means from a single sorted pass. Rows with equal times are peers and get the same."""
     placed = points.withColumn(
         "_offset_s", seconds_between(midnight_of(DAY), TIME) - slicing.start_s
