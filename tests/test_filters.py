@@ -8,8 +8,11 @@ import numpy as np
 import pytest
 
 from tests import by_hand, odd_fleet
+from tests.comparing import assert_same_rows
 from tests.frames import at, readings, rows_of
+from tests.watching import results_of
 from ullage.analytics import filters, reduction
+from ullage.operators import thinning, total_variation
 from ullage.plans import signals
 from ullage.schema import READING
 
@@ -58,6 +61,37 @@ def test_a_slow_ramp_is_compressed_across_slices_and_arrow_batches(either):
     assert rows_of(reduction.deadband_readings(kept), *READING) == rows_of(kept, *READING)
 
 
+@pytest.mark.parametrize("noise", [0, 30])
+@pytest.mark.parametrize(
+    ("reduce", "module", "grouping"),
+    [
+        (reduction.deadband_readings, thinning, "thin_groups"),
+        (filters.step_preserving, total_variation, "map_groups"),
+    ],
+)
+def test_a_dense_day_without_steps_is_never_one_group(spark, tight, reduce, module, grouping, noise):
+    rows = _dense_day(3000 + np.random.default_rng(1).integers(-noise, noise + 1, 43_200))
+
+    def largest_group(_, grouped, keys, *others):
+        return max(row["count"] for row in grouped.groupBy(*keys).count().collect())
+
+    with results_of(module, grouping, largest_group) as sizes:
+        sliced = reduce(readings(tight, rows))
+    assert max(sizes) < len(rows) / 8
+    assert_same_rows(sliced, reduce(readings(spark, rows)))
+
+
+@pytest.mark.parametrize("reduce", [reduction.deadband_readings, filters.step_preserving])
+def test_dense_days_that_drift_rest_and_jump_come_out_as_if_whole(spark, tight, reduce):
+    random, rows = np.random.default_rng(2), []
+    for tank in range(12):
+        drift = np.repeat(random.choice([0, 0, 0.1, -0.5], 20), 150)
+        jumps, noise = 150 * (random.random(3000) < 0.001), random.uniform(-6, 6, 3000) * tank
+        voltages = 3000 + (drift + jumps).cumsum() + noise
+        rows += [(tank, *row[1:]) for row in _dense_day(voltages) if random.random() < 0.7]
+    assert_same_rows(reduce(readings(tight, rows)), reduce(readings(spark, rows)))
+
+
 def test_a_spike_is_replaced_but_a_lasting_step_is_not(spark):
     voltages = [1000, 1002, 65535, 1004, 1006, 1008, 1010, 3000, 3002, 3004, 3006]
     rows = [(1, f"2025-01-07 10:{minute:02d}", voltage) for minute, voltage in enumerate(voltages)]
@@ -72,6 +106,11 @@ def test_settings_that_define_no_filter_are_refused(spark):
         filters.step_preserving(readings(spark, []), penalty=0)
 
 
+def _dense_day(voltages):
+    step = timedelta(days=1) / len(voltages)
+    return [(1, at("2025-01-07") + place * step, int(v)) for place, v in enumerate(voltages)]
+
+
 def _by_point(result):
     return {(tank, time): value for tank, time, value in result.collect()}
 

@@ -1,21 +1,28 @@
 """Two ways to keep only the points of a tank-day that carry information."""
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ullage.operators.batches import Arrays, group_bounds, map_groups, take_rows, thin_groups
 from ullage.operators.cuts import regroup_at_cuts
-from ullage.operators.slicing import Slicing
+from ullage.operators.slicing import SLICE, Slicing
 from ullage.schema import DAY, LEVEL, READING, TANK, TIME, VOLTAGE
 
+_CUT_FIELDS = (
+    f"{TANK} bigint, {DAY} date, {SLICE} int, cut_time timestamp_ntz, pairs bigint, quiet boolean"
+)
+
 
 def deadband(pairs: DataFrame, slicing: Slicing, band: int, heartbeat_s: int) -> DataFrame:
     """Of each day's distinct (time, voltage) pairs keep the first, and each one that differs from
     the last kept by more than ``band`` or follows it by ``heartbeat_s`` or more.
 
-    ``stands_for`` counts a kept pair and those dropped after it. Dense days are cut where the
-    voltage jumps by more than twice the band: that pair is kept whichever was kept before.
+    ``stands_for`` counts a kept pair and those dropped after it. In a dense day, a slice that can
+    keep nothing shrinks to one row first. The rest is cut where the voltage jumps by more than
+    twice the band: that pair is kept whichever was kept before.
     """
     order = [TIME, VOLTAGE]
 
@@ -30,8 +37,10 @@ def deadband(pairs: DataFrame, slicing: Slicing, band: int, heartbeat_s: int) ->
         stands_for = np.add.reduceat(columns["stands_for"], kept)
         return {**take_rows(columns, np.array(kept)), "stands_for": stands_for}
 
-    pieces = _cut_at_jumps(pairs, slicing, 2 * band) if slicing.splits_days else pairs
-    narrow = pieces.select(*slicing.keys, *order, F.lit(1).cast("long").alias("stands_for"))
+    pieces = pairs.withColumn("stands_for", F.lit(1).cast("long"))
+    if slicing.splits_days:
+        pieces = _shrink_and_cut(pieces, slicing, band, heartbeat_s * 1_000_000)
+    narrow = pieces.select(*slicing.keys, *order, "stands_for")
     return thin_groups(narrow, slicing.keys, order, step).select(*READING, "stands_for")
 
 
@@ -54,16 +63,64 @@ def simplify(points: DataFrame, slicing: Slicing, tolerance_liters: float) -> Da
     return map_groups(kept.select(TANK, DAY, TIME, LEVEL), [TANK, DAY], [TIME], step, schema)
 
 
-def _cut_at_jumps(pairs: DataFrame, slicing: Slicing, min_jump: int) -> DataFrame:
+def _shrink_and_cut(pairs: DataFrame, slicing: Slicing, band: int, heartbeat_us: int) -> DataFrame:
     series = slicing.window(TIME, VOLTAGE)
-    jumps = F.abs(F.col(VOLTAGE) - F.lag(VOLTAGE).over(series)) > min_jump
-    certain = jumps & (F.col(TIME) > F.lag(TIME).over(series))
-    cuts = (
-        pairs.withColumn("cut_time", F.when(certain, F.col(TIME)))
-        .groupBy(*slicing.keys)
-        .agg(F.min("cut_time").alias("cut_time"))
+    previous = F.lag(TIME).over(series)
+    jumps = F.abs(F.col(VOLTAGE) - F.lag(VOLTAGE).over(series)) > 2 * band
+    steps = pairs.withColumns({
+        "gap": F.col(TIME) - previous,
+        "jump_time": F.when(jumps & (F.col(TIME) > previous), F.col(TIME)),
+    })
+    summaries = steps.groupBy(*slicing.keys).agg(
+        F.count("*").alias("pairs"),
+        F.min("jump_time").alias("cut_time"),
+        F.min(TIME).alias("first"),
+        F.max(TIME).alias("last"),
+        F.ifnull(F.max("gap"), F.make_dt_interval()).alias("gap"),
+        F.min(VOLTAGE).alias("low"),
+        F.max(VOLTAGE).alias("high"),
+    )
+
+    def mark(columns: Arrays, bounds: np.ndarray) -> Arrays:
+        names = ("first", "last", "gap", "low", "high")
+        slices = np.stack([columns[name].astype(np.int64) for name in names], axis=1).tolist()
+        days = (_quiet_slices(slices[a:b], band, heartbeat_us) for a, b in pairwise(bounds))
+        return {**columns, "quiet": np.concatenate(list(days))}
+
+    cuts = map_groups(summaries, [TANK, DAY], [SLICE], mark, _CUT_FIELDS)
+    return (
+        regroup_at_cuts(steps, slicing, cuts)
+        .where(~F.col("quiet") | F.isnull("gap"))
+        .withColumn("stands_for", F.when(F.col("quiet"), F.col("pairs")).otherwise(1))
     )
-    return regroup_at_cuts(pairs, slicing, cuts)
+
+
+def _quiet_slices(slices: list[list[int]], band: int, heartbeat_us: int) -> list[bool]:
+    """Which slices of a day certainly keep nothing, judged by their extremes and widest gap alone.
+
+    The last kept pair is not known, but the slices that it may lie in are, each with a range for
+    its voltage and one for when the next pair is due. A slice is quiet if, in every such case, it
+    ends before that time and stays within the band.
+    """
+    start, *_, low, high = slices[0]
+    cases, quiet = [(start, start, low, high)], []
+    for first, last, gap, low, high in slices:
+        moves = any(high - lowest > band or highest - low > band for *_, lowest, highest in cases)
+        due = [(soonest, latest) for soonest, latest, *_ in cases if soonest <= last]
+        quiet.append(not moves and not due)
+        if quiet[-1]:
+            continue
+        kept_from, kept_by = first, last
+        if not moves and high - low <= band and last - first < heartbeat_us:
+            kept_from = max(min(soonest for soonest, _ in due), first)
+            kept_by = min(max(first, *(latest + gap for _, latest in due)), last)
+        cases = [
+            (soonest, latest, lowest, highest)
+            for soonest, latest, lowest, highest in cases
+            if last < latest and high - highest <= band and lowest - low <= band
+        ]
+        cases.append((kept_from + heartbeat_us, kept_by + heartbeat_us, low, high))
+    return quiet
 
 
 def _without_flats(points: DataFrame, slicing: Slicing) -> DataFrame:

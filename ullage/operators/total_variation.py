@@ -7,15 +7,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ullage.functions.columns import all_present
 from ullage.operators.batches import Arrays, group_bounds, map_groups, take_rows
 from ullage.operators.cuts import regroup_at_cuts
 from ullage.operators.slicing import SLICE, Slicing
+from ullage.operators.smoothing import POINT_TOTALS
 from ullage.schema import DAY, TANK, TIME
 
 _CUT_FIELDS = (
     f"{TANK} bigint, {DAY} date, {SLICE} int, "
     "before_cut timestamp_ntz, cut_time timestamp_ntz, pull double"
 )
+_RUN_FIELDS = (
+    f"{TANK} bigint, {DAY} date, {SLICE} int, "
+    f"{TIME} timestamp_ntz, readings bigint, liters_sum double"
+)
 _CLEAR_STEP_LITERS = 1e-7
 
 
@@ -30,10 +36,44 @@ def denoise(points: DataFrame, slicing: Slicing, penalty: float) -> DataFrame:
         totals, weights = columns["liters_sum"], columns["readings"]
         return {**columns, "denoised_liters": _solve_groups(totals, weights, bounds, penalty)}
 
-    pieces = _cut_at_certain_steps(points, slicing, penalty) if slicing.splits_days else points
-    narrow = pieces.select(*slicing.keys, TIME, "readings", "liters_sum")
-    schema = f"{TANK} bigint, {TIME} timestamp_ntz, denoised_liters double"
-    return map_groups(narrow, slicing.keys, [TIME], step, schema)
+    def solve(pieces: DataFrame) -> DataFrame:
+        narrow = pieces.select(*slicing.keys, TIME, "readings", "liters_sum")
+        schema = f"{TANK} bigint, {TIME} timestamp_ntz, denoised_liters double"
+        return map_groups(narrow, slicing.keys, [TIME], step, schema)
+
+    if not slicing.splits_days:
+        return solve(points)
+    runs = solve(_cut_at_certain_steps(_fused_runs(points, slicing, penalty), slicing, penalty))
+    value_of_run = F.max_by("denoised_liters", F.when(F.isnotnull("denoised_liters"), F.col(TIME)))
+    return (
+        points.select(*slicing.keys, TIME, "readings")
+        .unionByName(slicing.with_keys(runs), allowMissingColumns=True)
+        .withColumn("denoised_liters", value_of_run.over(slicing.window()))
+        .where(F.isnotnull("readings"))
+        .select(runs.columns)
+    )
+
+
+def _fused_runs(points: DataFrame, slicing: Slicing, penalty: float) -> DataFrame:
+    """Merge the neighbours in each slice that end up equal whatever the rest of the day holds.
+
+    The sums of the solution are a taut string, and the rest of the day only moves its two ends in
+    a slice. It bends nowhere but where it does with both ends at their highest or at their lowest.
+    So a slice that is flat shrinks to one point, and one that is only noisy to a handful.
+    """
+
+    def fuse(columns: Arrays, bounds: np.ndarray) -> Arrays:
+        totals, weights = columns["liters_sum"], columns["readings"]
+        tilt = np.zeros(len(totals))
+        tilt[bounds[:-1]] += penalty
+        tilt[bounds[1:] - 1] -= penalty
+        extremes = (_solve_groups(totals + by, weights, bounds, penalty) for by in (tilt, -tilt))
+        starts = np.union1d(bounds, group_bounds(*(np.round(x, 11) for x in extremes)))[:-1]
+        summed = {name: np.add.reduceat(columns[name], starts) for name in POINT_TOTALS}
+        return {**take_rows(columns, starts), **summed}
+
+    runs = map_groups(points, slicing.keys, [TIME], fuse, _RUN_FIELDS)
+    return runs.where(all_present(*slicing.keys)).repartition(*slicing.keys)
 
 
 def _cut_at_certain_steps(points: DataFrame, slicing: Slicing, penalty: float) -> DataFrame:
