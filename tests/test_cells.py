@@ -33,6 +33,9 @@ FREE_FORM = {
     "2025-01-07 13:23": at("2025-01-07 13:23"),
     "2025-01-07 13:23:23.1234567890": at("2025-01-07 13:23:23.123"),
     "2025-01-07": at("2025-01-07 00:00"),
+    "#1/7/2025 1:23 PM#": at("2025-01-07 13:23"),
+    "2025-01-07Z": at("2025-01-07 00:00"),
+    "1/7/2025 14:00 +14": at("2025-01-07 00:00"),
     "May 2025": at("2025-05-01 00:00"),
 }
 
@@ -48,6 +51,19 @@ def test_free_form_times_include_the_strict_ones(spark):
     assert evaluate(spark, "string", expected, parse_free_form_time) == expected
 
 
+def test_a_reference_day_completes_times_and_offsets_end_at_fourteen_hours(spark):
+    expected = {
+        "Jan 7 13:23": at("2024-01-07 13:23"),
+        "Feb 29": at("2024-02-29 00:00"),
+        "13:23": at("2024-06-30 13:23"),
+        "1 AM +03:30": at("2024-06-29 21:30"),
+        "May 2025": at("2025-05-01 00:00"),
+        **dict.fromkeys([*NEVER_A_TIME, "2025-01-07 13:23:23 +23:00", "13:23 -14:01", "Monday"]),
+    }
+    today = at("2024-06-30").date()
+    assert evaluate(spark, "string", expected, lambda c: parse_free_form_time(c, today)) == expected
+
+
 def test_values_are_signed_sixteen_bit_numbers(spark):
     good = {"4114": 4114, "\t+0012 ": 12, "-17": -17, "-32768": -32768, "0" * 40 + "7": 7, "-0": 0}
     bad = [None, "", "32768", "812.5", "812.0", "2,310", "3e3", "۲۴۸۰", "1 2", "--", "\u00a05"]

@@ -2,11 +2,12 @@
 
 import calendar
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ullage.functions.cells import parse_time, to_utc
+from ullage.functions.cells import to_utc
 from ullage.functions.columns import stripped
 
 # English names in calendar order. The first three letters of each are accepted too.
@@ -40,18 +41,22 @@ _DATE_ORDERS = (
     (f"{_MONTH} {_YEAR}", "$2 $1 1"),
 )
 _FIRST_TWO_DIGIT_YEAR = 1950
+_MAX_OFFSET_MINUTES = 14 * 60
 
 
-def parse_free_form_time(cell: Column) -> Column:
+def parse_free_form_time(cell: Column, today: date | None = None) -> Column:
     """The UTC time in a cell, cut to milliseconds, or null.
 
-    Beyond what :func:`parse_time` takes, this reads month and weekday names, any of ``-/.,`` and
-    the Chinese date marks between the parts of a date, two-digit years, AM and PM, short offsets
-    and ``GMT``, the time before the date, and a date alone. A weekday has to fit its date. Text
-    without a year is refused, since its meaning would depend on the day that the job runs.
+    Beyond the strict forms, this reads month and weekday names, any of ``-/.,`` and the Chinese
+    date marks between the parts of a date, two-digit years, AM and PM, short offsets and ``GMT``,
+    the time before the date, a date alone, and all of them between two ``#``. A weekday has to fit
+    its date, and an offset may be 14 hours at most. Text without a year, or without any date, gets
+    that of ``today``; if that is not given, it is refused.
     """
-    text = F.lower(F.regexp_replace(stripped(cell), r"[\s\u00a0\u202f]+", " "))
-    return F.coalesce(parse_time(cell), _let(text, _parse))
+    spaced = F.lower(F.regexp_replace(stripped(cell), r"[\s\u00a0\u202f]+", " "))
+    text = F.regexp_replace(spaced, r"\A#(.*)#\z", "$1")
+    text = F.regexp_replace(text, r"\A(\d{4}-\d\d-\d\d)z\z", "$1")
+    return _let(text, lambda bare: _parse(bare, today))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -59,7 +64,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _parse(text: Column) -> Column:
+def _parse(text: Column, today: date | None) -> Column:
     def clock(group: int) -> Column:
         return F.regexp_extract(text, _CLOCK, group)
 
@@ -72,15 +77,19 @@ def _parse(text: Column) -> Column:
         .when(number(_HOUR) <= 12, number(_HOUR) % 12)
     )
     words = F.trim(F.regexp_replace(text, rf"(?:{_CLOCK}|{_WEEKDAY})", " "))
-    date = _let(F.trim(F.regexp_replace(words, "[-/., 年月日]+", " ")), _date)
+    day = _let(F.trim(F.regexp_replace(words, "[-/., 年月日]+", " ")), lambda w: _date(w, today))
+    if today:
+        day = F.when((words == "") & (clock(_HOUR) != ""), str(today)).otherwise(day)
     digits = F.format_string(
-        "%s %d:%d:%d.%s0", date, hour, number(_MINUTE), number(_SECOND), clock(_FRACTION)
+        "%s %d:%d:%d.%s0", day, hour, number(_MINUTE), number(_SECOND), clock(_FRACTION)
     )
 
     def checked(local: Column) -> Column:
         weekday = _position(_WEEKDAYS, F.regexp_extract(text, _WEEKDAY, 1))
-        fits = ((weekday == 0) | (weekday == F.weekday(local) + 1)) & (
-            F.regexp_count(text, F.lit(_CLOCK)) <= 1
+        fits = (
+            ((weekday == 0) | (weekday == F.weekday(local) + 1))
+            & (F.regexp_count(text, F.lit(_CLOCK)) <= 1)
+            & (60 * number(_OFFSET_HOURS) + number(_OFFSET_MINUTES) <= _MAX_OFFSET_MINUTES)
         )
         offset = map(clock, (_SIGN, _OFFSET_HOURS, _OFFSET_MINUTES))
         return F.when(fits, to_utc(local, *offset))
@@ -88,12 +97,16 @@ def _parse(text: Column) -> Column:
     return _let(digits.try_cast("timestamp_ntz"), checked)
 
 
-def _date(words: Column) -> Column:
+def _date(words: Column, today: date | None) -> Column:
     """ISO text for the words of a date; it is left to the cast to find out whether it is real."""
+    orders = list(_DATE_ORDERS)
+    if today:
+        orders.append((f"{_NAME} {_SMALL}", f"{today:%Y} $1 $2"))
+        orders.append((f"{_SMALL} {_NAME}", f"{today:%Y} $2 $1"))
     in_order = F.coalesce(
         *(
             F.when(words.rlike(f"^{shape}$"), F.regexp_replace(words, f"^{shape}$", rearranged))
-            for shape, rearranged in _DATE_ORDERS
+            for shape, rearranged in orders
         )
     )
 

@@ -1,5 +1,8 @@
 """Loading history from workbooks, up to the whole path from a cold start to answers."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ullage.functions.free_form_times import parse_free_form_time
@@ -10,6 +13,8 @@ from ullage.sources.datasets import load
 from ullage.sources.workbooks import load_report, parse_rows, read_headers, rejected_rows
 from ullage.sources.workspace import new_folder
 
+EXPORT_DAY = date(2025, 2, 4)
+
 _BACKFILLED_LEVELS = f"""{sql.SHEET_ROWS},
 readings AS (SELECT * FROM storable), {sql.LITERS}, {sql.SMOOTHING}"""
 
@@ -27,9 +32,12 @@ SELECT workbook_id, row_no, tank_id, {sql.PAYLOAD} FROM accepted
 
 
 def backfill_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same backfill, also taking times like ``Jan 7, 2025 1:23 PM`` or ``7-Jan-25 13:23``."""
-    rows = load(spark, data_dir, "workbook_rows")
-    return backfill_into_folder(rows, new_folder(spark, "backfill"), parse_free_form_time)
+    """The same backfill with the hand-typed workbooks too, taking times like ``Jan 7 1:23 PM``.
+    A time without a year or a date gets that of the export.
+    """
+    exported, typed = (load(spark, data_dir, n) for n in ("workbook_rows", "typed_workbook_rows"))
+    parser = partial(parse_free_form_time, today=EXPORT_DAY)
+    return backfill_into_folder(exported.union(typed), new_folder(spark, "backfill"), parser)
 
 
 def backfill_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

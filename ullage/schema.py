@@ -11,6 +11,9 @@ READING = (TANK, TIME, VOLTAGE)
 MAX_VOLTAGE = 65535
 
 READING_FIELDS = "tank_id bigint, server_date_time timestamp_ntz, analog_in1 int"
+_WORKBOOK_FIELDS = (
+    "workbook_id bigint, tank_id bigint, sheet_name string, row_no int, cells array<string>"
+)
 
 TABLE_SCHEMAS = {
     "fuel_readings": f"{READING_FIELDS}, stored_at timestamp_ntz",
@@ -18,9 +21,8 @@ TABLE_SCHEMAS = {
         "topic_partition bigint, msg_offset bigint, block_id bigint, "
         "appended_at timestamp_ntz, tank_id bigint, payload string"
     ),
-    "workbook_rows": (
-        "workbook_id bigint, tank_id bigint, sheet_name string, row_no int, cells array<string>"
-    ),
+    "workbook_rows": _WORKBOOK_FIELDS,
+    "typed_workbook_rows": _WORKBOOK_FIELDS,
     "level_requests": (
         "request_id bigint, tank_id bigint, target_date_time timestamp_ntz, "
         "requested_at timestamp_ntz"
