@@ -51,15 +51,23 @@ def test_calibration_can_use_fitted_knots(spark):
     assert rows_of(levels, "own_curve", "liters") == [(True, pytest.approx(45, abs=0.002))]
 
 
-def test_the_estimator_beats_the_standard_level_without_seeing_held_out_checks(spark, sample_dir):
+def test_the_estimator_beats_the_standard_level_without_seeing_held_out_checks(
+    spark, sample_dir, tmp_path
+):
     names = ("fuel_readings", "dip_checks", "tanks", "calibration_knots")
     stored, checks, tanks, knots = (load(spark, sample_dir, name) for name in names)
     measured = dict(rows_of(checks, "check_id", "measured_liters"))
-    estimates = learning.learn_level_estimator(spark, sample_dir)
+    estimates = learning.learn_level_estimator(spark, sample_dir, str(tmp_path / "errors"))
     found = estimates.collect()
     baseline, learned = (median(abs(row[i] - measured[row[0]]) for row in found) for i in (1, 2))
     assert len(found) >= 200
     assert learned <= 0.8 * baseline
+    expected = {"checks": len(found), "estimate_error": learned, "baseline_error": baseline}
+    for errors in (
+        spark.read.parquet(str(tmp_path / "errors")),
+        learning.level_estimator_errors(spark, sample_dir),
+    ):
+        assert errors.first().asDict() == pytest.approx(expected, abs=0.001)
 
     cutoff = learning.FIRST_HELD_OUT_CHECK
     held_out = F.to_date("checked_at") >= cutoff

@@ -117,12 +117,14 @@ QUALIFY row_number() OVER (PARTITION BY tank_id ORDER BY avg(loss), q, r) = 1
 """
 
 
-def learn_level_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learned estimates of the true level at held-out checks. Logs how they and the standard
-    level fare against the measurements.
+def learn_level_estimator(
+    spark: SparkSession, data_dir: str, errors_path: str | None = None
+) -> DataFrame:
+    """Learned estimates of the true level at held-out checks. How they and the standard level fare
+    against the measurements is written to a small table.
     """
     estimates = materialize(_held_out_estimates(spark, data_dir), "estimates")
-    log.info("level estimator: %s", estimator.held_out_errors(estimates).first().asDict())
+    _report(estimator.held_out_errors(estimates), errors_path, "level-estimator-errors")
     return estimates.drop("measured_liters")
 
 
@@ -131,11 +133,15 @@ def level_estimator_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimator.held_out_errors(_held_out_estimates(spark, data_dir))
 
 
-def forecast_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tank's fuel use for the coming week. Logs how it and a plain mean fare on that week."""
+def forecast_daily_consumption(
+    spark: SparkSession, data_dir: str, errors_path: str | None = None
+) -> DataFrame:
+    """Each tank's fuel use for the coming week. How it and a plain mean fare on that week is
+    written to a small table.
+    """
     readings = load(spark, data_dir, "fuel_readings")
     forecast = forecasts.forecast_use(readings, FIRST_FORECAST_DAY)
-    log.info("forecast: %s", forecasts.forecast_errors(forecast, readings).first().asDict())
+    _report(forecasts.forecast_errors(forecast, readings), errors_path, "forecast-errors")
     return forecast.drop("mean_liters")
 
 
@@ -190,3 +196,10 @@ def _held_out_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("fuel_readings", "dip_checks", "tanks", "calibration_knots")
     tables = (load(spark, data_dir, name) for name in names)
     return estimator.estimate_held_out(*tables, FIRST_HELD_OUT_CHECK)
+
+
+def _report(figures: DataFrame, path: str | None, name: str) -> None:
+    """Write a row of figures to a new table at ``path``, or else in the shared folder."""
+    path = path or new_folder(figures.sparkSession, name)
+    figures.write.parquet(path)
+    log.info("%s are in %s", name.replace("-", " "), path)
