@@ -1,3 +1,10 @@
 """Fuel-tank telemetry on Spark: load sensor readings, turn them into levels, answer questions."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Functions travel to tasks with their code, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,12 +5,10 @@ group is one tank-day of a hundred rows. Here Spark groups and sorts, and the st
 batch worth of whole groups together with the positions where they start.
 """
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,9 +16,6 @@ from pyspark.sql.types import StructType
 Arrays = dict[str, np.ndarray]
 GroupStep = Callable[[Arrays, np.ndarray], Arrays]
 
-# Steps travel with their code, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
-
 
 def map_groups(
     frame: DataFrame,
