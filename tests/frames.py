@@ -1,5 +1,6 @@
 """Tuples to frames and files, and back. Times may be given as ISO text."""
 
+import os
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
@@ -57,7 +58,10 @@ def deliver(data_dir: Path, name: str, rows: Iterable[tuple]) -> None:
     """Add one more file to a table that is read as a stream."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    number = len(list(folder.iterdir()))
+    pq.write_table(to_arrow(name, rows), file := folder / f"{number}.parquet")
+    # A stream takes files by their time, which must not tie.
+    os.utime(file, (file.stat().st_mtime + number,) * 2)
 
 
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:

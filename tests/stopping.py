@@ -6,6 +6,8 @@ from unittest.mock import patch
 
 import pytest
 
+from ullage.sources.tables import Table
+
 _REASON = "stopped by the test"
 
 
@@ -21,3 +23,17 @@ def stops_at(owner: object, method: str, *, after: bool = False) -> Iterator[Non
 
     with patch.object(owner, method, stop), pytest.raises(Exception, match=_REASON):
         yield
+
+
+@contextmanager
+def stops_while_swapping(home: Table, before: str) -> Iterator[None]:
+    """Expect the block to fail amid a change of ``home``, at the first path with this text."""
+    move = home.folder.move
+
+    def move_or_stop(source: str, target: str) -> bool:
+        if before in source:
+            raise ConnectionError(_REASON)
+        return move(source, target)
+
+    with patch.object(home.folder, "move", move_or_stop), pytest.raises(Exception, match=_REASON):
+        yield

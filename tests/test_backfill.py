@@ -1,16 +1,27 @@
 """Loading history once only, from workbooks and from CSV files. The exports are made up."""
 
+import csv
+import io
 import os
 from pathlib import Path
+from random import Random
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.frames import at, frame, payload, rows_of, sheet
 from tests.odd_fleet import HEADER
-from tests.stopping import stops_at
+from tests.stopping import stops_at, stops_while_swapping
+from tests.watching import results_of, scratch_tables
 from ullage.functions.free_form_times import parse_free_form_time
-from ullage.jobs.publishing import Backfill, BackfillReport, SendError, backfill_into_folder
+from ullage.jobs.publishing import (
+    Backfill,
+    BackfillReport,
+    SendError,
+    backfill_into_folder,
+    resend_missing,
+)
 from ullage.schema import TANK, VOLTAGE
 from ullage.session import settings
 from ullage.sources.csv_files import read_rows
@@ -53,15 +64,41 @@ def test_a_failed_send_marks_nothing_and_a_stop_after_sending_doubles_nothing(sp
         pytest.raises(SendError) as failure,
     ):
         backfill.run(rows)
-    assert failure.value.failed_sends == 2
+    assert failure.value.report.failed_sends == 2
     assert (backfill.ledger.read().count(), _payloads(backfill)) == (0, [])
 
-    with stops_at(backfill.ledger, "append"):
+    with stops_at(backfill.ledger.folder, "publish_text"):
         backfill.run(rows)
     backfill.run(frame(spark, "workbook_rows", USABLE + REPAIRED))
     assert _payloads(backfill) == [payload(NOON, voltage) for voltage in (1, 1, 3)]
 
 
+def test_after_a_partial_send_only_the_missing_rows_count_as_failed_and_go_again(spark, backfill):
+    rows, send = frame(spark, "workbook_rows", USABLE + REPAIRED), backfill.topic.send
+
+    def send_one(messages, label):
+        send(messages.where("topic_partition = 1 AND msg_offset = 2"), label)
+        raise OSError
+
+    with patch.object(backfill.topic, "send", send_one), pytest.raises(SendError) as failure:
+        backfill.run(rows)
+    assert (failure.value.report.messages_sent, failure.value.report.failed_sends) == (1, 2)
+    assert backfill.run(rows).messages_sent == 2
+    assert _payloads(backfill) == [payload(NOON, voltage) for voltage in (1, 1, 3)]
+
+
+def test_a_repair_finds_messages_that_were_lost_without_an_error(spark, backfill):
+    rows, send = frame(spark, "workbook_rows", USABLE + REPAIRED), backfill.topic.send
+
+    def lose_some(messages, label):
+        return send(messages.where("msg_offset > 2"), label)
+
+    with patch.object(backfill.topic, "send", lose_some):
+        backfill.run(rows)
+    assert rows_of(resend_missing(backfill, rows)) == [(1, 2, 1, 1, 2, 2), (2, 1, 0, 1, 1, 3)]
+    assert backfill.run(rows, repair=True).messages_sent == 0
+
+
 def test_the_free_form_parser_lets_more_rows_through(spark, tmp_path):
     rows = frame(spark, "workbook_rows", USABLE)
     sent = backfill_into_folder(rows, str(tmp_path), parse_free_form_time)
@@ -73,7 +110,7 @@ def test_csv_files_are_read_by_their_own_header_and_loaded_once(spark, tmp_path)
     _write(exports / "a %20.csv", f"tank_id,ServerDateTime,AnalogIN1\r\n7,{NOON},1\r\n7,{NOON}\r\n")
     _write(exports / "lacking.csv", f"tank_id,Time,AnalogIN1\n7,{NOON},9\n")
     job = CsvBackfill(spark, str(tmp_path / "job"))
-    with stops_at(job.files, "append"):
+    with stops_while_swapping(job.table, before="_progress"):
         job.load(str(exports))
     assert rows_of(job.load(str(exports))) == [(7, at(NOON), 1, 202501)]
 
@@ -90,21 +127,30 @@ def test_csv_files_are_read_by_their_own_header_and_loaded_once(spark, tmp_path)
     ]
 
 
-def test_a_large_csv_file_is_read_in_splits_and_keeps_its_row_numbers(spark, tmp_path):
-    _write(tmp_path / "large.csv", "".join(f'{number},"a,b"\n' for number in range(1, 2001)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        rows = read_rows(spark, [str(tmp_path / "large.csv")])
-    assert len(rows.inputFiles()) > 5
-    assert rows_of(rows, "row_no", "cells") == [(n, [str(n), "a,b"]) for n in range(1, 2001)]
-    assert rows.select("file_no").distinct().count() == 1
+def test_a_large_csv_file_is_read_in_splits_even_with_line_breaks_in_quotes(spark, tmp_path):
+    random, pieces = Random(1), ["a", "", ",", '"', "\n", "\n\n", '""', "x\n" * 150]
+    records = [["".join(random.choices(pieces, k=3)) for _ in range(3)] for _ in range(60)]
+    csv.writer(text := io.StringIO()).writerows(records)
+    _write(tmp_path / "large.csv", f'5" pipe,b\n\n{text.getvalue()}')
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": 250}),
+        results_of(DataFrameReader, "text", lambda read, *_: read.rdd.getNumPartitions()) as tasks,
+        scratch_tables(spark) as written,
+        read_rows(spark, [str(tmp_path / "large.csv")]) as rows,
+    ):
+        assert rows_of(rows, "row_no", "cells") == list(enumerate([['5" pipe', "b"], *records], 1))
+        assert rows.select("file_no").distinct().count() == 1
+    assert len(tasks) == 1 and tasks[0] > 50
+    assert written == []
 
 
 def test_line_breaks_in_every_record_hide_no_column(spark, tmp_path):
     _write(tmp_path / "broken-up.csv", '"a\nb","c","d\n,\ne","f"\n"1\n","2"\n')
-    assert rows_of(read_rows(spark, [str(tmp_path / "broken-up.csv")]), "row_no", "cells") == [
-        (1, ["a\nb", "c", "d\n,\ne", "f"]),
-        (2, ["1\n", "2", None, None]),
-    ]
+    with read_rows(spark, [str(tmp_path / "broken-up.csv")]) as rows:
+        assert rows_of(rows, "row_no", "cells") == [
+            (1, ["a\nb", "c", "d\n,\ne", "f"]),
+            (2, ["1\n", "2"]),
+        ]
 
 
 def test_the_export_of_a_single_sensor_needs_no_tank_column(spark, tmp_path):

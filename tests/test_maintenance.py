@@ -5,12 +5,14 @@ import pytest
 from tests import by_hand
 from tests.frames import at, frame, payload, readings, rows_of, sheet
 from tests.odd_fleet import HEADER
-from tests.stopping import stops_at
+from tests.stopping import stops_at, stops_while_swapping
+from tests.watching import results_of
 from ullage.jobs import maintenance
-from ullage.jobs.closing_levels import ClosingLevels
+from ullage.jobs.closing_levels import ClosingLevels, correct_and_restate
 from ullage.jobs.exports import write_without_repeats
-from ullage.schema import DAY, VOLTAGE
-from ullage.sources.store import as_stored, copy_to_store
+from ullage.schema import DAY, MONTH, VOLTAGE
+from ullage.sources.staging import Change, append, compact
+from ullage.sources.store import as_stored, copy_to_store, open_store
 
 NOON = "2025-01-07 12:00:00.000"
 STORED = [
@@ -30,13 +32,13 @@ def store(spark, tmp_path):
 def test_merging_adds_each_missing_reading_once_and_rewrites_nothing(spark, store):
     sent = [(1, payload(NOON, voltage)) for voltage in (1000, 1001, 1001, -1)]
     messages = frame(spark, "tank_id bigint, payload string", sent)
-    before = store.parts()
+    before = store.files()
     with stops_at(store.folder, "publish_text"):
         maintenance.merge_topic(store, messages)
     for _ in range(2):
         maintenance.merge_topic(store, messages)
         assert _voltages(store) == [477, 1000, 1000, 1001, 2561, 5000]
-    assert store.parts()[:-1] == before
+    assert set(store.files()) > set(before)
 
 
 def test_corrections_rewrite_only_their_months_and_only_once(spark, store):
@@ -45,7 +47,7 @@ def test_corrections_rewrite_only_their_months_and_only_once(spark, store):
         *sheet(2, 1, HEADER, [NOON, "1500"], [NOON, "-3"], ["02/01/2025 00:00", "5000"]),
     ]
     workbooks = frame(spark, "workbook_rows", rows)
-    others = store.parts([202412, 202502])
+    others = store.files([202412, 202502])
     with stops_at(store.folder, "publish_text"):
         maintenance.apply_corrections(store, workbooks)
     assert _voltages(store) == [477, 1000, 1000, 2561, 5000]
@@ -53,11 +55,11 @@ def test_corrections_rewrite_only_their_months_and_only_once(spark, store):
     report = maintenance.apply_corrections(store, workbooks)
     assert rows_of(report, "replaced_rows", "outcome") == [(1, "confirmed"), (2, "corrected")]
     assert _voltages(store) == [477, 1500, 2561, 5000]
-    assert store.parts([202412, 202502]) == others
+    assert store.files([202412, 202502]) == others
 
-    corrected = set(store.parts())
+    corrected = set(store.files())
     maintenance.apply_corrections(store, workbooks)
-    assert set(store.parts()) == corrected
+    assert set(store.files()) == corrected
 
 
 def test_a_store_can_lose_its_repeats_in_place(store):
@@ -67,17 +69,19 @@ def test_a_store_can_lose_its_repeats_in_place(store):
 
 def test_retiring_counts_each_reading_once_across_stops_and_latecomers(spark, store, tmp_path):
     archive = maintenance.open_archive(spark, str(tmp_path / "archive"))
-    later = store.parts([202501, 202502])
-    with stops_at(store, "replace"):
+    later = store.files([202501, 202502])
+    with stops_while_swapping(store, before="store/yyyymm=202412"):
         maintenance.retire_months(store, archive, 202501)
     assert (store.read().count(), archive.read().count()) == (5, 1)
+    compact(open_store(spark, store.path))
 
     for _ in range(2):
         maintenance.retire_months(store, archive, 202501)
         assert rows_of(archive.read()) == [(1, at("2024-12-31 23:00"), 2, 477, 2561, 55.0, 202412)]
-    assert store.parts() == later
+    assert store.files() == later
+    assert set(rows_of(spark.read.parquet(store.path), MONTH)) == {(202501,), (202502,)}
 
-    store.append(as_stored(readings(spark, [(1, "2024-12-31 23:30", 6000)] * 2), "topic"))
+    append(store, as_stored(readings(spark, [(1, "2024-12-31 23:30", 6000)] * 2), "topic"))
     maintenance.retire_months(store, archive, 202501)
     assert rows_of(archive.read(), "readings", "max_analog", "mean_liters") == [(4, 6000, 27.5)]
 
@@ -92,17 +96,40 @@ def test_refreshing_closing_levels_writes_only_the_days_that_got_rows(spark, tmp
     closing = ClosingLevels(spark, str(tmp_path))
     closing.refresh(stored, until="2025-01-08")
     assert rows_of(closing.read(), "closing_level") == [(40.0,), (70.0,)]
-    first_parts = closing.table.parts()
 
     with stops_at(closing.table.folder, "publish_text"):
         closing.refresh(stored)
-    for _ in range(2):
-        ClosingLevels(spark, str(tmp_path)).refresh(stored)
+    with results_of(Change, "upsert", lambda written, *_: rows_of(written, DAY)) as upserts:
+        for _ in range(2):
+            ClosingLevels(spark, str(tmp_path)).refresh(stored)
     [points] = by_hand.tank_days((1, at(row[1]), row[2]) for row in rows[1:]).values()
     *_, level = by_hand.levels(points).values()
     assert rows_of(closing.read(), "readings", "closing_level") == [(1, 40.0), (2, level)]
-    written = closing.table.read_parts(set(closing.table.parts()) - set(first_parts))
-    assert [str(day) for (day,) in rows_of(written, DAY)] == ["2025-01-07"]
+    assert upserts == [[(at(NOON).date(),)]]
+
+
+def test_a_refresh_after_a_correction_equals_a_full_recomputation(spark, store, tmp_path):
+    closing, afresh = (ClosingLevels(spark, str(tmp_path / name)) for name in ("kept", "afresh"))
+    closing.refresh(store.read())
+    maintenance.apply_corrections(store, _emptied_at_noon(spark))
+    for each in (closing, afresh):
+        each.refresh(store.read())
+    assert rows_of(closing.read()) == rows_of(afresh.read())
+    assert rows_of(closing.read())[1] == (1, at(NOON).date(), 1, 0.0)
+
+
+def test_restating_completes_a_run_that_stopped_after_correcting(spark, store, tmp_path):
+    closing = ClosingLevels(spark, str(tmp_path / "closing"))
+    closing.refresh(store.read())
+    with stops_at(closing, "restate"):
+        correct_and_restate(store, closing, _emptied_at_noon(spark))
+    report = rows_of(correct_and_restate(store, closing, _emptied_at_noon(spark)))
+    assert report[1] == (1, at(NOON).date(), 1, 2, 1, round(by_hand.liters(1000), 2), 0.0)
+    assert [row[2] for row in report] == [0, 1, 0]
+
+
+def _emptied_at_noon(spark):
+    return frame(spark, "workbook_rows", sheet(1, 1, HEADER, [NOON, "5836"]))
 
 
 def _voltages(store):

@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.frames import at, frame, rows_of, sheet, write_tables
+from tests.frames import at, frame, payload, rows_of, sheet, write_tables
 from tests.odd_fleet import HEADER
 from tests.stopping import stops_at
 from ullage.cli import main
 from ullage.schema import LEVEL, VOLTAGE
 from ullage.service import FuelLevelService
+from ullage.sources.topics import FolderTopic, KafkaTopic
 
 EXPORT = sheet(
     1,
@@ -24,7 +25,7 @@ RESPONSES = [(1, 40.0, None), (2, 0.0, "No Valid Data Available")]
 def test_a_dispatched_export_becomes_ready_for_query(spark, tmp_path):
     rows, log = frame(spark, "workbook_rows", EXPORT), frame(spark, "level_requests", REQUESTS)
     service = FuelLevelService(spark, str(tmp_path))
-    with stops_at(service.store, "append"):
+    with stops_at(service.store.folder, "publish_text"):
         service.serve(rows, log)
 
     for _ in range(2):
@@ -57,11 +58,42 @@ def test_the_commands_work_on_one_home_folder(spark, tmp_path, tmp_path_factory,
     assert rows_of(files, "status", "stored") == [("loaded", 1)]
     main(["compact", "202502", *home])
     main(["retire", "202501", *home])
-    assert "yyyymm=202412" in capsys.readouterr().out
+    assert "_replaced" in capsys.readouterr().out
+    assert not (tmp_path / "home" / "store" / "yyyymm=202412").exists()
     assert rows_of(result("readings", "2024-01-01", "2026-01-01"), VOLTAGE) == [(477,), (2561,)]
     assert rows_of(result("ready"), "row_kind", "days_with_data") == [("all", 2), ("tank", 2)]
 
 
+def test_keyless_messages_of_a_single_sensor_become_ready_and_answer(spark, tmp_path, capsys):
+    sent = [payload("2024-12-25 12:47:23.000", 4114), payload("2025-02-12 10:55:26.000", 2561)]
+    messages = [(0, offset, 1, "2025-03-01", None, text) for offset, text in enumerate(sent)]
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    topic.send(frame(spark, "sensor_messages", messages), "any")
+
+    def printed(*words):
+        main([*words, "--home", str(tmp_path)])
+        return capsys.readouterr().out
+
+    for _ in range(2):
+        printed("ingest", "--default-tank", "1", "--group", "levels")
+    assert "|2024-12-25 12:47:23|2025-02-12 10:55:26|2 " in printed("ready")
+    assert "23.68" in printed("level", "2024-12-25 12:00", "--single-sensor")
+    assert "No Valid Data Available" in printed("level", "2025-01-07 13:23:23")
+
+
+def test_kafka_clients_get_the_group_and_any_other_settings(spark):
+    topic = KafkaTopic(spark, "broker:9092", group="levels", client={"acks": "all"})
+    assert topic.consumer_options() == {
+        "subscribe": "fuel-sensor-events",
+        "startingOffsets": "earliest",
+        "kafka.bootstrap.servers": "broker:9092",
+        "kafka.group.id": "levels",
+        "kafka.acks": "all",
+    }
+    assert topic.producer_options("label")["kafka.acks"] == "all"
+    assert "kafka.group.id" not in topic.producer_options("label")
+
+
 def test_a_mistyped_home_is_an_error_and_is_not_created(spark, tmp_path):
     with pytest.raises(SystemExit, match="no store"):
         main(["level", "2025-01-07", "--home", str(tmp_path / "typo")])

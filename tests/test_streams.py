@@ -1,17 +1,22 @@
 """Streaming jobs end in the same tables however their input is cut up and wherever they stop."""
 
+from datetime import timedelta
 from random import Random
+from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests import odd_fleet
 from tests.comparing import assert_same_rows, run_sql
 from tests.frames import at, deliver, frame, payload, rows_of
-from tests.stopping import stops_at
+from tests.stopping import stops_at, stops_while_swapping
+from tests.watching import results_of
 from ullage.plans.catalog import sql_of
 from ullage.schema import VOLTAGE
 from ullage.sources.datasets import load_stream
+from ullage.sources.tables import Table
 from ullage.streaming.activity import HourlyRollup, ReportingSessions
 from ullage.streaming.ingest import DistinctIngest, Ingest
 from ullage.streaming.levels import CurrentLevels, LevelCurve, LowFuelAlerts
@@ -25,18 +30,17 @@ def _alerts(spark, folder):
     return LowFuelAlerts(spark, folder, frame(spark, "tanks", odd_fleet.TANKS))
 
 
-# Each job, and the table that it writes last.
 JOBS = {
-    "stream_low_fuel_alerts": (_alerts, "turns"),
-    "stream_requests_meet_readings": (WaitingRequests, "answers"),
-    "ingest_to_store": (Ingest, "store"),
-    "stream_level_curve": (LevelCurve, "curve"),
-    "stream_reporting_sessions": (ReportingSessions, "table"),
-    "stream_late_messages": (LateMessages, "_fronts"),
-    "stream_broken_rate": (BrokenRate, "table"),
-    "stream_current_level": (CurrentLevels, "table"),
-    "stream_dedup_readings": (DistinctIngest, "store"),
-    "stream_hourly_rollup": (HourlyRollup, "table"),
+    "stream_low_fuel_alerts": _alerts,
+    "stream_requests_meet_readings": WaitingRequests,
+    "ingest_to_store": Ingest,
+    "stream_level_curve": LevelCurve,
+    "stream_reporting_sessions": ReportingSessions,
+    "stream_late_messages": LateMessages,
+    "stream_broken_rate": BrokenRate,
+    "stream_current_level": CurrentLevels,
+    "stream_dedup_readings": DistinctIngest,
+    "stream_hourly_rollup": HourlyRollup,
 }
 
 
@@ -44,12 +48,11 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_three_shuffled_batches_with_stops_agree_with_sql(tight, odd_dir, tmp_path_factory, name):
     folder = tmp_path_factory.mktemp(name)
-    make_job, last_table = JOBS[name]
+    make_job = JOBS[name]
     inputs = {"sensor_messages": odd_fleet.MESSAGES}
     if make_job is WaitingRequests:
         inputs["level_requests"] = odd_fleet.REQUESTS
-    if make_job is not LateMessages:
-        inputs = {table: Random(3).sample(rows, len(rows)) for table, rows in inputs.items()}
+    inputs = {table: Random(3).sample(rows, len(rows)) for table, rows in inputs.items()}
 
     def restart(third=None):
         for table, rows in inputs.items() if third is not None else ():
@@ -61,7 +64,7 @@ def test_three_shuffled_batches_with_stops_agree_with_sql(tight, odd_dir, tmp_pa
 
     drain(restart(0))
     job = restart(1)
-    with stops_at(getattr(job, last_table).folder, "publish_text"):
+    with stops_while_swapping(job.table, before="_progress"):
         drain(job)
     drain(restart())
     job = restart(2)
@@ -111,11 +114,44 @@ def test_a_late_reading_withdraws_an_alert(spark, tmp_path):
     assert _send(job, tmp_path, [(1, payload(NOON, 477))], first_offset=1).isEmpty()
 
 
-def test_offsets_that_step_back_fail_the_lateness_check(spark, tmp_path):
+def test_lower_offsets_in_a_later_batch_revise_what_was_late(spark, tmp_path):
     job = LateMessages(spark, str(tmp_path / "job"))
-    _send(job, tmp_path, [(1, payload(NOON, 1))], first_offset=5)
-    with pytest.raises(StreamingQueryException, match="out of offset order"):
-        _send(job, tmp_path, [(1, payload(NOON, 1))], first_offset=4)
+    early, later, latest = (at(NOON) + timedelta(hours=hours) for hours in range(3))
+    found = _send(job, tmp_path, [(1, payload(later, 1)), (1, payload(early, 1))], first_offset=5)
+    assert rows_of(found, "msg_offset", "behind_s") == [(6, 3600)]
+    found = _send(job, tmp_path, [(1, payload(latest, 1))], first_offset=4)
+    assert rows_of(found, "msg_offset", "behind_s") == [(5, 3600), (6, 7200)]
+
+
+def test_batches_that_come_in_order_read_no_more_as_the_tables_grow(spark, tmp_path):
+    batches, start = 16, at("2025-01-07 00:00")
+    for batch in range(batches):
+        time, voltage = start + timedelta(minutes=90 * batch), (5836, 5836, 477)[batch % 3]
+        rows = [(0, 3 * batch + n, batch, NOON, n, payload(time, voltage)) for n in range(3)]
+        deliver(tmp_path, "sensor_messages", rows)
+    ingest = Ingest(spark, str(tmp_path / "ingest"))
+    alerts = LowFuelAlerts(spark, str(tmp_path / "alerts"), frame(spark, "tanks", []))
+    ingest.compact_every = 12
+
+    def cost(rows, table, *_):
+        job = ingest if table.path.startswith(ingest.folder.path) else alerts
+        files = [urlparse(file).path for file in rows.inputFiles()]
+        batch = len(job.folder.names("checkpoint/commits"))
+        return job, batch, len(files), sum(pq.read_metadata(file).num_rows for file in files)
+
+    messages = load_stream(spark, str(tmp_path), "sensor_messages", batch_bytes=1)
+    with results_of(Table, "scan", cost) as scans:
+        for query in [job.start(messages) for job in (ingest, alerts)]:
+            query.awaitTermination()
+
+    for job in (ingest, alerts):
+        early, late = (
+            np.sum([scan[2:] for scan in scans if scan[0] is job and scan[1] in span], axis=0)
+            for span in (range(1, 4), range(batches - 3, batches))
+        )
+        assert (late <= early).all()
+    assert (ingest.read().count(), len(ingest.table.files())) == (3 * batches, 1 + batches - 12)
+    assert alerts.read().count() == 3 * 5
 
 
 def _send(job, folder, blocks_and_payloads, first_offset=0):

@@ -1,4 +1,4 @@
-"""The layout of stored tables, and that a change takes effect whole or not at all."""
+"""The layout of stored tables, and that a change survives a stop at any point."""
 
 from datetime import date
 from pathlib import Path
@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from tests import odd_fleet
 from tests.frames import frame, readings, rows_of
-from tests.stopping import stops_at
-from ullage.jobs.exports import export_by_month
-from ullage.schema import MONTH, READING, READING_FIELDS, TANK, TIME, VOLTAGE
-from ullage.sources.tables import KeyedTable, Table
-from ullage.sources.workspace import SHARED_FOLDER_SETTING, new_folder
+from tests.stopping import stops_at, stops_while_swapping
+from ullage.jobs.exports import export_by_month, write_levels
+from ullage.schema import MONTH, READING_FIELDS, TANK, TIME, VOLTAGE
+from ullage.session import settings
+from ullage.sources.files import literal_path
+from ullage.sources.staging import REPLACED, append, changing, compact, overwrite, progress
+from ullage.sources.store import copy_to_store
+from ullage.sources.tables import Table
+from ullage.sources.workspace import SHARED_FOLDER_SETTING, new_folder, scratch
 
 ACROSS_MONTHS = [
     (1, "2024-12-25 12:47:23", 1),
@@ -26,7 +30,7 @@ ACROSS_MONTHS = [
 @pytest.fixture
 def table(spark, tmp_path):
     table = Table(spark, str(tmp_path / "odd [name] *"), READING_FIELDS, TIME)
-    table.append(readings(spark, ACROSS_MONTHS))
+    append(table, readings(spark, ACROSS_MONTHS))
     return table
 
 
@@ -35,7 +39,10 @@ def test_an_export_has_one_folder_per_month_and_files_in_time_order(spark, tmp_p
     first, second = (rows_of(export_by_month(stored, str(tmp_path))) for _ in range(2))
     assert first == second
     assert sum(row[1] for row in second) == len(odd_fleet.READINGS)
-    files = list(tmp_path.rglob("*.parquet"))
+    exported = spark.read.parquet(str(tmp_path))
+    assert exported.columns == [*stored.columns, MONTH]
+    assert rows_of(exported.drop(MONTH)) == rows_of(stored)
+    files = list(tmp_path.glob("*/*.parquet"))
     assert files
     for file in files:
         times = pq.ParquetFile(file).read()[TIME].to_pylist()
@@ -51,45 +58,69 @@ def test_adjacent_ranges_share_no_row_and_open_only_their_months(table):
     assert rows_of(table.read_days([date(2024, 12, 25), date(2025, 2, 1)]), VOLTAGE) == [(1,), (3,)]
 
 
-def test_a_write_that_stops_before_it_is_published_changes_nothing(spark, table):
+def test_a_second_run_of_the_curve_replaces_it_for_any_reader(spark, tmp_path):
+    for rows in (ACROSS_MONTHS, ACROSS_MONTHS[1:]):
+        write_levels(readings(spark, rows), str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path)), VOLTAGE) == [(2,), (3,)]
+
+
+def test_the_files_of_the_store_hold_separate_ranges_of_tanks(spark, tmp_path):
+    rows = [(tank, f"2025-01-07 {hour:02d}:00", 1) for hour in range(24) for tank in range(80)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        copy_to_store(readings(spark, rows), str(tmp_path))
+    files = [pq.ParquetFile(file).read().to_pydict() for file in tmp_path.glob("*/*.parquet")]
+    assert len(files) == 8
+    assert sum(min(file[TANK]) <= 33 <= max(file[TANK]) for file in files) <= 2
+    assert all(file[TIME] == sorted(file[TIME]) for file in files)
+
+
+def test_a_write_that_stops_before_its_swap_changes_nothing(spark, table):
     with stops_at(table.folder, "publish_text"):
-        table.overwrite(readings(spark, [(9, "2025-05-05", 9)]))
-    reopened = Table(spark, table.folder.path, READING_FIELDS, TIME)
-    assert rows_of(reopened.read(), VOLTAGE) == [(1,), (2,), (3,)]
-    assert [Path(folder).name for folder in reopened.unused_folders()] == ["yyyymm=202505"]
+        overwrite(table, readings(spark, [(9, "2025-05-05", 9)]))
+    assert _voltages(table) == [1, 2, 3]
+    assert len(list(Path(table.path).rglob("*.parquet"))) == 3
 
 
-def test_a_reader_keeps_the_state_that_it_started_with(table):
-    before = table.read()
-    table.overwrite(before.where(F.col(VOLTAGE) > 2))
-    assert (before.count(), table.read().count()) == (3, 1)
+def test_a_swap_that_stops_halfway_is_completed_by_the_next_writer(spark, table):
+    with stops_while_swapping(table, before="step-2/yyyymm=202502"), changing(table) as change:
+        change.overwrite(table, table.read().withColumn(VOLTAGE, F.col(VOLTAGE) * 10))
+        change.record("batch", 1)
+    assert progress(table) == {}
+    append(_reopened(table), readings(spark, [(9, "2025-05-05", 9)]))
+    assert (_voltages(table), progress(table)) == ([9, 10, 20, 30], {"batch": 1})
 
 
-def test_a_change_with_marks_is_made_once(spark, table):
-    for batch in (1, 1, 2):
-        table.append(readings(spark, ACROSS_MONTHS[:1]), {"batch": batch})
-    assert table.read().count() == 5
+def test_a_run_removes_the_replaced_files_that_it_wrote_and_no_others(table):
+    overwrite(table, table.read().where(F.col(VOLTAGE) > 1))
+    assert (_voltages(table), table.folder.names(prefix="_")) == ([2, 3], [])
+    overwrite(_reopened(table), table.read().where(F.col(VOLTAGE) > 2))
+    assert _voltages(table) == [3]
+    assert len(list(Path(table.path, REPLACED).rglob("*.parquet"))) == 2
 
 
 def test_compacting_keeps_the_rows_and_the_other_months(spark, table):
-    table.append(readings(spark, ACROSS_MONTHS))
-    rows, february = rows_of(table.read()), table.parts([202502])
-    table.compact([202501])
+    append(table, readings(spark, ACROSS_MONTHS))
+    rows, february = rows_of(table.read()), table.files([202502])
+    compact(table, months=[202501])
     assert rows_of(table.read()) == rows
-    assert (len(table.parts([202501])), table.parts([202502])) == (1, february)
+    assert (len(table.files([202501])), table.files([202502])) == (1, february)
+
 
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table):
+    append(table, readings(spark, [(1, "2025-02-02", 4), (2, "2025-02-02", 5)]))
+    before = set(table.files())
+    with changing(table) as change:
+        rows = readings(spark, [(1, "2025-02-02", 40), (3, "2025-01-31", 6)])
+        change.upsert(table, rows, [TANK, TIME])
+    assert _voltages(table) == [1, 2, 3, 5, 6, 40]
+    assert len(before - set(table.files())) == 1
 
-def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), READING_FIELDS, [TANK, TIME], TIME)
-    table.upsert(readings(spark, ACROSS_MONTHS))
-    table.upsert(readings(spark, [(1, "2025-02-01 00:00:00", 30)]))
-    assert rows_of(table.read(), VOLTAGE) == [(1,), (2,), (30,)]
 
-    revised = readings(spark, [(1, "2025-01-31 23:59:59.999", None), (2, "2025-01-01", 4)])
-    table.revise(table.read(), revised)
-    assert rows_of(table.read(), *READING) == rows_of(revised)
-    table.compact()
-    assert rows_of(table.read(), *READING) == rows_of(revised)
+def test_scratch_tables_last_only_as_long_as_their_block(spark):
+    with scratch(spark, "short-lived") as work:
+        rows, totals = work.measured(spark.range(4), "numbers", total=F.sum("id"))
+        assert (rows.count(), totals) == (4, {"rows": 4, "total": 6})
+    assert not list(Path(spark.conf.get(SHARED_FOLDER_SETTING)).glob("short-lived*"))
 
 
 def test_working_folders_lie_in_the_shared_folder_which_a_cluster_has_to_name(spark):
@@ -100,3 +131,12 @@ def test_working_folders_lie_in_the_shared_folder_which_a_cluster_has_to_name(sp
         pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING),
     ):
         new_folder(spark, "any")
+
+
+def _reopened(table):
+    return Table(table.spark, table.path, READING_FIELDS, TIME)
+
+
+def _voltages(table):
+    """What a reader that knows nothing of this library finds."""
+    return [v for (v,) in rows_of(table.spark.read.parquet(literal_path(table.path)), VOLTAGE)]

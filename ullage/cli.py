@@ -3,6 +3,8 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +20,10 @@ from ullage.schema import READING
 from ullage.service import FuelLevelService
 from ullage.session import open_session
 from ullage.sources.datasets import read_table
-from ullage.sources.topics import DEFAULT_TOPIC, KafkaTopic
+from ullage.sources.staging import REPLACED
+from ullage.sources.tables import Table
+from ullage.sources.topics import DEFAULT_GROUP, DEFAULT_TOPIC, FolderTopic, KafkaTopic
+from ullage.sources.workbooks import TimeParser
 from ullage.streaming.csv_backfill import CsvBackfill
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -52,7 +57,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the new CSV exports of a folder into the store, and report on every file."""
     store = _service(spark, args).store
-    job = CsvBackfill(spark, f"{args.home}/csv", store, args.default_tank, args.time_parser)
+    job = CsvBackfill(spark, f"{args.home}/csv", store, args.default_tank, _time_parser(args))
     job.load(args.folder)
     return job.files.read()
 
@@ -64,11 +69,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _level(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The level at one datetime: the response for one tank, or a row for every tank."""
+    """The level at one datetime: of every tank that has one, or else the one response."""
     service = _started(spark, args)
-    if args.tank is None:
-        return service.level_at(args.target)
-    return service.respond(args.target, args.tank)
+    tank = args.default_tank if args.tank is None else args.tank
+    if tank is None and not args.single_sensor:
+        levels = service.level_at(args.target)
+        if not levels.isEmpty():
+            return levels
+    return service.respond(args.target, tank)
 
 
 def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -98,18 +106,23 @@ def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite months of the store as few files, and list the folders it no longer uses."""
-    store = _started(spark, args).store
-    store.compact(args.months)
-    print("\n".join(store.unused_folders()))
+    """Merge the small files in some months of the store, and in the tables that ingest keeps."""
+    service = _started(spark, args)
+    service.ingest.compact(args.months)
+    _mention_replaced(service.store)
 
 
 def _retire(spark: SparkSession, args: Namespace) -> None:
-    """Replace old months by hourly summaries, and list the folders the store no longer uses."""
+    """Replace the store's old months by hourly summaries."""
     service = _started(spark, args)
     archive = maintenance.open_archive(spark, f"{args.home}/archive")
     maintenance.retire_months(service.store, archive, args.before, service.model)
-    print("\n".join(service.store.unused_folders()))
+    _mention_replaced(service.store)
+
+
+def _mention_replaced(store: Table) -> None:
+    if store.folder.exists(REPLACED):
+        print(f"Files that are no longer part of the store lie in {store.folder / REPLACED}")
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -120,15 +133,23 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _service(
     spark: SparkSession, args: Namespace, max_broken: int | None = None
 ) -> FuelLevelService:
-    topic = KafkaTopic(spark, args.brokers, args.topic, args.default_tank) if args.brokers else None
-    model = LevelModel(args.knots, args.time_constant)
-    return FuelLevelService(spark, args.home, topic, model, max_broken, args.time_parser)
+    if args.brokers:
+        client = dict(setting.split("=", 1) for setting in args.kafka)
+        topic = KafkaTopic(spark, args.brokers, args.topic, args.default_tank, args.group, client)
+    else:
+        topic = FolderTopic(spark, f"{args.home}/topic", args.default_tank)
+    model, parser = LevelModel(args.knots, args.time_constant), _time_parser(args)
+    return FuelLevelService(spark, args.home, topic, model, max_broken, parser, args.group)
+
+
+def _time_parser(args: Namespace) -> TimeParser:
+    return partial(parse_free_form_time, today=args.today) if args.free_form_times else parse_time
 
 
 def _started(spark: SparkSession, args: Namespace) -> FuelLevelService:
     """The service of a home that has a store, so that a mistyped path does not pass for no data."""
     service = _service(spark, args)
-    if not service.store.exists():
+    if not service.store.folder.exists():
         raise SystemExit(f"there is no store below {args.home}; load or ingest readings first")
     return service
 
@@ -144,17 +165,13 @@ def _service_options() -> ArgumentParser:
     add("--home", required=True, help="the folder that holds the store and the jobs' progress")
     add("--brokers", help="Kafka bootstrap servers; without them the topic is a folder in HOME")
     add("--topic", default=DEFAULT_TOPIC, help="the name of the Kafka topic")
-    add("--default-tank", type=int, help="the tank of CSV files and Kafka records that name none")
+    add("--group", default=DEFAULT_GROUP, help="the consumer group; each reads the topic once")
+    add("--kafka", action="append", default=[], metavar="NAME=VALUE", help="a client setting")
+    add("--default-tank", type=int, help="the tank of files, messages and questions that name none")
     add("--knots", type=_knots, default=STANDARD_KNOTS, help="the curve, as VOLTAGE:LITERS,...")
     add("--time-constant", type=float, default=STANDARD_MODEL.time_constant_s, metavar="SECONDS")
-    add(
-        "--free-form-times",
-        dest="time_parser",
-        action="store_const",
-        const=parse_free_form_time,
-        default=parse_time,
-        help="also load times like 'Jan 7, 2025 1:23 PM'",
-    )
+    add("--free-form-times", action="store_true", help="also load times like 'Jan 7, 2025 1:23 PM'")
+    add("--today", type=date.fromisoformat, default=date.today(), help="for times without a year")
     return options
 
 
@@ -179,6 +196,7 @@ def _parser() -> ArgumentParser:
     level = command("level", _level)
     level.add_argument("target", type=to_datetime)
     level.add_argument("--tank", type=int)
+    level.add_argument("--single-sensor", action="store_true", help="all readings are one series")
     command("answer", _answer).add_argument("requests", help="a Parquet file or folder")
     command("curve", _curve).add_argument("day", type=to_datetime)
     readings = command("readings", _readings)

@@ -5,62 +5,67 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ullage.analytics.stock import DAY_TOTALS, day_totals
-from ullage.functions.clock import Moment, to_datetime, wall_clock
-from ullage.functions.columns import sums
+from ullage.analytics.stock import day_totals
+from ullage.functions.clock import Moment, day_of, to_datetime, wall_clock
+from ullage.functions.columns import row_count
 from ullage.functions.level import STANDARD_MODEL, LevelModel, level_from_weights
-from ullage.schema import DAY, TANK
-from ullage.sources.tables import KeyedTable
-from ullage.sources.workspace import cached
+from ullage.jobs.maintenance import apply_corrections
+from ullage.operators.joins import prefilter
+from ullage.schema import DAY, TANK, TIME
+from ullage.sources.staging import Change, changing, progress
+from ullage.sources.tables import Table, days_of, on_days
+from ullage.sources.workspace import cached, materialize
 
 _KEY = [TANK, DAY]
 _READ_THROUGH = "read through"
-_SCHEMA = (
-    f"{TANK} bigint, {DAY} date, readings bigint, closing_level double, "
-    "weight double, weighted_liters double"
-)
+_SCHEMA = f"{TANK} bigint, {DAY} date, readings bigint, closing_level double"
 
 
 class ClosingLevels:
-    """Each tank-day's last level, with the weighted sums that let late readings be added to it."""
+    """Each tank-day's last level. A day that changes is worked out anew from all its readings."""
 
     def __init__(self, spark: SparkSession, path: str, model: LevelModel = STANDARD_MODEL):
         self.model = model
-        self.table = KeyedTable(spark, path, _SCHEMA, _KEY, DAY)
+        self.table = Table(spark, path, _SCHEMA, DAY)
 
     def read_through(self) -> datetime | None:
         """Rows stored up to and including this moment have been taken in."""
-        mark = self.table.version().marks.get(_READ_THROUGH)
+        mark = progress(self.table).get(_READ_THROUGH)
         return to_datetime(mark) if mark else None
 
     def refresh(self, readings: DataFrame, until: Moment | None = None) -> None:
-        """Take in the rows stored since the last refresh and before ``until``.
+        """Redo the tank-days with rows stored, or corrected, since the last refresh.
 
-        Without ``until`` that is all of them. While the store is being written, pass a moment that
-        its writer has certainly passed.
+        Rows stored from ``until`` on wait for the next one. While the store is being written, pass
+        a moment that its writer has certainly passed.
         """
-        done = self.read_through()
-        unread = readings.where(F.col("stored_at") > wall_clock(done)) if done else readings
-        if until is None:
-            last = unread.agg(F.max("stored_at")).first()[0]
-        else:
-            last = to_datetime(until) - timedelta(microseconds=1)
-        if last is None or (done and last <= done):
-            return
-
-        columns = [*_KEY, *DAY_TOTALS]
-        new_rows = unread.where(F.col("stored_at") <= wall_clock(last))
-        with cached(day_totals(new_rows, self.model).select(columns)) as added:
-            known = self.table.read_days_of(added, DAY).join(added, _KEY, "semi").select(columns)
-            totals = added.unionByName(known).groupBy(_KEY).agg(*sums(*DAY_TOTALS))
-            self.table.upsert(
-                totals.withColumn("closing_level", level_from_weights()),
-                {_READ_THROUGH: last.isoformat()},
-            )
+        with changing(self.table) as change:
+            done = self.read_through()
+            is_unread = F.col("stored_at") > wall_clock(done) if done else F.lit(True)
+            if until is None:
+                last = readings.where(is_unread).agg(F.max("stored_at")).first()[0]
+            else:
+                last = to_datetime(until) - timedelta(microseconds=1)
+            if last is not None and (done is None or last > done):
+                seen = readings.where(F.col("stored_at") <= wall_clock(last))
+                self._redo(change, seen, seen.where(is_unread))
+                change.record(_READ_THROUGH, last.isoformat())
+
+    def restate(self, readings: DataFrame, changed: DataFrame) -> None:
+        """Redo the tank-days that some rows fall on, whenever their readings were stored."""
+        with changing(self.table) as change:
+            self._redo(change, readings, changed)
 
     def read(self) -> DataFrame:
-        """The table as it is now; later refreshes do not change the frame that this returns."""
-        return self.table.read().select(*_KEY, "readings", "closing_level")
+        """The table as it is now."""
+        return self.table.read().select(self.table.schema.names)
+
+    def _redo(self, change: Change, readings: DataFrame, changed: DataFrame) -> None:
+        with cached(changed.select(TANK, day_of(TIME).alias(DAY)).distinct()) as touched:
+            near = on_days(readings, TIME, days_of(touched, DAY)).withColumn(DAY, day_of(TIME))
+            totals = day_totals(prefilter(near, touched, _KEY), self.model).join(touched, _KEY)
+            levels = totals.withColumn("closing_level", level_from_weights())
+            change.upsert(self.table, levels, _KEY)
 
 
 def compare_runs(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -72,3 +77,27 @@ def compare_runs(first: DataFrame, second: DataFrame) -> DataFrame:
         .otherwise("refreshed")
     )
     return second.join(earlier, _KEY, "left").withColumn("status", status).drop("first_readings")
+
+
+def correct_and_restate(
+    store: Table, closing: ClosingLevels, workbook_rows: DataFrame
+) -> DataFrame:
+    """Apply re-exported workbooks to the store and its closing levels. Returns every tank-day with
+    its number of ``corrections``, and its readings and closing level before and after.
+
+    Days whose corrections change nothing are redone too. A run that stopped between the two tables
+    is therefore completed by the next.
+    """
+    before = materialize(closing.read(), "closing-levels-before")
+    winners = apply_corrections(store, workbook_rows)
+    closing.restate(store.read(), winners)
+    counts = winners.groupBy(TANK, day_of(TIME).alias(DAY)).agg(row_count("corrections"))
+    tallies = ["corrections", "readings_before", "readings_after"]
+    return (
+        closing.read()
+        .toDF(*_KEY, "readings_after", "closing_after")
+        .join(before.toDF(*_KEY, "readings_before", "closing_before"), _KEY, "left")
+        .join(counts, _KEY, "left")
+        .fillna(0, tallies)
+        .select(*_KEY, *tallies, "closing_before", "closing_after")
+    )

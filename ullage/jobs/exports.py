@@ -1,4 +1,4 @@
-"""Tables derived from the whole stored series. Running one again replaces it in a single step."""
+"""Tables derived from the whole stored series. Running one again replaces it."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from ullage.functions.columns import row_count
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.operators.slicing import Slicing, in_slices
 from ullage.schema import LEVEL, MONTH, READING_FIELDS, TABLE_SCHEMAS, TANK, TIME, VOLTAGE
+from ullage.sources.staging import overwrite
 from ullage.sources.tables import Table
 
 LEVEL_TABLE_SCHEMA = f"{READING_FIELDS}, liters double, {LEVEL} double"
@@ -18,7 +19,7 @@ COMPACT_SCHEMA = f"{TABLE_SCHEMAS['fuel_readings']}, copies bigint, conflicting
 def export_by_month(readings: DataFrame, path: str) -> DataFrame:
     """Write the readings as Parquet by month, and return a manifest of what is read back."""
     table = Table(readings.sparkSession, path, TABLE_SCHEMAS["fuel_readings"], TIME)
-    written = table.overwrite(readings)
+    written = overwrite(table, readings)
     return written.groupBy(MONTH).agg(
         row_count("readings"),
         F.count_distinct(TANK).alias("tanks"),
@@ -31,13 +32,13 @@ def export_by_month(readings: DataFrame, path: str) -> DataFrame:
 def write_levels(readings: DataFrame, path: str, model: LevelModel = STANDARD_MODEL) -> DataFrame:
     """Write every reading with its liters and level, and return the table."""
     table = Table(readings.sparkSession, path, LEVEL_TABLE_SCHEMA, TIME)
-    return table.overwrite(level_curve(readings, model))
+    return overwrite(table, level_curve(readings, model))
 
 
 def write_summary(readings: DataFrame, path: str, model: LevelModel = STANDARD_MODEL) -> DataFrame:
     """Write the quarter-hour summary that approximate answers come from, and return the table."""
     table = Table(readings.sparkSession, path, SUMMARY_SCHEMA, "quarter_start")
-    return table.overwrite(quarter_hour_summary(readings, model))
+    return overwrite(table, quarter_hour_summary(readings, model))
 
 
 def write_without_repeats(readings: DataFrame, path: str) -> DataFrame:
@@ -54,4 +55,4 @@ def write_without_repeats(readings: DataFrame, path: str) -> DataFrame:
 
     singles = readings.withColumn("copies", F.lit(1).cast("long"))
     table = Table(readings.sparkSession, path, COMPACT_SCHEMA, TIME)
-    return table.overwrite(in_slices(singles, merge_copies))
+    return overwrite(table, in_slices(singles, merge_copies))

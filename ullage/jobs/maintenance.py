@@ -1,16 +1,17 @@
-"""Changes to the store in place. Each touches only the months that it has to."""
+"""Changes to the store in place. Each touches only the files that it has to."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ullage.functions.clock import HOUR_S, day_of, floor_time, month_of
+from ullage.functions.clock import HOUR_S, day_of, floor_time
 from ullage.functions.columns import row_count, sums
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.functions.payloads import good_messages
-from ullage.operators.joins import prefilter
+from ullage.operators.joins import attach, prefilter
 from ullage.schema import DAY, MONTH, READING, TANK, TIME, VOLTAGE
+from ullage.sources.staging import changing
 from ullage.sources.store import as_stored
-from ullage.sources.tables import Marks, Table
+from ullage.sources.tables import Table
 from ullage.sources.workbooks import WORKBOOK, accepted_rows, parse_rows, read_headers
 from ullage.sources.workspace import cached, materialize
 
@@ -20,26 +21,24 @@ ARCHIVE_SCHEMA = (
 )
 
 _MERGED = "merge"
-_ARCHIVED_PARTS = "archived parts"
 
 
-def add_missing(store: Table, readings: DataFrame, origin: str, marks: Marks | None = None) -> None:
-    """Append, once, each distinct reading that the store lacks. Nothing stored is rewritten."""
+def missing_from(store: Table, readings: DataFrame) -> DataFrame:
+    """Each distinct one of some readings that the store lacks."""
     held = prefilter(store.read_days_of(readings, TIME), readings, READING)
-    missing = (
+    return (
         readings.select(*READING, F.lit(False).alias("held"))
         .unionByName(held.select(*READING, F.lit(True).alias("held")))
         .groupBy(*READING)
         .agg(F.bool_or("held").alias("held"))
         .where(~F.col("held"))
     )
-    store.append(as_stored(missing, origin), marks)
 
 
 def merge_topic(store: Table, messages: DataFrame) -> None:
-    """Catch the store up with the good messages of the topic, whatever their block."""
-    with cached(good_messages(messages).select(*READING)) as readings:
-        add_missing(store, readings, _MERGED)
+    """Catch the store up with the topic's good messages, whatever their block. Only appends."""
+    with changing(store) as change, cached(good_messages(messages).select(*READING)) as readings:
+        change.append(store, as_stored(missing_from(store, readings), _MERGED))
 
 
 def merge_report(store: Table) -> DataFrame:
@@ -70,7 +69,7 @@ def apply_corrections(store: Table, workbook_rows: DataFrame) -> DataFrame:
         .when(F.col("only_voltage") == F.col(VOLTAGE), "confirmed")
         .otherwise("corrected")
     )
-    with cached(winners):
+    with changing(store) as change, cached(winners):
         stored = prefilter(store.read_days_of(winners, TIME), winners, key)
         held = stored.groupBy(key).agg(
             row_count("replaced_rows"),
@@ -80,12 +79,11 @@ def apply_corrections(store: Table, workbook_rows: DataFrame) -> DataFrame:
         report = materialize(
             compared.select(*READING, "replaced_rows", outcome.alias("outcome")), "corrections"
         )
-
-    changes = report.where((F.col("outcome") != "confirmed") | (F.col("replaced_rows") > 1))
-    replacing = changes.where(F.col("replaced_rows") > 0)
-    months = [row[0] for row in replacing.select(month_of(TIME)).distinct().collect()]
-    kept = store.read(months).join(replacing, key, "anti").drop(MONTH)
-    store.replace(store.parts(months), kept.unionByName(as_stored(changes, "correction")))
+        changes = report.where((F.col("outcome") != "confirmed") | (F.col("replaced_rows") > 1))
+        replacing = changes.where(F.col("replaced_rows") > 0).select(key)
+        stale = attach(store.located().read_days_of(replacing, TIME), replacing, key, "semi")
+        change.delete(store, stale, key)
+        change.append(store, as_stored(changes, "correction"))
     return report
 
 
@@ -99,23 +97,19 @@ def retire_months(
 ) -> None:
     """Summarise the store's months before ``before_month`` into the archive, then drop them.
 
-    The archive notes which folders of the store it has taken in. If a run stops before dropping
-    them, the next one drops them without counting them twice. Readings that reach a month after
-    it was retired are added to its summaries.
+    Both are one change of the store, so if a run stops between them, the store's next writer drops
+    the months before it does anything else. Readings that reach a month after it was retired are
+    added to its summaries.
     """
+    with changing(store) as change:
+        if months := [month for month in store.partitions() if month < before_month]:
+            hours = _summarise(store.read(months), archive.read(months).drop(MONTH), model)
+            change.overwrite(archive, hours, months)
+            change.drop(store, store.entries(months))
 
-    def drop_archived() -> None:
-        archived = set(archive.version().marks.get(_ARCHIVED_PARTS, ())) & set(store.parts())
-        if archived:
-            store.replace(archived, None)
-
-    drop_archived()
-    months = [month for month in store.months() if month < before_month]
-    if not months:
-        return
 
-    parts = store.parts(months)
-    as_summaries = store.read_parts(parts).select(
+def _summarise(readings: DataFrame, summaries: DataFrame, model: LevelModel) -> DataFrame:
+    as_summaries = readings.select(
         TANK,
         floor_time(TIME, HOUR_S).alias("hour_start"),
         F.lit(1).alias("readings"),
@@ -124,8 +118,8 @@ def retire_months(
         model.liters().alias("mean_liters"),
     )
     mean_liters = F.sum(F.col("mean_liters") * F.col("readings")) / F.sum("readings")
-    hours = (
-        as_summaries.unionByName(archive.read(months).drop(MONTH))
+    return (
+        as_summaries.unionByName(summaries)
         .groupBy(TANK, "hour_start")
         .agg(
             *sums("readings"),
@@ -134,5 +128,3 @@ def retire_months(
             mean_liters.alias("mean_liters"),
         )
     )
-    archive.replace(archive.parts(months), hours, {_ARCHIVED_PARTS: parts})
-    drop_archived()

@@ -3,15 +3,17 @@
 import hashlib
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage.functions.cells import parse_time
-from ullage.operators.joins import attach
-from ullage.schema import TANK
-from ullage.sources.tables import KeyedTable
+from ullage.functions.columns import row_count
+from ullage.functions.payloads import decode_messages
+from ullage.schema import TANK, VOLTAGE
+from ullage.sources.staging import changing, progress
+from ullage.sources.tables import Table
 from ullage.sources.topics import FolderTopic, Topic, as_messages
 from ullage.sources.workbooks import (
     COUNTS,
@@ -27,6 +29,8 @@ from ullage.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
+_ROW = [WORKBOOK, "row_no"]
+_RUNS = "completed runs"
 _LEDGER_SCHEMA = f"{WORKBOOK} bigint, status string, " + ", ".join(f"{c} bigint" for c in COUNTS)
 _UNPARSABLE_SCHEMA = (
     f"{WORKBOOK} bigint, row_no int, reason string, time_cell string, value_cell string"
@@ -35,22 +39,26 @@ _UNPARSABLE_SCHEMA = (
 
 @dataclass(frozen=True)
 class BackfillReport:
-    """What one run of the backfill did."""
+    """What one run of the backfill did.
+
+    ``failed_sends`` counts the messages that were found missing from the topic: by a repair before
+    it sent them again, or by a run after its send failed.
+    """
 
     workbooks_loaded: int
     workbooks_failed: int
     rows_read: int
     rows_unparsable: int
-    messages_sent: int
-    failed_sends: int
+    messages_sent: int = 0
+    failed_sends: int = 0
 
 
 class SendError(RuntimeError):
     """Not every message reached the topic. No workbook of the run was marked as loaded."""
 
-    def __init__(self, failed_sends: int):
-        super().__init__(f"{failed_sends} messages did not reach the topic")
-        self.failed_sends = failed_sends
+    def __init__(self, report: BackfillReport):
+        super().__init__(f"{report.failed_sends} messages did not reach the topic")
+        self.report = report
 
 
 class Backfill:
@@ -66,51 +74,80 @@ class Backfill:
     ):
         self.topic = topic
         self.parser = parser
-        self.ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, [WORKBOOK])
-        self.unparsable = KeyedTable(
-            spark, f"{folder}/unparsable", _UNPARSABLE_SCHEMA, [WORKBOOK, "row_no"]
-        )
+        self.ledger = Table(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
+        self.unparsable = Table(spark, f"{folder}/unparsable", _UNPARSABLE_SCHEMA)
+
+    def run(self, workbook_rows: DataFrame, *, repair: bool = False) -> BackfillReport:
+        """Send the workbooks that are not loaded yet, and only then mark them as loaded.
 
-    def run(self, workbook_rows: DataFrame) -> BackfillReport:
-        """Send the workbooks that are not loaded yet, and only then mark them as loaded."""
+        Rows that a stopped run did deliver are not sent again. A ``repair`` does not trust the
+        ledger: it compares every workbook with the whole topic, and sends the missing rows.
+        """
         is_loaded = F.col("status") == "loaded"
-        loaded = self.ledger.read().where(is_loaded)
-        pending = read_headers(workbook_rows).join(loaded, WORKBOOK, "anti")
-        with cached(parse_rows(workbook_rows, pending, self.parser)) as parsed:
-            self.unparsable.upsert(rejected_rows(parsed).where(F.col("reason") != "blank"))
-            due, sent = self._send(accepted_rows(parsed))
-            entries = self.ledger.append(load_report(pending, parsed))
-
-        totals = entries.agg(
-            F.count_if(is_loaded),
-            F.count_if(~is_loaded),
-            F.sum("rows_read"),
-            F.sum(F.col("bad_timestamp") + F.col("bad_value")),
-        ).first()
-        report = BackfillReport(*(total or 0 for total in totals), sent, due - sent)
-        troubled = report.workbooks_failed or report.rows_unparsable
+        with changing(self.ledger) as change:
+            pending = read_headers(workbook_rows)
+            if not repair:
+                pending = pending.join(self.ledger.read().where(is_loaded), WORKBOOK, "anti")
+            with cached(parse_rows(workbook_rows, pending, self.parser)) as parsed:
+                unparsable = rejected_rows(parsed).where(F.col("reason") != "blank")
+                change.upsert(self.unparsable, unparsable, _ROW)
+                entries = change.upsert(self.ledger, load_report(pending, parsed), [WORKBOOK])
+                totals = entries.agg(
+                    F.count_if(is_loaded),
+                    F.count_if(~is_loaded),
+                    F.zeroifnull(F.sum("rows_read")),
+                    F.zeroifnull(F.sum(F.col("bad_timestamp") + F.col("bad_value"))),
+                ).first()
+                runs = progress(self.ledger).get(_RUNS, 0)
+                report = self._send(accepted_rows(parsed), BackfillReport(*totals), runs, repair)
+            change.record(_RUNS, runs + 1)
+
+        troubled = report.workbooks_failed or report.rows_unparsable or report.failed_sends
         log.log(logging.WARNING if troubled else logging.INFO, "%s", report)
         return report
 
-    def _send(self, readings: DataFrame) -> tuple[int, int]:
-        """The label changes only when the ledger does. A run that follows a stop between sending
-        and marking therefore finds the workbooks that are on the topic already.
-        """
+    def _send(
+        self, readings: DataFrame, report: BackfillReport, runs: int, repair: bool
+    ) -> BackfillReport:
+        """The label changes only when a run completes, so it finds what a stopped one sent."""
         identity = hashlib.sha256(self.ledger.folder.uri().encode()).hexdigest()[:12]
-        label = f"backfill-{identity}-{self.ledger.version().number:010d}"
-        on_topic = self.topic.sent(label).select(F.col("topic_partition").alias(WORKBOOK))
-        if not on_topic.isEmpty():
-            readings = attach(readings, on_topic.distinct(), [WORKBOOK], "anti")
+        label = f"backfill-{identity}-{runs:010d}"
+
+        def missing() -> DataFrame:
+            return readings.join(_by_row(self.topic.sent("" if repair else label)), _ROW, "anti")
 
-        due = readings.count()
-        messages = as_messages(readings, F.col(WORKBOOK), F.col("row_no"))
+        due = missing()
         try:
-            sent = self.topic.send(messages, label) if due else 0
+            sent = self.topic.send(as_messages(due, *map(F.col, _ROW)), label)
         except Exception as error:
-            raise SendError(due) from error
-        if sent < due:
-            raise SendError(due - sent)
-        return due, sent
+            failed = missing().count()
+            counts = {"messages_sent": due.count() - failed, "failed_sends": failed}
+            raise SendError(replace(report, **counts)) from error
+        return replace(report, messages_sent=sent, failed_sends=sent if repair else 0)
+
+
+def resend_missing(backfill: Backfill, workbook_rows: DataFrame) -> DataFrame:
+    """Repair a partly delivered backfill, and account for each workbook that has readings.
+
+    Of its ``accepted`` rows, the ``delivered`` were on the topic and the ``failed`` went again.
+    ``in_topic`` and ``analog_sum`` count its messages and add their values as read back afterwards.
+    """
+    delivered = _by_row(backfill.topic.sent()).groupBy(WORKBOOK).agg(row_count("delivered"))
+    backfill.run(workbook_rows, repair=True)
+    afterwards = (
+        decode_messages(_by_row(backfill.topic.sent()))
+        .groupBy(WORKBOOK)
+        .agg(row_count("in_topic"), F.sum(VOLTAGE).alias("analog_sum"))
+    )
+    return (
+        backfill.ledger.read()
+        .where("accepted > 0")
+        .join(delivered, WORKBOOK, "left")
+        .join(afterwards, WORKBOOK, "left")
+        .fillna(0)
+        .withColumn("failed", F.col("in_topic") - F.col("delivered"))
+        .select(WORKBOOK, "accepted", "delivered", "failed", "in_topic", "analog_sum")
+    )
 
 
 def backfill_into_folder(
@@ -120,12 +157,7 @@ def backfill_into_folder(
     spark = workbook_rows.sparkSession
     topic = FolderTopic(spark, f"{folder}/topic")
     Backfill(spark, folder, topic, parser).run(workbook_rows)
-    return topic.sent().select(
-        F.col("topic_partition").alias(WORKBOOK),
-        F.col("msg_offset").cast("int").alias("row_no"),
-        TANK,
-        "payload",
-    )
+    return _by_row(topic.sent())
 
 
 def republish(readings: DataFrame, topic: Topic) -> int:
@@ -135,3 +167,12 @@ def republish(readings: DataFrame, topic: Topic) -> int:
     sent = topic.send(messages, "republish")
     log.info("republished %d readings", sent)
     return sent
+
+
+def _by_row(messages: DataFrame) -> DataFrame:
+    return messages.select(
+        F.col("topic_partition").alias(WORKBOOK),
+        F.col("msg_offset").try_cast("int").alias("row_no"),
+        TANK,
+        "payload",
+    )

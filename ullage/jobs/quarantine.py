@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage.functions.payloads import decode_messages
+from ullage.sources.staging import overwrite
 from ullage.sources.tables import Table
 from ullage.sources.topics import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
@@ -21,4 +22,4 @@ def broken_messages(decoded: DataFrame) -> DataFrame:
 def quarantine(messages: DataFrame, path: str) -> DataFrame:
     """Make the quarantine at ``path`` hold the broken ones of these messages, and return them."""
     table = open_quarantine(messages.sparkSession, path)
-    return table.overwrite(broken_messages(decode_messages(messages)))
+    return overwrite(table, broken_messages(decode_messages(messages)))

@@ -14,6 +14,7 @@ from ullage.functions.columns import rounded, row_count
 from ullage.models.ridge import fit_ridge
 from ullage.operators.batches import Arrays, map_groups
 from ullage.schema import TABLE_SCHEMAS, TANK, VOLTAGE
+from ullage.sources.staging import overwrite
 from ullage.sources.tables import Table
 
 
@@ -44,7 +45,7 @@ def write_fitted_knots(checks: DataFrame, path: str, prior: Knots = STANDARD_KNO
         F.max(F.when(F.col(VOLTAGE) == voltage, F.col("liters"))).alias(f"liters_{voltage}")
         for voltage, _ in prior
     ]
-    knots = table.overwrite(fit_knots(checks, prior))
+    knots = overwrite(table, fit_knots(checks, prior))
     return knots.groupBy(F.col(CURVE).alias(TANK), "checks").agg(*liters)
 
 

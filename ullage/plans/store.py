@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ullage.analytics import delivery
 from ullage.jobs import exports, maintenance
-from ullage.jobs.closing_levels import ClosingLevels, compare_runs
+from ullage.jobs.closing_levels import ClosingLevels, compare_runs, correct_and_restate
 from ullage.plans import shared_sql as sql
 from ullage.schema import MONTH, READING
 from ullage.sources.datasets import load
 from ullage.sources.store import copy_to_store
 from ullage.sources.tables import Table
-from ullage.sources.workspace import new_folder
+from ullage.sources.workspace import materialize, new_folder
 
 EXAMPLE_RANGE = ("2025-01-31 18:00:00", "2025-02-01 06:00:00")
 FIRST_REFRESH_UNTIL = "2025-01-08 00:00:00"
@@ -85,13 +85,15 @@ def upsert_workbook_corrections(spark: SparkSession, data_dir: str) -> DataFrame
     return maintenance.apply_corrections(_working_store(spark, data_dir), rows)
 
 
-UPSERT_WORKBOOK_CORRECTIONS_SQL = f"""
-WITH {sql.SHEET_ROWS},
+_WINNERS = f"""{sql.SHEET_ROWS},
 winners AS (
     SELECT * FROM storable QUALIFY row_number() OVER (
         PARTITION BY tank_id, server_date_time ORDER BY workbook_id DESC, row_no DESC
     ) = 1
-)
+)"""
+
+UPSERT_WORKBOOK_CORRECTIONS_SQL = f"""
+WITH {_WINNERS}
 SELECT tank_id, server_date_time, w.analog_in1, count(f.analog_in1) AS replaced_rows,
        CASE WHEN replaced_rows = 0 THEN 'inserted'
             WHEN bool_and(f.analog_in1 = w.analog_in1) THEN 'confirmed'
@@ -120,7 +122,7 @@ def refresh_closing_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = load(spark, data_dir, "fuel_readings")
     closing = ClosingLevels(spark, new_folder(spark, "closing-levels"))
     closing.refresh(readings, until=FIRST_REFRESH_UNTIL)
-    first_run = closing.read()
+    first_run = materialize(closing.read(), "first-run")
     closing.refresh(readings)
     return compare_runs(first_run, closing.read())
 
@@ -144,6 +146,36 @@ FROM both_runs b LEFT JOIN first_run f USING (tank_id, reading_date)
 """
 
 
+def restate_levels_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry workbook corrections through the store into the closing levels, before and after."""
+    store = _working_store(spark, data_dir)
+    closing = ClosingLevels(spark, new_folder(spark, "closing-levels"))
+    closing.refresh(store.read())
+    return correct_and_restate(store, closing, load(spark, data_dir, "workbook_rows"))
+
+
+RESTATE_LEVELS_AFTER_CORRECTIONS_SQL = f"""
+WITH {_WINNERS},
+stored AS (WITH readings AS (SELECT * FROM fuel_readings), {_CLOSINGS}),
+corrected AS (
+    WITH readings AS (
+        SELECT tank_id, server_date_time, analog_in1
+        FROM fuel_readings ANTI JOIN winners USING (tank_id, server_date_time)
+        UNION ALL SELECT tank_id, server_date_time, analog_in1 FROM winners
+    ), {_CLOSINGS}
+),
+counts AS (
+    SELECT tank_id, CAST(server_date_time AS DATE) AS reading_date, count(*) AS corrections
+    FROM winners GROUP BY ALL
+)
+SELECT tank_id, reading_date, coalesce(corrections, 0) AS corrections,
+       coalesce(s.readings, 0) AS readings_before, c.readings AS readings_after,
+       s.closing_level AS closing_before, c.closing_level AS closing_after
+FROM corrected c
+LEFT JOIN stored s USING (tank_id, reading_date) LEFT JOIN counts USING (tank_id, reading_date)
+"""
+
+
 def retire_old_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the store's old months by hourly summaries, and return that archive."""
     archive = maintenance.open_archive(spark, new_folder(spark, "archive"))

@@ -1,14 +1,16 @@
 """Getting messages from the topic into the store, and accounting for those that do not make it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ullage.analytics import delivery
 from ullage.jobs.publishing import republish
 from ullage.jobs.quarantine import quarantine
 from ullage.plans import shared_sql as sql
 from ullage.schema import TANK
+from ullage.service import FuelLevelService
 from ullage.sources.datasets import load, load_stream
-from ullage.sources.topics import FolderTopic
+from ullage.sources.topics import DEFAULT_GROUP, FolderTopic
 from ullage.sources.workspace import new_folder
 from ullage.streaming.ingest import Ingest
 
@@ -28,6 +30,38 @@ FROM good ANTI JOIN failed_blocks USING (block_id)
 """
 
 
+def keyless_topic_to_answers(
+    spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP
+) -> DataFrame:
+    """Ingest the topic as that of one sensor, and answer every request beside the ready range."""
+    folder, max_broken = new_folder(spark, "service"), delivery.MAX_BROKEN_PER_BLOCK
+    service = FuelLevelService(spark, folder, max_broken=max_broken, group=group)
+    sensor = {TANK: F.lit(0).cast("long")}
+    service.ingest.drain(load_stream(spark, data_dir, "sensor_messages").withColumns(sensor))
+    answers = service.answer(load(spark, data_dir, "level_requests").withColumns(sensor))
+    return service.with_ready_range(answers)
+
+
+KEYLESS_TOPIC_TO_ANSWERS_SQL = f"""
+WITH sensor_messages AS (SELECT * REPLACE (0 AS tank_id) FROM main.sensor_messages),
+level_requests AS (SELECT * REPLACE (0 AS tank_id) FROM main.level_requests), {sql.MESSAGES},
+readings AS (SELECT * FROM good ANTI JOIN failed_blocks USING (block_id)), {sql.LITERS},
+weighted AS (
+    SELECT *, exp({sql.seconds("reading_date::TIMESTAMP", "server_date_time")} / 3600) AS weight
+    FROM calibrated
+),
+levels AS (
+    SELECT DISTINCT tank_id, reading_date, server_date_time,
+           {sql.rounded_level("sum(liters * weight) OVER w / sum(weight) OVER w")} AS fuel_level
+    FROM weighted WINDOW w AS (PARTITION BY reading_date ORDER BY server_date_time)
+), {sql.MATCHES}
+SELECT request_id, {sql.RESPONSE},
+       (SELECT min(server_date_time) FROM readings) AS ready_from,
+       (SELECT max(server_date_time) FROM readings) AS ready_to
+FROM matches
+"""
+
+
 def broken_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every message that cannot be stored, with its position and the reason."""
     broken = quarantine(load(spark, data_dir, "sensor_messages"), new_folder(spark, "quarantine"))

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from ullage.analytics import curves, lookups
 from ullage.functions.cells import parse_time
-from ullage.functions.clock import Moment, to_datetime
+from ullage.functions.clock import Moment, to_datetime, wall_clock
 from ullage.functions.columns import row_count
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.jobs.exports import write_levels
 from ullage.jobs.publishing import Backfill, BackfillReport
-from ullage.operators.joins import prefilter
 from ullage.schema import LEVEL, TANK, TIME
 from ullage.sources.store import open_store
-from ullage.sources.topics import FolderTopic, Topic
+from ullage.sources.topics import DEFAULT_GROUP, FolderTopic, Topic
 from ullage.sources.workbooks import TimeParser
 from ullage.streaming.ingest import Ingest
 
@@ -22,7 +21,7 @@ class FuelLevelService:
     """Everything lives below ``folder``, including the topic unless another one is given.
 
     By default no number of broken messages fails a block: history may hold any number of negative
-    values, which the store skips.
+    values, which the store skips. How far the topic was read is kept per consumer ``group``.
     """
 
     def __init__(
@@ -33,13 +32,14 @@ class FuelLevelService:
         model: LevelModel = STANDARD_MODEL,
         max_broken: int | None = None,
         parser: TimeParser = parse_time,
+        group: str = DEFAULT_GROUP,
     ):
         self.folder = folder
         self.model = model
         self.topic = topic or FolderTopic(spark, f"{folder}/topic")
         self.store = open_store(spark, f"{folder}/store")
         self.backfill = Backfill(spark, f"{folder}/backfill", self.topic, parser)
-        self.ingest = Ingest(spark, f"{folder}/ingest", self.store, max_broken)
+        self.ingest = Ingest(spark, f"{folder}/ingest/{group}", self.store, max_broken)
 
     def start(self, workbook_rows: DataFrame) -> BackfillReport:
         """Publish the workbooks that are new and ingest the topic. A failing stage raises."""
@@ -53,11 +53,15 @@ class FuelLevelService:
         return self.answer(requests)
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """One response per request. Only the days that are asked about are read, and for a short
-        log only the tanks that are asked about are shuffled.
-        """
+        """One response per request. Only the days that are asked about are read."""
         readings = self.store.read_days_of(requests, "target_date_time")
-        return lookups.answer_requests(prefilter(readings, requests, [TANK]), requests, self.model)
+        return lookups.answer_requests(readings, requests, self.model)
+
+    def with_ready_range(self, rows: DataFrame) -> DataFrame:
+        """Add ``ready_from`` and ``ready_to``: the store's first and last time, if it has any."""
+        ends = self.store.read().agg(F.min(TIME), F.max(TIME)).first()
+        times = (wall_clock(end) if end else F.lit(None).cast("timestamp_ntz") for end in ends)
+        return rows.withColumns(dict(zip(("ready_from", "ready_to"), times, strict=True)))
 
     def level_at(self, target: Moment) -> DataFrame:
         """Every tank's level at one moment."""

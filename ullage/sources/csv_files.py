@@ -1,19 +1,28 @@
 """CSV files as numbered rows of text cells, for exports that differ in their column order."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ullage.functions.columns import row_count
 from ullage.sources.files import literal_path
-from ullage.sources.workspace import materialize
+from ullage.sources.workspace import cached
 
 FILE = "file"
 FILE_NO = "file_no"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+_IN_QUOTES = r'"((?:[^"]++|"")*+)'
+_CELL = rf'(?:{_IN_QUOTES}"|(?!"))[^,]*+'
+_ENDS_IN_QUOTES = rf"\A(?:{_CELL},)*+{_IN_QUOTES}\z"
+
+# A split may start outside or inside quotes, and its lines are first traced for both cases.
+_CASES = ("outside", "inside")
+_SPLIT = [FILE, "split"]
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
 def stream_paths(
     spark: SparkSession, folder: str, pattern: str = "*.csv", files_per_batch: int = 10_000
@@ -31,58 +40,105 @@ def stream_paths(
     )
 
 
-def read_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+@contextmanager
+def read_rows(spark: SparkSession, paths: Sequence[str]) -> Iterator[DataFrame]:
     """The records of some files: ``file``, ``file_no``, ``row_no`` (the header is 1) and ``cells``.
 
-    Quoted cells may hold commas, doubled quotes and line breaks. A large file is read by many
-    tasks, unless it does have such line breaks.
+    Quoted cells may hold commas, doubled quotes and line breaks; empty lines are no records. The
+    files are read once, as lines, and a large one by many tasks. Spark's own CSV reader would need
+    to know the widest record beforehand, and would give a file with such line breaks to one task.
     """
-    patterns = [literal_path(path) for path in paths]
-    file = F.col("_metadata.file_path")
-    ends_in_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
-    width, with_breaks = (
-        spark.read.text(patterns)
-        .select(_most_cells(F.col("value")), F.collect_set(F.when(ends_in_quotes, file)))
-        .first()
+    lines = spark.read.text([literal_path(path) for path in paths]).select(
+        F.col("_metadata.file_path").alias(FILE),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        "value",
     )
+    with cached(_trace_splits(lines)) as traced:
+        yield _records(traced.join(_split_starts(traced), _SPLIT))
+
+
+def _trace_splits(lines: DataFrame) -> DataFrame:
+    """Per case, whether each line leaves a cell ``open``, and the ``records`` that it has seen."""
+    so_far = Window.partitionBy(_SPLIT).orderBy("position").rowsBetween(*_SO_FAR)
+    line, has_quotes = F.col("value"), F.col("value").contains('"')
+    opens = has_quotes & line.rlike(_ENDS_IN_QUOTES)
+    stays_open = ~has_quotes | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
+    traced = _with_quote_state(lines, opens, stays_open, so_far)
+    ended = {
+        f"records_{case}": F.count_if(~F.col(f"open_{case}") & (line != "")).over(so_far)
+        for case in _CASES
+    }
+    return traced.withColumns({**ended, "position": F.count("*").over(so_far)})
+
+
+def _with_quote_state(
+    pieces: DataFrame, opens: Column, stays_open: Column, so_far: WindowSpec
+) -> DataFrame:
+    """Per case, whether a quoted cell is open after each piece of text, and whether one was before.
 
-    def read(names: list[str], multi_line: bool) -> DataFrame:
-        schema = ", ".join(f"{name} string" for name in names)
-        records = spark.read.csv(patterns, schema, escape='"', multiLine=multi_line)
-        return records.where(file.isin(with_breaks) == multi_line)
-
-    def read_cells(count: int, multi_line: bool) -> DataFrame:
-        names = [f"cell_{i}" for i in range(count)]
-        # With a spare column left unselected, the parser pads short records instead of failing.
-        return read([*names, "spare"], multi_line).select(
-            file.alias(FILE),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.array(*names).alias("cells"),
+    A piece either keeps the state, flips it, or sets it whatever it was. So the state is the one
+    that was last set, flipped as often as pieces have done since.
+    """
+    flips = F.count_if(F.col("opens") & ~F.col("stays_open")).over(so_far)
+    sets = F.expr("CASE WHEN opens = stays_open THEN int(opens) - flips END")
+    before = so_far.rowsBetween(-1, -1)
+    return (
+        pieces.withColumns({"opens": opens, "stays_open": stays_open})
+        .withColumn("flips", flips)
+        .withColumn("base", F.last(sets, ignorenulls=True).over(so_far))
+        .withColumns({
+            f"open_{case}": (F.col("flips") + F.coalesce("base", F.lit(start))) % 2 == 1
+            for start, case in enumerate(_CASES)
+        })
+        .withColumns({
+            f"was_open_{case}": F.coalesce(F.max(f"open_{case}").over(before), F.lit(start == 1))
+            for start, case in enumerate(_CASES)
+        })
+        .drop("opens", "stays_open", "flips", "base")
+    )
+
+
+def _split_starts(traced: DataFrame) -> DataFrame:
+    """Which case holds for each split, and how many records of its file end before it."""
+    last_lines = traced.groupBy(_SPLIT).agg(
+        *(
+            F.max_by(f"{name}_{case}", "position").alias(f"{name}_{case}")
+            for name in ("open", "records")
+            for case in _CASES
         )
+    )
+    so_far = Window.partitionBy(FILE).orderBy("split").rowsBetween(*_SO_FAR)
+    earlier = F.sum(_actual("records")).over(so_far) - _actual("records")
+    return (
+        _with_quote_state(last_lines, F.col("open_outside"), F.col("open_inside"), so_far)
+        .withColumn("starts_inside", F.col("was_open_outside"))
+        .select(*_SPLIT, "starts_inside", earlier.alias("earlier_records"))
+    )
+
+
+def _actual(name: str) -> Column:
+    return F.expr(f"if(starts_inside, {name}_inside, {name}_outside)")
 
-    records = read_cells(width, multi_line=False)
-    if with_breaks:
-        # Under a schema of one column, every wider record is handed over whole as corrupt.
-        whole = read(["first", "_corrupt_record"], multi_line=True)
-        [width] = whole.select(_most_cells(F.coalesce("_corrupt_record", "first"))).first()
-        records = records.union(read_cells(width, multi_line=True))
-    return _numbered(records)
-
-
-def _most_cells(record: Column) -> Column:
-    separators = F.length(F.regexp_replace(record, '"[^"]*"|[^,"]+|"', ""))
-    return F.coalesce(F.max(separators), F.lit(0)) + 1
-
-
-def _numbered(records: DataFrame) -> DataFrame:
-    """Number each file's records in the order of its splits, without a sort."""
-    placed = materialize(records.withColumn("position", F.monotonically_increasing_id()), "records")
-    so_far = Window.partitionBy(FILE).orderBy("split")
-    splits = (
-        placed.groupBy(FILE, "split")
-        .agg(F.max("position").alias("last"), row_count("records"))
-        .withColumn(FILE_NO, F.first("last").over(so_far))
-        .withColumn("shift", F.sum("records").over(so_far) - F.col("last"))
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Only the few records that have several lines are shuffled to be put together."""
+    row_no = F.col("earlier_records") + _actual("records") + _actual("open").cast("int")
+    numbered = lines.withColumn("row_no", row_no.cast("int"))
+    is_fragment = _actual("open") | _actual("was_open")
+    fragments = F.sort_array(F.collect_list(F.struct("split", "position", "value")))["value"]
+    joined = numbered.where(is_fragment).groupBy(FILE, "row_no").agg(F.array_join(fragments, "\n"))
+    whole = numbered.where(~is_fragment & (F.col("value") != "")).select(FILE, "row_no", "value")
+    return whole.union(joined).select(
+        FILE, F.xxhash64(FILE).alias(FILE_NO), "row_no", _cells(F.col("value")).alias("cells")
     )
-    row_no = (F.col("position") + F.col("shift")).cast("int").alias("row_no")
-    return placed.join(splits, [FILE, "split"]).select(FILE, FILE_NO, row_no, "cells")
+
+
+def _cells(record: Column) -> Column:
+    def unquoted(cell: Column) -> Column:
+        bare = F.replace(F.regexp_replace(cell, rf'\A{_IN_QUOTES}"', "$1"), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), bare).otherwise(cell)
+
+    found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(found, unquoted)).otherwise(plain)

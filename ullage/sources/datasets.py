@@ -20,13 +20,13 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def load_stream(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = _BATCH_BYTES
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = _BATCH_BYTES
 ) -> DataFrame:
-    """Read one table as a stream, in batches of about ``batch_bytes`` or, without, all at once."""
+    """Read one table as a stream, in batches of about ``batch_bytes``."""
     # The file source refuses a single file unless it is named by a pattern.
     pattern = f"{literal_path(str(data_dir))}/{{{name}.parquet}}"
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limit).parquet(pattern)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(pattern)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any file system that the session reaches."""
+    """A folder on any file system that the session reaches.
+
+    The only thing that it can remove is a :meth:`temporary` subfolder of its own making.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -30,14 +33,17 @@ class Folder:
 
     def names(self, below: str = "", prefix: str = "") -> list[str]:
         """The sorted names in the folder or one of its subfolders; none if that is absent."""
+        return sorted(self.sizes(below, prefix))
+
+    def sizes(self, below: str = "", prefix: str = "") -> dict[str, int]:
+        """The bytes of each of those."""
         location = self._locate(below)
-        if not self._system.exists(location):
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(location))
-        return sorted(name for name in names if name.startswith(prefix))
+        statuses = self._system.listStatus(location) if self._system.exists(location) else ()
+        named = ((status.getPath().getName(), status) for status in statuses)
+        return {name: status.getLen() for name, status in named if name.startswith(prefix)}
 
-    def exists(self, name: str) -> bool:
-        """Whether a file or subfolder is there."""
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder itself, or a file or subfolder in it, is there."""
         return self._system.exists(self._locate(name))
 
     def read_text(self, name: str) -> str:
@@ -60,21 +66,29 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or subfolder its final name, which must still be free."""
-        if self.exists(name):
+        if not self.move(self / draft, self / name):
             raise FileExistsError(f"{self / name} was written by another job in the meantime")
-        self._system.mkdirs(self._locate(name).getParent())
-        if not self._system.rename(self._locate(draft), self._locate(name)):
-            raise OSError(f"could not publish {self / name}")
+
+    def move(self, source: str, target: str) -> bool:
+        """Rename a path of this file system, unless the target is there. Says whether it did."""
+        location = self._hadoop_path(target)
+        if self._system.exists(location):
+            return False
+        self._system.mkdirs(location.getParent())
+        if not self._system.rename(self._hadoop_path(source), location):
+            raise OSError(f"could not move {source} to {target}")
+        return True
 
     @contextmanager
-    def temporary(self, purpose: str) -> Iterator[str]:
-        """Make a new subfolder, hand out its path, and remove it when the block ends."""
+    def temporary(self, purpose: str, keep_if: Callable[[], bool] = lambda: False) -> Iterator[str]:
+        """Make a new subfolder and hand out its path. Unless it must be kept, remove it after."""
         name = f"{purpose}-{uuid.uuid4().hex}"
         self._system.mkdirs(self._locate(name))
         try:
             yield self / name
         finally:
-            self._system.delete(self._locate(name), True)
+            if not keep_if():
+                self._system.delete(self._locate(name), True)
 
     def _locate(self, name: str = ""):
         return self._hadoop_path(self / name)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ullage.functions.clock import utc_now
 from ullage.schema import READING, TABLE_SCHEMAS, TIME
+from ullage.sources.staging import overwrite
 from ullage.sources.tables import Table
 
 # ``origin`` names the job that wrote a row; ``block_id`` is set for rows that came as messages.
@@ -13,7 +14,7 @@ STORE_SCHEMA = f"{TABLE_SCHEMAS['fuel_readings']}, origin string, block_id bigin
 
 def open_store(spark: SparkSession, path: str) -> Table:
     """The store at ``path``. It reads as empty until something is written."""
-    return Table(spark, path, STORE_SCHEMA, TIME)
+    return Table(spark, path, STORE_SCHEMA, TIME, by_tank=True)
 
 
 def as_stored(readings: DataFrame, origin: str) -> DataFrame:
@@ -27,5 +28,5 @@ def as_stored(readings: DataFrame, origin: str) -> DataFrame:
 def copy_to_store(readings: DataFrame, path: str) -> Table:
     """Make the store at ``path`` hold exactly these readings, whatever it held before."""
     store = open_store(readings.sparkSession, path)
-    store.overwrite(as_stored(readings, "copy"))
+    overwrite(store, as_stored(readings, "copy"))
     return store

@@ -1,19 +1,14 @@
-"""Parquet tables whose changes take effect at once or not at all.
+"""Plain Parquet tables with a declared schema, most of them in ``yyyymm=`` partitions.
 
-Spark writes each change to a new ``write=<id>/yyyymm=<month>`` folder. A small JSON file, published
-last, lists the folders that now make up the table. A job that stops before that point leaves the
-table as it was, and a reader keeps seeing the folders it started with. The same file carries the
-job's *marks*, such as the last micro-batch, so data and progress cannot disagree.
-
-No file is ever deleted here; :meth:`Table.unused_folders` lists what storage may reclaim. A table
-takes one writer at a time.
+A table is nothing but its files, so ``spark.read.parquet(path)`` or any other tool reads the same
+rows as :class:`Table` does. :mod:`ullage.sources.staging` changes tables.
 """
 
-import json
-import uuid
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, time, timedelta
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,238 +25,136 @@ from ullage.functions.clock import (
     to_datetime,
     wall_clock,
 )
-from ullage.schema import MONTH
+from ullage.schema import MONTH, TANK
 from ullage.sources.datasets import empty_frame
 from ullage.sources.files import Folder, literal_path
 
-Marks = Mapping[str, object]
-
-_WRITE = "write"
-_REMOVED = "removed"
+STORED_IN = "stored_in"
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table: its ``parts`` (folders below the table's own) and its marks."""
-
-    number: int = 0
-    parts: Sequence[str] = ()
-    marks: Marks = field(default_factory=dict)
-
-
 class Table:
-    """A table with a declared schema. With a ``time_column`` it is partitioned by month and each
-    file is in time order, so a time range touches few folders and few row groups.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str | None = None):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema)
-        self.time_column = time_column
-        self._version = Version()
-
-    def version(self) -> Version:
-        """The newest state. It is found by doubling steps, not by listing every older one."""
-        number, step = self._version.number, 1
-        while step:
-            if self.folder.exists(_version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != self._version.number:
-            self._version = Version(**json.loads(self.folder.read_text(_version_file(number))))
-        return self._version
+    """With a ``time_column`` the table is partitioned by month and each file is in time order.
 
-    def exists(self) -> bool:
-        """Whether the table has been created or written to."""
-        return self.version().number > 0
-
-    def has(self, marks: Marks | None) -> bool:
-        """Whether the change that carries these marks has been made already."""
-        return bool(marks) and marks.items() <= self.version().marks.items()
-
-    def months(self) -> list[int]:
-        """The months that hold rows."""
-        return sorted({_month_of_part(part) for part in self.version().parts})
-
-    def parts(self, months: Collection[int] | None = None) -> list[str]:
-        """The table's folders, all or those of some months."""
-        parts = self.version().parts
-        return [part for part in parts if months is None or _month_of_part(part) in months]
+    With ``by_tank`` a file also holds only a range of one day's tanks, so that a question about
+    one tank skips the others. A table without a time column may name a ``partition_column``.
+    """
 
-    def read(self, months: Collection[int] | None = None, where: Column | None = None) -> DataFrame:
-        """The rows of the newest state. Months that are not asked for are not even listed."""
-        rows = self.read_parts(self.parts(months))
-        return (rows if where is None else rows.where(where)).drop(_WRITE)
+    spark: SparkSession
+    path: str
+    fields: str
+    time_column: str | None = None
+    by_tank: bool = False
+    partition_column: str | None = None
+    tells_files: bool = False
+    written: set[str] = field(default_factory=set, repr=False, compare=False)
+
+    @cached_property
+    def folder(self) -> Folder:
+        """Where the table lies."""
+        return Folder(self.spark, self.path)
+
+    @cached_property
+    def schema(self) -> StructType:
+        """The declared columns. Reading adds ``yyyymm`` if there is a time column."""
+        return StructType.fromDDL(self.fields)
+
+    @property
+    def partitioned_by(self) -> str | None:
+        """The column that names the table's subfolders."""
+        return MONTH if self.time_column else self.partition_column
+
+    def located(self) -> Self:
+        """The same table, but each row that is read names its file in ``stored_in``."""
+        return replace(self, tells_files=True)
+
+    def partitions(self) -> list[int]:
+        """The months, or the values of the partition column, that have a folder."""
+        return sorted(map(partition_of, self.entries()))
+
+    def entries(self, partitions: Collection[int] | None = None) -> list[str]:
+        """The folders of all or some partitions or, in a table without any, the files."""
+        if not self.partitioned_by:
+            return self.folder.names(prefix="part-")
+        names = self.folder.names(prefix=f"{self.partitioned_by}=")
+        return [name for name in names if partitions is None or partition_of(name) in partitions]
+
+    def files(self, partitions: Collection[int] | None = None) -> dict[str, int]:
+        """The path below the table, and the bytes, of each file in all or some partitions."""
+        folders = [f"{name}/" for name in self.entries(partitions)] if self.partitioned_by else [""]
+        return {
+            below + name: size
+            for below in folders
+            for name, size in self.folder.sizes(below, "part-").items()
+        }
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of all or some partitions. The others are not even listed."""
+        return self.scan(self.entries(partitions))
 
     def read_range(self, start: Moment, end: Moment) -> DataFrame:
         """The rows from ``start`` inclusive to ``end`` exclusive."""
         first, last = to_datetime(start), to_datetime(end) - timedelta(microseconds=1)
-        months = range(month_number(first), month_number(last) + 1)
-        return self.read(months, self._between(first, last))
+        rows = self.read(range(month_number(first), month_number(last) + 1))
+        return rows.where(F.col(self.time_column).between(wall_clock(first), wall_clock(last)))
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some calendar days."""
-        if not days:
-            return self.read(months=())
-        span = self._between(min(days), datetime.combine(max(days), time.max))
-        months = {month_number(day) for day in days}
-        return self.read(months, span & day_of(self.time_column).isin([str(day) for day in days]))
+        return on_days(self.read({month_number(day) for day in days}), self.time_column, days)
 
     def read_days_of(self, rows: DataFrame, time_of_row: Column | str) -> DataFrame:
-        """The rows of the days that some other rows fall on. Only the list of days is collected."""
-        if not self.parts():
-            return self.read()
-        day = day_of(time_of_row)
-        days = rows.where(has_four_digit_year(day)).select(day.alias("day")).distinct()
-        return self.read_days([row.day for row in days.collect()])
+        """The rows of the days that some other rows fall on."""
+        return self.read_days(days_of(rows, time_of_row) if self.entries() else ())
 
-    def read_parts(self, parts: Collection[str]) -> DataFrame:
-        """The rows in some of the table's folders, with the id of the write that made them."""
-        schema = StructType(list(self.schema)).add(_WRITE, "string")
+    def scan(self, names: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's folders or files."""
+        schema = StructType(list(self.schema))
         if self.time_column:
             schema = schema.add(MONTH, "integer")
-        if not parts:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(literal_path(self.folder / part) for part in parts))
-
-    def parts_holding(self, rows: DataFrame) -> list[str]:
-        """The folders that some rows of :meth:`read_parts` came from."""
-        found = rows.select(_WRITE, MONTH).distinct().collect()
-        return [f"{_WRITE}={row[_WRITE]}/{MONTH}={row[MONTH]}" for row in found]
-
-    def create(self) -> None:
-        """Make the table, empty, if it is absent."""
-        if not self.exists():
-            self.replace((), None)
-
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Add rows, and return them as written."""
-        return self.replace((), rows, marks)
-
-    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        return self.replace(self.parts(), rows, marks)
-
-    def replace(
-        self, parts: Collection[str], rows: DataFrame | None, marks: Marks | None = None
-    ) -> DataFrame:
-        """Swap some of the table's folders for ``rows`` in one step, and return the rows written.
-
-        Nothing is written if the table already :meth:`has` the marks, so a retry does no harm.
-        """
-        before, written = self.version(), []
-        if not self.has(marks):
-            number = before.number + 1
-            written = [] if rows is None else self._write(rows, number)
-            kept = sorted(set(before.parts) - set(parts))
-            after = Version(number, kept + written, {**before.marks, **(marks or {})})
-            self.folder.publish_text(_version_file(number), json.dumps(asdict(after)))
-            self._version = after
-        return self.read_parts(written).drop(_WRITE)
-
-    def compact(self, months: Collection[int] | None = None) -> None:
-        """Rewrite the many small writes of a stream as one."""
-        self.replace(self.parts(months), self.read(months))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced, retired or unfinished writes, which no new reader will open."""
-        found = self.folder.names(prefix=f"{_WRITE}=")
-        if self.time_column:
-            found = [part for write in found for part in self._month_parts(write) or [write]]
-        return [self.folder / part for part in sorted(set(found) - set(self.parts()))]
-
-    def _between(self, first: Moment, last: Moment) -> Column:
-        return F.col(self.time_column).between(wall_clock(first), wall_clock(last))
-
-    def _write(self, rows: DataFrame, number: int) -> list[str]:
-        write = f"{_WRITE}={number:010d}-{uuid.uuid4().hex[:8]}"
+        paths = [literal_path(self.folder / name) for name in names]
+        if not paths:
+            rows, file = empty_frame(self.spark, schema), F.lit("")
+        else:
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+            file = F.substring_index("_metadata.file_path", "/", -2 if self.partitioned_by else -1)
+        return rows.withColumn(STORED_IN, file) if self.tells_files else rows
+
+    def write_copy(self, rows: DataFrame, path: str) -> Self:
+        """Write rows in this table's layout to a new folder, and return the table there."""
         rows = rows.select(self.schema.names).to(self.schema)
-        if not self.time_column:
-            rows.write.parquet(self.folder / write)
-            return [write]
+        if self.time_column:
+            dated = self._in_files(rows).withColumn(MONTH, month_of(self.time_column))
+            rows = dated.sortWithinPartitions(MONTH, self.time_column)
+        rows.write.parquet(path, partitionBy=self.partitioned_by)
+        return replace(self, path=path, written=set())
+
+    def _in_files(self, rows: DataFrame) -> DataFrame:
+        moment = F.col(self.time_column).cast("timestamp_ntz")
+        if self.by_tank:
+            # The last key only divides a flood of equal readings.
+            return rows.repartitionByRange(day_of(moment), TANK, moment, F.spark_partition_id())
         # Rebalancing splits a crowded hour and joins small ones, and needs no sampling pass.
-        hour = tick_of(F.col(self.time_column).cast("timestamp_ntz"), HOUR_S)
-        (
-            rows.withColumn("_hour", hour)
-            .hint("rebalance", "_hour")
-            .select(*self.schema.names, month_of(self.time_column).alias(MONTH))
-            .sortWithinPartitions(MONTH, self.time_column)
-            .write.partitionBy(MONTH)
-            .parquet(self.folder / write)
-        )
-        return self._month_parts(write)
-
-    def _month_parts(self, write: str) -> list[str]:
-        return [f"{write}/{month}" for month in self.folder.names(write, f"{MONTH}=")]
-
-
-class KeyedTable(Table):
-    """A table with one current row per key.
-
-    An upsert appends only the rows that changed, so its cost does not grow with the table.
-    Reading takes each key's newest row, until :meth:`compact` makes that unnecessary again. The
-    time column, if there is one, has to be part of the key.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        time_column: str | None = None,
-    ):
-        super().__init__(spark, path, f"{schema}, {_REMOVED} boolean", time_column)
-        self.key = list(key)
-
-    def read(self, months: Collection[int] | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` is applied while scanning, so a condition that holds for an
-        old row of a key has to hold for its newer rows too.
-        """
-        parts = self.parts(months)
-        rows = self.read_parts(parts)
-        columns = [name for name in rows.columns if name not in (_WRITE, _REMOVED)]
-        if where is not None:
-            rows = rows.where(where)
-        if len({part.partition("/")[0] for part in parts}) > 1:
-            number = F.substring_index(_WRITE, "-", 1).cast("long")
-            values = [name for name in [*columns, _REMOVED] if name not in self.key]
-            rows = rows.groupBy(*self.key).agg(*(F.max_by(v, number).alias(v) for v in values))
-        return rows.where(F.isnull(_REMOVED)).select(columns)
-
-    def upsert(
-        self, rows: DataFrame, marks: Marks | None = None, remove_if: Column | None = None
-    ) -> None:
-        """Set the rows of some keys, one row each. A row with ``remove_if`` removes its key."""
-        if remove_if is not None:
-            rows = rows.withColumn(_REMOVED, F.when(remove_if, True))
-        self.append(rows, marks)
+        by_hour = rows.withColumn("_hour", tick_of(moment, HOUR_S)).hint("rebalance", "_hour")
+        return by_hour.drop("_hour")
 
-    def revise(self, old: DataFrame, new: DataFrame, marks: Marks | None = None) -> None:
-        """Let ``new`` rows take the place of ``old`` ones, writing only what differs."""
-        values = [name for name in self.schema.names if name not in (*self.key, _REMOVED)]
-        before = old.select(*self.key, F.struct(*values).alias("before"))
-        after = new.select(*self.key, F.struct(*values).alias("after"))
-        changes = (
-            before.join(after, self.key, "full")
-            .where(~F.col("before").eqNullSafe(F.col("after")))
-            .withColumn("values", F.coalesce("after", "before"))
-            .select(*self.key, "values.*", "after")
-        )
-        self.upsert(changes, marks, remove_if=F.isnull("after"))
 
-    def _write(self, rows: DataFrame, number: int) -> list[str]:
-        if _REMOVED not in rows.columns:
-            rows = rows.withColumn(_REMOVED, F.lit(None).cast("boolean"))
-        return super()._write(rows, number)
+def partition_of(name: str) -> int:
+    """The partition value in the path of a folder or file below a table."""
+    return int(name.partition("/")[0].partition("=")[2])
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+def days_of(rows: DataFrame, time_of_row: Column | str) -> list[date]:
+    """The calendar days that some rows fall on."""
+    day = day_of(time_of_row)
+    return [row[0] for row in rows.where(has_four_digit_year(day)).select(day).distinct().collect()]
 
 
-def _month_of_part(part: str) -> int:
-    return int(part.rpartition("=")[2])
+def on_days(rows: DataFrame, time_column: str, days: Collection[date]) -> DataFrame:
+    """The rows of some days, by conditions that let a scan skip months and row groups."""
+    if not days:
+        return rows.limit(0)
+    if MONTH in rows.columns:
+        rows = rows.where(F.col(MONTH).isin(sorted({month_number(day) for day in days})))
+    span = wall_clock(min(days)), wall_clock(datetime.combine(max(days), time.max))
+    listed = day_of(time_column).isin([str(day) for day in days])
+    return rows.where(F.col(time_column).between(*span) & listed)

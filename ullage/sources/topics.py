@@ -1,13 +1,15 @@
 """The sensor topic, on Kafka or in a folder. Both give streams of the same columns."""
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ullage.functions.clock import utc_now, wall_clock
+from ullage.functions.clock import HOUR_S, seconds_between, utc_now, wall_clock
+from ullage.functions.columns import row_count
 from ullage.functions.payloads import encode_payload
 from ullage.schema import TABLE_SCHEMAS, TANK
 from ullage.sources.datasets import empty_frame
@@ -20,8 +22,12 @@ MESSAGE_COLUMNS = ["topic_partition", "msg_offset", "block_id", "appended_at", T
 DEFAULT_TOPIC = "fuel-sensor-events"
 PRODUCER_OPTIONS = {"kafka.acks": "1", "kafka.compression.type": "snappy", "kafka.linger.ms": "5"}
 
+DEFAULT_GROUP = "ullage"
 BLOCK_MESSAGES = 200
 
+_EPOCH = datetime(1970, 1, 1)
+_BLOCK_HOUR_BITS = 21
+
 
 def as_messages(readings: DataFrame, partition: Column, offset: Column) -> DataFrame:
     """Readings as messages keyed by tank, at the given positions."""
@@ -35,18 +41,22 @@ def as_messages(readings: DataFrame, partition: Column, offset: Column) -> DataF
 
 
 class FolderTopic:
-    """A folder that stands in for the topic. Each send is a subfolder that appears in one step."""
+    """A folder that stands in for the topic, with a subfolder for each send.
+
+    Messages without a key belong to ``default_tank``; without that they count as broken.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, default_tank: int | None = None):
         self.spark = spark
+        self.default_tank = default_tank
         self.folder = Folder(spark, path)
 
     def send(self, messages: DataFrame, label: str) -> int:
-        """Publish messages under a label, all or none, and return how many arrived."""
-        draft, name = draft_name(), f"{label}-{uuid.uuid4().hex[:12]}"
-        messages.write.parquet(self.folder / draft)
-        self.folder.publish(draft, f"send-{name}")
-        return self.sent(name).count()
+        """Publish messages under a label and return their number. A failed delivery raises."""
+        draft, counted = draft_name(), Observation()
+        messages.observe(counted, row_count("messages")).write.parquet(self.folder / draft)
+        self.folder.publish(draft, f"send-{label}-{uuid.uuid4().hex[:12]}")
+        return counted.get["messages"]
 
     def sent(self, label: str = "") -> DataFrame:
         """The messages whose label starts with ``label``; by default all of them."""
@@ -60,31 +70,32 @@ class FolderTopic:
         self.folder.create()
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**options)
-        return reader.parquet(literal_path(self.folder.path))
+        messages = reader.parquet(literal_path(self.folder.path))
+        return messages.withColumn(TANK, F.coalesce(TANK, F.lit(self.default_tank)))
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic keyed by tank. Needs Spark's ``spark-sql-kafka`` package on the class path.
 
-    Records without a key belong to ``default_tank``; without that they count as broken.
+    Records without a key belong to ``default_tank``; without that they count as broken. ``group``
+    is the consumer group that brokers see. ``client`` holds any other settings of Kafka's clients,
+    such as ``security.protocol``, and overrides the defaults.
     """
 
     spark: SparkSession
     brokers: str
     name: str = DEFAULT_TOPIC
     default_tank: int | None = None
+    group: str | None = None
+    client: Mapping[str, str] = field(default_factory=dict)
 
     def send(self, messages: DataFrame, label: str) -> int:
         """Publish messages at least once and return their number. A failed delivery raises."""
-        options = {
-            "kafka.bootstrap.servers": self.brokers,
-            "kafka.client.id": label,
-            "topic": self.name,
-            **PRODUCER_OPTIONS,
-        }
-        to_kafka_records(messages).write.format("kafka").options(**options).save()
-        return messages.count()
+        counted = Observation()
+        records = to_kafka_records(messages).observe(counted, row_count("messages"))
+        records.write.format("kafka").options(**self.producer_options(label)).save()
+        return counted.get["messages"]
 
     def sent(self, label: str = "") -> DataFrame:
         """No rows: Kafka cannot be asked what a label sent, so an interrupted send is repeated."""
@@ -93,15 +104,26 @@ class KafkaTopic:
     def stream(self, records_per_task: int = 500_000, tasks_per_batch: int = 10_000) -> DataFrame:
         """The messages from the earliest offset on. A busy partition is read by several tasks."""
         options = {
-            "kafka.bootstrap.servers": self.brokers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
             "maxRecordsPerPartition": records_per_task,
             "maxOffsetsPerTrigger": records_per_task * tasks_per_batch,
+            **self.consumer_options(),
         }
         records = self.spark.readStream.format("kafka").options(**options).load()
         return from_kafka_records(records, self.default_tank)
 
+    def producer_options(self, label: str) -> dict[str, str]:
+        """The options of Spark's Kafka sink."""
+        return {"topic": self.name, "kafka.client.id": label, **PRODUCER_OPTIONS, **self._client()}
+
+    def consumer_options(self) -> dict[str, str]:
+        """The options of Spark's Kafka source."""
+        group = {"kafka.group.id": self.group} if self.group else {}
+        return {"subscribe": self.name, "startingOffsets": "earliest", **group, **self._client()}
+
+    def _client(self) -> dict[str, str]:
+        settings = {"bootstrap.servers": self.brokers, **self.client}
+        return {f"kafka.{name}": value for name, value in settings.items()}
+
 
 Topic = FolderTopic | KafkaTopic
 
@@ -120,13 +142,18 @@ def from_kafka_records(records: DataFrame, default_tank: int | None = None) -> D
     return records.select(
         F.col("partition").cast("long").alias("topic_partition"),
         F.col("offset").alias("msg_offset"),
-        (wall_clock(datetime(1970, 1, 1)) + since_epoch).alias("appended_at"),
+        (wall_clock(_EPOCH) + since_epoch).alias("appended_at"),
         tank.alias(TANK),
         F.col("value").cast("string").alias("payload"),
     ).transform(_with_block)
 
 
 def _with_block(messages: DataFrame) -> DataFrame:
-    """A block is a fixed range of offsets in one partition, so it is the same after a restart."""
-    block = F.xxhash64("topic_partition", F.floor(F.col("msg_offset") / BLOCK_MESSAGES))
+    """A block is what a fixed range of one partition's offsets received within one clock hour.
+
+    So it is the same after a restart. The hour leads its id, which makes ids grow with time.
+    """
+    hour = F.floor(seconds_between(wall_clock(_EPOCH), "appended_at") / HOUR_S)
+    place = F.xxhash64("topic_partition", F.floor(F.col("msg_offset") / BLOCK_MESSAGES))
+    block = F.shiftleft(hour, 64 - _BLOCK_HOUR_BITS) + F.shiftrightunsigned(place, _BLOCK_HOUR_BITS)
     return messages.withColumn("block_id", block).select(MESSAGE_COLUMNS)

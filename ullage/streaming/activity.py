@@ -8,7 +8,8 @@ from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.operators.runs import fuse_spans, gapless_spans
 from ullage.operators.slicing import merged
 from ullage.schema import TANK, TIME, VOLTAGE
-from ullage.sources.tables import KeyedTable, Marks
+from ullage.sources.staging import Change
+from ullage.sources.tables import Table
 from ullage.streaming.base import StreamJob
 
 _HOUR_MERGES = {"readings": F.sum, "min_liters": F.min, "max_liters": F.max, "liters_sum": F.sum}
@@ -30,20 +31,20 @@ class HourlyRollup(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: LevelModel = STANDARD_MODEL):
         super().__init__(spark, folder)
         self.model = model
-        self.table = KeyedTable(
-            spark, self.folder / "hours", _HOUR_SCHEMA, [TANK, "hour_start"], "hour_start"
-        )
+        self.table = Table(spark, self.folder / "hours", _HOUR_SCHEMA, "hour_start")
 
-    def absorb(self, batch: DataFrame, marks: Marks) -> None:
-        key = self.table.key
+    def absorb(self, batch: DataFrame, change: Change) -> None:
+        key = [TANK, "hour_start"]
         single = {**dict.fromkeys(_HOUR_MERGES, self.model.liters()), "readings": F.lit(1)}
         added = (
             batch.withColumns({"hour_start": floor_time(TIME, HOUR_S), **single})
             .groupBy(key)
             .agg(*merged(_HOUR_MERGES))
         )
-        known = self.table.read_days_of(batch, TIME).join(added, key, "semi").select(added.columns)
-        self.table.upsert(added.unionByName(known).groupBy(key).agg(*merged(_HOUR_MERGES)), marks)
+        known = self.table.located().read_days_of(batch, TIME).join(added, key, "semi")
+        hours = added.union(known.select(added.columns)).groupBy(key).agg(*merged(_HOUR_MERGES))
+        change.delete(self.table, known, key)
+        change.append(self.table, hours)
 
     def read(self) -> DataFrame:
         mean = (F.col("liters_sum") / F.col("readings")).alias("mean_liters")
@@ -62,11 +63,9 @@ class ReportingSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_gap_s: int = 900):
         super().__init__(spark, folder)
         self.max_gap_s = max_gap_s
-        self.table = KeyedTable(
-            spark, self.folder / "sessions", _SESSION_SCHEMA, [TANK, "start_time"], "start_time"
-        )
+        self.table = Table(spark, self.folder / "sessions", _SESSION_SCHEMA, "start_time")
 
-    def absorb(self, batch: DataFrame, marks: Marks) -> None:
+    def absorb(self, batch: DataFrame, change: Change) -> None:
         first_day = batch.agg(F.min(day_of(TIME))).first()[0]
         if first_day is None:
             return
@@ -77,14 +76,16 @@ class ReportingSessions(StreamJob):
         reach = plus_seconds(F.min(TIME), -self.max_gap_s)
         recent = F.col("end_time") >= plus_seconds(wall_clock(first_day), -self.max_gap_s)
         known = (
-            self.table.read(where=recent)
+            self.table.located()
+            .read()
+            .where(recent)
             .join(batch.groupBy(TANK).agg(reach.alias("reach")), TANK)
             .where(F.col("end_time") >= F.col("reach"))
-            .select(_SESSION_COLUMNS)
         )
+        spans = added.unionByName(known.select(_SESSION_COLUMNS))
+        change.delete(self.table, known, [TANK, "start_time"])
         # Each side has at most one row per gap's length, so the clock bounds a tank's window.
-        fused = fuse_spans(added.unionByName(known), [TANK], ["start_time", "end_time"], **rule)
-        self.table.revise(known, fused, marks)
+        change.append(self.table, fuse_spans(spans, [TANK], ["start_time", "end_time"], **rule))
 
     def read(self) -> DataFrame:
         return self.table.read().select(_SESSION_COLUMNS)

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ullage.functions.payloads import good_messages
 from ullage.schema import READING
 from ullage.sources.files import Folder
-from ullage.sources.tables import Marks, Table
+from ullage.sources.staging import Change, changing, compact, progress
+from ullage.sources.tables import Table, partition_of
 from ullage.sources.workspace import cached
 
 
@@ -17,11 +18,13 @@ class StreamJob(ABC):
     """A stream that keeps tables below one folder up to date.
 
     Readings arrive days late and all of them count, so no watermark could ever release Spark's
-    own state. These jobs keep what they know in their tables instead, and each micro-batch reads
-    back only the days that it touches.
+    own state. These jobs keep what they know in their tables instead. All that a micro-batch
+    writes is one change of the main ``table``, together with the batch's number, so a batch that
+    is offered again after a stop is recognised.
     """
 
-    output_mode = "append"
+    table: Table
+    compact_every = 100
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -32,10 +35,8 @@ class StreamJob(ABC):
         return good_messages(messages).select(*READING)
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, marks: Marks) -> None:
-        """Apply one micro-batch. After a stop it is offered again with the same ``marks``, which
-        make each table that already has it skip the write.
-        """
+    def absorb(self, batch: DataFrame, change: Change) -> None:
+        """Stage what one micro-batch does to the tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -46,8 +47,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._on_batch)
+            .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", self.folder / "checkpoint")
             .trigger(**trigger)
             .start()
@@ -59,12 +59,19 @@ class StreamJob(ABC):
         return self.read()
 
     def compact(self, months: Collection[int] | None = None) -> None:
-        """Merge the small writes that batches leave in the job's tables. Call it between runs."""
-        for table in vars(self).values():
-            if isinstance(table, Table):
-                table.compact(months if table.time_column else None)
+        """Merge the small files that batches leave. A running stream does so by itself."""
+        tables = [table for table in vars(self).values() if isinstance(table, Table)]
+        compact(self.table, *(table for table in tables if table is not self.table), months=months)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
-            self.absorb(batch, {f"stream {query_id}": batch_id})
+        stream = f"stream {self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        with changing(self.table) as change, cached(batch):
+            if progress(self.table).get(stream) != batch_id:
+                self.absorb(batch, change)
+                change.record(stream, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(self._months_written())
+
+    def _months_written(self) -> set[int]:
+        dated = (t for t in vars(self).values() if isinstance(t, Table) and t.time_column)
+        return {partition_of(name) for table in dated for name in table.written if "/" in name}

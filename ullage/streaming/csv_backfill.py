@@ -10,8 +10,9 @@ from ullage.functions.columns import row_count, stripped
 from ullage.schema import MONTH, READING, TANK, VOLTAGE
 from ullage.session import settings
 from ullage.sources.csv_files import FILE, FILE_NO, read_rows, stream_paths
+from ullage.sources.staging import Change
 from ullage.sources.store import as_stored, open_store
-from ullage.sources.tables import Marks, Table
+from ullage.sources.tables import Table
 from ullage.sources.workbooks import (
     READING_CELLS,
     TimeParser,
@@ -19,7 +20,7 @@ from ullage.sources.workbooks import (
     parse_cells,
     pick_cells,
 )
-from ullage.sources.workspace import cached, materialize
+from ullage.sources.workspace import cached
 from ullage.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
@@ -52,7 +53,7 @@ class CsvBackfill(StreamJob):
         super().__init__(spark, folder)
         self.default_tank = default_tank
         self.parser = parser
-        self.store = store or open_store(spark, self.folder / "store")
+        self.table = store or open_store(spark, self.folder / "store")
         self.files = Table(spark, self.folder / "files", _FILE_SCHEMA)
         self.rejected = Table(spark, self.folder / "rejected", _REJECTED_SCHEMA)
 
@@ -67,20 +68,22 @@ class CsvBackfill(StreamJob):
         return paths
 
     def read(self) -> DataFrame:
-        return self.store.read().select(*READING, MONTH)
+        return self.table.read().select(*READING, MONTH)
 
-    def absorb(self, batch: DataFrame, marks: Marks) -> None:
+    def absorb(self, batch: DataFrame, change: Change) -> None:
         paths = [row.path for row in batch.collect()]
         if not paths:
             return
-        rows = read_rows(self.spark, paths)
-        headers = materialize(self._headers(rows), "headers")
-        with cached(self._parse(pick_cells(rows, headers, FILE_NO, _CELLS))) as parsed:
-            self.rejected.append(parsed.where(F.isnotnull("reason")), marks)
-            self.store.append(as_stored(parsed.where(F.isnull("reason")), "csv"), marks)
-            report = self.files.append(_file_report(headers, parsed), marks)
-        if unusable := report.where(F.col("status") != "loaded").count():
-            log.warning("%d files lack a column; see %s", unusable, self.files.folder.path)
+        with (
+            read_rows(self.spark, paths) as rows,
+            cached(self._headers(rows)) as headers,
+            cached(self._parse(pick_cells(rows, headers, FILE_NO, _CELLS))) as parsed,
+        ):
+            change.append(self.rejected, parsed.where(F.isnotnull("reason")))
+            change.append(self.table, as_stored(parsed.where(F.isnull("reason")), "csv"))
+            report = change.append(self.files, _file_report(headers, parsed))
+            if unusable := report.where(F.col("status") != "loaded").count():
+                log.warning("%d files lack a column; see %s", unusable, self.files.path)
 
     def _headers(self, rows: DataFrame) -> DataFrame:
         has_tank = F.isnotnull("tank_cell") | F.lit(self.default_tank is not None)

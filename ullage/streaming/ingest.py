@@ -1,6 +1,7 @@
 """From the topic into the store."""
 
 import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from ullage.analytics.delivery import MAX_BROKEN_PER_BLOCK
 from ullage.functions.clock import month_of
 from ullage.functions.columns import row_count, sums
 from ullage.functions.payloads import decode_messages, encode_payload
-from ullage.jobs.maintenance import add_missing
+from ullage.jobs.maintenance import missing_from
 from ullage.jobs.quarantine import broken_messages, open_quarantine
 from ullage.operators.joins import attach
 from ullage.schema import MONTH, READING, TANK, TIME
+from ullage.sources.staging import SMALL_FILE_BYTES, Change, changing
 from ullage.sources.store import as_stored, open_store
-from ullage.sources.tables import Marks, Table
+from ullage.sources.tables import Table, partition_of
 from ullage.sources.topics import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from ullage.sources.workspace import cached
 from ullage.streaming.base import StreamJob
@@ -24,7 +26,11 @@ from ullage.streaming.base import StreamJob
 log = logging.getLogger(__name__)
 
 BLOCK = "block_id"
-_TALLY_SCHEMA = f"{BLOCK} bigint, messages bigint, broken bigint, first_month int, last_month int"
+_UP_TO = "up_to_block"
+_TALLY_SCHEMA = (
+    f"{BLOCK} bigint, messages bigint, broken bigint, first_month int, last_month int, "
+    f"{_UP_TO} bigint"
+)
 
 
 class Ingest(StreamJob):
@@ -33,6 +39,9 @@ class Ingest(StreamJob):
     A block with more than ``max_broken`` broken messages fails: none of its readings is stored,
     and other blocks carry on. Blocks are tallied across micro-batches, so one that fails after
     part of it was stored is taken out again. With ``max_broken=None`` no block fails.
+
+    Tallies are partitioned by the highest block id in them. Since ids grow with time, a batch
+    reads those of the last few batches only; older ids cost more reading but count all the same.
     """
 
     def __init__(
@@ -44,21 +53,21 @@ class Ingest(StreamJob):
     ):
         super().__init__(spark, folder)
         self.max_broken = max_broken
-        self.store = store or open_store(spark, self.folder / "store")
+        self.table = store or open_store(spark, self.folder / "store")
         self.quarantine = open_quarantine(spark, self.folder / "quarantine")
-        self._tallies = Table(spark, self.folder / "blocks", _TALLY_SCHEMA)
+        self._tallies = Table(spark, self.folder / "blocks", _TALLY_SCHEMA, partition_column=_UP_TO)
         self._withheld = Table(spark, self.folder / "withheld", MESSAGE_SCHEMA)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Create the store if it is absent, then start or resume."""
-        self.store.create()
+        self.table.folder.create()
         return super().start(*streams, every=every)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode_messages(messages)
 
     def read(self) -> DataFrame:
-        return self.store.read().select(*READING, MONTH)
+        return self.table.read().select(*READING, MONTH)
 
     def failed_blocks(self) -> DataFrame:
         """One row per failed block, with its number of messages and of broken ones."""
@@ -69,24 +78,37 @@ class Ingest(StreamJob):
         broken = attach(self.quarantine.read(), self.failed_blocks(), [BLOCK], "semi")
         return self._withheld.read().unionByName(broken.select(MESSAGE_COLUMNS))
 
-    def absorb(self, batch: DataFrame, marks: Marks) -> None:
-        if self.store.has(marks):
-            return
-        self.quarantine.append(broken_messages(batch), marks)
+    def absorb(self, batch: DataFrame, change: Change) -> None:
+        change.append(self.quarantine, broken_messages(batch))
         good = batch.where(F.isnull("reason"))
         if self.max_broken is None:
-            self.store.append(as_stored(good, "topic"), marks)
+            change.append(self.table, as_stored(good, "topic"))
             return
 
+        lowest, highest = batch.agg(F.min(BLOCK), F.max(BLOCK)).first()
+        if highest is None:
+            return
         tally = batch.groupBy(BLOCK).agg(
             row_count("messages"),
             F.count("reason").alias("broken"),
             F.min(month_of(TIME)).alias("first_month"),
             F.max(month_of(TIME)).alias("last_month"),
         )
-        self._tallies.append(tally, marks)
-        with cached(self._failed_among(self._tallies.read().join(tally, BLOCK, "semi"))) as failed:
-            self._store_without(failed, good, marks)
+        tally = change.append(self._tallies, tally.withColumn(_UP_TO, F.lit(highest)))
+        earlier = self._tallies.read(range(lowest, 2**63)).join(tally, BLOCK, "semi")
+        with cached(self._failed_among(tally.unionByName(earlier))) as failed:
+            self._store_without(failed, good, change)
+
+    def compact(self, months: Collection[int] | None = None) -> None:
+        """Also gather the small partitions of tallies under the highest of their ids."""
+        super().compact(months)
+        with changing(self.table) as change:
+            sizes = self._tallies.files()
+            full = {partition_of(name) for name in sizes if sizes[name] >= SMALL_FILE_BYTES}
+            small = set(self._tallies.partitions()) - full
+            if len(small) > 1:
+                gathered = self._tallies.read(small).withColumn(_UP_TO, F.lit(max(small)))
+                change.overwrite(self._tallies, gathered.hint("rebalance"), small)
 
     def _failed_among(self, tallies: DataFrame) -> DataFrame:
         return (
@@ -99,25 +121,23 @@ class Ingest(StreamJob):
             .where(F.col("broken") > F.lit(self.max_broken))
         )
 
-    def _store_without(self, failed: DataFrame, good: DataFrame, marks: Marks) -> None:
+    def _store_without(self, failed: DataFrame, good: DataFrame, change: Change) -> None:
         """Store the good messages of passing blocks; withhold the others, stored already or not."""
-        count, first, last = failed.agg(
-            F.count("*"), F.min("stored_from"), F.max("stored_to")
+        count, lowest, first, last = failed.agg(
+            F.count("*"), F.min(BLOCK), F.min("stored_from"), F.max("stored_to")
         ).first()
-        by_block = partial(attach, facts=failed.select(BLOCK), keys=[BLOCK], fact_count=count)
-        tainted = []
-        if first is not None:
-            suspects = self.store.read_parts(self.store.parts(range(first, last + 1)))
-            tainted = self.store.parts_holding(by_block(suspects, how="semi"))
-        earlier = self.store.read_parts(tainted).select(self.store.schema.names)
-
         if count:
             log.warning("%d blocks hold too many broken messages and were set aside", count)
-            taken_back = earlier.select(BLOCK, TANK, encode_payload())
-            offered = good.select(MESSAGE_COLUMNS).unionByName(taken_back, allowMissingColumns=True)
-            self._withheld.append(by_block(offered, how="semi"), marks)
-        rows = as_stored(good, "topic").unionByName(earlier)
-        self.store.replace(tainted, by_block(rows, how="anti") if count else rows, marks)
+            by_block = partial(attach, facts=failed.select(BLOCK), keys=[BLOCK], fact_count=count)
+            suspects = self.table.located().read(() if first is None else range(first, last + 1))
+            stale = by_block(suspects.where(F.col(BLOCK) >= lowest), how="semi")
+            taken_back = stale.select(BLOCK, TANK, encode_payload())
+            withheld = by_block(good, how="semi").select(MESSAGE_COLUMNS)
+            withheld = withheld.unionByName(taken_back, allowMissingColumns=True)
+            change.append(self._withheld, withheld)
+            change.delete(self.table, stale, [BLOCK])
+            good = by_block(good, how="anti")
+        change.append(self.table, as_stored(good, "topic"))
 
 
 class DistinctIngest(StreamJob):
@@ -125,10 +145,10 @@ class DistinctIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, store: Table | None = None):
         super().__init__(spark, folder)
-        self.store = store or open_store(spark, self.folder / "store")
+        self.table = store or open_store(spark, self.folder / "store")
 
-    def absorb(self, batch: DataFrame, marks: Marks) -> None:
-        add_missing(self.store, batch, "topic", marks)
+    def absorb(self, batch: DataFrame, change: Change) -> None:
+        change.append(self.table, as_stored(missing_from(self.table, batch), "topic"))
 
     def read(self) -> DataFrame:
-        return self.store.read().select(*READING)
+        return self.table.read().select(*READING)

@@ -16,11 +16,15 @@ from ullage.operators.runs import find_runs
 from ullage.operators.slicing import Slicing, in_slices
 from ullage.operators.smoothing import POINT_TOTALS, levels_from_totals, with_point_totals
 from ullage.schema import DAY, LEVEL, TANK, TIME
-from ullage.sources.tables import KeyedTable, Marks, Table
+from ullage.sources.staging import Change
+from ullage.sources.tables import Table
+from ullage.sources.workspace import cached
 from ullage.streaming.base import StreamJob
 
 REARM_MARGIN_LITERS = 5.0
 
+_POINT = [TANK, TIME]
+_TURN = [*_POINT, LEVEL, "low"]
 _POINT_FIELDS = f"{TANK} bigint, {TIME} timestamp_ntz"
 _CURRENT_SCHEMA = (
     f"{TANK} bigint, {DAY} date, last_time timestamp_ntz, {LEVEL} double, "
@@ -39,7 +43,7 @@ class CurrentLevels(StreamJob):
         self.model = model
         self.table = Table(spark, self.folder / "current", _CURRENT_SCHEMA)
 
-    def absorb(self, batch: DataFrame, marks: Marks) -> None:
+    def absorb(self, batch: DataFrame, change: Change) -> None:
         latest = [F.max_by(name, DAY).alias(name) for name in (DAY, "last_time", *DAY_TOTALS)]
         current = (
             day_totals(batch, self.model)
@@ -50,47 +54,66 @@ class CurrentLevels(StreamJob):
             .groupBy(TANK)
             .agg(*latest)
         )
-        self.table.overwrite(current.withColumn(LEVEL, level_from_weights()), marks)
+        change.overwrite(self.table, current.withColumn(LEVEL, level_from_weights()))
 
     def read(self) -> DataFrame:
         readings = F.col("readings").alias("readings_that_day")
         return self.table.read().select(TANK, "last_time", LEVEL, readings)
 
 
-class LevelCurve(StreamJob):
+class LevelCurve(CurrentLevels):
     """The level at every distinct reading time.
 
-    A batch smooths the tank-days that it touches again, and upserts them from its earliest
-    reading on.
+    Readings that come in order go on from the sums of their tank's current level, without a look
+    at the curve. Only a tank-day that gets a late reading is read, smoothed and written again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: LevelModel = STANDARD_MODEL):
-        super().__init__(spark, folder)
-        self.model = model
+        super().__init__(spark, folder, model)
         schema = f"{_POINT_FIELDS}, readings bigint, liters_sum double, {LEVEL} double"
-        self.curve = KeyedTable(spark, self.folder / "curve", schema, [TANK, TIME], TIME)
-
-    def absorb(self, batch: DataFrame, marks: Marks) -> None:
-        touched = batch.groupBy(TANK, day_of(TIME).alias(DAY)).agg(F.min(TIME).alias("since"))
-        known = self.curve.read_days_of(batch, TIME).withColumn(DAY, day_of(TIME))
-        columns = [TANK, TIME, *POINT_TOTALS]
-        of_touched_days = partial(
-            attach, facts=touched, keys=[TANK, DAY], how="semi", fact_count=touched.count()
-        )
-        added = with_point_totals(batch, self.model.liters()).select(columns)
-        totals = added.unionByName(of_touched_days(known).select(columns))
-        points = levels_from_totals(totals, self.model.time_constant_s)
-        self.curve.upsert(of_touched_days(points, where=F.col(TIME) >= F.col("since")), marks)
+        self.curve = Table(spark, self.folder / "curve", schema, TIME)
+
+    def absorb(self, batch: DataFrame, change: Change) -> None:
+        self._extend_curve(batch, change)
 
     def read(self) -> DataFrame:
-        return self.curve.read().select(TANK, TIME, "readings", LEVEL)
+        return self.curve.read().select(*_POINT, "readings", LEVEL)
+
+    def _extend_curve(self, batch: DataFrame, change: Change) -> DataFrame:
+        """Stage and return the points of each touched tank-day from its earliest new reading on."""
+        super().absorb(batch, change)
+        is_late, is_new = F.col("since") <= F.col("last_time"), F.col(TIME) >= F.col("since")
+        touched = (
+            batch.groupBy(TANK, day_of(TIME).alias(DAY))
+            .agg(F.min(TIME).alias("since"))
+            .join(self.table.read().drop(DAY), TANK, "left")
+        )
+        with cached(touched):
+            with_since = partial(attach, keys=[TANK, DAY], how="inner", fact_count=touched.count())
+            late = touched.where(is_late).select(TANK, DAY, "since")
+            stored = self.curve.located().read_days_of(late, DAY).withColumn(DAY, day_of(TIME))
+            stored = with_since(stored, late)
+            change.delete(self.curve, stored.where(is_new), _POINT)
+
+            # The day so far weighs as much as that many readings at its last time would.
+            growth = self.model.day_weights()["weight"]
+            so_far = (
+                touched.where(~is_late & (day_of("last_time") == F.col(DAY)))
+                .withColumnRenamed("last_time", TIME)
+                .select(*_POINT, F.col("weight") / growth, F.col("weighted_liters") / growth)
+            )
+            added = with_point_totals(batch, self.model.liters()).select(*_POINT, *POINT_TOTALS)
+            totals = added.union(so_far).union(stored.select(added.columns))
+            points = levels_from_totals(totals, self.model.time_constant_s)
+            new = with_since(points, touched.select(TANK, DAY, "since")).where(is_new)
+            return change.append(self.curve, new)
 
 
 class LowFuelAlerts(LevelCurve):
     """One alert when a tank's level falls under its reserve, and no other until it has recovered.
 
-    The ``turns`` table holds every alert and every recovery. A batch replays each of its tanks
-    from the last turn before its earliest reading, and withdraws turns that no longer hold.
+    The ``turns`` table holds every alert and every recovery. A tank goes on from its latest turn.
+    Only after a late reading is it replayed from there, and turns that no longer hold withdrawn.
     """
 
     def __init__(
@@ -99,27 +122,38 @@ class LowFuelAlerts(LevelCurve):
         super().__init__(spark, folder, model)
         self.tanks = tanks
         schema = f"{_POINT_FIELDS}, {LEVEL} double, low boolean"
-        self.turns = KeyedTable(spark, self.folder / "turns", schema, [TANK, TIME], TIME)
-
-    def absorb(self, batch: DataFrame, marks: Marks) -> None:
-        super().absorb(batch, marks)
-        touched = batch.groupBy(TANK).agg(F.min(TIME).alias("since"))
-        count, first_day = touched.agg(F.count("*"), F.min(day_of("since"))).first()
-        if not count:
-            return
-        with_since = partial(attach, facts=touched, keys=[TANK], how="inner", fact_count=count)
-        replayed = F.col(TIME) >= F.col("since")
-
-        known = with_since(self.turns.read())
-        settled = (
-            known.where(~replayed)
-            .groupBy(TANK)
-            .agg(*(F.max_by(name, TIME).alias(name) for name in (TIME, LEVEL, "low")))
+        self.turns = Table(spark, self.folder / "turns", schema, TIME)
+        self._latest = Table(spark, self.folder / "latest-turns", schema)
+
+    def absorb(self, batch: DataFrame, change: Change) -> None:
+        points = self._extend_curve(batch, change).select(*_POINT, LEVEL)
+        latest, since = self._latest.read(), F.col("since")
+        touched = (
+            batch.groupBy(TANK)
+            .agg(F.min(TIME).alias("since"))
+            .join(self.table.read().select(TANK, DAY), TANK, "left")
+            .join(latest.select(_POINT), TANK, "left")
         )
-        levels = with_since(self.curve.read_range(first_day, datetime.max)).where(replayed)
-        series = settled.unionByName(levels.select(TANK, TIME, LEVEL), allowMissingColumns=True)
-        old = settled.unionByName(known.where(replayed).select(settled.columns))
-        self.turns.revise(old, in_slices(series, self._turns_of), marks)
+        count, rewinds, first_late_day = touched.agg(
+            F.count("*"),
+            F.bool_or(since <= F.col(TIME)),
+            F.min(F.when(day_of(since) < F.col(DAY), day_of(since))),
+        ).first()
+        by_tank = partial(attach, facts=touched.select(TANK, since), keys=[TANK], fact_count=count)
+        replayed = partial(by_tank, how="semi", where=F.col(TIME) >= since)
+
+        if first_late_day:
+            later = replayed(self.curve.read_range(first_late_day, datetime.max))
+            points = points.union(later.join(points, _POINT, "anti").select(points.columns))
+        known = self.turns.located().read() if rewinds else latest
+        settled = _last_turns(by_tank(known, how="semi", where=F.col(TIME) < since))
+        if rewinds:
+            change.delete(self.turns, replayed(known), _POINT)
+
+        series = settled.unionByName(points, allowMissingColumns=True)
+        with cached(in_slices(series, self._turns_of).select(_TURN)) as turns:
+            change.append(self.turns, replayed(turns))
+            change.overwrite(self._latest, by_tank(latest, how="anti").union(_last_turns(turns)))
 
     def read(self) -> DataFrame:
         return self.turns.read().where("low").select(TANK, F.col(TIME).alias("alert_time"), LEVEL)
@@ -135,3 +169,7 @@ class LowFuelAlerts(LevelCurve):
         )
         runs = find_runs(decisive, slicing, labels=["low"], merges={"first": F.min})
         return runs.select(TANK, "first.*", "low")
+
+
+def _last_turns(turns: DataFrame) -> DataFrame:
+    return turns.groupBy(TANK).agg(*(F.max_by(name, TIME).alias(name) for name in _TURN[1:]))

@@ -1,25 +1,27 @@
 """Live checks on the topic itself: how much of it is broken and how much is late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ullage.functions.clock import seconds_between
-from ullage.functions.columns import row_count
+from ullage.functions.columns import row_count, sums
 from ullage.functions.payloads import decode_messages, good_messages
+from ullage.operators.joins import attach
 from ullage.operators.slicing import max_group_rows
 from ullage.schema import MONTH, TANK, TIME
-from ullage.session import settings
-from ullage.sources.tables import KeyedTable, Marks, Table
+from ullage.sources.staging import Change
+from ullage.sources.tables import Table
 from ullage.streaming.base import StreamJob
 
-_RATE_STATE_STORES = 8
+_RATE_KEY = ["topic_partition", "window_start"]
 _RATE_SCHEMA = (
     "topic_partition bigint, window_start timestamp_ntz, "
     "messages bigint, broken bigint, broken_share double"
 )
 _LANE = ["topic_partition", TANK]
-_FRONT_SCHEMA = f"topic_partition bigint, {TANK} bigint, last_offset bigint, newest timestamp_ntz"
+_SEEN_SCHEMA = f"topic_partition bigint, {TANK} bigint, msg_offset bigint, {TIME} timestamp_ntz"
 _LATE_SCHEMA = (
     f"topic_partition bigint, msg_offset bigint, {TANK} bigint, {TIME} timestamp_ntz, "
     "newest_seen timestamp_ntz, behind_s double"
@@ -27,37 +29,28 @@ _LATE_SCHEMA = (
 
 
 class BrokenRate(StreamJob):
-    """The share of broken messages per partition, in hour-long windows that start every quarter.
-
-    Spark holds the counts as streaming state: 96 small rows per partition and day.
-    """
-
-    output_mode = "update"
+    """The share of broken messages per partition, in hour windows that start every quarter."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        key = ["topic_partition", "window_start"]
-        self.table = KeyedTable(spark, self.folder / "rates", _RATE_SCHEMA, key, "window_start")
-
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with few state stores: each costs a file per batch, however little it holds."""
-        with settings(self.spark, {"spark.sql.shuffle.partitions": _RATE_STATE_STORES}):
-            return super().start(*streams, every=every)
+        self.table = Table(spark, self.folder / "rates", _RATE_SCHEMA, "window_start")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return (
-            decode_messages(messages)
-            .groupBy("topic_partition", F.window("appended_at", "1 hour", "15 minutes"))
+        return decode_messages(messages).select("topic_partition", "appended_at", "reason")
+
+    def absorb(self, batch: DataFrame, change: Change) -> None:
+        added = (
+            batch.groupBy("topic_partition", F.window("appended_at", "1 hour", "15 minutes"))
             .agg(row_count("messages"), F.count("reason").alias("broken"))
             .withColumn("window_start", F.col("window.start"))
-            .withColumn("broken_share", F.col("broken") / F.col("messages"))
+            .select(*_RATE_KEY, "messages", "broken")
         )
-
-    def absorb(self, batch: DataFrame, marks: Marks) -> None:
-        if self.table.has(marks):
-            # The streaming state advances only when the batch is computed, even a repeated one.
-            batch.count()
-        self.table.upsert(batch, marks)
+        known = self.table.located().read_days_of(added, "window_start")
+        known = known.join(added, _RATE_KEY, "semi")
+        both = added.union(known.select(added.columns))
+        rates = both.groupBy(_RATE_KEY).agg(*sums("messages", "broken"))
+        change.delete(self.table, known, _RATE_KEY)
+        change.append(self.table, rates.withColumn("broken_share", F.expr("broken / messages")))
 
     def read(self) -> DataFrame:
         return self.table.read().drop(MONTH)
@@ -67,51 +60,62 @@ class LateMessages(StreamJob):
     """Messages whose reading is more than ``tolerance_s`` older than one that came before them
     from the same tank in the same partition.
 
-    Batches have to deliver each partition in the order of its offsets, as a topic does. The job
-    fails if one steps back, rather than go on with wrong findings.
+    Such a *lane* normally goes on from its front: its highest offset and its newest reading so far.
+    If a batch brings lower offsets than that, the lane is judged again from the lowest of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance_s: int = 600):
         super().__init__(spark, folder)
         self.tolerance_s = tolerance_s
-        self.late = Table(spark, self.folder / "late", _LATE_SCHEMA, TIME)
-        self._fronts = Table(spark, self.folder / "fronts", _FRONT_SCHEMA)
+        self.table = Table(spark, self.folder / "late", _LATE_SCHEMA, TIME)
+        self._seen = Table(spark, self.folder / "seen", _SEEN_SCHEMA)
+        self._fronts = Table(spark, self.folder / "fronts", _SEEN_SCHEMA)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return good_messages(messages).select(*_LANE, "msg_offset", TIME)
 
-    def absorb(self, batch: DataFrame, marks: Marks) -> None:
+    def absorb(self, batch: DataFrame, change: Change) -> None:
+        messages, fronts = batch, self._fronts.read()
+        change.append(self._seen, batch)
+        change.overwrite(self._fronts, _fronts_of(fronts.union(batch)))
+
+        is_affected = F.col("msg_offset") >= F.col("first_offset")
+        starts = batch.groupBy(_LANE).agg(F.min("msg_offset").alias("first_offset"))
+        rewound = starts.join(fronts, _LANE).where(is_affected).select(starts.columns)
+        if count := rewound.count():
+            by_lane = partial(attach, facts=rewound, keys=_LANE, how="semi", fact_count=count)
+            seen = self._seen.read()
+            messages = batch.union(by_lane(seen, where=is_affected))
+            settled = _fronts_of(by_lane(seen, where=~is_affected))
+            fronts = by_lane(fronts, how="anti").union(settled)
+            stale = by_lane(self.table.located().read(), where=is_affected)
+            change.delete(self.table, stale, ["topic_partition", "msg_offset"])
+        change.append(self.table, self._late_among(messages, fronts))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(MONTH)
+
+    def _late_among(self, messages: DataFrame, fronts: DataFrame) -> DataFrame:
         # Offsets are unique in a partition, so a fixed range of them bounds each window.
         leg = F.floor(F.col("msg_offset") / max_group_rows(self.spark))
-        messages = batch.withColumn("leg", leg)
-        legs = (
-            messages.groupBy(*_LANE, "leg")
-            .agg(
-                F.min("msg_offset").alias("first_offset"),
-                F.max("msg_offset").alias("last_offset"),
-                F.max(TIME).alias("newest"),
-            )
-            .unionByName(self._fronts.read(), allowMissingColumns=True)
-        )
-
-        # What earlier batches left has no leg, and so sorts first.
+        messages = messages.withColumn("leg", leg)
         before = (Window.unboundedPreceding, -1)
+        # A front has no leg, and so sorts first.
         earlier_legs = Window.partitionBy(_LANE).orderBy("leg").rowsBetween(*before)
-        steps_back = F.col("first_offset") <= F.max("last_offset").over(earlier_legs)
-        carried = F.when(
-            steps_back, F.raise_error("a partition's messages arrived out of offset order")
-        ).otherwise(F.max("newest").over(earlier_legs))
         in_leg = Window.partitionBy(*_LANE, "leg").orderBy("msg_offset").rowsBetween(*before)
-        late = (
-            messages.join(legs.select(*_LANE, "leg", carried.alias("carried")), [*_LANE, "leg"])
+        legs = (
+            messages.groupBy(*_LANE, "leg")
+            .agg(F.max(TIME).alias(TIME))
+            .unionByName(fronts, allowMissingColumns=True)
+            .select(*_LANE, "leg", F.max(TIME).over(earlier_legs).alias("carried"))
+        )
+        return (
+            messages.join(legs, [*_LANE, "leg"])
             .withColumn("newest_seen", F.greatest("carried", F.max(TIME).over(in_leg)))
             .withColumn("behind_s", seconds_between(TIME, "newest_seen"))
             .where(F.col("behind_s") > self.tolerance_s)
         )
-        self.late.append(late, marks)
 
-        fronts = legs.groupBy(_LANE).agg(*(F.max(c).alias(c) for c in ("last_offset", "newest")))
-        self._fronts.overwrite(fronts, marks)
 
-    def read(self) -> DataFrame:
-        return self.late.read().drop(MONTH)
+def _fronts_of(messages: DataFrame) -> DataFrame:
+    return messages.groupBy(_LANE).agg(*(F.max(name).alias(name) for name in ("msg_offset", TIME)))

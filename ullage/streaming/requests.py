@@ -10,7 +10,8 @@ from ullage.operators.asof import TARGET
 from ullage.operators.joins import attach
 from ullage.operators.serving import first_serving
 from ullage.schema import READING_FIELDS, TANK, TIME
-from ullage.sources.tables import KeyedTable, Marks, Table
+from ullage.sources.staging import Change
+from ullage.sources.tables import Table
 from ullage.sources.workspace import cached
 from ullage.streaming.base import StreamJob
 
@@ -41,24 +42,22 @@ class WaitingRequests(StreamJob):
         super().__init__(spark, folder)
         self.wait_s = wait_s
         self.model = model
-        self.answers = KeyedTable(
-            spark, self.folder / "answers", _ANSWER_SCHEMA, _REQUEST[:2], "requested_at"
-        )
+        self.table = Table(spark, self.folder / "answers", _ANSWER_SCHEMA, "requested_at")
         self._arrivals = Table(spark, self.folder / "arrivals", _ARRIVAL_SCHEMA, "appended_at")
 
     def prepare(self, messages: DataFrame, requests: DataFrame) -> DataFrame:
         asked = requests.withColumn(TARGET, floor_time("target_date_time")).select(_REQUEST)
         return good_messages(messages).unionByName(asked, allowMissingColumns=True)
 
-    def absorb(self, batch: DataFrame, marks: Marks) -> None:
+    def absorb(self, batch: DataFrame, change: Change) -> None:
         messages = batch.where(F.isnull("request_id"))
-        self._arrivals.append(messages, marks)
+        arrived = change.append(self._arrivals, messages)
 
         reach = messages.groupBy(TANK).agg(
             plus_seconds(F.min("appended_at"), -self.wait_s).alias("earliest"),
             F.max("appended_at").alias("latest"),
         )
-        recent = _read_near(self.answers, messages, "appended_at", -self.wait_s)
+        recent = _read_near(self.table, messages, "appended_at", -self.wait_s)
         overlaps = F.col("requested_at").between(F.col("earliest"), F.col("latest"))
         reopened = attach(recent, reach, [TANK], "semi", where=overlaps)
         new = batch.where(F.isnotnull("request_id"))
@@ -66,11 +65,12 @@ class WaitingRequests(StreamJob):
 
         with cached(asked.distinct()) as waiting:
             offered = _read_near(self._arrivals, waiting, "requested_at", self.wait_s)
-            served = first_serving(waiting, offered, self.wait_s)
-            self.answers.upsert(served.withColumn("liters", self.model.liters()), marks)
+            served = first_serving(waiting, offered.unionByName(arrived), self.wait_s)
+            answers = served.withColumn("liters", self.model.liters())
+            change.upsert(self.table, answers, ["request_id"])
 
     def read(self) -> DataFrame:
-        return self.answers.read().select("request_id", "served_at", TIME, "liters")
+        return self.table.read().select("request_id", "served_at", TIME, "liters")
 
 
 def _read_near(table: Table, rows: DataFrame, time: str, shift_s: int) -> DataFrame:
