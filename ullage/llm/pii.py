@@ -80,7 +80,7 @@ def fit_pii_detector(
 ) -> PiiDetector:
     """Learn from rows of ``text`` and ``spans``, an array of true ``kind``, ``start`` and ``end``.
 
-    A candidate is right if it has a true span's kind and shares four fifths of their joint extent.
+    A candidate is right if it has a true span's kind and shares nine tenths of their joint extent.
     Two thirds of the texts grow the trees. The others calibrate them, and set each kind's
     threshold so that the spans it adds reach ``precision``. Candidates with equal features are
     merged, and the ``max_patterns`` most frequent make the sample. Without examples of a kind, only
@@ -90,7 +90,7 @@ def fit_pii_detector(
     def agrees(truth: Column) -> Column:
         shared = F.least("end", truth["end"]) - F.greatest("start", truth["start"])
         joint = F.greatest("end", truth["end"]) - F.least("start", truth["start"])
-        return (truth["kind"] == _name_of(F.col("kind"))) & (5 * shared >= 4 * joint)
+        return (truth["kind"] == _name_of(F.col("kind"))) & (10 * shared >= 9 * joint)
 
     patterns = (
         examples.select(valid_text(), "spans")

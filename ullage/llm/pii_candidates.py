@@ -61,7 +61,7 @@ def luhn_sum(value: Column) -> Column:
         weighted = digit.cast("int") * (1 + place % 2)
         return weighted - F.when(weighted > 9, 9).otherwise(0)
 
-    terms = F.transform(F.split(F.reverse(_digits(value)), ""), term)
+    terms = F.transform(F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), 0), term)
     return F.aggregate(terms, F.lit(0), lambda total, each: total + each)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ullage.llm.columns import TEXT, constant, valid_text
 from ullage.llm.pii_candidates import luhn_sum
 
-# What each placeholder in a shape stands for. A final "!" is the check digit of a card number.
+# What each placeholder in a shape stands for. A final "!" is the check digit of a card number,
+# and what follows a ">" comes after the value without being part of it.
 ALPHABETS = {
     "#": string.digits,
     "%": "23456789",
@@ -41,7 +42,9 @@ PLANTS = (
     ("ip", "1##[.]##[.]#[.]1##|%#.1##.##[.]##", "|IP: "),
     (None, "##:##:##|#:##:##|#:#:#|???::~~~|%#.#.%###.###|9##.##.#.7##", "|build "),
     ("card", _CARD_NUMBERS, "|card |Visa: |12 "),
+    ("card", "4### #### #### ###!> ## ##|5##############!> ##/## ###", "|card |Visa: "),
     (None, "%### #### #### ####|%###############|978-#-###-#####-#", "|tracking |ISBN "),
+    (None, "|".join(["%#" * 11, "%#" * 40, "%### " * 6 + "#", "%# " * 12 + "#"]), "|or "),
     ("phone", _PHONES, "|or |call |Tel: |téléphone "),
     ("phone", _BARE_NUMBERS, "phone |Telefon: |call me on |móvil "),
     (None, _BARE_NUMBERS, "|or |order |serial no. "),
@@ -60,7 +63,7 @@ PLANTS = (
 )
 
 
-def planted_examples(docs: DataFrame, count: int = 12_000) -> DataFrame:
+def planted_examples(docs: DataFrame, count: int = 12_000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and the ``spans`` of personal data in it, by kind, start and end.
 
     The prose around a value is the opening of a document with nothing but its letters, so that it
@@ -68,12 +71,12 @@ def planted_examples(docs: DataFrame, count: int = 12_000) -> DataFrame:
     """
     templates = constant(
         [
-            {"kind": kind, "shape": shape, "lead_in": lead_in}
+            {"kind": kind, "shape": shape, "lead_in": lead_in, "trail": trail}
             for kind, shapes, lead_ins in PLANTS
-            for shape in shapes.split("|")
+            for shape, _, trail in (each.partition(">") for each in shapes.split("|"))
             for lead_in in lead_ins.split("|")
         ],
-        "struct<kind string, shape string, lead_in string>",
+        "struct<kind string, shape string, lead_in string, trail string>",
     )
     opening = F.regexp_replace(F.left(valid_text(), F.lit(48)), r"\P{L}+", " ")
     prose = (
@@ -86,7 +89,8 @@ def planted_examples(docs: DataFrame, count: int = 12_000) -> DataFrame:
         .join(prose, "id", "left")
         .withColumn("template", templates[F.col("id") % F.size(templates)])
         .select("id", F.ifnull("prose", F.lit("")).alias("prose"), "template.*")
-        .select("kind", "prose", "lead_in", _filled(F.col("shape"), F.col("id")).alias("value"))
+        .withColumn("value", _filled("shape", seed))
+        .withColumn("trail", _filled("trail", seed))
         .withColumn("value", _with_check_digit(F.col("value")))
     )
     before = F.concat_ws(" ", "prose", "lead_in")
@@ -94,19 +98,20 @@ def planted_examples(docs: DataFrame, count: int = 12_000) -> DataFrame:
         "kind", F.length(before).alias("start"), (F.length(before) + F.length("value")).alias("end")
     )
     return filled.select(
-        F.concat(before, "value", F.lit(" "), "prose").alias(TEXT),
+        F.concat(before, "value", "trail", F.lit(" "), "prose").alias(TEXT),
         F.when(F.isnotnull("kind"), F.array(span)).otherwise(F.array()).alias("spans"),
     )
 
 
-def _filled(shape: Column, seed: Column) -> Column:
+def _filled(shape: str, seed: int) -> Column:
     alphabets = F.create_map(*(F.lit(text) for pair in ALPHABETS.items() for text in pair))
 
     def fill(symbol: Column, place: Column) -> Column:
         alphabet = F.coalesce(alphabets[symbol], symbol)
-        return F.substring(alphabet, F.pmod(F.hash(seed, place), F.length(alphabet)) + 1, 1)
+        choice = F.hash(F.lit(seed), "id", shape, place)
+        return F.substring(alphabet, F.pmod(choice, F.length(alphabet)) + 1, 1)
 
-    return F.array_join(F.transform(F.split(shape, ""), fill), "")
+    return F.array_join(F.transform(F.regexp_extract_all(shape, F.lit("."), 0), fill), "")
 
 
 def _with_check_digit(value: Column) -> Column:
