@@ -1,7 +1,7 @@
 """Count hashed features over a whole corpus, into tables of a fixed size."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from ullage.llm.columns import TEXT, valid_text
 from ullage.llm.lots import entries
 from ullage.llm.texts import Ragged, slices
 
-Featurizer = Callable[[pa.Array], Sequence[Ragged]]
+Featurizer = Callable[[pa.Array], Iterable[Ragged]]
 
 _STRIPES = 16
 _STRIPE_SCHEMA = "label int, stripe int, counts array<bigint>"

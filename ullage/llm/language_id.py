@@ -1,6 +1,6 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -81,7 +81,7 @@ def fit_language_identifier(
     return LanguageIdentifier(tuple(languages), log_priors, log_probabilities, tuple(orders), bits)
 
 
-def language_features(texts: pa.Array, orders: Sequence[int], bits: int) -> list[Ragged]:
+def language_features(texts: pa.Array, orders: Sequence[int], bits: int) -> Iterator[Ragged]:
     """The hashed n-grams of each order in the lower-case letters and word breaks of each text."""
     return _character_ngrams(_letters(texts), orders, bits)
 
@@ -90,8 +90,8 @@ def _letters(texts: pa.Array) -> Ragged:
     return padded_words(folded(texts, str.isalpha))
 
 
-def _character_ngrams(letters: Ragged, orders: Sequence[int], bits: int) -> list[Ragged]:
-    return [to_buckets(ngrams(letters, order), bits) for order in orders]
+def _character_ngrams(letters: Ragged, orders: Sequence[int], bits: int) -> Iterator[Ragged]:
+    return (to_buckets(ngrams(letters, order), bits) for order in orders)
 
 
 def _sparse_product(features: Ragged, matrix: np.ndarray) -> np.ndarray:

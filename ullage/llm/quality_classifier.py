@@ -5,7 +5,7 @@ softmax layer turns that mean into probabilities (Joulin et al., "Bag of Tricks
 Classification", 2017). Vectors and layer are learned together by stochastic gradient descent.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,11 +40,13 @@ class Subwords:
     bits: int = 18
     character_orders: tuple[int, ...] = (3, 4, 5)
 
-    def of(self, texts: pa.Array) -> list[Ragged]:
-        """The features of each text, kind by kind."""
+    def of(self, texts: pa.Array) -> Iterator[Ragged]:
+        """The features of each text, one kind at a time."""
         hashed, characters = words(utf8(texts)).hashes(), padded_words(code_points(texts))
-        pieces = [ngrams(characters, order) for order in self.character_orders]
-        return [to_buckets(kind, self.bits) for kind in (hashed, word_pairs(hashed), *pieces)]
+        yield to_buckets(hashed, self.bits)
+        yield to_buckets(word_pairs(hashed), self.bits)
+        for order in self.character_orders:
+            yield to_buckets(ngrams(characters, order), self.bits)
 
 
 @dataclass(frozen=True)
@@ -82,9 +84,11 @@ class QualityClassifier:
         subwords, offset = self.subwords, float(self.bias[1] - self.bias[0])
 
         def classify(texts: pa.Array) -> dict:
-            kinds = subwords.of(texts)
-            total = sum(kind.sums(table.value.take(kind.values), float) for kind in kinds)
-            margin = offset + total / np.maximum(sum(kind.lengths() for kind in kinds), 1)
+            total = count = 0
+            for kind in subwords.of(texts):
+                total += kind.sums(table.value.take(kind.values), float)
+                count += kind.lengths()
+            margin = offset + total / np.maximum(count, 1)
             score = 0.5 + 0.5 * np.tanh(margin / 2)
             return {"score": score, "predicted": score >= 0.5}
 
@@ -125,7 +129,7 @@ def sample_examples(labelled: DataFrame, training: Training) -> DataFrame:
 
 def _bags(texts: pa.Array, subwords: Subwords) -> list[Bag]:
     """For each text, its distinct features and the share of the text that each makes up."""
-    kinds, bags = subwords.of(texts), []
+    kinds, bags = list(subwords.of(texts)), []
     for row in range(len(texts)):
         features = np.concatenate([kind[row] for kind in kinds]).astype(np.int32)
         distinct, counts = np.unique(features, return_counts=True)
