@@ -10,9 +10,9 @@ into the index. So a lost executor can leave an unused file behind, but no doubl
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain, islice
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -41,7 +41,7 @@ MAX_GAP_BYTES = 2**16
 MAX_READ_BYTES = 2**22
 
 _TASK_BYTES = 2**27
-_ROWS_AT_ONCE = 256
+_BATCH_ROWS = 4096
 _DIGEST_KEYS = ["digest_high", "digest_low"]
 
 
@@ -81,9 +81,7 @@ class WarcArchive:
         fields = _arrow_schema(INDEX_SCHEMA)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            entries = _write_records(_rows(batches), folder, date, max_file_bytes)
-            while some := list(islice(entries, 16 * _ROWS_AT_ONCE)):
-                yield pa.RecordBatch.from_pylist(some, fields)
+            return _batches(_write_records(_rows(batches), folder, date, max_file_bytes), fields)
 
         with scratch(self.spark, "warc") as work:
             responses, counted = work.measured(repeated, "responses")
@@ -101,14 +99,7 @@ class WarcArchive:
 
         Everything but the ``url`` comes from the archive's bytes. A revisit's ``payload`` is null.
         """
-        folder, fields = self._records.uri(), _arrow_schema(RECORD_SCHEMA)
-
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for found in _read_records(batches, folder):
-                rows = [{"url": entry["url"], **record._asdict()} for entry, record in found]
-                yield pa.RecordBatch.from_pylist(rows, fields)
-
-        return self._in_file_order(entries).mapInArrow(fetch, RECORD_SCHEMA)
+        return self._fetch(entries).drop("wanted_id")
 
     def read_pages(self, entries: DataFrame) -> DataFrame:
         """``(page_id, url, html)`` for some index entries. A revisit gets its response's html."""
@@ -116,30 +107,24 @@ class WarcArchive:
         responses = self.index().where(F.col("record_type") == RESPONSE)
         places = responses.groupBy("payload_digest").agg(place).select("payload_digest", "place.*")
         wanted = entries.select("page_id", "url", "payload_digest")
-        schema = "page_id bigint, url string, html binary"
-        folder, fields = self._records.uri(), _arrow_schema(schema)
+        found = self._fetch(salted_join(wanted, places, ["payload_digest"], "inner"))
+        return found.selectExpr("wanted_id AS page_id", "url", "string(payload) AS html")
 
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for found in _read_records(batches, folder):
-                rows = [{**entry, "html": record.payload} for entry, record in found]
-                yield pa.RecordBatch.from_pylist(rows, fields)
-
-        located = salted_join(wanted, places, ["payload_digest"], "inner")
-        pages = self._in_file_order(located).mapInArrow(fetch, schema)
-        return pages.withColumn("html", F.col("html").cast("string"))
-
-    def _in_file_order(self, entries: DataFrame) -> DataFrame:
-        """Deal out runs of neighbouring entries, by the bytes that they point to, not their own."""
+    def _fetch(self, entries: DataFrame) -> DataFrame:
+        """Tasks get runs of neighbouring entries, by the bytes that those point to."""
+        schema = f"{RECORD_SCHEMA}, wanted_id bigint"
+        folder, fields = self._records.uri(), _arrow_schema(schema)
         (total,) = entries.agg(F.zeroifnull(F.sum("length"))).first()
         tasks = max(math.ceil(total / _TASK_BYTES), self.spark.sparkContext.defaultParallelism)
         return (
             entries.select("file", "offset", "length", "page_id", "url")
             .repartitionByRange(tasks, "file", "offset", "page_id")
             .sortWithinPartitions("file", "offset")
+            .mapInArrow(lambda found: _batches(_read_records(_rows(found), folder), fields), schema)
         )
 
 
-def coalesce_ranges(entries: Sequence[dict]) -> Iterator[list[dict]]:
+def coalesce_ranges(entries: Iterable[dict]) -> Iterator[list[dict]]:
     """Cut entries sorted by file and offset into the groups that are worth one read each."""
     group = []
     for entry in entries:
@@ -147,6 +132,7 @@ def coalesce_ranges(entries: Sequence[dict]) -> Iterator[list[dict]]:
             entry["file"] != group[0]["file"]
             or entry["offset"] - _end(group[-1]) > MAX_GAP_BYTES
             or _end(entry) - group[0]["offset"] > MAX_READ_BYTES
+            or len(group) == _BATCH_ROWS
         ):
             yield group
             group = []
@@ -171,17 +157,16 @@ def _write_records(pages: Iterator[dict], folder: str, date: str, max_bytes: int
                     break
 
 
-def _read_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[list[tuple]]:
-    """Yield short lists of sorted entries, each entry with its record."""
+def _read_records(entries: Iterator[dict], folder: str) -> Iterator[dict]:
+    """Yield the record of each of some sorted entries."""
     system, path = _open_folder(folder)
-    for group in chain.from_iterable(coalesce_ranges(batch.to_pylist()) for batch in batches):
+    for group in coalesce_ranges(entries):
         start = group[0]["offset"]
         with system.open_input_file(f"{path}/{group[0]['file']}") as source:
             fetched = memoryview(source.read_at(_end(group[-1]) - start, start))
-        members = (fetched[entry["offset"] - start : _end(entry) - start] for entry in group)
-        found = zip(group, map(decode_record, members))
-        while some := list(islice(found, _ROWS_AT_ONCE)):
-            yield some
+        for entry in group:
+            record = decode_record(fetched[entry["offset"] - start : _end(entry) - start])
+            yield record._asdict() | {"url": entry["url"], "wanted_id": entry["page_id"]}
 
 
 def _as_record(page: dict) -> Record:
@@ -192,9 +177,19 @@ def _as_record(page: dict) -> Record:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+def _batches(rows: Iterator[dict], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Batches that are bounded in rows and in the bytes of their payloads."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row["payload"] or b"")
+        if size >= MAX_READ_BYTES or len(held) == _BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(held, fields)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, fields)
 
 
 def _end(entry: dict) -> int:
