@@ -1,5 +1,7 @@
 """Each operator applied, with its production settings, to a whole table of a data folder."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+grouped AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000
+                   THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM grouped
+"""
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, for forty shards of nearly equal bytes."""
     docs = load(spark, data_dir, "documents")
@@ -69,6 +84,40 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(load(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
+    ) AS shingle
+    FROM split WHERE len(words) > 0
+),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+),
+links AS MATERIALIZED (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    ) JOIN sizes x ON x.doc_id = one JOIN sizes y ON y.doc_id = other
+    WHERE 100 * shared >= 80 * (x.n_shingles + y.n_shingles - shared)
+),
+reached AS (
+    SELECT doc_id, doc_id AS one FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+)
+SELECT doc_id, n_shingles, min(one) AS component_id
+FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and where each document overlaps an item of the benchmark."""
     docs, benchmark = (load(spark, data_dir, name) for name in ("documents", "benchmark"))
