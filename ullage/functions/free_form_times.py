@@ -26,6 +26,7 @@ _CLOCK = (
     r"(?: ?(?:z|gmt|([+-])([01]?\d)(?::?([0-5]\d))?)\b)?"
 )
 _HOUR, _MINUTE, _SECOND, _FRACTION, _HALF_DAY, _SIGN, _OFFSET_HOURS, _OFFSET_MINUTES = range(1, 9)
+_BARE_NUMBER = r"\A\d+[.,]\d+\z"
 _WEEKDAY = rf"\b({_any_of(_WEEKDAYS)})\b"
 
 # Each order of a date's words, and how to rearrange it as year, month and day. The first that
@@ -88,6 +89,7 @@ def _parse(text: Column, today: date | None) -> Column:
         weekday = _position(_WEEKDAYS, F.regexp_extract(text, _WEEKDAY, 1))
         fits = (
             ((weekday == 0) | (weekday == F.weekday(local) + 1))
+            & ~text.rlike(_BARE_NUMBER)
             & (F.regexp_count(text, F.lit(_CLOCK)) <= 1)
             & (60 * number(_OFFSET_HOURS) + number(_OFFSET_MINUTES) <= _MAX_OFFSET_MINUTES)
         )
