@@ -60,7 +60,7 @@ def test_a_second_run_sends_only_what_failed_or_is_new(spark, backfill):
 def test_a_failed_send_marks_nothing_and_a_stop_after_sending_doubles_nothing(spark, backfill):
     rows = frame(spark, "workbook_rows", USABLE)
     with (
-        patch.object(backfill.topic.folder, "publish", side_effect=OSError),
+        patch.object(backfill.topic.folder, "move", side_effect=OSError),
         pytest.raises(SendError) as failure,
     ):
         backfill.run(rows)

@@ -56,7 +56,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Write a small new file so that it appears whole or not at all."""
-        draft = draft_name()
+        draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
@@ -94,11 +94,6 @@ class Folder:
         return self._hadoop_path(self / name)
 
 
-def draft_name() -> str:
-    """An unused name that Spark's readers skip because it starts with an underscore."""
-    return f"_draft-{uuid.uuid4().hex}"
-
-
 def literal_path(path: str) -> str:
     """A path escaped so that Spark's readers do not take any part of it for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -13,7 +13,7 @@ from ullage.functions.columns import row_count
 from ullage.functions.payloads import encode_payload
 from ullage.schema import TABLE_SCHEMAS, TANK
 from ullage.sources.datasets import empty_frame
-from ullage.sources.files import Folder, draft_name, literal_path
+from ullage.sources.files import Folder, literal_path
 
 MESSAGE_SCHEMA = TABLE_SCHEMAS["sensor_messages"]
 MESSAGE_COLUMNS = ["topic_partition", "msg_offset", "block_id", "appended_at", TANK, "payload"]
@@ -53,10 +53,12 @@ class FolderTopic:
 
     def send(self, messages: DataFrame, label: str) -> int:
         """Publish messages under a label and return their number. A failed delivery raises."""
-        draft, counted = draft_name(), Observation()
-        messages.observe(counted, row_count("messages")).write.parquet(self.folder / draft)
-        self.folder.publish(draft, f"send-{label}-{uuid.uuid4().hex[:12]}")
-        return counted.get["messages"]
+        counted, name = Observation(), f"send-{label}-{uuid.uuid4().hex[:12]}"
+        with self.folder.temporary("_draft") as draft:
+            messages.observe(counted, row_count("messages")).write.parquet(f"{draft}/{name}")
+            if sent := counted.get["messages"]:
+                self.folder.move(f"{draft}/{name}", self.folder / name)
+        return sent
 
     def sent(self, label: str = "") -> DataFrame:
         """The messages whose label starts with ``label``; by default all of them."""
