@@ -76,15 +76,24 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem):
-    """Run all cases of a ``side_by_side`` test at once, since planning a job uses just one core."""
+    """Run a module's ``side_by_side`` tests at once, since planning a job uses just one core."""
     if not pyfuncitem.get_closest_marker("side_by_side"):
         return None
     if _OUTCOME not in pyfuncitem.stash:
-        test = pyfuncitem.function
-        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
         with ThreadPoolExecutor(min(os.cpu_count(), 8)) as pool:
             for item in pyfuncitem.session.items:
-                if item.function is test:
-                    item.stash[_OUTCOME] = pool.submit(test, **{**shared, **item.callspec.params})
+                if item.module is pyfuncitem.module and item.get_closest_marker("side_by_side"):
+                    arguments = _arguments(item, pyfuncitem._request.getfixturevalue)
+                    item.stash[_OUTCOME] = pool.submit(item.function, **arguments)
     pyfuncitem.stash[_OUTCOME].result()
     return True
+
+
+def _arguments(item: pytest.Function, fixture) -> dict:
+    """A test's parameters, the fixtures that it shares, and a ``tmp_path`` of its own."""
+    given = dict(item.callspec.params) if hasattr(item, "callspec") else {}
+    if "either" in given:
+        given["either"] = fixture(given["either"])
+    given["tmp_path"] = fixture("tmp_path_factory").mktemp("case")
+    names = inspect.signature(item.function).parameters
+    return {name: given[name] if name in given else fixture(name) for name in names}

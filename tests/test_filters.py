@@ -19,6 +19,7 @@ from ullage.schema import READING
 ODD_DAYS = by_hand.tank_days(odd_fleet.READINGS)
 
 
+@pytest.mark.side_by_side
 def test_the_kalman_smoother_solves_its_least_squares_problem(either, odd_dir):
     found = _by_point(signals.kalman_smoothed_history(either, odd_dir))
     expected = {}
@@ -31,6 +32,7 @@ def test_the_kalman_smoother_solves_its_least_squares_problem(either, odd_dir):
     assert found == pytest.approx(expected, abs=1e-7)
 
 
+@pytest.mark.side_by_side
 def test_step_preserving_levels_meet_the_conditions_for_the_optimum(either, odd_dir):
     """The running sum of the misses stays within the penalty, and equals it wherever x moves."""
     found = _by_point(signals.step_preserving_level(either, odd_dir))
@@ -44,6 +46,7 @@ def test_step_preserving_levels_meet_the_conditions_for_the_optimum(either, odd_
         assert pull[:-1][moves] == pytest.approx(5 * np.sign(np.diff(x))[moves])
 
 
+@pytest.mark.side_by_side
 def test_simplified_curves_match_the_recursive_definition(either, odd_dir):
     expected = []
     for (tank, _), points in ODD_DAYS.items():
@@ -52,6 +55,7 @@ def test_simplified_curves_match_the_recursive_definition(either, odd_dir):
     assert rows_of(signals.simplify_day_curve(either, odd_dir)) == sorted(expected)
 
 
+@pytest.mark.side_by_side
 def test_a_slow_ramp_is_compressed_across_slices_and_arrow_batches(either):
     start = at("2025-01-07 00:00")
     ramp = [(1, start + timedelta(seconds=30 * i), 1000 + min(i, 300)) for i in range(600)]
@@ -69,7 +73,7 @@ def test_a_slow_ramp_is_compressed_across_slices_and_arrow_batches(either):
         (filters.step_preserving, total_variation, "map_groups"),
     ],
 )
-def test_a_dense_day_without_steps_is_never_one_group(spark, tight, reduce, module, grouping, noise):
+def test_a_calm_dense_day_is_never_one_group(spark, tight, reduce, module, grouping, noise):
     rows = _dense_day(3000 + np.random.default_rng(1).integers(-noise, noise + 1, 43_200))
 
     def largest_group(_, grouped, keys, *others):
@@ -82,6 +86,7 @@ def test_a_dense_day_without_steps_is_never_one_group(spark, tight, reduce, modu
 
 
 @pytest.mark.parametrize("reduce", [reduction.deadband_readings, filters.step_preserving])
+@pytest.mark.side_by_side
 def test_dense_days_that_drift_rest_and_jump_come_out_as_if_whole(spark, tight, reduce):
     random, rows = np.random.default_rng(2), []
     for tank in range(12):

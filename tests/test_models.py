@@ -21,6 +21,8 @@ from ullage.plans import fuel, learning
 from ullage.schema import DAY, TANK, TIME
 from ullage.sources.datasets import load
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.fixture(scope="module")
 def sample_dir(data_root):
@@ -188,6 +190,25 @@ def test_planted_faults_are_found_and_named(spark):
     ]
 
 
+def test_regimes_agree_with_the_ignition_log(spark, sample_dir):
+    periods = spark.read.parquet(f"{sample_dir}/engine_periods.parquet")
+    logged = learning.adaptive_level_filter(spark, sample_dir).join(periods, TANK)
+    logged = logged.where(f"{TIME} >= started_at AND {TIME} < ended_at")
+    assert logged.selectExpr("avg(int(engine_on = (regime != 'parked')))").first()[0] > 0.95
+
+
+def test_abnormal_days_agree_with_what_the_workshop_found(spark, sample_dir):
+    own, hired, inspections = (
+        spark.read.parquet(f"{sample_dir}/{name}.parquet")
+        for name in ("fuel_readings", "hired_readings", "inspections")
+    )
+    inspected = inspections.withColumnRenamed("inspected_date", DAY)
+    days = anomalies.score_tank_days(own.union(hired)).join(inspected, [TANK, DAY])
+    outcomes = Counter(map(tuple, days.selectExpr("abnormal", "finding != 'ok'").collect()))
+    assert outcomes[True, True] > 9 * outcomes[True, False]
+    assert outcomes[True, True] > outcomes[False, True]
+
+
 def _working_day(day, fault=None):
     """A made-up day as (time, regime, true liters, sensed liters): drive 8 to 14, refuel at 20."""
     random, liters, minute = Random(day), 60.0, 0
