@@ -85,12 +85,12 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 def model_losses(texts: list, in_target: list, order: int, prior_weight: float) -> list[tuple]:
     """The target and background loss of each text, with its own n-grams taken out of both."""
     split = [WORD.findall((text or "").lower()) for text in texts]
-    times = Counter(word for words, chosen in zip(split, in_target) if chosen for word in words)
+    times = Counter(word for words in split for word in words)
     known = {word for word in times if times[word] >= 2}
     tokens = [[w if w in known else "<unk>" for w in words] + ["<end>"] for words in split]
 
     def ngrams_at(own: list, place: int) -> list[tuple]:
-        started = ["<end>", *own][: place + 2]
+        started = ["<end>", *own[max(place - order, 0) : place + 1]]
         return [tuple(started[-n:]) for n in range(1, min(order, len(started)) + 1)]
 
     counts = [Counter(g for i in range(len(own)) for g in ngrams_at(own, i)) for own in tokens]
