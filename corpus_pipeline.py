@@ -2,8 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds the
 ``labels`` and the ``benchmark``. All but the last return the columns that they were given.
+
+Every stage reads whole texts, gives no rows for an empty table, and passes extra columns through
+whatever their names. Only the last replaces any: those named ``size``, ``shard`` or ``slot``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ullage.llm.corpus import load, trusted_texts
@@ -12,33 +17,47 @@ from ullage.llm.jaccard_join import drop_near_duplicates
 from ullage.llm.mixing import resample_sources
 from ullage.llm.quality_rules import drop_low_quality, fit_log_ratios
 from ullage.llm.queries import SHARDS
-from ullage.llm.sharding import assign_shards
+from ullage.llm.sharding import assign_shards, write_shards
+from ullage.session import open_session
 from ullage.sources.workspace import materialize, scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or too unlike those labelled good."""
+    """Drop the documents that are too short, too repetitive or too unlike those labelled good.
+
+    Null and empty texts are too short. A document exactly on a limit stays, and so do its repeats.
+    """
     trusted = trusted_texts(docs, load(spark, sf_dir, "labels"))
     return drop_low_quality(docs, fit_log_ratios(trusted, docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A similarity of exactly 0.8 counts. Rows without words or without an id are copies of nothing.
+    Rows that share the smallest id are one document, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat the small ones; a repeat is a row of its own."""
+    """Thin out the large sources and repeat the small ones; a repeat is a row of its own.
+
+    The null source is a source, equal sources get equal weights, and rows without words go.
+    """
     return resample_sources(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its size, its shard and its slot."""
+    """Give every row, also a repeated one or one full of nulls, its size, shard and slot."""
     return assign_shards(docs, SHARDS)
 
 
@@ -59,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in earlier:
             docs = work.table(stage(spark, docs, sf_dir), name)
         return materialize(last(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and write one Parquet file per shard."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(open_session(), args.data_dir), args.output)
+
+
+if __name__ == "__main__":
+    main()
