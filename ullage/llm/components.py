@@ -1,29 +1,58 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. No step
-adds edges, and even a long chain needs only a logarithmic number of them.
+adds edges, and even a long chain needs only a logarithmic number of them. Each task first connects
+the edges that it holds, which saves most of the steps.
 """
 
+import math
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ullage.llm.groups import with_group_totals
 from ullage.sources.workspace import Scratch
 
+_BATCHES_AT_ONCE = 128
+
 
-def connected_components(links: DataFrame, work: Scratch) -> DataFrame:
+def connected_components(links: DataFrame, work: Scratch, edges_per_task: int = 2**20) -> DataFrame:
     """``(node, root)`` for the graph whose edges are the two columns of ``links``.
 
     The root is the smallest node that can be reached. Roots themselves get no row.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = work.table(edges.where("node != root").distinct(), "edges")
+    edges, counted = work.measured(links.toDF("node", "root").where("node != root"), "links")
+    tasks = math.ceil((counted["rows"] + 1) / edges_per_task)
+    edges = work.table(edges.coalesce(tasks).mapInArrow(_local_stars, edges.schema), "edges")
     while not _are_stars(edges):
         edges = work.table(_small_star(work.table(_large_star(edges), "edges")), "edges")
     return edges
 
 
+def smallest_reachable(count: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
+    """For the nodes ``0 .. count - 1`` of a small graph, the smallest that each is connected to."""
+    roots = np.arange(count)
+    while len(ends):
+        np.minimum.at(roots, np.maximum(ends, other_ends), np.minimum(ends, other_ends))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        apart = roots[ends] != roots[other_ends]
+        ends, other_ends = roots[ends[apart]], roots[other_ends[apart]]
+    return roots
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        ends = np.stack([column.to_numpy() for column in pa.concat_batches(some).columns])
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        roots = nodes[smallest_reachable(len(nodes), *numbers.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest of it and its neighbours."""
     both_ways = edges.toDF("centre", "other").union(edges.select("root", "node"))

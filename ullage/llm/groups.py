@@ -21,7 +21,7 @@ def with_group_totals(
     Each total is an aggregate and its input. It is applied per salt and then over the salts, so it
     has to be one like ``F.sum`` or ``F.min`` that can merge its own results. Keys are not null.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession) // 2 + 1))
     salted, salted_keys = rows.withColumn("_salt", salt), [*keys, "_salt"]
     group = Window.partitionBy(*keys)
     merged = (

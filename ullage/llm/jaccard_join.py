@@ -2,46 +2,29 @@
 
 1. Documents with equal sets are folded into one *representative*.
 2. Signatures put the representatives into buckets, and similar ones always share a bucket.
-3. Each is compared with one *leader*, the most typical member of its largest bucket. That connects
-   a crowd of near copies with as many comparisons as it has members.
-4. What a bucket still holds apart is compared in *tiles* of bounded size, spread over the cluster.
-   A pair of tiles returns the few links that connect it, never its pairs of documents.
+3. Each is compared with the *hubs*, the most typical members, of its smallest and of its largest
+   bucket. That connects a crowd of near copies, or of copies of copies, in linear time.
+4. What a bucket still holds apart is compared in tiles of bounded size, spread over the cluster.
 
 No bucket is capped, so no link is lost. Shingles are compared by their 64-bit hashes.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ullage.llm.columns import DOC_ID, TEXT, valid_text
+from ullage.llm.columns import DOC_ID, TEXT, carried, unpacked, valid_text
 from ullage.llm.components import connected_components
-from ullage.llm.groups import shuffle_partitions, with_group_totals
+from ullage.llm.groups import with_group_totals
 from ullage.llm.partenum import PartEnum
-from ullage.llm.shingles import shingle_sets, similar_sets, smallest_reachable
+from ullage.llm.shingles import shingle_sets
 from ullage.llm.signature_buckets import signature_buckets
-from ullage.llm.texts import Ragged, bounds_of, map_texts, mix
-from ullage.operators.batches import Arrays, map_groups
-from ullage.operators.joins import attach, salted_join
+from ullage.llm.texts import map_texts, mix
+from ullage.llm.tiles import links_in_buckets
+from ullage.operators.joins import attach
 from ullage.sources.workspace import Scratch, materialize, scratch
 
-# A document weighs its shingles and this much more, which bounds the documents in a tile too.
-_DOCUMENT_WEIGHT = 256
-_TILE_WEIGHTS = (2**15, 2**18)
-
-
-@dataclass(frozen=True)
-class _Candidates:
-    """``membership`` has a row for every input row, the others for representatives in buckets."""
-
-    membership: DataFrame
-    buckets: DataFrame
-    sets: DataFrame
-    tile_weight: int
-
 
 def near_duplicate_groups(
     docs: DataFrame, scheme: PartEnum = PartEnum(), width: int = 5
@@ -55,22 +38,21 @@ def near_duplicate_groups(
     A row without an id links with nothing and has no component. Other columns are ignored.
     """
     with scratch(docs.sparkSession, "jaccard-join") as work:
-        found = _find_candidates(docs, scheme, width, work)
-        probes = work.table(_compare_with_leaders(found, scheme.percent), "probes")
-        around_leaders = connected_components(probes, work)
+        membership, buckets, sets = _find_candidates(docs, scheme, width, work)
+        known = connected_components(_links_to_hubs(buckets, sets, scheme.percent), work)
 
+        root, leader_root = F.coalesce("root", DOC_ID), F.coalesce("leader_root", "leader")
         placed = (
-            found.sets.select(DOC_ID, "leader", "weight")
-            .join(probes.withColumn("follows", F.lit(True)), [DOC_ID, "leader"], "left")
-            .join(around_leaders.toDF(DOC_ID, "root"), DOC_ID, "left")
-            .withColumn("root", F.coalesce("root", DOC_ID))
+            sets.join(known.toDF("leader", "leader_root"), "leader", "left")
+            .join(known.toDF(DOC_ID, "root"), DOC_ID, "left")
+            .withColumn("family", F.xxhash64(leader_root, root == leader_root))
+            .select(DOC_ID, root.alias("root"), "family")
         )
-        tiles = _cut_tiles(placed, F.xxhash64("leader", "follows"), found.tile_weight, work)
-        links = _compare_tiles(found, tiles, scheme.percent, every_pair=False).drop("similarity")
+        links = links_in_buckets(buckets, sets, placed, scheme.percent, work, every_pair=False)
 
-        copies = found.membership.select(DOC_ID, "representative_id").dropna()
-        roots = connected_components(links.union(around_leaders).union(copies), work)
-        groups = found.membership.join(roots.toDF(DOC_ID, "root"), DOC_ID, "left").select(
+        copies = membership.select(DOC_ID, "representative_id")
+        roots = connected_components(links.drop("similarity").union(known).union(copies), work)
+        groups = membership.join(roots.toDF(DOC_ID, "root"), DOC_ID, "left").select(
             DOC_ID, "n_shingles", F.coalesce("root", DOC_ID).alias("component_id")
         )
         return materialize(groups, "near-duplicates")
@@ -87,11 +69,10 @@ def similar_pairs(
     has as many links as pairs.
     """
     with scratch(docs.sparkSession, "jaccard-join") as work:
-        found = _find_candidates(docs, scheme, width, work)
-        placed = found.sets.select(DOC_ID, "leader", "weight", F.col(DOC_ID).alias("root"))
-        tiles = _cut_tiles(placed, F.col("leader"), found.tile_weight, work)
-        pairs = _compare_tiles(found, tiles, scheme.percent, every_pair=True)
-        membership = found.membership.select(DOC_ID, "n_shingles", "representative_id")
+        membership, buckets, sets = _find_candidates(docs, scheme, width, work)
+        placed = sets.selectExpr(DOC_ID, f"{DOC_ID} AS root", "leader AS family")
+        links = links_in_buckets(buckets, sets, placed, scheme.percent, work, every_pair=True)
+        pairs, membership = links.distinct(), membership.drop("text_hash")
         return materialize(pairs, "similar-pairs"), materialize(membership, "equal-sets")
 
 
@@ -101,10 +82,17 @@ def drop_near_duplicates(
     """The rows, with all their columns, whose id is the smallest of its group or null."""
     groups = near_duplicate_groups(docs, scheme, width)
     surplus = groups.where(F.col(DOC_ID) != F.col("component_id")).select(DOC_ID)
-    return attach(docs, surplus, [DOC_ID], "anti")
+    return unpacked(attach(docs.select(carried(docs, None), DOC_ID), surplus, [DOC_ID], "anti"), [])
 
 
-def _find_candidates(docs: DataFrame, scheme: PartEnum, width: int, work: Scratch) -> _Candidates:
+def _find_candidates(
+    docs: DataFrame, scheme: PartEnum, width: int, work: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's representative, the buckets with several members, and those members' sets.
+
+    A member's ``leader`` is the hub of its largest bucket, and ``closest`` that of the smallest
+    in which it is not the hub itself.
+    """
     texts = docs.select(F.col(DOC_ID).cast("long"), valid_text())
     texts = texts.withColumn("text_hash", F.xxhash64(TEXT))
     is_copy = F.col(DOC_ID) != F.col("representative_id")
@@ -134,12 +122,19 @@ def _find_candidates(docs: DataFrame, scheme: PartEnum, width: int, work: Scratc
     buckets = buckets.where("members > 1").withColumn("hub", F.col("hub")[DOC_ID])
     buckets = work.table(buckets, "buckets")
 
-    leader = F.max_by("hub", F.struct("members", "bucket")).alias("leader")
-    leaders, counted = work.measured(buckets.groupBy(DOC_ID).agg(leader), "leaders")
-    candidates = attach(originals, leaders, [DOC_ID], "inner", fact_count=counted["rows"])
-    sets, weighed = work.measured(_with_sets(candidates, width), "sets", weight=F.sum("weight"))
-    fair_share = weighed["weight"] // shuffle_partitions(docs.sparkSession)
-    return _Candidates(membership, buckets, sets, int(np.clip(fair_share, *_TILE_WEIGHTS)))
+    by_size, other_hub = F.struct("members", "bucket"), F.col("hub") != F.col(DOC_ID)
+    hubs = buckets.groupBy(DOC_ID).agg(
+        F.max_by("hub", by_size).alias("leader"),
+        F.min_by("hub", F.when(other_hub, by_size)).alias("closest"),
+    )
+    hubs, counted = work.measured(hubs, "hubs")
+    sets = map_texts(
+        attach(originals, hubs, [DOC_ID], "inner", fact_count=counted["rows"]),
+        lambda batch: {"shingles": shingle_sets(batch, width).to_arrow()},
+        "shingles array<bigint>",
+        hubs.columns,
+    )
+    return membership, buckets, work.table(sets, "sets")
 
 
 def _set_digests(texts: DataFrame, width: int) -> DataFrame:
@@ -162,93 +157,20 @@ def _with_representatives(digests: DataFrame) -> DataFrame:
     return grouped.withColumn("representative_id", representative).drop("high", "low", "first")
 
 
-def _with_sets(candidates: DataFrame, width: int) -> DataFrame:
-    def collect(batch: pa.Array) -> dict:
-        sets = shingle_sets(batch, width)
-        return {"shingles": sets.to_arrow(), "weight": sets.lengths() + _DOCUMENT_WEIGHT}
-
-    schema = "shingles array<bigint>, weight bigint"
-    return map_texts(candidates, collect, schema, [DOC_ID, "leader"])
-
-
-def _compare_with_leaders(found: _Candidates, percent: int) -> DataFrame:
-    """The links ``(doc_id, leader)`` that hold.
+def _links_to_hubs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links that hold between documents and their two hubs.
 
-    Besides each document with its own leader, the hub of each bucket is tried with the leaders of
-    its members, which joins up a crowd that has several leaders.
+    The hub of each bucket is also tried with the leaders of its members, which joins up a crowd
+    that has several leaders. Adaptive execution splits the join for the hub of a large crowd.
     """
-    own = found.sets.select(DOC_ID, "leader")
-    of_hubs = found.buckets.join(own, DOC_ID).select("hub", "leader")
-    probes = own.union(of_hubs).where(F.col(DOC_ID) != F.col("leader")).distinct()
-    theirs = found.sets.select(F.col(DOC_ID).alias("leader"), F.col("shingles").alias("theirs"))
-    both = salted_join(probes, theirs, ["leader"], "inner")
-    both = both.join(found.sets.select(DOC_ID, "shingles"), DOC_ID)
-    shared = F.size(F.array_intersect("shingles", "theirs")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("theirs")
-    return both.where(shared * (100 + percent) >= sizes * percent).select(DOC_ID, "leader")
-
-
-def _cut_tiles(placed: DataFrame, family: Column, tile_weight: int, work: Scratch) -> DataFrame:
-    """``(doc_id, root, tile)``: each family of documents hashed into tiles of about that weight."""
-    placed = work.table(placed.select(DOC_ID, "root", "weight", family.alias("family")), "placed")
-    weighed = with_group_totals(placed, ["family"], DOC_ID, total=(F.sum, "weight"))
-    piece = F.pmod(F.xxhash64(DOC_ID), F.ceil(F.col("total") / tile_weight))
-    tiles = weighed.select(DOC_ID, "root", F.xxhash64("family", piece).alias("tile"))
-    return work.table(tiles, "tiles")
-
-
-def _open_tile_pairs(buckets: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The pairs of tiles that meet in a bucket with documents not yet known to be connected.
-
-    Tiles that have nothing but the bucket's most common root there are not paired with each other.
-    """
-    sole_root = F.when(F.min("root") == F.max("root"), F.min("root")).alias("root")
-    cells = buckets.join(tiles, DOC_ID).groupBy("bucket", "tile").agg(sole_root)
-    cells = cells.withColumn("main", F.mode("root", True).over(Window.partitionBy("bucket")))
-    strays = cells.where(F.isnull("root") | (F.col("root") != F.col("main")))
-    return (
-        strays.alias("stray")
-        .join(cells.alias("other"), "bucket")
-        .where(F.coalesce(F.col("stray.root") != F.col("other.root"), F.lit(True)))
-        .select(F.array_sort(F.array_distinct(F.array("stray.tile", "other.tile"))).alias("tiles"))
+    probes = (
+        sets.select(DOC_ID, F.explode(F.array("leader", "closest")).alias("hub"))
+        .union(buckets.join(sets, DOC_ID).select("hub", "leader"))
+        .where(F.col(DOC_ID) != F.col("hub"))
         .distinct()
+        .join(sets.select(DOC_ID, "shingles"), DOC_ID)
+        .join(sets.selectExpr(f"{DOC_ID} AS hub", "shingles AS theirs"), "hub")
     )
-
-
-def _compare_tiles(
-    found: _Candidates, tiles: DataFrame, percent: int, *, every_pair: bool
-) -> DataFrame:
-    """The links between roots in the open pairs of tiles: all, or enough to connect them."""
-    sides = _open_tile_pairs(found.buckets, tiles).select(
-        F.xxhash64("tiles").alias("meeting"), F.posexplode("tiles").alias("side", "tile")
-    )
-    members = tiles.join(found.sets.select(DOC_ID, "shingles"), DOC_ID)
-    rows = sides.join(members, "tile").select("meeting", "side", "root", "shingles")
-
-    def compare(columns: Arrays, bounds: np.ndarray) -> Arrays:
-        meetings = (
-            {name: values[start:end] for name, values in columns.items()}
-            for start, end in zip(bounds[:-1], bounds[1:])
-        )
-        links = [_links_in(meeting, percent, every_pair) for meeting in meetings]
-        return dict(zip(("left_id", "right_id", "similarity"), map(np.concatenate, zip(*links))))
-
-    schema = "left_id bigint, right_id bigint, similarity double"
-    return map_groups(rows, ["meeting"], ["side"], compare, schema)
-
-
-def _links_in(meeting: Arrays, percent: int, every_pair: bool) -> tuple[np.ndarray, ...]:
-    """Compare the two sides of a meeting, or its only side with itself."""
-    left, right = (np.flatnonzero(meeting["side"] == side) for side in (0, meeting["side"][-1]))
-    ours, theirs = (
-        Ragged(np.concatenate(sets), bounds_of([len(each) for each in sets]))
-        for sets in (meeting["shingles"][left], meeting["shingles"][right])
-    )
-    rows, columns, similarity = similar_sets(ours, theirs, percent)
-    ends, other_ends = left[rows], right[columns]
-    if not every_pair:
-        ends = smallest_reachable(len(meeting["root"]), ends, other_ends)
-        other_ends, similarity = np.arange(len(ends)), np.full(len(ends), np.nan)
-    roots = np.sort([meeting["root"][ends], meeting["root"][other_ends]], axis=0)
-    wanted = (ends < other_ends) & (roots[0] != roots[1])
-    return roots[0][wanted], roots[1][wanted], similarity[wanted]
+    shared = F.size(F.array_intersect("shingles", "theirs")).cast("long")
+    sizes = F.size("shingles").cast("long") + F.size("theirs")
+    return probes.where(shared * (100 + percent) >= sizes * percent).select(DOC_ID, "hub")

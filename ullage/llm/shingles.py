@@ -44,18 +44,6 @@ def similar_sets(left: Ragged, right: Ragged, percent: int) -> tuple[np.ndarray,
     return rows, columns, both / (left.lengths()[rows] + right.lengths()[columns] - both)
 
 
-def smallest_reachable(count: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
-    """For the nodes ``0 .. count - 1`` of a small graph, the smallest that each is connected to."""
-    roots = np.arange(count)
-    while len(ends):
-        np.minimum.at(roots, np.maximum(ends, other_ends), np.minimum(ends, other_ends))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        apart = roots[ends] != roots[other_ends]
-        ends, other_ends = roots[ends[apart]], roots[other_ends[apart]]
-    return roots
-
-
 def _distinct(values: np.ndarray) -> np.ndarray:
     runs = runs_of(np.sort(values))
     return runs.values[runs.bounds[:-1]]

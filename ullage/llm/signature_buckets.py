@@ -30,7 +30,7 @@ _DEALT_BYTES = 2**22
 def signature_buckets(
     docs: DataFrame, sizes: DataFrame, shingles: int, scheme: PartEnum, width: int
 ) -> DataFrame:
-    """``(bucket, doc_id, distance)`` such that any two similar documents share a bucket.
+    """``(bucket, doc_id, distance, size)`` such that any two similar documents share a bucket.
 
     ``sizes`` has the ``n_shingles`` of each ``doc_id``, and ``shingles`` is about their sum.
     Signatures that the same documents share make one bucket, so a pair of near copies costs two
@@ -70,7 +70,7 @@ def signature_buckets(
         .cogroup(sized.groupBy(LOT))
         .applyInArrow(
             lambda rows, size_rows: _needed(rows, size_rows, scheme),
-            f"bucket bigint, {DOC_ID} bigint, distance bigint",
+            f"bucket bigint, {DOC_ID} bigint, distance bigint, size bigint",
         )
     )
 
@@ -140,10 +140,14 @@ def _needed(rows: pa.Table, size_rows: pa.Table, scheme: PartEnum) -> pa.Table:
     # An id with texts of several sizes has its entries weighed once for each size.
     pairs = pd.DataFrame({"owner": owner}).reset_index(names="entry")
     pairs = pairs.merge(sizes.drop_duplicates().reset_index(names="set"), on="owner")
-    entry = pairs["entry"].to_numpy()
-    kept, distance = scheme.needed(
-        pairs["set"].to_numpy(), pairs["size"].to_numpy(), key[entry], bucket[entry]
-    )
-    found = {"bucket": bucket[entry[kept]], DOC_ID: owner[entry[kept]], "distance": distance}
-    nearest = pa.table(found).group_by(["bucket", DOC_ID], use_threads=False)
-    return nearest.aggregate([("distance", "min")]).rename_columns(list(found))
+    entry, own_set, size = (pairs[name].to_numpy() for name in ("entry", "set", "size"))
+    kept, distance = scheme.needed(own_set, size, key[entry], bucket[entry])
+    found = pa.table({
+        "bucket": bucket[entry[kept]],
+        DOC_ID: owner[entry[kept]],
+        "distance": distance,
+        "size": size[kept],
+    })
+    grouped = found.group_by(["bucket", DOC_ID], use_threads=False)
+    least = grouped.aggregate([("distance", "min"), ("size", "min")])
+    return least.rename_columns(found.column_names)
