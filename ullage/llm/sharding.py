@@ -35,11 +35,11 @@ def assign_shards(
     shards or, without that, as many as keep each at ``target_bytes``. Numeric ``dimensions`` are
     cut on a logarithmic scale and others in the order of a hash; null is a value of its own.
 
-    Equal texts stay in one shard unless they would fill half of it; then they are divided by id. A
-    shard is off its share by about one such group or document at most, so with few documents some
-    stay empty. Slots follow a hash of the row, not the input order. Repeated rows and null ids get
-    slots like any other. The columns in ``keep``, by default all, pass through unless they have
-    one of the three new names.
+    Equal texts stay in one shard unless they would fill a quarter of it; then ids divide them. A
+    shard is off its share by about one such group or document at most. A document larger than a
+    share takes up one shard, and the others divide the rest. Slots follow a hash of the row, not
+    the input order. Repeated rows and null ids get slots like any other. The columns in ``keep``,
+    by default all, pass through unless they have one of the three new names.
     """
     size = (F.zeroifnull(F.octet_length(TEXT)).cast("long") + ROW_OVERHEAD_BYTES).alias("weight")
     axes = {
@@ -52,12 +52,12 @@ def assign_shards(
         *(value.alias(name) for name, value in axes.items()),
     ]
     with scratch(docs.sparkSession, "sharding") as work:
-        extremes = {f"{end.__name__}_{axis}": end(axis) for axis in axes for end in (F.min, F.max)}
-        rows = docs.select(measures)
-        rows, totals = work.measured(rows, "rows", bytes=F.sum("weight"), **extremes)
+        ends = {f"min_{name}": F.min(name) for name in axes}
+        ends |= {f"max_{name}": F.max(name) for name in [*axes, "weight"]}
+        rows, totals = work.measured(docs.select(measures), "rows", bytes=F.sum("weight"), **ends)
         shards = shards or max(math.ceil(totals["bytes"] / target_bytes), 1)
-        shard_bytes = totals["bytes"] / shards
-        copies = materialize(_groups_of_copies(rows, list(axes), shard_bytes / 2), "equal-texts")
+        shard_bytes = _share(rows, totals, shards)
+        copies = materialize(_groups_of_copies(rows, list(axes), shard_bytes / 4), "equal-texts")
         spread = math.ceil(4 * shuffle_partitions(docs.sparkSession) / shards)
         band = F.pmod("row_hash", F.lit(max(math.ceil(shard_bytes / _BAND_BYTES), spread)))
 
@@ -70,8 +70,10 @@ def assign_shards(
                 "band": band,
             })
 
-        points = work.table(as_points(rows).select("point", "tie", "weight", "band"), "points")
-        tree = grow_tree(points, totals["bytes"], shards)
+        weight = F.least("weight", F.lit(shard_bytes)).alias("weight")
+        points = as_points(rows).select("point", "tie", weight, "band")
+        points, summed = work.measured(points, "points", weight=F.sum("weight"))
+        tree = grow_tree(points, summed["weight"], shards)
         bands = materialize(_first_slots(tree.with_leaf(points, "shard")), "shard-bands")
 
     placed = tree.with_leaf(as_points(docs.select(carried(docs, keep), *measures)), "shard")
@@ -89,6 +91,16 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _share(rows: DataFrame, totals: dict, shards: int) -> int:
+    """The bytes per shard once each document that is larger than that has a shard to itself."""
+    rest = totals["bytes"]
+    if totals["max_weight"] * shards > rest:
+        for (weight,) in rows.select("weight").orderBy(F.desc("weight")).take(shards - 1):
+            if weight * shards > rest:
+                rest, shards = rest - weight, shards - 1
+    return max(math.ceil(rest / shards), 1)
+
+
 def _coordinate(docs: DataFrame, name: str, size: Column) -> Column:
     """A finite number for each value of a dimension."""
     if name == "size":
