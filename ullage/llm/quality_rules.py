@@ -48,7 +48,7 @@ class Limits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.12
+    min_log_ratio: float = -0.15
 
 
 def fit_log_ratios(
