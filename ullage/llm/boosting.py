@@ -36,7 +36,7 @@ class Tree:
 class Boosting:
     """How many trees are grown, how deep, and how cautiously."""
 
-    rounds: int = 40
+    trees: int = 40
     depth: int = 4
     learning_rate: float = 0.4
     ridge: float = 1.0
@@ -45,7 +45,7 @@ class Boosting:
     def fit(self, features: np.ndarray, positives: np.ndarray, rows: np.ndarray) -> list[Tree]:
         """Trees whose sum estimates the log odds that a row is positive."""
         trees, margin = [], np.zeros(len(features))
-        for _ in range(self.rounds):
+        for _ in range(self.trees):
             chance = logistic(margin)
             gradient, hessian = rows * chance - positives, rows * chance * (1 - chance)
             trees.append(self._grow(features, gradient, hessian, self.depth))

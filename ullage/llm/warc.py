@@ -46,7 +46,7 @@ _DIGEST_KEYS = ["digest_high", "digest_low"]
 
 
 class WarcArchive:
-    """The archive in a folder that the driver and all executors can reach."""
+    """The archive in a folder that every machine of the cluster can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
