@@ -51,7 +51,7 @@ def test_free_form_times_include_the_strict_ones(spark):
     assert evaluate(spark, "string", expected, parse_free_form_time) == expected
 
 
-def test_a_reference_day_completes_times_and_offsets_end_at_fourteen_hours(spark):
+def test_a_given_day_completes_times_and_offsets_end_at_fourteen_hours(spark):
     expected = {
         "Jan 7 13:23": at("2024-01-07 13:23"),
         "Feb 29": at("2024-02-29 00:00"),
