@@ -38,8 +38,9 @@ def assign_shards(
     Equal texts stay in one shard unless they would fill a quarter of it; then ids divide them. A
     shard is off its share by about one such group or document at most. A document larger than a
     share takes up one shard, and the others divide the rest. Slots follow a hash of the row, not
-    the input order. Repeated rows and null ids get slots like any other. The columns in ``keep``,
-    by default all, pass through unless they have one of the three new names.
+    the input order. Rows with the same text and the same id, null or not, always share a shard, and
+    each has its own slot. The columns in ``keep``, by default all, pass through unless they have
+    one of the three new names.
     """
     size = (F.zeroifnull(F.octet_length(TEXT)).cast("long") + ROW_OVERHEAD_BYTES).alias("weight")
     axes = {
