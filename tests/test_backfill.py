@@ -34,12 +34,9 @@ MISNAMED = sheet(2, 7, ["Time", "AnalogIN1"], [NOON, "3"])
 REPAIRED = sheet(2, 7, HEADER, [NOON, "3"])
 
 
-@pytest.fixture
-def backfill(spark, tmp_path):
-    return Backfill(spark, str(tmp_path), FolderTopic(spark, str(tmp_path / "topic")))
-
-
-def test_a_second_run_sends_only_what_failed_or_is_new(spark, backfill):
+@pytest.mark.side_by_side
+def test_a_second_run_sends_only_what_failed_or_is_new(spark, tmp_path):
+    backfill = _new_backfill(spark, tmp_path)
     first = backfill.run(frame(spark, "workbook_rows", USABLE * 2 + MISNAMED))
     assert first == BackfillReport(
         workbooks_loaded=1,
@@ -57,7 +54,9 @@ def test_a_second_run_sends_only_what_failed_or_is_new(spark, backfill):
     assert _payloads(backfill) == [payload(NOON, voltage) for voltage in (1, 1, 3)]
 
 
-def test_a_failed_send_marks_nothing_and_a_stop_after_sending_doubles_nothing(spark, backfill):
+@pytest.mark.side_by_side
+def test_a_failed_send_marks_nothing_and_a_stop_after_sending_doubles_nothing(spark, tmp_path):
+    backfill = _new_backfill(spark, tmp_path)
     rows = frame(spark, "workbook_rows", USABLE)
     with (
         patch.object(backfill.topic.folder, "move", side_effect=OSError),
@@ -73,7 +72,9 @@ def test_a_failed_send_marks_nothing_and_a_stop_after_sending_doubles_nothing(sp
     assert _payloads(backfill) == [payload(NOON, voltage) for voltage in (1, 1, 3)]
 
 
-def test_after_a_partial_send_only_the_missing_rows_count_as_failed_and_go_again(spark, backfill):
+@pytest.mark.side_by_side
+def test_after_a_partial_send_only_the_missing_rows_count_as_failed_and_go_again(spark, tmp_path):
+    backfill = _new_backfill(spark, tmp_path)
     rows, send = frame(spark, "workbook_rows", USABLE + REPAIRED), backfill.topic.send
 
     def send_one(messages, label):
@@ -87,7 +88,9 @@ def test_after_a_partial_send_only_the_missing_rows_count_as_failed_and_go_again
     assert _payloads(backfill) == [payload(NOON, voltage) for voltage in (1, 1, 3)]
 
 
-def test_a_repair_finds_messages_that_were_lost_without_an_error(spark, backfill):
+@pytest.mark.side_by_side
+def test_a_repair_finds_messages_that_were_lost_without_an_error(spark, tmp_path):
+    backfill = _new_backfill(spark, tmp_path)
     rows, send = frame(spark, "workbook_rows", USABLE + REPAIRED), backfill.topic.send
 
     def lose_some(messages, label):
@@ -99,12 +102,14 @@ def test_a_repair_finds_messages_that_were_lost_without_an_error(spark, backfill
     assert backfill.run(rows, repair=True).messages_sent == 0
 
 
+@pytest.mark.side_by_side
 def test_the_free_form_parser_lets_more_rows_through(spark, tmp_path):
     rows = frame(spark, "workbook_rows", USABLE)
     sent = backfill_into_folder(rows, str(tmp_path), parse_free_form_time)
     assert rows_of(sent)[-1] == (1, 5, 7, payload("2025-01-07 13:00:00.000", 2))
 
 
+@pytest.mark.side_by_side
 def test_csv_files_are_read_by_their_own_header_and_loaded_once(spark, tmp_path):
     exports = tmp_path / "exports [old]"
     _write(exports / "a %20.csv", f"tank_id,ServerDateTime,AnalogIN1\r\n7,{NOON},1\r\n7,{NOON}\r\n")
@@ -153,6 +158,7 @@ def test_line_breaks_in_every_record_hide_no_column(spark, tmp_path):
         ]
 
 
+@pytest.mark.side_by_side
 def test_the_export_of_a_single_sensor_needs_no_tank_column(spark, tmp_path):
     _write(tmp_path / "in" / "fuel.csv", f"ServerDateTime,AnalogIN1\n{NOON},4114\n")
     job = CsvBackfill(spark, str(tmp_path / "job"), default_tank=1)
@@ -166,3 +172,7 @@ def _payloads(backfill):
 def _write(path: Path, text: str) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(text.encode())
+
+
+def _new_backfill(spark, tmp_path):
+    return Backfill(spark, str(tmp_path), FolderTopic(spark, str(tmp_path / "topic")))

@@ -24,12 +24,9 @@ STORED = [
 ]
 
 
-@pytest.fixture
-def store(spark, tmp_path):
-    return copy_to_store(readings(spark, STORED), str(tmp_path / "store"))
-
-
-def test_merging_adds_each_missing_reading_once_and_rewrites_nothing(spark, store):
+@pytest.mark.side_by_side
+def test_merging_adds_each_missing_reading_once_and_rewrites_nothing(spark, tmp_path):
+    store = _new_store(spark, tmp_path)
     sent = [(1, payload(NOON, voltage)) for voltage in (1000, 1001, 1001, -1)]
     messages = frame(spark, "tank_id bigint, payload string", sent)
     before = store.files()
@@ -41,7 +38,9 @@ def test_merging_adds_each_missing_reading_once_and_rewrites_nothing(spark, stor
     assert set(store.files()) > set(before)
 
 
-def test_corrections_rewrite_only_their_months_and_only_once(spark, store):
+@pytest.mark.side_by_side
+def test_corrections_rewrite_only_their_months_and_only_once(spark, tmp_path):
+    store = _new_store(spark, tmp_path)
     rows = [
         *sheet(1, 1, HEADER, [NOON, "7"], [NOON, "8"], [NOON, "9"]),
         *sheet(2, 1, HEADER, [NOON, "1500"], [NOON, "-3"], ["02/01/2025 00:00", "5000"]),
@@ -62,12 +61,16 @@ def test_corrections_rewrite_only_their_months_and_only_once(spark, store):
     assert set(store.files()) == corrected
 
 
-def test_a_store_can_lose_its_repeats_in_place(store):
+@pytest.mark.side_by_side
+def test_a_store_can_lose_its_repeats_in_place(spark, tmp_path):
+    store = _new_store(spark, tmp_path)
     write_without_repeats(store.read(), store.folder.path)
     assert _voltages(store) == [477, 1000, 2561, 5000]
 
 
-def test_retiring_counts_each_reading_once_across_stops_and_latecomers(spark, store, tmp_path):
+@pytest.mark.side_by_side
+def test_retiring_counts_each_reading_once_across_stops_and_latecomers(spark, tmp_path):
+    store = _new_store(spark, tmp_path)
     archive = maintenance.open_archive(spark, str(tmp_path / "archive"))
     later = store.files([202501, 202502])
     with stops_while_swapping(store, before="store/yyyymm=202412"):
@@ -108,7 +111,9 @@ def test_refreshing_closing_levels_writes_only_the_days_that_got_rows(spark, tmp
     assert upserts == [[(at(NOON).date(),)]]
 
 
-def test_a_refresh_after_a_correction_equals_a_full_recomputation(spark, store, tmp_path):
+@pytest.mark.side_by_side
+def test_a_refresh_after_a_correction_equals_a_full_recomputation(spark, tmp_path):
+    store = _new_store(spark, tmp_path)
     closing, afresh = (ClosingLevels(spark, str(tmp_path / name)) for name in ("kept", "afresh"))
     closing.refresh(store.read())
     maintenance.apply_corrections(store, _emptied_at_noon(spark))
@@ -118,7 +123,9 @@ def test_a_refresh_after_a_correction_equals_a_full_recomputation(spark, store,
     assert rows_of(closing.read())[1] == (1, at(NOON).date(), 1, 0.0)
 
 
-def test_restating_completes_a_run_that_stopped_after_correcting(spark, store, tmp_path):
+@pytest.mark.side_by_side
+def test_restating_completes_a_run_that_stopped_after_correcting(spark, tmp_path):
+    store = _new_store(spark, tmp_path)
     closing = ClosingLevels(spark, str(tmp_path / "closing"))
     closing.refresh(store.read())
     with stops_at(closing, "restate"):
@@ -134,3 +141,7 @@ def _emptied_at_noon(spark):
 
 def _voltages(store):
     return [voltage for (voltage,) in rows_of(store.read(), VOLTAGE)]
+
+
+def _new_store(spark, tmp_path):
+    return copy_to_store(readings(spark, STORED), str(tmp_path / "store"))

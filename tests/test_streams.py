@@ -149,10 +149,11 @@ def test_batches_that_come_in_order_read_no_more_as_the_tables_grow(spark, tmp_p
         for query in [job.start(messages) for job in (ingest, alerts)]:
             query.awaitTermination()
 
+    # The voltages repeat every three batches, so both spans raise and clear as many alerts.
     for job in (ingest, alerts):
         early, late = (
             np.sum([scan[2:] for scan in scans if scan[0] is job and scan[1] in span], axis=0)
-            for span in (range(1, 4), range(batches - 3, batches))
+            for span in (range(4, 7), range(batches - 3, batches))
         )
         assert (late <= early).all()
     assert (ingest.read().count(), len(ingest.table.files())) == (3 * batches, 1 + batches - 12)
