@@ -90,6 +90,13 @@ def test_a_swap_that_stops_halfway_is_completed_by_the_next_writer(spark, table)
     assert (_voltages(table), progress(table)) == ([9, 10, 20, 30], {"batch": 1})
 
 
+def test_of_two_writers_at_once_the_first_gives_up_and_changes_nothing(spark, table):
+    with pytest.raises(RuntimeError, match="another job"), changing(table) as change:
+        change.overwrite(table, readings(spark, [(8, "2025-05-05", 8)]))
+        append(_reopened(table), readings(spark, [(9, "2025-05-05", 9)]))
+    assert _voltages(table) == [1, 2, 3, 9]
+
+
 def test_a_run_removes_the_replaced_files_that_it_wrote_and_no_others(table):
     overwrite(table, table.read().where(F.col(VOLTAGE) > 1))
     assert (_voltages(table), table.folder.names(prefix="_")) == ([2, 3], [])

@@ -105,7 +105,11 @@ def changing(home: Table) -> Iterator[Change]:
     swapping = False
     with home.folder.temporary(_STAGE, keep_if=lambda: swapping) as stage:
         change = Change(home, Folder(home.spark, stage))
+        claim = Folder(home.spark, f"{stage}/claim")
+        claim.create()
         yield change
+        if not claim.exists():
+            raise RuntimeError(f"another job began to change {home.path}; this one changed nothing")
         home.folder.publish_text(f"{basename(stage)}/{_RENAMES}", json.dumps(change.renames))
         swapping = True
         _rename_all(home.folder, change.renames)
