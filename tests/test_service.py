@@ -86,6 +86,8 @@ def test_kafka_clients_get_the_group_and_any_other_settings(spark):
     assert topic.consumer_options() == {
         "subscribe": "fuel-sensor-events",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "500000",
+        "maxOffsetsPerTrigger": "5000000000",
         "kafka.bootstrap.servers": "broker:9092",
         "kafka.group.id": "levels",
         "kafka.acks": "all",

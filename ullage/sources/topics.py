@@ -91,6 +91,8 @@ class KafkaTopic:
     default_tank: int | None = None
     group: str | None = None
     client: Mapping[str, str] = field(default_factory=dict)
+    records_per_task: int = 500_000
+    tasks_per_batch: int = 10_000
 
     def send(self, messages: DataFrame, label: str) -> int:
         """Publish messages at least once and return their number. A failed delivery raises."""
@@ -103,14 +105,9 @@ class KafkaTopic:
         """No rows: Kafka cannot be asked what a label sent, so an interrupted send is repeated."""
         return empty_frame(self.spark, MESSAGE_SCHEMA)
 
-    def stream(self, records_per_task: int = 500_000, tasks_per_batch: int = 10_000) -> DataFrame:
-        """The messages from the earliest offset on. A busy partition is read by several tasks."""
-        options = {
-            "maxRecordsPerPartition": records_per_task,
-            "maxOffsetsPerTrigger": records_per_task * tasks_per_batch,
-            **self.consumer_options(),
-        }
-        records = self.spark.readStream.format("kafka").options(**options).load()
+    def stream(self) -> DataFrame:
+        """The messages from the earliest offset on."""
+        records = self.spark.readStream.format("kafka").options(**self.consumer_options()).load()
         return from_kafka_records(records, self.default_tank)
 
     def producer_options(self, label: str) -> dict[str, str]:
@@ -118,9 +115,15 @@ class KafkaTopic:
         return {"topic": self.name, "kafka.client.id": label, **PRODUCER_OPTIONS, **self._client()}
 
     def consumer_options(self) -> dict[str, str]:
-        """The options of Spark's Kafka source."""
-        group = {"kafka.group.id": self.group} if self.group else {}
-        return {"subscribe": self.name, "startingOffsets": "earliest", **group, **self._client()}
+        """The options of Spark's Kafka source. A busy partition is read by several tasks."""
+        return {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(self.records_per_task),
+            "maxOffsetsPerTrigger": str(self.records_per_task * self.tasks_per_batch),
+            **({"kafka.group.id": self.group} if self.group else {}),
+            **self._client(),
+        }
 
     def _client(self) -> dict[str, str]:
         settings = {"bootstrap.servers": self.brokers, **self.client}
