@@ -114,9 +114,10 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     tests = _seed_rows(benchmark, "item_id", seeds, lambda hashes: np.arange(len(hashes)))
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
     training = _seed_rows(docs, DOC_ID, seeds, lambda hashes: _passing(hashes, bloom.value))
+    # Spark would take the seeds to be as small as the benchmark's text, and might broadcast them.
     hits = (
         training.alias("doc")
-        .join(tests.alias("item"), "seed")
+        .join(tests.alias("item").hint("merge"), "seed")
         .selectExpr(
             "doc.row_key",
             f"doc.id AS {DOC_ID}",
