@@ -134,7 +134,8 @@ def _find_candidates(
         "shingles array<bigint>",
         hubs.columns,
     )
-    return membership, buckets, work.table(sets, "sets")
+    # Near copies compress so well that the size of their files says nothing about a broadcast.
+    return membership, buckets, work.table(sets, "sets").hint("merge")
 
 
 def _set_digests(texts: DataFrame, width: int) -> DataFrame:

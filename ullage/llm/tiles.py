@@ -44,8 +44,8 @@ def links_in_buckets(
     sides = open_tile_pairs(buckets, tiles, work).select(
         F.xxhash64("tiles").alias("meeting"), F.posexplode("tiles").alias("side", "tile")
     )
-    members = tiles.join(sets.select(DOC_ID, "shingles"), DOC_ID)
-    rows = sides.join(members, "tile").select("meeting", "side", "root", "shingles")
+    members = tiles.join(sets.select(DOC_ID, "shingles").hint("merge"), DOC_ID)
+    rows = sides.join(members.hint("merge"), "tile").select("meeting", "side", "root", "shingles")
 
     def compare(columns: Arrays, bounds: np.ndarray) -> Arrays:
         meetings = (
