@@ -214,6 +214,7 @@ def _score(
         probability = (counts[0] + 1) / (others + symbols)
         for shorter, count, key in zip(counts, counts[1:], keys[1:]):
             weight = np.roll(shorter, 1) + models.prior_weight
+            # A first token's history is an end mark, counted without its own document's.
             weight[in_target.bounds[:-1]] = shorter[in_target.bounds[1:] - 1] + models.prior_weight
             refined = (count + models.prior_weight * probability) / weight
             probability = np.where(key > 0, refined, probability)
