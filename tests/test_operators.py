@@ -52,6 +52,12 @@ def test_attaching_facts_equals_a_plain_join(either, how):
     assert rows_of(found) == rows_of(expected)
 
 
+def test_a_common_key_finds_its_facts_also_if_they_have_a_narrower_type(tight):
+    rows = tight.range(800, numPartitions=8).select(F.lit(1).cast("bigint").alias("key"))
+    facts = tight.range(100).select(F.col("id").cast("int").alias("key"))
+    assert attach(rows, facts, ["key"], "semi").count() == 800
+
+
 def test_a_common_key_is_spread_when_the_facts_are_too_many_to_broadcast(tight):
     with settings(tight, PLAIN_SHUFFLES):
         joined = attach(*_skewed(tight), ["key"])

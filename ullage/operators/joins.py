@@ -49,19 +49,19 @@ def salted_join(
     other key holds under 1/n of the rows, no more than a partition gets anyway.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions, hashed = int(spark.conf.get("spark.sql.shuffle.partitions")), key_hash(rows, keys)
     common = F.broadcast(
         rows.groupBy(*keys)
         .count()
         .where(F.col("count") > max_group_rows(spark))
         .orderBy(F.desc("count"), *keys)
         .limit(partitions)
-        .select(F.xxhash64(*keys).alias("_key"), F.lit(partitions).alias("_salts"))
+        .select(hashed.alias("_key"), F.lit(partitions).alias("_salts"))
         .distinct()
     )
 
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_key", F.xxhash64(*keys)).join(common, "_key", "left")
+        marked = frame.withColumn("_key", hashed).join(common, "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
@@ -94,6 +94,15 @@ def fits_broadcast(facts: DataFrame, count: int | None = None) -> bool:
     return (facts.count() if count is None else count) <= max_group_rows(facts.sparkSession)
 
 
+def key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of ``keys`` in the types that they have in ``like``, for use on both sides of a join.
+
+    An ``int`` equals a ``bigint`` of the same value, but their plain hashes differ.
+    """
+    fields = like.select(*keys).schema
+    return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in fields))
+
+
 def _join(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, where: Column | None
 ) -> DataFrame:
