@@ -2,9 +2,11 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event, Thread
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from ullage.sources.tables import Table
 
@@ -25,6 +27,34 @@ def stops_at(owner: object, method: str, *, after: bool = False) -> Iterator[Non
         yield
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """Make Spark forget each finished shuffle of the block once, as if its executor were lost.
+
+    Yields the list of those shuffles, which grows as they are lost.
+    """
+    context, lost, done = spark.sparkContext._jsc.sc(), [], Event()
+    tracker, first = context.env().mapOutputTracker(), context.newShuffleId()
+
+    def lose() -> None:
+        while not done.wait(0.02):
+            known = map(int, tracker.shuffleStatuses().keys().mkString(" ").split())
+            for shuffle in (each for each in known if each > first and each not in lost):
+                status = tracker.shuffleStatuses().get(shuffle)
+                if status.isDefined() and status.get().findMissingPartitions().isEmpty():
+                    status.get().removeOutputsOnExecutor("driver")
+                    tracker.incrementEpoch()
+                    lost.append(shuffle)
+
+    loser = Thread(target=lose)
+    loser.start()
+    try:
+        yield lost
+    finally:
+        done.set()
+        loser.join()
+
+
 @contextmanager
 def stops_while_swapping(home: Table, before: str) -> Iterator[None]:
     """Expect the block to fail amid a change of ``home``, at the first path with this text."""
