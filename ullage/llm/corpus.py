@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage.llm.columns import DOC_ID, TEXT
-from ullage.operators.joins import attach
+from ullage.llm.text_joins import attach_to_texts
 from ullage.sources.files import literal_path
 
 CORPUS_SCHEMAS = {
@@ -29,4 +29,4 @@ def fold(folds: int) -> Column:
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The ids and texts of the documents that are labelled as good."""
     good = labels.where("quality = 1").select(DOC_ID)
-    return attach(docs.select(DOC_ID, TEXT), good, [DOC_ID], "semi")
+    return attach_to_texts(docs.select(DOC_ID, TEXT), good, [DOC_ID], "semi")

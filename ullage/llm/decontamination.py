@@ -3,6 +3,7 @@
 A *spaced seed* hashes the words under the ones of a fixed mask and ignores those under its zeros
 (Ma, Tromp and Li, "PatternHunter", 2002). Seeds of the benchmark and of the corpus are joined, and
 the words around each hit are compared. The masks are chosen so that no overlap can slip past them.
+A Bloom filter, sized to the benchmark, keeps the corpus's other seeds out of the join.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,15 +16,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ullage.llm.bloom import bloom_filter
 from ullage.llm.columns import DOC_ID, TEXT, carried, unpacked, valid_text
 from ullage.llm.lots import entries
+from ullage.llm.text_joins import attach_to_texts
 from ullage.llm.texts import Ragged, folded, mix, slices, windows, words
-from ullage.operators.joins import attach
 from ullage.sources.workspace import materialize
 
-# The Bloom filter of the benchmark's seeds has this many bits, whatever the benchmark's size.
-FILTER_BITS = 2**26
-
 _SEED_SCHEMA = (
     "id bigint, row_key bigint, seed bigint, position bigint, n_words bigint, "
     "around array<int>, starts array<int>, ends array<int>"
@@ -103,7 +102,7 @@ def drop_contaminated(
     """The rows, with all their columns, that overlap no benchmark item."""
     leaks = materialize(_overlaps(docs, benchmark, seeds).select("row_key").distinct(), "leaks")
     keyed = docs.select(carried(docs, None), _row_key(DOC_ID))
-    return unpacked(attach(keyed, leaks, ["row_key"], "anti"), [])
+    return unpacked(attach_to_texts(keyed, leaks, ["row_key"], "anti"), [])
 
 
 def _row_key(id_column: str) -> Column:
@@ -112,8 +111,8 @@ def _row_key(id_column: str) -> Column:
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     tests = _seed_rows(benchmark, "item_id", seeds, lambda hashes: np.arange(len(hashes)))
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
-    training = _seed_rows(docs, DOC_ID, seeds, lambda hashes: _passing(hashes, bloom.value))
+    bloom = bloom_filter(tests.select("seed"), tests.count())
+    training = _seed_rows(docs, DOC_ID, seeds, bloom.passing)
     # Spark would take the seeds to be as small as the benchmark's text, and might broadcast them.
     hits = (
         training.alias("doc")
@@ -178,30 +177,6 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return Ragged(matrix.astype(np.int32).ravel(), bounds).to_arrow()
 
 
-def _bloom_filter(seed_rows: DataFrame) -> np.ndarray:
-    """A bitmap with a bit for each half of each seed. It keeps most other seeds off the join."""
-    halves = F.array("seed", F.shiftright("seed", 32))
-    filled = (
-        seed_rows.select(F.explode(halves).alias("half"))
-        .groupBy(F.shiftright(F.pmod("half", F.lit(FILTER_BITS)), 6).alias("place"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(half & 63)))").alias("bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
-    bitmap[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return bitmap
-
-
-def _passing(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    """The positions of the hashes whose two bits are both set."""
-
-    def is_set(half: np.ndarray) -> np.ndarray:
-        return (bitmap[(half & (FILTER_BITS - 1)) >> 6] >> (half & 63)) & 1 == 1
-
-    first = np.flatnonzero(is_set(hashes))
-    return first[is_set(hashes[first] >> 32)]
-
-
 def _verified(hits: pa.RecordBatch, seeds: SpacedSeeds) -> pa.RecordBatch:
     """The hits that lie in an overlap, with the stretch of the document that matches there."""
     width = len(seeds.neighbourhood())

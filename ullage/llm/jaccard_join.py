@@ -20,9 +20,9 @@ from ullage.llm.groups import with_group_totals
 from ullage.llm.partenum import PartEnum
 from ullage.llm.shingles import shingle_sets
 from ullage.llm.signature_buckets import signature_buckets
+from ullage.llm.text_joins import attach_to_texts
 from ullage.llm.texts import map_texts, mix
 from ullage.llm.tiles import links_in_buckets
-from ullage.operators.joins import attach
 from ullage.sources.workspace import Scratch, materialize, scratch
 
 
@@ -82,7 +82,8 @@ def drop_near_duplicates(
     """The rows, with all their columns, whose id is the smallest of its group or null."""
     groups = near_duplicate_groups(docs, scheme, width)
     surplus = groups.where(F.col(DOC_ID) != F.col("component_id")).select(DOC_ID)
-    return unpacked(attach(docs.select(carried(docs, None), DOC_ID), surplus, [DOC_ID], "anti"), [])
+    keyed = docs.select(carried(docs, None), DOC_ID)
+    return unpacked(attach_to_texts(keyed, surplus, [DOC_ID], "anti"), [])
 
 
 def _find_candidates(
@@ -102,7 +103,7 @@ def _find_candidates(
         copies=F.count_if(is_copy),
         shingles=F.sum(F.when(~is_copy, F.col("n_shingles"))),
     )
-    originals = attach(
+    originals = attach_to_texts(
         texts.where(F.isnotnull(DOC_ID)),
         membership.where(is_copy).select(DOC_ID, "text_hash"),
         [DOC_ID, "text_hash"],
@@ -129,7 +130,7 @@ def _find_candidates(
     )
     hubs, counted = work.measured(hubs, "hubs")
     sets = map_texts(
-        attach(originals, hubs, [DOC_ID], "inner", fact_count=counted["rows"]),
+        attach_to_texts(originals, hubs, [DOC_ID], "inner", fact_count=counted["rows"]),
         lambda batch: {"shingles": shingle_sets(batch, width).to_arrow()},
         "shingles array<bigint>",
         hubs.columns,

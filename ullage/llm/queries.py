@@ -18,8 +18,8 @@ from ullage.llm.pii_examples import planted_examples
 from ullage.llm.quality_classifier import fit_quality_classifier
 from ullage.llm.quality_rules import fit_log_ratios, judge_quality
 from ullage.llm.sharding import assign_shards
+from ullage.llm.text_joins import attach_to_texts
 from ullage.llm.warc import WarcArchive
-from ullage.operators.joins import attach
 from ullage.sources.workspace import new_folder
 
 SHARDS = 40
@@ -30,7 +30,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = load(spark, data_dir, "documents"), fold(3) == 1
     labels = load(spark, data_dir, "labels").where(~held_out)
     labels = labels.select(DOC_ID, F.col("quality").alias("label"))
-    classifier = fit_quality_classifier(attach(docs, labels, [DOC_ID], "inner"))
+    classifier = fit_quality_classifier(attach_to_texts(docs, labels, [DOC_ID], "inner"))
     scored = classifier.score(docs, keep=[DOC_ID])
     return scored.select(DOC_ID, held_out.alias("held_out"), "score", "predicted")
 
@@ -132,7 +132,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's loss under a model of the documents labelled good, less that under all."""
     good = load(spark, data_dir, "labels").where("quality = 1").select(DOC_ID, "quality").distinct()
-    docs = attach(load(spark, data_dir, "documents"), good, [DOC_ID])
+    docs = attach_to_texts(load(spark, data_dir, "documents"), good, [DOC_ID])
     return cross_entropy_difference(docs, F.col("quality") == 1)
 
 

@@ -23,8 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ullage.functions.columns import computed_once
+from ullage.llm.text_joins import attach_to_texts
 from ullage.llm.warc_records import RESPONSE, REVISIT, Record, decode_record, encode_record
-from ullage.operators.joins import attach, salted_join
+from ullage.operators.joins import salted_join
 from ullage.sources.files import Folder, literal_path
 from ullage.sources.workspace import scratch
 
@@ -85,7 +86,7 @@ class WarcArchive:
 
         with scratch(self.spark, "warc") as work:
             responses, counted = work.measured(repeated, "responses")
-            marked = attach(digested, responses, _DIGEST_KEYS, fact_count=counted["rows"])
+            marked = attach_to_texts(digested, responses, _DIGEST_KEYS, fact_count=counted["rows"])
             refers_to = F.nullif("response_id", "page_id").alias("refers_to")
             records = marked.select("page_id", "url", "payload", "payload_digest", refers_to)
             records.mapInArrow(write_files, INDEX_SCHEMA).write.parquet(self._index)
