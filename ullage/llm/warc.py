@@ -3,6 +3,7 @@
 An archive is a folder with ``records/*.warc.gz`` and a Parquet table ``index`` that gives every
 record's file, offset, length, URL and digest. To read, filter the index like any DataFrame. The
 chosen entries are sorted, and neighbours are fetched together in a few byte-range reads.
+Files that another crawler wrote are scanned once, to give them such an index.
 
 Each attempt of a task writes files with new names, and only the attempt that Spark commits gets
 into the index. So a lost executor can leave an unused file behind, but no doubled or torn record.
@@ -11,6 +12,7 @@ into the index. So a lost executor can leave an unused file behind, but no doubl
 import math
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
@@ -24,10 +26,19 @@ from pyspark.sql.types import StructType
 
 from ullage.functions.columns import computed_once
 from ullage.llm.text_joins import attach_to_texts
-from ullage.llm.warc_records import RESPONSE, REVISIT, Record, decode_record, encode_record
+from ullage.llm.warc_records import (
+    RESPONSE,
+    REVISIT,
+    Record,
+    decode_record,
+    encode_record,
+    parse_record,
+    target_url,
+)
+from ullage.llm.warc_scan import list_files, outermost, records_in, require_whole
 from ullage.operators.joins import salted_join
 from ullage.sources.files import Folder, literal_path
-from ullage.sources.workspace import scratch
+from ullage.sources.workspace import materialize, scratch
 
 INDEX_SCHEMA = (
     "page_id bigint, url string, payload_digest string, record_type string, refers_to bigint, "
@@ -47,12 +58,15 @@ _DIGEST_KEYS = ["digest_high", "digest_low"]
 
 
 class WarcArchive:
-    """The archive in a folder that every machine of the cluster can reach."""
+    """The archive in a folder that every machine of the cluster can reach.
+
+    Its WARC files may lie in another folder, ``records``, such as that of a read-only crawl.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, records: str | None = None):
         self.spark = spark
         self._index = Folder(spark, path) / "index"
-        self._records = Folder(spark, Folder(spark, path) / "records")
+        self._records = Folder(spark, records or Folder(spark, path) / "records")
 
     def write(
         self, pages: DataFrame, min_revisit_bytes: int = 1000, max_file_bytes: int = 2**30
@@ -91,6 +105,28 @@ class WarcArchive:
             records = marked.select("page_id", "url", "payload", "payload_digest", refers_to)
             records.mapInArrow(write_files, INDEX_SCHEMA).write.parquet(self._index)
 
+    def build_index(self, stretch_bytes: int = 2**26) -> None:
+        """Index the responses and revisits of existing files, each task a stretch of one file.
+
+        Every record must be a gzip member of its own, as crawlers write them. A file with anything
+        else in it, such as a torn record, is named in an error. Records of other writers have no
+        ``page_id`` and no ``refers_to``; their revisits find their responses by digest.
+        """
+        files, schema = list_files(self._records), f"{INDEX_SCHEMA}, stretch bigint"
+        folder, fields = self._records.uri(), _arrow_schema(schema)
+        starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(stretch_bytes))
+        stretches = files.where("size > 0").select("file", F.explode(starts).alias("stretch"))
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _batches(_scan_records(_rows(batches), folder, stretch_bytes), fields)
+
+        with scratch(self.spark, "warc-scan") as work:
+            found = stretches.repartition(max(stretches.count(), 1)).mapInArrow(scan, schema)
+            records = outermost(work.table(found, "found"))
+            require_whole(files, records)
+            pages = records.where(F.col("record_type").isin(RESPONSE, REVISIT))
+            pages.select(StructType.fromDDL(INDEX_SCHEMA).names).write.parquet(self._index)
+
     def index(self) -> DataFrame:
         """One entry per record."""
         return self.spark.read.schema(INDEX_SCHEMA).parquet(literal_path(self._index))
@@ -103,13 +139,20 @@ class WarcArchive:
         return self._fetch(entries).drop("wanted_id")
 
     def read_pages(self, entries: DataFrame) -> DataFrame:
-        """``(page_id, url, html)`` for some index entries. A revisit gets its response's html."""
+        """``(page_id, url, html)`` for some index entries.
+
+        A revisit gets its response's html, or null if that is not in the archive. Bytes that are
+        not UTF-8 become replacement characters; :meth:`read` gives them as they are.
+        """
         place = F.min(F.struct("file", "offset", "length")).alias("place")
         responses = self.index().where(F.col("record_type") == RESPONSE)
         places = responses.groupBy("payload_digest").agg(place).select("payload_digest", "place.*")
         wanted = entries.select("page_id", "url", "payload_digest")
-        found = self._fetch(salted_join(wanted, places, ["payload_digest"], "inner"))
-        return found.selectExpr("wanted_id AS page_id", "url", "string(payload) AS html")
+        placed = materialize(salted_join(wanted, places, ["payload_digest"]), "wanted-pages")
+        found = self._fetch(placed.where(F.isnotnull("file"))).selectExpr(
+            "wanted_id AS page_id", "url", "make_valid_utf8(string(payload)) AS html"
+        )
+        return found.union(placed.where(F.isnull("file")).select("page_id", "url", F.lit(None)))
 
     def _fetch(self, entries: DataFrame) -> DataFrame:
         """Tasks get runs of neighbouring entries, by the bytes that those point to."""
@@ -170,6 +213,17 @@ def _read_records(entries: Iterator[dict], folder: str) -> Iterator[dict]:
             yield record._asdict() | {"url": entry["url"], "wanted_id": entry["page_id"]}
 
 
+def _scan_records(stretches: Iterator[dict], folder: str, stretch_bytes: int) -> Iterator[dict]:
+    """Yield an index entry for each record. One that is malformed leaves a gap in its file."""
+    system, path = _open_folder(folder)
+    for stretch in stretches:
+        with system.open_input_file(f"{path}/{stretch['file']}") as source:
+            for offset, length, whole in records_in(source, stretch["stretch"], stretch_bytes):
+                place = {"url": target_url(whole), "offset": offset, "length": length}
+                with suppress(ValueError):
+                    yield parse_record(whole)._replace(payload=None)._asdict() | place | stretch
+
+
 def _as_record(page: dict) -> Record:
     facts = page["page_id"], len(page["payload"]), page["payload_digest"]
     if page["refers_to"] is None:

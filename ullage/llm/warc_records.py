@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import re
 import string
 import uuid
 from typing import NamedTuple
@@ -21,8 +22,8 @@ class Record(NamedTuple):
     """A revisit has no ``payload``, but the size and hexadecimal SHA-1 of the one it refers to."""
 
     page_id: int | None
-    payload_bytes: int
-    payload_digest: str
+    payload_bytes: int | None
+    payload_digest: str | None
     record_type: str
     refers_to: int | None
     payload: bytes | None
@@ -55,19 +56,39 @@ def encode_record(record: Record, url: str | None, date: str) -> bytes:
 
 def decode_record(member: bytes | memoryview) -> Record:
     """Read a record back. A wrong length, or a payload unlike its digest, is an error."""
-    header, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
+    record = parse_record(gzip.decompress(member))
+    if record.payload is not None and _sha1(record.payload) != record.payload_digest:
+        raise ValueError(f"a record does not match its digest {record.payload_digest}")
+    return record
+
+
+def parse_record(whole: bytes) -> Record:
+    """An uncompressed record of any type and from any writer. A wrong length is an error.
+
+    The payload is what follows the HTTP header, as it is stored, or else the whole block. Its
+    digest is the SHA-1 that the record states, and is computed only if there is none.
+    """
+    header, _, rest = whole.partition(_BLANK_LINE)
     fields = _fields(header)
-    if rest[int(fields["Content-Length"]) :] != _BLANK_LINE:
-        raise ValueError(f"record {fields['WARC-Record-ID']} does not have its stated length")
-    http_header, _, payload = rest[: -len(_BLANK_LINE)].partition(_BLANK_LINE)
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    page_id = int(fields["WARC-Page-ID"]) if "WARC-Page-ID" in fields else None
-    if fields["WARC-Type"] == REVISIT:
-        size = int(_fields(http_header)["Content-Length"])
-        return Record(page_id, size, digest, REVISIT, int(fields["WARC-Refers-To-Page-ID"]), None)
-    if hashlib.sha1(payload).hexdigest() != digest:
-        raise ValueError(f"record {fields['WARC-Record-ID']} does not match its digest")
-    return Record(page_id, len(payload), digest, RESPONSE, None, payload)
+    length = _number(fields, "content-length")
+    if length is None or rest[length:] != _BLANK_LINE:
+        raise ValueError(f"record {fields.get('warc-record-id')} does not have its stated length")
+    http_header, payload = b"", rest[:length]
+    if fields.get("content-type", "").startswith("application/http"):
+        http_header, _, payload = payload.partition(_BLANK_LINE)
+
+    page_id, kind = _number(fields, "warc-page-id"), fields.get("warc-type", "")
+    digest = _stated_sha1(fields.get("warc-payload-digest", ""))
+    if kind == REVISIT:
+        size = _number(_fields(http_header), "content-length")
+        return Record(page_id, size, digest, kind, _number(fields, "warc-refers-to-page-id"), None)
+    return Record(page_id, len(payload), digest or _sha1(payload), kind, None, payload)
+
+
+def target_url(whole: bytes) -> str | None:
+    """The address that an uncompressed record is about. WARC 1.0 may put it in angle brackets."""
+    url = _fields(whole[: whole.find(_BLANK_LINE)]).get("warc-target-uri")
+    return url[1:-1] if url and url.startswith("<") and url.endswith(">") else url
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
@@ -75,4 +96,18 @@ def _record_id(page_id: int | None, digest: str) -> str:
 
 
 def _fields(header: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
+    lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}
+
+
+def _number(fields: dict[str, str], name: str) -> int | None:
+    return int(fields[name]) if re.fullmatch("-?[0-9]{1,19}", fields.get(name, "")) else None
+
+
+def _sha1(payload: bytes) -> str:
+    return hashlib.sha1(payload).hexdigest()
+
+
+def _stated_sha1(value: str) -> str | None:
+    match = re.fullmatch("sha1:(?:([a-z2-7]{32})|([0-9a-f]{40}))", value.lower())
+    return match and (match[2] or base64.b32decode(match[1], casefold=True).hex())
