@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ullage.llm.columns import TEXT, valid_text
+from ullage.llm.groups import shuffle_partitions
 from ullage.llm.lots import entries
 from ullage.llm.texts import Ragged, slices
 
@@ -23,7 +25,8 @@ def count_features(
     """How often each of ``2 ** bits`` features occurs in the texts of each label from 0 up.
 
     Each task adds its texts into one table per label. The tables are summed in stripes across the
-    cluster, so what is collected has the size of the result however large the corpus is.
+    cluster, so what is collected has the size of the result however large the corpus is. Where
+    there are more shuffle partitions than stripes, several tasks first share each stripe's sum.
     """
     size = 2**bits
 
@@ -38,19 +41,22 @@ def count_features(
             for stripe, counts in enumerate(np.split(table, _STRIPES)):
                 yield _stripe_row(own, stripe, counts)
 
+    def stripes_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return entries(rows, "counts").values.reshape(-1, size // _STRIPES)
+
     def add(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stripes = (entries(batch, "counts").values.reshape(-1, size // _STRIPES) for batch in rows)
-        yield _stripe_row(*(part.as_py() for part in key), sum(s.sum(axis=0) for s in stripes))
-
-    summed = (
-        docs.select(label.cast("int").alias("label"), valid_text())
-        .mapInArrow(count, _STRIPE_SCHEMA)
-        .groupBy("label", "stripe")
-        .applyInArrow(add, _STRIPE_SCHEMA)
-    )
+        counts = sum(stripes_of(batch).sum(axis=0) for batch in rows)
+        yield _stripe_row(key[0].as_py(), key[1].as_py(), counts)
+
+    texts = docs.select(label.cast("int").alias("label"), valid_text())
+    partial = texts.mapInArrow(count, _STRIPE_SCHEMA)
+    sharers = shuffle_partitions(docs.sparkSession) // _STRIPES
+    if sharers > 1:
+        shared = partial.withColumn("sharer", F.spark_partition_id() % sharers)
+        partial = shared.groupBy("label", "stripe", "sharer").applyInArrow(add, _STRIPE_SCHEMA)
+    summed = partial.groupBy("label", "stripe").applyInArrow(add, _STRIPE_SCHEMA).toArrow()
     result = np.zeros((labels, _STRIPES, size // _STRIPES), np.int64)
-    for row in summed.collect():
-        result[row.label, row.stripe] = row.counts
+    result[summed["label"].to_numpy(), summed["stripe"].to_numpy()] = stripes_of(summed)
     return result.reshape(labels, size)
 
 
