@@ -7,9 +7,12 @@ Every stage reads whole texts, gives no rows for an empty table, and passes extr
 whatever their names. Only the last replaces any: those named ``size``, ``shard`` or ``slot``.
 """
 
+import json
+import uuid
 from argparse import ArgumentParser
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ullage.llm.corpus import load, trusted_texts
 from ullage.llm.decontamination import drop_contaminated
@@ -19,6 +22,7 @@ from ullage.llm.quality_rules import drop_low_quality, fit_log_ratios
 from ullage.llm.queries import SHARDS
 from ullage.llm.sharding import assign_shards, write_shards
 from ullage.session import open_session
+from ullage.sources.files import Folder, literal_path
 from ullage.sources.workspace import materialize, scratch
 
 
@@ -80,13 +84,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir), last_name)
 
 
+def resume(spark: SparkSession, sf_dir: str, stage_dir: str) -> DataFrame:
+    """As :func:`run`, but keep every stage's table in ``stage_dir`` and skip those already there.
+
+    A stage counts as finished once its receipt, ``<stage>.json``, names its table and says how many
+    rows and bytes of text it kept. A table that a stopped run left half written is never read. A
+    stage folder serves one data folder, whose tables must not change in between.
+    """
+    folder, source = Folder(spark, stage_dir), Folder(spark, sf_dir).uri()
+    docs = load(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not folder.exists(f"{name}.json"):
+            table = f"{name}-{uuid.uuid4().hex[:12]}"
+            kept = _write_counted(stage(spark, docs, sf_dir), folder / table)
+            receipt = {"source": source, "table": table, **kept}
+            folder.publish_text(f"{name}.json", json.dumps(receipt))
+        receipt = json.loads(folder.read_text(f"{name}.json"))
+        if receipt["source"] != source:
+            raise ValueError(f"{stage_dir} holds the stages of {receipt['source']}")
+        docs = spark.read.parquet(literal_path(folder / receipt["table"]))
+    return docs
+
+
+def _write_counted(docs: DataFrame, path: str) -> dict[str, int]:
+    kept, text_bytes = Observation(), F.zeroifnull(F.sum(F.octet_length("text")))
+    counted = docs.observe(kept, F.count("*").alias("rows"), text_bytes.alias("text_bytes"))
+    counted.write.parquet(path, compression="zstd")
+    return kept.get
+
+
 def main() -> None:
     """Run the pipeline on a data folder, and write one Parquet file per shard."""
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the shards")
-    args = parser.parse_args()
-    write_shards(run(open_session(), args.data_dir), args.output)
+    parser.add_argument("--stages", help="keep each stage here, and go on from here after a stop")
+    args, spark = parser.parse_args(), open_session()
+    docs = resume(spark, args.data_dir, args.stages) if args.stages else run(spark, args.data_dir)
+    write_shards(docs, args.output)
 
 
 if __name__ == "__main__":
