@@ -1,11 +1,15 @@
-"""The corpus queries give the same rows when their shuffles are lost and computed again."""
+"""The corpus jobs give the same rows after losing their shuffles, and after a stop."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 import corpus_pipeline
 from tests.frames import rows_of
-from tests.stopping import losing_shuffles
+from tests.stopping import losing_shuffles, stops_at
 from ullage.llm import queries
+from ullage.sources.files import Folder
 
 QUERIES = [
     corpus_pipeline.run,
@@ -18,15 +22,37 @@ QUERIES = [
 ]
 
 
-def test_losing_every_shuffle_once_changes_no_result(spark, tight, data_root):
-    def results(session):
-        with ThreadPoolExecutor(len(QUERIES)) as pool:
-            data_dir = str(data_root / "sf0.01")
-            return list(pool.map(lambda query: rows_of(query(session, data_dir)), QUERIES))
+@pytest.fixture(scope="module")
+def data_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def undisturbed(spark, data_dir):
+    return _results(spark, data_dir)
 
-    expected = results(spark)
+
+def test_losing_every_shuffle_once_changes_no_result(tight, data_dir, undisturbed):
     with losing_shuffles(tight) as lost:
-        found = results(tight)
+        found = _results(tight, data_dir)
     assert len(lost) > 50
-    for query, rows, undisturbed in zip(QUERIES, found, expected):
-        assert rows == undisturbed, query.__name__
+    assert [name for name in found if found[name] != undisturbed[name]] == []
+
+
+def test_a_stopped_pipeline_repeats_only_its_open_stage(spark, data_dir, undisturbed, tmp_path):
+    for stop in ((Folder, "publish_text"), (corpus_pipeline, "resample_sources")):
+        with stops_at(*stop):
+            corpus_pipeline.resume(spark, data_dir, str(tmp_path))
+    assert rows_of(corpus_pipeline.resume(spark, data_dir, str(tmp_path))) == undisturbed["run"]
+
+    attempts = [len(list(tmp_path.glob(f"{name}-*"))) for name, _ in corpus_pipeline.STAGES]
+    assert attempts == [2, 1, 1, 1, 1]
+    assert json.loads((tmp_path / "sharding.json").read_text())["rows"] == len(undisturbed["run"])
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.resume(spark, data_dir.replace("sf0.01", "sf0.001"), str(tmp_path))
+
+
+def _results(spark, data_dir):
+    with ThreadPoolExecutor(len(QUERIES)) as pool:
+        results = pool.map(lambda query: rows_of(query(spark, data_dir)), QUERIES)
+        return {query.__name__: rows for query, rows in zip(QUERIES, results)}
