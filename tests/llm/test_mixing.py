@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import plan_of
 from tests.frames import rows_of
 from tests.llm import by_hand
 from tests.llm.corpora import assert_columns_pass_through, documents, odd_documents
@@ -66,6 +67,17 @@ def test_one_source_is_drawn_once_but_for_its_documents_without_words(spark):
     assert resample_sources(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("repeats", [1, 40])
+@pytest.mark.parametrize("budget", [None, 0, 9000, 10**12])
+def test_resampling_repeats_the_drawn_rows_and_shuffles_no_distinct_ones(spark, budget, repeats):
+    sources = ["hot"] * 6 + ["small", None]
+    rows = [(n, None, None, sources[n % 8], n % 7 * 500) for n in range(2000 // repeats)] * repeats
+    docs, target = documents(spark, rows), MixTarget(max_repeats=3, budget=budget, seed=repeats)
+    resampled = resample_sources(docs, target, F.col("n_chars"))
+    assert rows_of(resampled) == rows_of(mix_sources(docs, target, F.col("n_chars")), *docs.columns)
+    assert repeats > 1 or "hashpartitioning" not in plan_of(resampled)
+
+
 def _solved(target):
     """The weight of each source, and how often it is read."""
     solved = solve_temperature(TOKENS, np.ones(len(TOKENS)), target)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ullage.llm.columns import DOC_ID, TEXT, carried, unpacked
+from ullage.llm.columns import CARRIED, DOC_ID, TEXT, carried, unpacked
 from ullage.llm.groups import total_before
 from ullage.llm.texts import from_text, utf8, words
 from ullage.operators.joins import attach
@@ -27,6 +27,8 @@ MAX_BLOCKS = 2**22
 
 DRAW_COLUMNS = ("tokens", "weight", "epoch", "block", "token_offset", "progress")
 
+_PLACE = ("block", "draw", "tokens")
+
 
 @dataclass(frozen=True)
 class MixTarget:
@@ -98,41 +100,93 @@ def mix_sources(
     rows and null ids are documents of their own. The columns in ``keep``, by default all, pass
     through unless they have one of the new names.
     """
-    return unpacked(_draws(docs, target, tokens, keep), DRAW_COLUMNS)
+    measures = _measures(target, tokens)
+    with scratch(docs.sparkSession, "mixing") as work:
+        plan, schedule = _plan(work.table(docs.select(measures), "lengths"), target)
+    rows = _in_blocks(docs.select(carried(docs, keep), *measures), plan)
+    draws = _in_order(rows, schedule).where("fits")
+    return unpacked(draws.withColumn("progress", F.expr("token_offset / budget")), DRAW_COLUMNS)
 
 
 def resample_sources(
     docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None
 ) -> DataFrame:
-    """The draws of :func:`mix_sources` with exactly the columns of ``docs``."""
-    return unpacked(_draws(docs, target, tokens, None), [])
-
+    """The draws of :func:`mix_sources` with exactly the columns of ``docs``.
 
-def _draws(
-    docs: DataFrame, target: MixTarget, tokens: Column | None, keep: Sequence[str] | None
-) -> DataFrame:
+    Rows are repeated where they lie, without a shuffle: how often one is drawn follows from its
+    place and that of its source's last draw. Only if a budget ends amid the repeats of one row is
+    their block put in order, to count them off.
+    """
+    measures = _measures(target, tokens)
+    with scratch(docs.sparkSession, "mixing") as work:
+        lengths = work.table(docs.select(measures), "lengths")
+        plan, schedule = _plan(lengths, target)
+        last_draws = _last_draws(_in_order(_in_blocks(lengths, plan), schedule))
+        plan = materialize(plan.join(last_draws, "source_key"), "mix-ends")
+    rows = _in_blocks(docs.select(carried(docs, None), *measures), plan)
+
+    def place(prefix: str) -> Column:
+        turn = _turn(target.seed, "last_epoch", f"{prefix}block")
+        return F.array(turn, *(prefix + name for name in _PLACE))
+
+    undecided = F.col("amid_repeats") & (F.col("block") == F.col("last_block"))
+    times = F.col("last_epoch") + (place("") <= place("last_")).cast("int")
+    repeats = F.array_repeat(F.lit(0), F.when(~undecided & (F.col("tokens") > 0), times))
+    draws = rows.select(CARRIED, F.explode(repeats)).select(CARRIED)
+    if not plan.where("amid_repeats").isEmpty():
+        counted_off = _in_order(rows.where(undecided), schedule).where("fits")
+        draws = draws.union(counted_off.select(CARRIED))
+    return unpacked(draws, [])
+
+
+def _measures(target: MixTarget, tokens: Column | None) -> list[Column]:
     length = _word_count() if tokens is None else tokens
-    measures = [
+    return [
         F.xxhash64("source").alias("source_key"),
         F.xxhash64(F.lit(target.seed), F.coalesce(DOC_ID, F.xxhash64(TEXT))).alias("draw"),
         F.greatest(length.cast("long"), F.lit(0)).alias("tokens"),
     ]
-    with scratch(docs.sparkSession, "mixing") as work:
-        lengths = work.table(docs.select(measures), "lengths")
-        plan = materialize(_plan_sources(lengths, target), "mix-plan")
-        schedule = materialize(_schedule(_in_blocks(lengths, plan), target.seed), "mix-schedule")
 
+
+def _plan(lengths: DataFrame, target: MixTarget) -> tuple[DataFrame, DataFrame]:
+    """A table of the sources, and the schedule of their blocks."""
+    plan = materialize(_plan_sources(lengths, target), "mix-plan")
+    return plan, materialize(_schedule(_in_blocks(lengths, plan), target.seed), "mix-schedule")
+
+
+def _in_order(rows: DataFrame, schedule: DataFrame) -> DataFrame:
+    """A row's ``token_offset`` in each epoch that reaches its block, and whether it ``fits``."""
     in_block = total_before("tokens", ["source_key", "block"], ["draw", "tokens"])
     return (
-        _in_blocks(docs.select(carried(docs, keep), *measures), plan)
-        .withColumn("in_block", in_block)
+        rows.withColumn("in_block", in_block)
         .join(schedule, ["source_key", "block"])
         .withColumn("token_offset", F.col("block_offset") + F.col("in_block"))
-        .where("tokens > 0 AND token_offset + tokens <= budget")
-        .withColumn("progress", F.col("token_offset") / F.col("budget"))
+        .withColumn("fits", F.expr("tokens > 0 AND token_offset + tokens <= budget"))
     )
 
 
+def _last_draws(ordered: DataFrame) -> DataFrame:
+    """The epoch and place of each source's last draw, and if repeats of that row are left over."""
+    names = ["epoch", *_PLACE]
+    last = F.struct(*(F.col(name).alias(f"last_{name}") for name in names), "amid_repeats")
+    return (
+        ordered.groupBy("source_key", *names)
+        .agg(
+            F.max(F.when(F.col("fits"), F.col("token_offset"))).alias("token_offset"),
+            (~F.every("fits")).alias("amid_repeats"),
+        )
+        .where(F.isnotnull("token_offset"))
+        .groupBy("source_key")
+        .agg(F.max_by(last, "token_offset").alias("last"))
+        .select("source_key", "last.*")
+    )
+
+
+def _turn(seed: int, epoch: str, block: str) -> Column:
+    """The hash by which an epoch orders the blocks of a source."""
+    return F.xxhash64(F.lit(seed), "source_key", epoch, block)
+
+
 def _least_exponent(suffices: Callable[[float], bool]) -> float:
     """Bisect for the least exponent from 0 to 1 that suffices, or 1 if none does."""
     low, high = 0.0, 1.0
@@ -176,7 +230,7 @@ def _in_blocks(rows: DataFrame, plan: DataFrame) -> DataFrame:
 def _schedule(rows: DataFrame, seed: int) -> DataFrame:
     """The offset at which each block starts in each epoch that reaches it within the budget."""
     epochs = F.sequence(F.lit(0), F.floor(F.col("budget") / F.col("source_tokens")).cast("int"))
-    turn = F.xxhash64(F.lit(seed), "source_key", "epoch", "block")
+    turn = _turn(seed, "epoch", "block")
     earlier = total_before("tokens", ["source_key", "epoch"], [turn, "block"])
     return (
         rows.groupBy("source_key", "source_tokens", "budget", "block")
