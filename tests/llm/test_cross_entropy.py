@@ -34,6 +34,24 @@ def test_losses_match_the_models_by_hand_and_rank_unmarked_target_text_first(tig
     assert max(map(difference.get, range(300, 310))) < min(map(difference.get, range(60, 140)))
 
 
+def test_words_seen_twice_stay_in_the_vocabulary_of_over_two_million_words(spark):
+    # The rare words and the gibberish are made up for the test.
+    rare, gibberish = (" ".join(f"{stem}{n}" for n in range(50)) for stem in ("rare", "xq"))
+    texts = [rare, rare, gibberish, *[prose(1, 1000)] * 2100]
+    scores = cross_entropy_difference(documents(spark, enumerate(texts)), F.col("doc_id") == 0)
+    difference = dict(rows_of(scores, "doc_id", "loss_difference"))
+    assert difference[1] < difference[2] - 0.5
+    expected = by_hand.model_losses(texts, [n == 0 for n in range(len(texts))], 2, 2000.0)
+    assert rows_of(scores, "doc_id", "target_loss", "background_loss") == [
+        (doc_id, *map(pytest.approx, losses)) for doc_id, losses in enumerate(expected)
+    ]
+
+
+def test_a_corpus_without_words_is_scored_by_its_end_marks(spark):
+    scores = cross_entropy_difference(documents(spark, [(1, ""), (2, None)]), F.lit(True))
+    assert rows_of(scores, "doc_id", "n_tokens", "loss_difference") == [(1, 1, 0), (2, 1, 0)]
+
+
 def test_without_a_target_all_differences_are_zero(spark):
     scores = cross_entropy_difference(documents(spark, [(1, "a a b"), (2, None)]), F.lit(False))
     assert rows_of(scores, "doc_id", "n_tokens", "loss_difference") == [(1, 4, 0), (2, 1, 0)]

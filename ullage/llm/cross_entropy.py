@@ -4,10 +4,11 @@ One model is counted on target documents and one on the whole corpus, the backgr
 Lewis, "Intelligent Selection of Language Model Training Data", 2010). They are matched: both have
 the same vocabulary, order and smoothing, and the background is scaled to the target's size.
 
-The n-gram counts grow with the corpus, so they are never collected. The corpus is encoded once, in
-*chunks* of documents. Each chunk sends its distinct n-grams and their counts to lots, gets the
-corpus-wide sums back in the same order, and scores its tokens. However common an n-gram is, it
-travels once per chunk.
+The vocabulary and the n-gram counts grow with the corpus, so neither is ever collected. The corpus
+is encoded once, in *chunks* of documents. Each chunk sends its distinct words to lots and learns
+which of them are too rare. Then it sends its distinct n-grams and their counts, gets the
+corpus-wide sums back in the same order, and scores its tokens. Words and n-grams travel as 64-bit
+hashes, once per chunk however common they are.
 """
 
 from collections.abc import Iterator
@@ -24,15 +25,22 @@ from ullage.functions.columns import sums
 from ullage.llm.columns import DOC_ID, TEXT, valid_text
 from ullage.llm.lots import LOT, count_lots, deal, entries, lot_of
 from ullage.llm.texts import Ragged, bounds_of, mix, runs_of, slices, utf8, words
+from ullage.session import settings
 from ullage.sources.workspace import Scratch, materialize, scratch
 
 END, UNKNOWN, FIRST_WORD = 1, 2, 3
 
 _MODELS = ("target", "background")
 _CHUNK_BYTES = 2**22
-_TOKEN_BITS = 21
+# Each step ends in a table, so its shuffle files can go before the next step writes its own.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
-_CHUNK_SCHEMA = "ids array<bigint>, in_target array<boolean>, lengths array<bigint>, tokens binary"
+_CHUNK_SCHEMA = (
+    "ids array<bigint>, in_target array<boolean>, lengths array<bigint>, "
+    "hashes binary, tokens binary"
+)
+_WORDS_SCHEMA = f"{LOT} int, word array<bigint>, times array<int>, chunk bigint"
+_KNOWN_SCHEMA = f"{LOT} int, chunk bigint, known array<boolean>, first_known bigint"
 _ASKED_SCHEMA = (
     f"{LOT} int, key array<bigint>, target array<int>, background array<int>, chunk bigint"
 )
@@ -47,20 +55,18 @@ _SCORE_SCHEMA = (
 class NgramModels:
     """What the two models share.
 
-    The vocabulary is the words that occur ``min_count`` times in the whole corpus and make up
-    ``min_share`` of it, so it has at most ``1 / min_share``; other words count as one unknown
-    word. Each order is smoothed with the next lower as a Dirichlet prior of ``prior_weight``
-    tokens, and the lowest by adding one.
+    The vocabulary is all words that occur at least ``min_count`` times in the whole corpus; other
+    words count as one unknown word. Each order is smoothed with the next lower as a Dirichlet
+    prior of ``prior_weight`` tokens, and the lowest by adding one.
     """
 
     order: int = 2
     prior_weight: float = 2000.0
     min_count: int = 2
-    min_share: float = 1e-6
 
     def __post_init__(self):
-        if not 1 <= self.order <= 3 or self.min_share < 5e-7:
-            raise ValueError("an n-gram fits 64 bits only with order <= 3 and min_share >= 5e-7")
+        if not 1 <= self.order <= 3:
+            raise ValueError("the order has to be 1, 2 or 3")
 
 
 def cross_entropy_difference(
@@ -80,23 +86,16 @@ def cross_entropy_difference(
     spark = docs.sparkSession
     in_target = F.coalesce(is_target, F.lit(False)).alias("in_target")
     texts = docs.select(F.col(DOC_ID).cast("long"), in_target, valid_text())
-    with scratch(spark, "cross-entropy") as work:
-        vocabulary = _vocabulary(texts.select(TEXT), models, work)
-        target_lengths = F.zip_with("lengths", "in_target", lambda n, own: n * own.cast("int"))
-        chunks, totals = work.measured(
-            _encode(texts, vocabulary),
-            "chunks",
-            target=F.sum(_array_sum(target_lengths)),
-            background=F.sum(_array_sum(F.col("lengths"))),
-        )
-        lots, symbols = count_lots(spark, totals["background"]), len(vocabulary) + FIRST_WORD - 1
+    with settings(spark, _FREE_SHUFFLES), scratch(spark, "cross-entropy") as work:
+        chunks, totals, symbols = _tokenize(texts, models.min_count, work)
+        lots = count_lots(spark, totals["background"])
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from (_own_counts(batch[i : i + 1], models, lots) for i in range(len(batch)))
 
         asked = chunks.mapInArrow(ask, _ASKED_SCHEMA)
-        answered = asked.groupBy(LOT).applyInArrow(_add_up, _REPLY_SCHEMA)
+        answered = work.table(asked.groupBy(LOT).applyInArrow(_add_up, _REPLY_SCHEMA), "sums")
         scores = (
             chunks.groupBy("chunk")
             .cogroup(answered.groupBy("chunk"))
@@ -108,45 +107,59 @@ def cross_entropy_difference(
         return materialize(scores, "cross-entropy")
 
 
-def _hashed_words(texts: pa.Array) -> Ragged:
-    hashed = words(utf8(pc.utf8_lower(texts))).hashes()
-    return hashed.with_values(hashed.values.view(np.int64))
-
-
 def _array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
-def _vocabulary(texts: DataFrame, models: NgramModels, work: Scratch) -> np.ndarray:
-    """The hashes of the words that both models know, the most frequent first."""
+def _tokenize(texts: DataFrame, min_count: int, work: Scratch) -> tuple[DataFrame, dict, int]:
+    """The chunks with rare words made unknown, each model's tokens, and the number of symbols."""
+    spark = texts.sparkSession
+    with scratch(spark, "vocabulary") as draft:
+        target_lengths = F.zip_with("lengths", "in_target", lambda n, own: n * own.cast("int"))
+        chunks, totals = draft.measured(
+            _encode(texts),
+            "chunks",
+            target=F.sum(_array_sum(target_lengths)),
+            background=F.sum(_array_sum(F.col("lengths"))),
+        )
+        lots = count_lots(spark, totals["background"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _CHUNK_BYTES):
-            word, times = np.unique(_hashed_words(batch[TEXT]).values, return_counts=True)
-            yield pa.record_batch({"word": word, "times": times})
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (_own_words(batch[i : i + 1], lots) for i in range(len(batch)))
+
+        asked = chunks.select("chunk", "hashes", "tokens").mapInArrow(ask, _WORDS_SCHEMA)
+        answered, vocabulary = draft.measured(
+            asked.groupBy(LOT).applyInArrow(lambda lot: _find_known(lot, min_count), _KNOWN_SCHEMA),
+            "known",
+            size=F.sum("first_known"),
+        )
+        tokenized = (
+            chunks.groupBy("chunk")
+            .cogroup(answered.groupBy("chunk"))
+            .applyInArrow(_merge_unknown, chunks.schema)
+        )
+        return work.table(tokenized, "chunks"), totals, vocabulary["size"] + FIRST_WORD - 1
 
-    per_chunk = texts.mapInArrow(count, "word bigint, times bigint")
-    counts = per_chunk.groupBy("word").agg(*sums("times"))
-    counts, totals = work.measured(counts, "words", words=F.sum("times"))
-    least = max(models.min_count, models.min_share * totals["words"])
-    known = counts.where(F.col("times") >= least).toArrow()
-    return known.sort_by([("times", "descending"), ("word", "ascending")])["word"].to_numpy()
 
+def _encode(texts: DataFrame) -> DataFrame:
+    """One row per chunk. Its number is arbitrary, so the result has to be stored before use.
 
-def _encode(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """One row per chunk. Its number is arbitrary, so the result has to be stored before use."""
-    known = texts.sparkSession.sparkContext.broadcast(pd.Index(vocabulary))
+    ``hashes`` are its distinct words in ascending order, which is also the order of their lots.
+    ``tokens`` number them from ``FIRST_WORD`` on.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _CHUNK_BYTES):
-            hashed = _hashed_words(batch[TEXT])
-            place = known.value.get_indexer(hashed.values)
-            numbers = np.where(place < 0, UNKNOWN, place + FIRST_WORD).astype(np.int32)
+            hashed = words(utf8(pc.utf8_lower(batch[TEXT]))).hashes()
+            place, distinct = pd.factorize(hashed.values, sort=True)
+            numbers = (place + FIRST_WORD).astype(np.int32)
             whole = [0, len(batch)]
             yield pa.record_batch({
                 "ids": pa.ListArray.from_arrays(whole, batch[DOC_ID]),
                 "in_target": pa.ListArray.from_arrays(whole, batch["in_target"]),
                 "lengths": pa.ListArray.from_arrays(whole, hashed.lengths() + 1),
+                "hashes": [distinct.tobytes()],
                 "tokens": [np.insert(numbers, hashed.bounds[1:], END).tobytes()],
             })
 
@@ -154,18 +167,55 @@ def _encode(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     return chunks.withColumn("chunk", F.monotonically_increasing_id())
 
 
+def _hashes_and_tokens(chunk: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    hashes, tokens = (chunk[name][0].as_buffer() for name in ("hashes", "tokens"))
+    return np.frombuffer(hashes, np.uint64), np.frombuffer(tokens, np.int32)
+
+
+def _own_words(chunk: pa.RecordBatch, lots: int) -> pa.RecordBatch:
+    """A chunk's distinct words with its counts of them, in lots."""
+    hashes, tokens = _hashes_and_tokens(chunk)
+    times = np.bincount(tokens)[FIRST_WORD:].astype(np.int32)
+    rows = deal(lot_of(hashes, lots), word=hashes, times=times)
+    return rows.append_column("chunk", pa.repeat(chunk["chunk"][0], len(rows)))
+
+
+def _find_known(asked: pa.Table, min_count: int) -> pa.Table:
+    """Tell each row of a lot which of its words are known, and how many no earlier row has."""
+    hashes = entries(asked, "word")
+    number, _ = pd.factorize(hashes.values)
+    known = (np.bincount(number, entries(asked, "times").values) >= min_count)[number]
+    return pa.table({
+        LOT: asked[LOT],
+        "chunk": asked["chunk"],
+        "known": hashes.with_values(known).to_arrow(),
+        "first_known": hashes.sums(known & ~pd.Index(number).duplicated()),
+    })
+
+
+def _merge_unknown(chunk: pa.Table, replies: pa.Table) -> pa.Table:
+    """A chunk with only its known words, and the unknown word in the place of all others."""
+    hashes, tokens = _hashes_and_tokens(chunk)
+    known = entries(replies.sort_by(LOT), "known").values
+    numbers = np.where(known, FIRST_WORD + np.cumsum(known) - 1, UNKNOWN)
+    renumbered = np.concatenate([np.arange(FIRST_WORD), numbers]).astype(np.int32)[tokens]
+    changed = {"hashes": [hashes[known].tobytes()], "tokens": [renumbered.tobytes()]}
+    return pa.table({name: changed.get(name, chunk[name]) for name in chunk.column_names})
+
+
 def _ngram_keys(chunk: pa.Table | pa.RecordBatch, order: int) -> tuple[Ragged, np.ndarray]:
     """Whether each token is in the target, and per order the key of the n-gram that ends in it.
 
-    A key is the tokens' numbers side by side. The end mark of one document serves as the start
-    mark of the next, and an n-gram that would reach further back has the key 0.
+    A key is a hash of the tokens. The end mark of one document serves as the start mark of the
+    next, and an n-gram that would reach further back has the key 0.
     """
     lengths = entries(chunk, "lengths").values
     flags = pc.list_flatten(chunk["in_target"]).to_numpy(zero_copy_only=False)
     in_target = Ragged(np.repeat(flags, lengths), bounds_of(lengths))
-    keys = [np.frombuffer(chunk["tokens"][0].as_buffer(), np.int32).astype(np.int64)]
+    hashes, tokens = _hashes_and_tokens(chunk)
+    keys = [np.concatenate([np.arange(FIRST_WORD, dtype=np.uint64), hashes])[tokens]]
     for history in range(1, order):
-        extended = (np.roll(keys[-1], 1) << _TOKEN_BITS) + keys[0]
+        extended = mix(mix(np.roll(keys[-1], 1)) + keys[0])
         keys.append(np.where(in_target.positions() + 1 >= history, extended, 0))
     return in_target, np.stack(keys)
 
@@ -173,10 +223,10 @@ def _ngram_keys(chunk: pa.Table | pa.RecordBatch, order: int) -> tuple[Ragged, n
 def _own_counts(chunk: pa.RecordBatch, models: NgramModels, lots: int) -> pa.RecordBatch:
     """A chunk's distinct n-grams with its counts of them, in lots and within those by key."""
     in_target, keys = _ngram_keys(chunk, models.order)
-    flagged = np.sort(2 * keys.view(np.uint64) + in_target.values, axis=None)
-    runs = runs_of(flagged >> 1)
-    key = runs.values[runs.bounds[:-1]]
-    target, background = runs.sums(flagged & 1, np.int32), runs.lengths().astype(np.int32)
+    key, times = np.unique(keys, return_counts=True)
+    target_key, target_times = np.unique(keys[:, in_target.values], return_counts=True)
+    target, background = np.zeros(len(key), np.int32), times.astype(np.int32)
+    target[np.searchsorted(key, target_key)] = target_times
     rows = deal(lot_of(mix(key), lots), key=key, target=target, background=background)
     return rows.append_column("chunk", pa.repeat(chunk["chunk"][0], len(rows)))
 
