@@ -15,6 +15,7 @@ from tests.llm import by_hand
 from tests.llm.corpora import assert_columns_pass_through, documents, odd_documents, prose
 from ullage.llm.boosting import Boosting, logistic, platt_scaling, threshold_for
 from ullage.llm.pii import fit_pii_detector
+from ullage.llm.pii_candidates import KINDS, candidates
 from ullage.llm.pii_examples import planted_examples
 
 pytestmark = pytest.mark.side_by_side
@@ -22,6 +23,7 @@ pytestmark = pytest.mark.side_by_side
 REDACTIONS = {
     "😀 write to jo.doe@example.com, now": "😀 write to [EMAIL], now",
     "jane [at] example [dot] org wrote": "[EMAIL] wrote",
+    "email: maria.lang at example.com": "email: [EMAIL]",
     "from 10.0.0.1 or 2001:db8::8a2e:370:7334.": "from [IP] or [IP].",
     "+1 (415) 555-0134, or (415) 555-0199 at night": "[PHONE], or [PHONE] at night",
     "phone 4155550134, but not order 4155550134": "phone [PHONE], but not order 4155550134",
@@ -62,6 +64,15 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
     assert dict(rows_of(found, "text", "redacted")) == expected
 
 
+def test_every_planted_value_is_proposed_when_it_stands_alone(spark):
+    alone = planted_examples(documents(spark, []), 2000).select("text", F.inline("spans"))
+    rows = alone.withColumn("proposed", candidates(F.col("text"))).collect()
+    assert {row.kind for row in rows} == set(KINDS)
+    for row in rows:
+        proposed = [(KINDS[span.kind], span.start, span.end) for span in row.proposed]
+        assert (row.kind, row.start, row.end) in proposed, row.text
+
+
 def test_fresh_planted_values_are_found_with_few_false_alarms(spark, detector):
     examples = planted_examples(documents(spark, [(1, prose(1, 9, "de"))]), 2000, seed=1)
     found = detector.detect(examples.withColumn("planted", F.size("spans") > 0))

@@ -94,7 +94,7 @@ GENERATORS = (
     ),
     Generator(
         "email",
-        r"@|[\[(]at[\])]| dot ",
+        r"@|[\[(]at[\])]| at ",
         rf"(?<![\p{{L}}0-9._%+-])[\p{{L}}0-9._%+-]{{1,64}}+{_AT}"
         rf"[\p{{L}}0-9-]{{1,63}}+(?:{_DOT}[\p{{L}}0-9-]{{1,63}}+){{1,6}}+",
     ),
@@ -116,7 +116,7 @@ GENERATORS = (
 )
 
 # Every generator needs one of these, so a text without any is passed over in a single scan.
-_ANY_HINT = rf"[0-9@=:\[(]| dot |{KEY_PREFIXES}"
+_ANY_HINT = rf"[0-9@=:\[(]| at |{KEY_PREFIXES}"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
