@@ -1,5 +1,7 @@
 """The junk counts against their definitions, and the likelihood ratio on spoiled prose."""
 
+from random import Random
+
 import numpy as np
 import pytest
 
@@ -44,6 +46,19 @@ def test_the_ratio_rejects_junk_of_any_length_and_keeps_prose_it_has_not_seen(sp
     assert rows_of(kept, "doc_id", "text") == clean
 
 
+@pytest.mark.parametrize("size", [30, 600])
+def test_symbol_spam_goes_and_prose_stays_with_little_or_much_trusted_text(spark, size):
+    # The spam is made up for the test: prose with a run of symbols stuck to every word.
+    def spam(seed):
+        random = Random(seed)
+        return " ".join(word + 3 * random.choice("#*$%&") for word in prose(seed, 100).split())
+
+    clean = [(seed, prose(seed, 100) + " & 5% of $9" * (seed % 5 == 1)) for seed in range(size)]
+    raw = documents(spark, [*clean, *((seed, spam(seed)) for seed in range(1000, 1003))])
+    log_ratios = fit_log_ratios(documents(spark, clean[::2]), raw)
+    assert rows_of(drop_low_quality(raw, log_ratios), "doc_id", "text") == clean
+
+
 def test_ratios_are_those_of_the_smoothed_counts(spark):
     trusted, raw = documents(spark, [(1, "a")] * 4), documents(spark, [(1, "a"), (2, "b")] * 4)
     judged = judge_quality(raw.distinct(), fit_log_ratios(trusted, raw, prior_count=1))

@@ -1,9 +1,9 @@
 """Quality rules: counts that expose junk, and a likelihood ratio against trusted text.
 
-The ratio compares two multinomials over hashed words and word pairs, one counted on trusted
-documents and one on the raw corpus (Xie et al., "Data Selection for Language Models via Importance
-Resampling", 2023). It is divided by the number of n-grams and held against a fixed threshold, so
-the verdict on a text depends on neither chance nor its length.
+The ratio compares two multinomials over hashed words, word pairs and runs of symbols, one counted
+on trusted documents and one on the raw corpus (Xie et al., "Data Selection for Language Models via
+Importance Resampling", 2023). It is divided by the number of n-grams and held against a fixed
+threshold, so the verdict on a text depends on neither chance nor its length.
 """
 
 from collections.abc import Sequence
@@ -61,9 +61,12 @@ def fit_log_ratios(
     If either frame has no words, all ratios are zero and only the counting rules reject anything.
     """
     both = trusted.select(TEXT, F.lit(0).alias("side")).union(raw.select(TEXT, F.lit(1)))
-    in_trusted, in_raw = count_features(
-        both, F.col("side"), 2, lambda texts: word_features(words(utf8(texts)).hashes(), bits), bits
-    )
+
+    def featurize(texts: pa.Array) -> list[Ragged]:
+        characters = utf8(texts)
+        return text_features(characters, words(characters).hashes(), bits)
+
+    in_trusted, in_raw = count_features(both, F.col("side"), 2, featurize, bits)
     if not in_raw.any():
         return np.zeros(2**bits)
     expected = in_raw * (in_trusted.sum() / in_raw.sum())
@@ -98,9 +101,18 @@ def drop_low_quality(
     return docs.where(verdict["kept"])
 
 
-def word_features(hashed_words: Ragged, bits: int) -> list[Ragged]:
-    """The table positions of each text's words, and of its pairs of words."""
-    return [to_buckets(hashed_words, bits), to_buckets(word_pairs(hashed_words), bits)]
+def text_features(characters: Ragged, hashed_words: Ragged, bits: int) -> list[Ragged]:
+    """The table positions of each text's words, its pairs of words and its runs of symbols.
+
+    Symbols stuck to words make each of them too rare to judge, unless much text is trusted. The
+    runs themselves recur from word to word, so even a small corpus has enough of them.
+    """
+    runs = find_spans(characters, _is_symbol(characters)).hashes()
+    return [to_buckets(each, bits) for each in (hashed_words, word_pairs(hashed_words), runs)]
+
+
+def _is_symbol(characters: Ragged) -> np.ndarray:
+    return np.logical_or.reduce([characters.values == symbol for symbol in SYMBOLS])
 
 
 def _judge(spark: SparkSession, log_ratios: np.ndarray, limits: Limits) -> TextStep:
@@ -111,7 +123,7 @@ def _judge(spark: SparkSession, log_ratios: np.ndarray, limits: Limits) -> TextS
         characters = utf8(texts)
         found = words(characters)
         hashed = found.hashes()
-        features = word_features(hashed, bits)
+        features = text_features(characters, hashed, bits)
         evidence = sum(each.sums(table.value[each.values], float) for each in features)
         log_ratio = evidence / np.maximum(sum(each.lengths() for each in features), 1)
 
@@ -119,11 +131,10 @@ def _judge(spark: SparkSession, log_ratios: np.ndarray, limits: Limits) -> TextS
         too_repetitive = 100 * n_repeat_words > limits.max_repeat_percent * n_words
         base_failed = (n_words < limits.min_words) | too_repetitive
         starts_character = characters.values & 0xC0 != 0x80
-        is_symbol = np.logical_or.reduce([characters.values == symbol for symbol in SYMBOLS])
         return {
             "n_words": n_words,
             "word_chars": characters.sums(starts_character & ~is_blank(characters.values)),
-            "n_symbols": characters.sums(is_symbol),
+            "n_symbols": characters.sums(_is_symbol(characters)),
             "n_dup_lines": _duplicate_lines(found),
             "n_repeat_words": n_repeat_words,
             "base_failed": base_failed,
