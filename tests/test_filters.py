@@ -12,9 +12,9 @@ from tests.comparing import assert_same_rows
 from tests.frames import at, readings, rows_of
 from tests.watching import results_of
 from ullage.analytics import filters, reduction
-from ullage.operators import thinning, total_variation
+from ullage.operators import batches, thinning, total_variation
 from ullage.plans import signals
-from ullage.schema import READING
+from ullage.schema import READING, TIME
 
 ODD_DAYS = by_hand.tank_days(odd_fleet.READINGS)
 
@@ -85,7 +85,24 @@ def test_a_calm_dense_day_is_never_one_group(spark, tight, reduce, module, group
     assert_same_rows(sliced, reduce(readings(spark, rows)))
 
 
-@pytest.mark.parametrize("reduce", [reduction.deadband_readings, filters.step_preserving])
+@pytest.mark.parametrize("reduce", [reduction.deadband_readings, reduction.simplified_curve])
+def test_a_slowly_draining_dense_day_is_never_one_group(spark, tight, reduce):
+    noise = np.random.default_rng(3).integers(-20, 21, 43_200)
+    rows = _dense_day(600 + np.arange(43_200) / 2 + noise)[:5400]
+
+    def largest_group(_, grouped, keys, order):
+        sizes = grouped.groupBy(*keys).count().collect() if TIME in grouped.columns else []
+        return max((row["count"] for row in sizes), default=0)
+
+    with results_of(batches, "_in_groups", largest_group) as sizes:
+        sliced = reduce(readings(tight, rows))
+    assert 0 < max(sizes) < len(rows) / 8
+    assert_same_rows(sliced, reduce(readings(spark, rows)))
+
+
+@pytest.mark.parametrize(
+    "reduce", [reduction.deadband_readings, reduction.simplified_curve, filters.step_preserving]
+)
 @pytest.mark.side_by_side
 def test_dense_days_that_drift_rest_and_jump_come_out_as_if_whole(spark, tight, reduce):
     random, rows = np.random.default_rng(2), []

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from ullage.operators.batches import Arrays, group_bounds, map_groups, take_rows, thin_groups
 from ullage.operators.cuts import regroup_at_cuts
+from ullage.operators.kept_points import PART, split_curves, split_pieces
 from ullage.operators.slicing import SLICE, Slicing
 from ullage.schema import DAY, LEVEL, READING, TANK, TIME, VOLTAGE
+from ullage.sources.workspace import materialize, scratch
 
 _CUT_FIELDS = (
     f"{TANK} bigint, {DAY} date, {SLICE} int, cut_time timestamp_ntz, pairs bigint, quiet boolean"
@@ -22,9 +24,10 @@ def deadband(pairs: DataFrame, slicing: Slicing, band: int, heartbeat_s: int) ->
 
     ``stands_for`` counts a kept pair and those dropped after it. In a dense day, a slice that can
     keep nothing shrinks to one row first. The rest is cut where the voltage jumps by more than
-    twice the band: that pair is kept whichever was kept before.
+    twice the band: that pair is kept whichever was kept before. A piece that is still too large
+    for a task is cut again, at the first pair kept in every five minutes.
     """
-    order = [TIME, VOLTAGE]
+    order, heartbeat_us = [TIME, VOLTAGE], heartbeat_s * 1_000_000
 
     def step(columns: Arrays, bounds: np.ndarray) -> Arrays:
         micros = columns[TIME].astype(np.int64)
@@ -33,15 +36,19 @@ def deadband(pairs: DataFrame, slicing: Slicing, band: int, heartbeat_s: int) ->
         for row, (time, voltage) in enumerate(zip(micros.data, columns[VOLTAGE].data, strict=True)):
             if time >= due or abs(voltage - anchor) > band or row in starts:
                 kept.append(row)
-                due, anchor = time + heartbeat_s * 1_000_000, voltage
+                due, anchor = time + heartbeat_us, voltage
         stands_for = np.add.reduceat(columns["stands_for"], kept)
         return {**take_rows(columns, np.array(kept)), "stands_for": stands_for}
 
     pieces = pairs.withColumn("stands_for", F.lit(1).cast("long"))
-    if slicing.splits_days:
-        pieces = _shrink_and_cut(pieces, slicing, band, heartbeat_s * 1_000_000)
-    narrow = pieces.select(*slicing.keys, *order, "stands_for")
-    return thin_groups(narrow, slicing.keys, order, step).select(*READING, "stands_for")
+    narrow, result = [*slicing.keys, *order, "stands_for"], [*READING, "stands_for"]
+    if not slicing.splits_days:
+        return thin_groups(pieces.select(*narrow), slicing.keys, order, step).select(*result)
+    pieces = _shrink_and_cut(pieces, slicing, band, heartbeat_us).select(*narrow)
+    with scratch(pairs.sparkSession, "deadband") as work:
+        parts = split_pieces(pieces, band, heartbeat_us, work)
+        kept = thin_groups(parts, [*slicing.keys, PART], order, step)
+        return materialize(kept.select(*result), "deadband")
 
 
 def simplify(points: DataFrame, slicing: Slicing, tolerance_liters: float) -> DataFrame:
@@ -49,7 +56,8 @@ def simplify(points: DataFrame, slicing: Slicing, tolerance_liters: float) -> Da
 
     Levels are compared as whole hundredths and times as whole microseconds, so ties are exact.
     The farthest point never lies inside a stretch of equal levels. A dense day, whose level moves
-    by far less than a hundredth per point, sheds those points slice by slice before it is gathered.
+    by far less than a hundredth per point, sheds those points slice by slice. It is then split at
+    its farthest points, and only segments that fit a task are gathered.
     """
     tolerance = round(tolerance_liters * 100)
     schema = f"{TANK} bigint, {TIME} timestamp_ntz, {LEVEL} double"
@@ -59,8 +67,13 @@ def simplify(points: DataFrame, slicing: Slicing, tolerance_liters: float) -> Da
         micros = columns[TIME].astype(np.int64)
         return take_rows(columns, _douglas_peucker(micros, hundredths, bounds, tolerance))
 
-    kept = _without_flats(points, slicing) if slicing.splits_days else points
-    return map_groups(kept.select(TANK, DAY, TIME, LEVEL), [TANK, DAY], [TIME], step, schema)
+    narrow = [TANK, DAY, TIME, LEVEL]
+    if not slicing.splits_days:
+        return map_groups(points.select(*narrow), [TANK, DAY], [TIME], step, schema)
+    with scratch(points.sparkSession, "simplified") as work:
+        parts = split_curves(_without_flats(points, slicing).select(*narrow), tolerance, work)
+        kept = map_groups(parts, [TANK, DAY, PART], [TIME], step, schema)
+        return materialize(kept.distinct(), "simplified")
 
 
 def _shrink_and_cut(pairs: DataFrame, slicing: Slicing, band: int, heartbeat_us: int) -> DataFrame:
