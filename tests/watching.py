@@ -45,3 +45,20 @@ def scratch_tables(spark: SparkSession) -> Iterator[list[Path]]:
     before = set(shared.glob("*"))
     yield left
     left += sorted(set(shared.glob("*")) - before)
+
+
+def shuffles_of(rows: DataFrame) -> list[tuple[int, int]]:
+    """The rows and the partitions of each shuffle of a frame that has been collected."""
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((written, node.numPartitions()))
+        nodes += [children.apply(place) for place in range(children.size())]
+    return found

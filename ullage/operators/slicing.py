@@ -5,17 +5,20 @@ group. A *dense* tank, one with a day of more rows than ``spark.ullage.maxGroupR
 cut into five-minute slices. If even one of those is *flooded* with more rows, repeats are merged
 before the shuffle, which leaves at most 300,000 distinct milliseconds. The operators in this
 package pass one small summary per slice across the cuts, so results never depend on the cuts.
+
+The count that finds the dense tanks also tells over how many partitions the slices are spread.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ullage.functions.clock import DAY_S, HOUR_S, day_of, tick_of
 from ullage.functions.columns import all_present
+from ullage.operators.tasks import partitions_for, shuffle_by
 from ullage.schema import DAY, TANK, TIME
 
 MAX_GROUP_ROWS_SETTING = "spark.ullage.maxGroupRows"
@@ -33,12 +36,14 @@ Merges = Mapping[str, Callable[[str], Column]]
 class Slicing:
     """How many seconds a slice spans at most, and whether it may be flooded with repeats.
 
-    The slices of the ``dense_tanks`` span no more than five minutes.
+    The slices of the ``dense_tanks`` span no more than five minutes. All slices are spread over
+    so many ``partitions``; without that number the session decides.
     """
 
     width_s: int = DAY_S
     flooded: bool = False
     dense_tanks: tuple[int, ...] = ()
+    partitions: int | None = None
 
     @property
     def splits_days(self) -> bool:
@@ -79,7 +84,11 @@ class Slicing:
 
     def partition(self, rows: DataFrame) -> DataFrame:
         """Add the slice keys and bring each slice's rows together."""
-        return self.with_keys(rows).repartition(*self.keys)
+        return self.gather(self.with_keys(rows))
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring together the rows of each slice, which already carry its keys."""
+        return shuffle_by(rows, self.keys, self.partitions)
 
     def collapse(
         self, rows: DataFrame, by: Sequence[str] = (TIME,), merges: Merges | None = None
@@ -109,17 +118,30 @@ Step = Callable[[DataFrame, Slicing], DataFrame]
 
 @dataclass(frozen=True)
 class Density:
-    """Which tanks are dense, and whether any of their slices may be flooded."""
+    """Which tanks are dense, and whether any of their slices may be flooded.
+
+    Their rows need ``dense_partitions``, and those of all other tanks ``other_partitions``.
+    """
 
     dense_tanks: tuple[int, ...] = ()
     all_dense: bool = False
     flooded: bool = True
+    dense_partitions: int | None = None
+    other_partitions: int | None = None
+
+    @property
+    def partitions(self) -> int | None:
+        """How many partitions the rows of all tanks need together."""
+        return (self.dense_partitions or 0) + (self.other_partitions or 0) or None
 
     def apply(self, rows: DataFrame, step: Step) -> DataFrame:
         """Run ``step`` on the dense tanks and on the others, each with the slicing that suits."""
 
         def run(some_rows: DataFrame, *, dense: bool) -> DataFrame:
-            slicing = Slicing(DENSE_SLICE_S, self.flooded) if dense else Slicing()
+            if dense:
+                slicing = Slicing(DENSE_SLICE_S, self.flooded, partitions=self.dense_partitions)
+            else:
+                slicing = Slicing(partitions=self.other_partitions)
             return step(some_rows, slicing).drop(SLICE)
 
         if not self.dense_tanks:
@@ -138,23 +160,30 @@ def measure_density(rows: DataFrame) -> Density:
     """Find the dense tanks by a counting job, and if there are any, count their slices too.
 
     With more dense tanks than fit a short list, every tank is treated as dense. Whoever knows the
-    fleet can save the counting by listing them, or none, in ``spark.ullage.denseTanks``.
+    fleet can save the counting by listing them, or none, in ``spark.ullage.denseTanks``. The
+    number of partitions is then left to the session.
     """
-    listed = rows.sparkSession.conf.get(DENSE_TANKS_SETTING, None)
+    spark = rows.sparkSession
+    listed = spark.conf.get(DENSE_TANKS_SETTING, None)
     if listed is not None:
         return Density(tuple(map(int, listed.replace(",", " ").split())))
 
-    is_crowded = F.col("count") > max_group_rows(rows.sparkSession)
-    crowded_days = rows.groupBy(TANK, day_of(TIME)).count().where(is_crowded)
-    found = crowded_days.select(TANK).distinct().take(MAX_LISTED_TANKS + 1)
+    found, total = _dense_tanks(rows.groupBy(TANK, day_of(TIME)).count())
     tanks = sorted(row[TANK] for row in found)
-    if not 0 < len(tanks) <= MAX_LISTED_TANKS:
-        return Density(all_dense=bool(tanks))
+    if not tanks:
+        return Density(other_partitions=partitions_for(spark, total))
+    if len(tanks) > MAX_LISTED_TANKS:
+        return Density(all_dense=True, dense_partitions=partitions_for(spark, total))
 
     own_slice = F.when(F.col(TANK).isin(tanks), F.xxhash64(TANK, tick_of(TIME, DENSE_SLICE_S)))
     slices, is_dense = rows.groupBy(own_slice.alias(SLICE)).count(), F.isnotnull(SLICE)
-    all_dense, flooded = slices.agg(F.every(is_dense), F.bool_or(is_dense & is_crowded)).first()
-    return Density(() if all_dense else tuple(tanks), all_dense, flooded)
+    all_dense, flooded, dense_rows = slices.agg(
+        F.every(is_dense),
+        F.bool_or(is_dense & (F.col("count") > max_group_rows(spark))),
+        F.sum(F.when(is_dense, F.col("count"))),
+    ).first()
+    partitions = (partitions_for(spark, count) for count in (dense_rows, total - dense_rows))
+    return Density(() if all_dense else tuple(tanks), all_dense, flooded, *partitions)
 
 
 def common_slicing(rows: DataFrame) -> Slicing:
@@ -183,6 +212,20 @@ def common_slicing(rows: DataFrame) -> Slicing:
     return Slicing(DAY_S, any(row[1] for row in found), tuple(sorted(row[0] for row in found)))
 
 
+def _dense_tanks(days: DataFrame, *facts: Column) -> tuple[list[Row], int]:
+    """From each tank-day's ``count``: the dense tanks with their ``facts``, and the total count.
+
+    The list of tanks is complete unless it is longer than ``MAX_LISTED_TANKS``.
+    """
+    dense_tank = F.when(F.col("count") > max_group_rows(days.sparkSession), F.col(TANK))
+    groups = days.groupBy(dense_tank.alias(TANK)).agg(F.sum("count").alias("rows"), *facts)
+    found = groups.take(MAX_LISTED_TANKS + 2)
+    tanks = [row for row in found if row[TANK] is not None]
+    if len(tanks) > MAX_LISTED_TANKS:
+        return tanks, days.agg(F.sum("count")).first()[0]
+    return tanks, sum(row["rows"] for row in found)
+
+
 def merged(merges: Merges) -> list[Column]:
     """Each column's aggregate under the column's own name."""
     return [aggregate(name).alias(name) for name, aggregate in merges.items()]
