@@ -198,18 +198,17 @@ def common_slicing(rows: DataFrame) -> Slicing:
 
     limit, hours = max_group_rows(rows.sparkSession), DAY_S // HOUR_S
     peak = F.greatest(*(F.count_if(F.col("hour") == hour) for hour in range(hours)))
-    found = (
+    days = (
         rows.select(TANK, day_of(TIME).alias(DAY), (tick_of(TIME, HOUR_S) % hours).alias("hour"))
         .groupBy(TANK, DAY)
-        .agg(F.count("*").alias("rows"), peak.alias("peak"))
-        .where(F.col("rows") > limit)
-        .groupBy(TANK)
-        .agg(F.max("peak") > limit)
-        .take(MAX_LISTED_TANKS + 1)
+        .agg(F.count("*").alias("count"), peak.alias("peak"))
     )
+    found, total = _dense_tanks(days, (F.max("peak") > limit).alias("flooded"))
+    partitions = partitions_for(rows.sparkSession, total)
     if len(found) > MAX_LISTED_TANKS:
-        return Slicing(DENSE_SLICE_S, flooded=True)
-    return Slicing(DAY_S, any(row[1] for row in found), tuple(sorted(row[0] for row in found)))
+        return Slicing(DENSE_SLICE_S, flooded=True, partitions=partitions)
+    tanks = tuple(sorted(row[TANK] for row in found))
+    return Slicing(DAY_S, any(row["flooded"] for row in found), tanks, partitions)
 
 
 def _dense_tanks(days: DataFrame, *facts: Column) -> tuple[list[Row], int]:
