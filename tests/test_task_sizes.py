@@ -52,6 +52,7 @@ def _most_rows_per_task(result):
     [
         "stuck_sensor_runs",
         "last_known_level",
+        "tune_time_constant",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):
@@ -65,3 +66,12 @@ def test_dense_and_other_tanks_each_get_partitions_for_their_own_rows(spark, fle
     dense, others = (partitions_for(session, len(rows)) for rows in (BUSY, ORDINARY))
     expected = Density((0,), flooded=False, dense_partitions=dense, other_partitions=others)
     assert measure_density(load(session, fleet_dir, "fuel_readings")) == expected
+
+
+@pytest.mark.side_by_side
+def test_a_lookup_shuffles_the_readings_once_in_a_session_with_more_partitions(spark, fleet_dir):
+    session = _small_tasks(spark, partitions=200, max_group_rows=len(BUSY) * 2)
+    result = QUERIES["tune_time_constant"](session, fleet_dir)
+    result.collect()
+    large = [partitions for rows, partitions in shuffles_of(result) if rows > len(BUSY)]
+    assert large == [partitions_for(session, len(ORDINARY + BUSY + ASKED))]

@@ -64,7 +64,7 @@ def match_smoothed(
     timeline = slicing.collapse(mixed, merges={**_ROLES, **summed}).where(has_role)
     if same_day and all(decay.restart_daily for decay in decays.values()):
         asked = targets.select(TANK, day_of(TARGET).alias(DAY)).distinct()
-        timeline = timeline.join(slicing.slices_of(asked), slicing.keys, "semi")
+        timeline = timeline.join(slicing.gather(slicing.slices_of(asked)), slicing.keys, "semi")
     smoothed = smooth_slices(timeline, slicing, decays)
     matches = _sweep(smoothed, slicing, list(decays), forward, same_day)
     return targets.join(matches, [TANK, TARGET], "left")
