@@ -53,6 +53,7 @@ def _most_rows_per_task(result):
         "stuck_sensor_runs",
         "last_known_level",
         "tune_time_constant",
+        "deadband_compress",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):

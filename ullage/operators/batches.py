@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ullage.operators.tasks import shuffle_by
+
 Arrays = dict[str, np.ndarray]
 GroupStep = Callable[[Arrays, np.ndarray], Arrays]
 
@@ -23,12 +25,13 @@ def map_groups(
     order: Sequence[Column | str],
     step: GroupStep,
     schema: str,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Call ``step(columns, bounds)`` on whole groups of ``keys``, each sorted by ``order``.
 
     Group ``i`` is the rows from ``bounds[i]`` up to ``bounds[i + 1]``. The step returns an array
     for each field of ``schema``; NaN becomes null. A group is held in memory, so ``keys`` has to
-    bound it. No shuffle is added where ``frame`` is already partitioned by ``keys``.
+    bound it. No shuffle is added where ``frame`` is already in ``partitions`` by ``keys``.
     """
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
@@ -37,11 +40,15 @@ def map_groups(
         for table in _whole_groups(batches, keys):
             yield _apply(step, table, keys, fields)
 
-    return _in_groups(frame, keys, order).mapInArrow(run, struct)
+    return _in_groups(frame, keys, order, partitions=partitions).mapInArrow(run, struct)
 
 
 def thin_groups(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], step: GroupStep
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    step: GroupStep,
+    partitions: int | None = None,
 ) -> DataFrame:
     """As :func:`map_groups`, for a step that drops rows and needs to know only the last one kept.
 
@@ -56,7 +63,7 @@ def thin_groups(
             last_kept = [kept[-1:]]
         yield from last_kept
 
-    return _in_groups(frame, keys, order).mapInArrow(run, frame.schema)
+    return _in_groups(frame, keys, order, partitions=partitions).mapInArrow(run, frame.schema)
 
 
 def group_bounds(*keys: np.ndarray) -> np.ndarray:
@@ -70,8 +77,10 @@ def take_rows(columns: Arrays, rows: np.ndarray) -> Arrays:
     return {name: values[rows] for name, values in columns.items()}
 
 
-def _in_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    return frame.repartition(*keys).sortWithinPartitions(*keys, *order)
+def _in_groups(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *, partitions: int | None
+) -> DataFrame:
+    return shuffle_by(frame, keys, partitions).sortWithinPartitions(*keys, *order)
 
 
 def _apply(

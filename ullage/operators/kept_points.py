@@ -36,7 +36,9 @@ _CUT_FIELDS = (
 )
 
 
-def split_pieces(pieces: DataFrame, band: int, heartbeat_us: int, work: Scratch) -> DataFrame:
+def split_pieces(
+    pieces: DataFrame, band: int, heartbeat_us: int, work: Scratch, partitions: int | None = None
+) -> DataFrame:
     """Cut each crowded piece of a deadband series at the first kept pair of every tick.
 
     The pairs before a cut shrink to one row. It takes one pass per heartbeat in a piece.
@@ -55,7 +57,7 @@ def split_pieces(pieces: DataFrame, band: int, heartbeat_us: int, work: Scratch)
     )
     openers, searched = [], crowded
     while True:
-        added = map_groups(searched, _TICK_KEYS, order, rule.openers, _OPENER_FIELDS)
+        added = map_groups(searched, _TICK_KEYS, order, rule.openers, _OPENER_FIELDS, partitions)
         openers.append(work.table(added, "openers"))
         known = reduce(DataFrame.union, openers)
         cuts = map_groups(known, _PIECE_KEYS, ["micros", VOLTAGE], rule.cuts, _CUT_FIELDS)

@@ -50,6 +50,7 @@ def levels_as_of(readings: DataFrame, questions: DataFrame, model: LevelModel) -
         [TIME, F.isnotnull("weight")],
         _answer,
         f"{TANK} bigint, {TARGET} timestamp_ntz, {AS_OF} timestamp_ntz, {LEVEL} double",
+        density.partitions,
     ).withColumn(LEVEL, round_level(F.col(LEVEL)))
     return questions.join(answers, [TANK, TARGET, AS_OF], "left")
 

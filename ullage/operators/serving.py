@@ -43,7 +43,8 @@ def first_serving(requests: DataFrame, messages: DataFrame, wait_s: int) -> Data
         periods = F.sequence(*(tick_of(time, slicing.width_s) for time in ("arrival", leaves_at)))
         placed = rows.withColumn("period", F.explode(periods)).withColumn(DAY, day_of(TIME))
         order = ["arrival", "is_message", "topic_partition", "msg_offset"]
-        return map_groups(placed, [TANK, DAY, "period"], order, _search, _HIT_SCHEMA)
+        keys = [TANK, DAY, "period"]
+        return map_groups(placed, keys, order, _search, _HIT_SCHEMA, slicing.partitions)
 
     question = [TANK, TARGET, "requested_at"]
     firsts = (

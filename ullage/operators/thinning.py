@@ -43,11 +43,12 @@ def deadband(pairs: DataFrame, slicing: Slicing, band: int, heartbeat_s: int) ->
     pieces = pairs.withColumn("stands_for", F.lit(1).cast("long"))
     narrow, result = [*slicing.keys, *order, "stands_for"], [*READING, "stands_for"]
     if not slicing.splits_days:
-        return thin_groups(pieces.select(*narrow), slicing.keys, order, step).select(*result)
+        kept = thin_groups(pieces.select(*narrow), slicing.keys, order, step, slicing.partitions)
+        return kept.select(*result)
     pieces = _shrink_and_cut(pieces, slicing, band, heartbeat_us).select(*narrow)
     with scratch(pairs.sparkSession, "deadband") as work:
-        parts = split_pieces(pieces, band, heartbeat_us, work)
-        kept = thin_groups(parts, [*slicing.keys, PART], order, step)
+        parts = split_pieces(pieces, band, heartbeat_us, work, slicing.partitions)
+        kept = thin_groups(parts, [*slicing.keys, PART], order, step, slicing.partitions)
         return materialize(kept.select(*result), "deadband")
 
 
@@ -69,10 +70,11 @@ def simplify(points: DataFrame, slicing: Slicing, tolerance_liters: float) -> Da
 
     narrow = [TANK, DAY, TIME, LEVEL]
     if not slicing.splits_days:
-        return map_groups(points.select(*narrow), [TANK, DAY], [TIME], step, schema)
+        curves = points.select(*narrow)
+        return map_groups(curves, [TANK, DAY], [TIME], step, schema, slicing.partitions)
     with scratch(points.sparkSession, "simplified") as work:
         parts = split_curves(_without_flats(points, slicing).select(*narrow), tolerance, work)
-        kept = map_groups(parts, [TANK, DAY, PART], [TIME], step, schema)
+        kept = map_groups(parts, [TANK, DAY, PART], [TIME], step, schema, slicing.partitions)
         return materialize(kept.distinct(), "simplified")
 
 
