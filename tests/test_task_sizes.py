@@ -54,6 +54,7 @@ def _most_rows_per_task(result):
         "last_known_level",
         "tune_time_constant",
         "deadband_compress",
+        "answer_level_requests",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):
@@ -76,3 +77,11 @@ def test_a_lookup_shuffles_the_readings_once_in_a_session_with_more_partitions(s
     result.collect()
     large = [partitions for rows, partitions in shuffles_of(result) if rows > len(BUSY)]
     assert large == [partitions_for(session, len(ORDINARY + BUSY + ASKED))]
+
+
+@pytest.mark.side_by_side
+def test_a_flood_in_one_tank_does_not_shuffle_the_others_twice(spark, fleet_dir):
+    result = QUERIES["answer_level_requests"](_small_tasks(spark, 4, max_group_rows=300), fleet_dir)
+    assert_same_rows(result, QUERIES["answer_level_requests"](spark, fleet_dir))
+    assert sum(rows >= len(ORDINARY) for rows, _ in shuffles_of(result)) == 1
+    assert _most_rows_per_task(result) <= ROWS_PER_TASK

@@ -106,11 +106,19 @@ class Slicing:
             return frame.groupBy(*keys, *by).agg(*merged(merges))
 
         narrow = rows.select(TANK, *by, *merges)
-        return merge(self.partition(merge(narrow, [TANK]) if self.flooded else narrow), self.keys)
+        if self.flooded and self.dense_tanks and self.partitions:
+            # Among many rows, another scan costs less than shuffling all other tanks twice.
+            dense = merge(narrow.where(self._is_dense()), [TANK])
+            narrow = narrow.where(~self._is_dense()).unionByName(dense)
+        elif self.flooded:
+            narrow = merge(narrow, [TANK])
+        return merge(self.partition(narrow), self.keys)
+
+    def _is_dense(self) -> Column:
+        return F.col(TANK).isin(list(self.dense_tanks))
 
     def _own_width_s(self) -> Column:
-        is_dense = F.col(TANK).isin(list(self.dense_tanks))
-        return F.when(is_dense, min(self.width_s, DENSE_SLICE_S)).otherwise(self.width_s)
+        return F.when(self._is_dense(), min(self.width_s, DENSE_SLICE_S)).otherwise(self.width_s)
 
 
 Step = Callable[[DataFrame, Slicing], DataFrame]
@@ -190,7 +198,8 @@ def common_slicing(rows: DataFrame) -> Slicing:
     """One slicing for dense and other tanks alike, so that a plan scans the rows only once.
 
     It takes one counting scan, or none with ``spark.ullage.denseTanks``. An hour that is crowded
-    is taken for a flood, since counting every slice would shuffle nearly every row.
+    is taken for a flood, since counting every slice would shuffle nearly every row. With a flood
+    among more rows than fit a task, the plan scans once more, for the dense tanks alone.
     """
     if rows.sparkSession.conf.get(DENSE_TANKS_SETTING, None) is not None:
         tanks = measure_density(rows).dense_tanks
