@@ -55,6 +55,7 @@ def _most_rows_per_task(result):
         "tune_time_constant",
         "deadband_compress",
         "answer_level_requests",
+        "request_match_audit",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):
