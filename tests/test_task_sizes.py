@@ -56,6 +56,7 @@ def _most_rows_per_task(result):
         "deadband_compress",
         "answer_level_requests",
         "request_match_audit",
+        "level_error_against_dips",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):
