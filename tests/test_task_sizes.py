@@ -1,15 +1,19 @@
 """What one task has to hold does not grow with the fleet."""
 
+import tracemalloc
 from datetime import timedelta
 
+import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.frames import at, write_tables
-from tests.watching import shuffles_of
+from tests.watching import results_of, shuffles_of
+from ullage.operators import kalman
 from ullage.operators.slicing import MAX_GROUP_ROWS_SETTING, Density, measure_density
 from ullage.operators.tasks import ROWS_PER_TASK_SETTING, partitions_for
 from ullage.plans.catalog import QUERIES
+from ullage.schema import TANK
 from ullage.sources.datasets import load
 
 ROWS_PER_TASK = 500
@@ -57,6 +61,7 @@ def _most_rows_per_task(result):
         "answer_level_requests",
         "request_match_audit",
         "level_error_against_dips",
+        "tune_kalman_noise",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):
@@ -87,3 +92,21 @@ def test_a_flood_in_one_tank_does_not_shuffle_the_others_twice(spark, fleet_dir)
     assert_same_rows(result, QUERIES["answer_level_requests"](spark, fleet_dir))
     assert sum(rows >= len(ORDINARY) for rows, _ in shuffles_of(result)) == 1
     assert _most_rows_per_task(result) <= ROWS_PER_TASK
+
+
+def test_tuning_twelve_settings_takes_little_more_memory_than_filtering_once(spark, fleet_dir):
+    size = 50_000
+    day = {name: np.ones(size) for name in (TANK, "liters", "noise", "drift")}
+    day["drift"][0] = np.nan
+
+    def peak_bytes(name):
+        with results_of(kalman, "map_groups", lambda _, *arguments: arguments[3]) as steps:
+            QUERIES[name](spark, fleet_dir)
+        tracemalloc.start()
+        try:
+            steps[0](day, np.array([0, size]))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes("tune_kalman_noise") < 2 * peak_bytes("kalman_level")

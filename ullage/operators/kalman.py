@@ -7,7 +7,7 @@ arithmetic. Across tasks it lets each slice of a dense day stand in for the rest
 one row before its points and one after.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +22,8 @@ from ullage.schema import DAY, TANK, TIME
 
 # Pairs of factors for ``drift`` and ``noise``; the filter runs once for each pair.
 Scales = Sequence[tuple[float, float]]
+# The rows' stretches under each pair in turn, so that only one pair's are held in memory.
+Runs = Iterator[np.ndarray]
 
 _UNSCALED: Scales = ((1.0, 1.0),)
 _STRETCH_FIELDS = f"{TANK} bigint, {DAY} date, {SLICE} int, stretch array<double>"
@@ -62,8 +64,8 @@ def observations(
 def filter_forward(observed: DataFrame, slicing: Slicing, keep: Sequence[str] = ()) -> DataFrame:
     """``filtered_liters`` and ``filter_variance`` at each point, from the day's points up to it."""
 
-    def finish(columns: Arrays, _bounds: np.ndarray, stretches: np.ndarray) -> Arrays:
-        state = _scan(stretches, _combine)[:, 0]
+    def finish(columns: Arrays, _bounds: np.ndarray, runs: Runs) -> Arrays:
+        state = _scan(next(runs), _combine)
         result = {**columns, "filtered_liters": state[_MEAN], "filter_variance": state[_VARIANCE]}
         return take_rows(result, _is_point(columns))
 
@@ -76,8 +78,8 @@ def filter_trials(
 ) -> DataFrame:
     """The array ``trials`` at each point: its filtered liters under each of the ``scales``."""
 
-    def finish(columns: Arrays, _bounds: np.ndarray, stretches: np.ndarray) -> Arrays:
-        trials = _scan(stretches, _combine)[_MEAN].T
+    def finish(columns: Arrays, _bounds: np.ndarray, runs: Runs) -> Arrays:
+        trials = np.column_stack([_scan(stretches, _combine)[_MEAN].copy() for stretches in runs])
         return take_rows({**columns, "trials": trials}, _is_point(columns))
 
     schema = f"{_point_fields(observed, keep)}, trials array<double>"
@@ -87,9 +89,10 @@ def filter_trials(
 def smooth_both_ways(observed: DataFrame, slicing: Slicing) -> DataFrame:
     """``smoothed_liters`` at each point, from all of the day's points."""
 
-    def finish(columns: Arrays, _bounds: np.ndarray, stretches: np.ndarray) -> Arrays:
-        past = _scan(stretches, _combine)[:, 0]
-        future = np.pad(_scan_backward(stretches)[:, 0, 1:], ((0, 0), (0, 1)))
+    def finish(columns: Arrays, _bounds: np.ndarray, runs: Runs) -> Arrays:
+        stretches = next(runs)
+        past = _scan(stretches, _combine)
+        future = np.pad(_scan_backward(stretches)[:, 1:], ((0, 0), (0, 1)))
         liters = (past[_MEAN] + past[_VARIANCE] * future[_EVIDENCE]) / (
             1 + past[_VARIANCE] * future[_PRECISION]
         )
@@ -105,18 +108,19 @@ def prediction_loss(observed: DataFrame, slicing: Slicing, scales: Scales) -> Da
     The loss of an update is twice its negative log-likelihood, less the constant.
     """
 
-    def finish(columns: Arrays, bounds: np.ndarray, stretches: np.ndarray) -> Arrays:
-        drift, noise = _scaled(columns, scales)
-        mean, variance = np.roll(_scan(stretches, _combine)[[_MEAN, _VARIANCE]], 1, axis=-1)
-        spread = variance + drift + noise
-        is_update = ~np.isnan(columns["drift"])
-        loss = np.where(is_update, np.log(spread) + (columns["liters"] - mean) ** 2 / spread, 0.0)
-        starts = bounds[:-1]
+    def finish(columns: Arrays, bounds: np.ndarray, runs: Runs) -> Arrays:
+        is_update, starts, losses = ~np.isnan(columns["drift"]), bounds[:-1], []
+        for scale, stretches in zip(scales, runs, strict=True):
+            drift, noise = _scaled(columns, scale)
+            mean, variance = np.roll(_scan(stretches, _combine)[[_MEAN, _VARIANCE]], 1, axis=-1)
+            spread = variance + drift + noise
+            loss = np.log(spread) + (columns["liters"] - mean) ** 2 / spread
+            losses.append(np.add.reduceat(np.where(is_update, loss, 0.0), starts))
         return {
             TANK: np.tile(columns[TANK][starts], len(scales)),
             "setting": np.repeat(np.arange(len(scales)), len(starts)),
             "updates": np.tile(np.add.reduceat(is_update.astype(np.int64), starts), len(scales)),
-            "loss": np.add.reduceat(loss, starts, axis=-1).ravel(),
+            "loss": np.concatenate(losses),
         }
 
     schema = f"{TANK} bigint, setting int, updates bigint, loss double"
@@ -132,20 +136,23 @@ def _over_whole_days(
         return finish(columns, bounds, _stretches(columns, scales))
 
     if not slicing.splits_days:
-        return map_groups(observed, slicing.keys, [TIME], step, schema)
+        return map_groups(observed, slicing.keys, [TIME], step, schema, slicing.partitions)
     padded = observed.withColumn("side", F.lit(0)).unionByName(
         _rest_of_day(observed, slicing, scales), allowMissingColumns=True
     )
-    return map_groups(padded, slicing.keys, ["side", TIME], step, schema)
+    return map_groups(padded, slicing.keys, ["side", TIME], step, schema, slicing.partitions)
 
 
 def _rest_of_day(dense: DataFrame, slicing: Slicing, scales: Scales) -> DataFrame:
     """For each slice, the stretch of its day before it (``side`` -1) and after it (``side`` 1)."""
 
     def summarise(columns: Arrays, bounds: np.ndarray) -> Arrays:
-        points = _stretches(columns, scales)
-        totals = [_scan(points[..., a:b], _combine)[..., -1].ravel() for a, b in pairwise(bounds)]
-        return {**take_rows(columns, bounds[:-1]), "stretch": np.stack(totals)}
+        totals = [
+            np.stack([_scan(points[:, a:b], _combine)[:, -1] for a, b in pairwise(bounds)])
+            for points in _stretches(columns, scales)
+        ]
+        packed = np.stack(totals, axis=-1).reshape(len(bounds) - 1, -1)
+        return {**take_rows(columns, bounds[:-1]), "stretch": packed}
 
     def surround(columns: Arrays, bounds: np.ndarray) -> Arrays:
         slices = _unpack(columns["stretch"])
@@ -157,7 +164,9 @@ def _rest_of_day(dense: DataFrame, slicing: Slicing, scales: Scales) -> DataFram
             "stretch": np.vstack(np.concatenate([before, after], axis=-1)).T,
         }
 
-    summaries = map_groups(dense, slicing.keys, [TIME], summarise, _STRETCH_FIELDS)
+    summaries = map_groups(
+        dense, slicing.keys, [TIME], summarise, _STRETCH_FIELDS, slicing.partitions
+    )
     return map_groups(summaries, [TANK, DAY], [SLICE], surround, f"{_STRETCH_FIELDS}, side int")
 
 
@@ -169,33 +178,32 @@ def _is_point(columns: Arrays) -> np.ndarray:
     return ~np.isnan(columns["liters"])
 
 
-def _scaled(columns: Arrays, scales: Scales) -> tuple[np.ndarray, np.ndarray]:
-    drift_factors, noise_factors = np.transpose(scales)
-    return np.outer(drift_factors, columns["drift"]), np.outer(noise_factors, columns["noise"])
+def _scaled(columns: Arrays, scale: tuple[float, float]) -> tuple[np.ndarray, np.ndarray]:
+    drift_factor, noise_factor = scale
+    return drift_factor * columns["drift"], noise_factor * columns["noise"]
 
 
 def _unpack(packed: np.ndarray) -> np.ndarray:
     return np.stack(packed, axis=-1).reshape(5, -1, len(packed))
 
 
-def _stretches(columns: Arrays, scales: Scales) -> np.ndarray:
-    """Each row as a stretch of its own, shaped (5, scales, rows).
+def _stretches(columns: Arrays, scales: Scales) -> Runs:
+    """Each row as a stretch of its own, shaped (5, rows), for one of the ``scales`` at a time.
 
     A day's first point has no gain and no evidence. Nothing passes through it in either
     direction, so one scan can run over many days.
     """
-    drift, noise = _scaled(columns, scales)
-    restarts = np.isnan(columns["drift"])
-    precision = np.where(restarts, 0.0, 1 / (drift + noise))
-    trust = np.where(restarts, 1.0, drift * precision)
-    liters = columns["liters"]
-    stretches = np.stack(
-        [noise * precision, trust * liters, trust * noise, precision * liters, precision]
-    )
-    summaries = ~_is_point(columns)
-    if summaries.any():
-        stretches[..., summaries] = _unpack(columns["stretch"][summaries])
-    return stretches
+    liters, restarts, summaries = columns["liters"], np.isnan(columns["drift"]), ~_is_point(columns)
+    for setting, scale in enumerate(scales):
+        drift, noise = _scaled(columns, scale)
+        precision = np.where(restarts, 0.0, 1 / (drift + noise))
+        trust = np.where(restarts, 1.0, drift * precision)
+        stretches = np.stack(
+            [noise * precision, trust * liters, trust * noise, precision * liters, precision]
+        )
+        if summaries.any():
+            stretches[:, summaries] = _unpack(columns["stretch"][summaries])[:, setting]
+        yield stretches
 
 
 def _combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
