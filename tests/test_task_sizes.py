@@ -9,6 +9,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.frames import at, write_tables
 from tests.watching import results_of, shuffles_of
+from ullage.analytics.grids import quarter_hour_summary
 from ullage.operators import kalman
 from ullage.operators.slicing import MAX_GROUP_ROWS_SETTING, Density, measure_density
 from ullage.operators.tasks import ROWS_PER_TASK_SETTING, partitions_for
@@ -62,6 +63,7 @@ def _most_rows_per_task(result):
         "request_match_audit",
         "level_error_against_dips",
         "tune_kalman_noise",
+        "approx_levels_from_summary",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):
@@ -110,3 +112,10 @@ def test_tuning_twelve_settings_takes_little_more_memory_than_filtering_once(spa
             tracemalloc.stop()
 
     assert peak_bytes("tune_kalman_noise") < 2 * peak_bytes("kalman_level")
+
+
+@pytest.mark.side_by_side
+def test_the_quarter_hour_summary_is_made_in_small_tasks(spark, fleet_dir):
+    summary = quarter_hour_summary(load(_small_tasks(spark), fleet_dir, "fuel_readings"))
+    assert_same_rows(summary, quarter_hour_summary(load(spark, fleet_dir, "fuel_readings")))
+    assert _most_rows_per_task(summary) <= ROWS_PER_TASK

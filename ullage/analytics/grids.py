@@ -90,14 +90,21 @@ def resample_linear(
 def quarter_hour_summary(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> DataFrame:
     """Per tank and quarter-hour with readings: its ``last_time`` and the exact level then."""
     weights = model.day_weights()
-    day_so_far = Window.partitionBy(TANK, day_of("quarter_start")).orderBy("quarter_start")
-    return (
-        readings.withColumns(weights)
-        .groupBy(TANK, floor_time(TIME, QUARTER_S).alias("quarter_start"))
-        .agg(F.max(TIME).alias("last_time"), *sums(*weights))
-        .withColumns({name: F.sum(name).over(day_so_far) for name in weights})
-        .select(TANK, "quarter_start", "last_time", level_from_weights().alias(LEVEL))
-    )
+    day_so_far = Window.partitionBy(TANK, DAY).orderBy("quarter_start")
+
+    def summarise(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        dated = rows.withColumn(DAY, day_of(TIME))
+        # Only a dense tank's readings shrink enough to be worth adding up before the shuffle.
+        placed = dated if slicing.splits_days else slicing.gather(dated)
+        return (
+            placed.withColumns(weights)
+            .groupBy(TANK, DAY, floor_time(TIME, QUARTER_S).alias("quarter_start"))
+            .agg(F.max(TIME).alias("last_time"), *sums(*weights))
+            .withColumns({name: F.sum(name).over(day_so_far) for name in weights})
+            .select(TANK, "quarter_start", "last_time", level_from_weights().alias(LEVEL))
+        )
+
+    return in_slices(readings, summarise)
 
 
 def answer_from_summary(summary: DataFrame, requests: DataFrame) -> DataFrame:
