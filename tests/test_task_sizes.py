@@ -64,6 +64,7 @@ def _most_rows_per_task(result):
         "level_error_against_dips",
         "tune_kalman_noise",
         "approx_levels_from_summary",
+        "detect_abnormal_tank_days",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):

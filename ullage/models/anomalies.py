@@ -101,15 +101,15 @@ def _sensor_signals(readings: DataFrame, model: LevelModel) -> DataFrame:
 
     def compare(rows: DataFrame, slicing: Slicing) -> DataFrame:
         distinct = slicing.collapse(rows, order)
-        return with_neighbours(distinct, slicing, since_last, order=order, same_day=True)
-
-    pairs = in_slices(readings, compare)
-    size = F.count("*") + _PRIOR_READINGS
-    return pairs.groupBy(TANK, DAY).agg(
-        (F.sum(clamped(F.col("change"), 0, REFILL_LITERS)) / size).alias("jitter_liters"),
-        (F.count_if("frozen") / size).alias("frozen_share"),
-        (F.count_if(voltage.isin(0, MAX_VOLTAGE)) / size).alias("off_scale_share"),
-    )
+        pairs = with_neighbours(distinct, slicing, since_last, order=order, same_day=True)
+        size = F.count("*") + _PRIOR_READINGS
+        return pairs.groupBy(TANK, DAY).agg(
+            (F.sum(clamped(F.col("change"), 0, REFILL_LITERS)) / size).alias("jitter_liters"),
+            (F.count_if("frozen") / size).alias("frozen_share"),
+            (F.count_if(voltage.isin(0, MAX_VOLTAGE)) / size).alias("off_scale_share"),
+        )
+
+    return in_slices(readings, compare)
 
 
 def _fuel_signals(readings: DataFrame, model: LevelModel) -> DataFrame:

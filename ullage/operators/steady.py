@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ullage.functions.clock import HOUR_S, QUARTER_S, from_whole_seconds, tick_of
 from ullage.functions.level import STANDARD_MODEL, LevelModel
-from ullage.operators.slicing import Slicing, in_slices
+from ullage.operators.slicing import Density, Slicing, measure_density
+from ullage.operators.tasks import shuffle_by
 from ullage.schema import TANK, TIME, VOLTAGE
 
 QUARTER = "quarter"
@@ -25,7 +26,8 @@ def steady_series(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> Da
     neighbours in the series. The ends of the series stay as they are. ``step`` is the change from
     the row before, across gaps and midnight, and null in the first row.
     """
-    medians = _quarter_medians(readings, model)
+    density = measure_density(readings)
+    medians = shuffle_by(_quarter_medians(readings, model, density), [TANK], density.partitions)
     own = F.col("median")
     before, after = F.lag(own).over(along_tank()), F.lead(own).over(along_tank())
     steady = F.when(before.isNull() | after.isNull(), own).otherwise(
@@ -39,7 +41,7 @@ def steady_series(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> Da
     ).withColumn("step", F.col("steady") - F.lag("steady").over(along_tank()))
 
 
-def _quarter_medians(readings: DataFrame, model: LevelModel) -> DataFrame:
+def _quarter_medians(readings: DataFrame, model: LevelModel, density: Density) -> DataFrame:
     """The middle of each sorted quarter-hour. Dense tanks are counted per voltage beforehand."""
     keys = [TANK, QUARTER, VOLTAGE]
 
@@ -57,7 +59,7 @@ def _quarter_medians(readings: DataFrame, model: LevelModel) -> DataFrame:
     past_middle = F.col("past_middle")
     upper = F.when(past_middle == 0, F.col("next")).otherwise(F.col("liters"))
     return (
-        in_slices(readings, with_counts)
+        shuffle_by(density.apply(readings, with_counts), [TANK, QUARTER], density.partitions)
         .withColumn("liters", model.liters())
         .withColumns({"past_middle": through - total / 2, "next": F.lead("liters").over(rising)})
         .where((past_middle >= 0) & (past_middle < F.col("count")))
