@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ullage.operators.slicing import Slicing
+from ullage.operators.tasks import shuffle_by
 from ullage.schema import DAY, TANK, TIME
 
 
@@ -30,8 +31,9 @@ def with_neighbours(
     def near_an_end(rows: int) -> Column:
         return F.lag(TIME, rows).over(inside).isNull() | F.lead(TIME, rows).over(inside).isNull()
 
-    across = Window.partitionBy(*([TANK, DAY] if same_day else [TANK])).orderBy(*order)
+    scope = [TANK, DAY] if same_day else [TANK]
+    across = Window.partitionBy(*scope).orderBy(*order)
     marks = {"_rim": near_an_end(reach), "_seen_from_rim": near_an_end(2 * reach)}
     core = points.withColumns({**marks, **columns(inside)}).where(~F.col("_rim"))
-    rim = points.withColumns(marks).where("_seen_from_rim").withColumns(columns(across))
-    return core.unionByName(rim.where("_rim")).drop(*marks)
+    rim = shuffle_by(points.withColumns(marks).where("_seen_from_rim"), scope, slicing.partitions)
+    return core.unionByName(rim.withColumns(columns(across)).where("_rim")).drop(*marks)
