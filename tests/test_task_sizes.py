@@ -67,6 +67,7 @@ def _most_rows_per_task(result):
         "detect_abnormal_tank_days",
         "level_without_reset",
         "despike_readings",
+        "chart_downsample",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):

@@ -22,12 +22,11 @@ def hourly_extremes(readings: DataFrame, model: LevelModel = STANDARD_MODEL) ->
         F.min(F.struct(LEVEL, point))["point"],
         F.min(F.struct(-F.col(LEVEL), point))["point"],
     )
-    return (
-        level_points(readings, model)
-        .groupBy(TANK, DAY, F.hour(TIME))
-        .agg(F.array_distinct(chosen).alias("chosen"))
-        .select(TANK, F.inline("chosen"))
-    )
+
+    def per_hour(points: DataFrame, _slicing: Slicing) -> DataFrame:
+        return points.groupBy(TANK, DAY, F.hour(TIME)).agg(F.array_distinct(chosen).alias("chosen"))
+
+    return level_points(readings, model, per_hour).select(TANK, F.inline("chosen"))
 
 
 def simplified_curve(
