@@ -68,6 +68,7 @@ def _most_rows_per_task(result):
         "level_without_reset",
         "despike_readings",
         "chart_downsample",
+        "low_fuel_episodes",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):
