@@ -70,6 +70,7 @@ def _most_rows_per_task(result):
         "chart_downsample",
         "low_fuel_episodes",
         "level_time_constant_sweep",
+        "level_hourly_grid",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):

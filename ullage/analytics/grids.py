@@ -30,7 +30,10 @@ SUMMARY_SCHEMA = (
 
 def hourly_grid(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> DataFrame:
     """The answer to a request for each of the 24 full hours of every tank-day with readings."""
-    points = level_points(readings, model)
+    return level_points(readings, model, _full_hours)
+
+
+def _full_hours(points: DataFrame, _slicing: Slicing) -> DataFrame:
     firsts = points.groupBy(TANK, DAY, F.hour(TIME).alias("hour")).agg(
         F.min(TIME).alias(MATCHED_TIME), F.min_by(LEVEL, TIME).alias(LEVEL)
     )
