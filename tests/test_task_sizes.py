@@ -7,14 +7,16 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.frames import at, write_tables
+from tests.frames import at, frame, readings, write_tables
 from tests.watching import results_of, shuffles_of
 from ullage.analytics.grids import quarter_hour_summary
+from ullage.models import adaptive
 from ullage.operators import kalman
+from ullage.operators.asof import TARGET, at_candidates, match_nearest
 from ullage.operators.slicing import MAX_GROUP_ROWS_SETTING, Density, measure_density
 from ullage.operators.tasks import ROWS_PER_TASK_SETTING, partitions_for
 from ullage.plans.catalog import QUERIES
-from ullage.schema import TANK
+from ullage.schema import TANK, VOLTAGE
 from ullage.sources.datasets import load
 
 ROWS_PER_TASK = 500
@@ -71,6 +73,7 @@ def _most_rows_per_task(result):
         "low_fuel_episodes",
         "level_time_constant_sweep",
         "level_hourly_grid",
+        "adaptive_level_filter",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):
@@ -126,3 +129,24 @@ def test_the_quarter_hour_summary_is_made_in_small_tasks(spark, fleet_dir):
     summary = quarter_hour_summary(load(_small_tasks(spark), fleet_dir, "fuel_readings"))
     assert_same_rows(summary, quarter_hour_summary(load(spark, fleet_dir, "fuel_readings")))
     assert _most_rows_per_task(summary) <= ROWS_PER_TASK
+
+
+def test_the_adaptive_filter_shuffles_only_the_trials_that_a_check_may_match(spark, fleet_dir):
+    with results_of(adaptive, "match_nearest", lambda _, *arguments: arguments[1].count()) as sizes:
+        QUERIES["adaptive_level_filter"](spark, fleet_dir)
+    tank_days = {(tank, time.date()) for tank, time, _ in ORDINARY + BUSY}
+    assert len(ASKED) <= sizes[0] <= len(ASKED) + len(tank_days)
+
+
+@pytest.mark.side_by_side
+def test_looking_back_among_candidates_finds_what_it_finds_among_all_points(spark):
+    points, density = readings(spark, ORDINARY + BUSY), Density((0,), flooded=False)
+    at_rims = [(tank, START + timedelta(minutes=5 * i)) for tank in (0, 1) for i in range(-1, 50)]
+    asked = [*ASKED, *ASKED, *at_rims, (None, START), (1, None)]
+    targets = frame(spark, f"{TANK} bigint, {TARGET} timestamp_ntz", asked)
+    candidates = at_candidates(targets, points, density, lambda rows, _: rows)
+    found, expected = (
+        match_nearest(targets, rows, [VOLTAGE], forward=False, same_day=True, density=density)
+        for rows in (candidates, points)
+    )
+    assert_same_rows(found, expected)

@@ -16,7 +16,7 @@ from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.models.regimes import DRIVING, PARKED, describe_points, with_regime
 from ullage.models.ridge import fit_ridge, prediction
 from ullage.operators import kalman
-from ullage.operators.asof import TARGET, match_nearest
+from ullage.operators.asof import CANDIDATE, TARGET, at_candidates, match_nearest
 from ullage.operators.joins import attach
 from ullage.operators.slicing import Density, Slicing, measure_density
 from ullage.operators.smoothing import reading_points
@@ -69,7 +69,7 @@ def adaptive_filter(
     factors = _choose_factors(attach(tried, lines, [TANK], "inner"))
 
     tuned = observed.withColumn("drift", F.col("drift") * _by_motion(factors))
-    filtered = density.apply(tuned, run_filter)
+    filtered = density.apply(tuned.drop("motion"), run_filter)
     corrected = clamped(F.col("filtered_liters") + prediction(_line()), 0, MAX_PLAUSIBLE_LITERS)
     levels = attach(filtered, lines, [TANK]).select(
         *filtered.columns, corrected.alias("corrected_liters")
@@ -103,9 +103,9 @@ def _try_factors(observed: DataFrame, density: Density, targets: DataFrame) -> D
     scales = [(factor, 1.0) for factor in _FACTORS]
 
     def run_trials(rows: DataFrame, slicing: Slicing) -> DataFrame:
-        return kalman.filter_trials(slicing.with_keys(rows), slicing, scales, keep=["motion"])
+        return kalman.filter_trials(rows, slicing, scales, keep=["motion", CANDIDATE])
 
-    trials = density.apply(observed, run_trials)
+    trials = at_candidates(targets, observed.drop("regime"), density, run_trials)
     matched = match_nearest(
         targets, trials, ["motion", "trials"], forward=False, same_day=True, density=density
     )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ullage.functions.clock import day_of
-from ullage.operators.slicing import Density, Slicing, common_slicing, measure_density
+from ullage.operators.slicing import Density, Slicing, Step, common_slicing, measure_density
 from ullage.operators.smoothing import Decay, narrowed, smooth_slices
 from ullage.schema import DAY, TANK, TIME
 
 TARGET = "target"
 MATCHED_TIME = "matched_time"
+CANDIDATE = "is_candidate"
 
 _ROLES = {"_is_point": F.bool_or, "_is_target": F.bool_or}
 
@@ -70,6 +71,21 @@ def match_smoothed(
     return targets.join(matches, [TANK, TARGET], "left")
 
 
+def at_candidates(targets: DataFrame, points: DataFrame, density: Density, step: Step) -> DataFrame:
+    """Run ``step`` on all points, and keep those at which looking back from a target can end.
+
+    Those are the last point at or before each target, and the last of each slice. Only they need
+    to be shuffled again for the lookup. The step has to pass the column ``is_candidate`` through.
+    """
+
+    def run(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        following = F.lead("_is_point").over(slicing.window(TIME, F.desc_nulls_last("_is_point")))
+        marked = slicing.partition(rows).withColumn(CANDIDATE, following.isNull())
+        return step(marked.where("_is_point").drop(*_ROLES), slicing).where(CANDIDATE)
+
+    return density.apply(_mix(points, targets.select(TANK, TARGET).distinct()), run).drop(CANDIDATE)
+
+
 def _mix(points: DataFrame, targets: DataFrame) -> DataFrame:
     asked = targets.select(TANK, F.col(TARGET).alias(TIME), F.lit(True).alias("_is_target"))
     marked = points.withColumn("_is_point", F.lit(True))
