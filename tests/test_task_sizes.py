@@ -75,6 +75,7 @@ def _most_rows_per_task(result):
         "level_hourly_grid",
         "adaptive_level_filter",
         "kalman_level",
+        "kalman_smoothed_history",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):
