@@ -76,6 +76,7 @@ def _most_rows_per_task(result):
         "adaptive_level_filter",
         "kalman_level",
         "kalman_smoothed_history",
+        "step_preserving_level",
     ],
 )
 def test_many_readings_make_many_tasks_and_the_same_rows(spark, fleet_dir, name):

@@ -39,7 +39,7 @@ def denoise(points: DataFrame, slicing: Slicing, penalty: float) -> DataFrame:
     def solve(pieces: DataFrame) -> DataFrame:
         narrow = pieces.select(*slicing.keys, TIME, "readings", "liters_sum")
         schema = f"{TANK} bigint, {TIME} timestamp_ntz, denoised_liters double"
-        return map_groups(narrow, slicing.keys, [TIME], step, schema)
+        return map_groups(narrow, slicing.keys, [TIME], step, schema, slicing.partitions)
 
     if not slicing.splits_days:
         return solve(points)
@@ -48,6 +48,7 @@ def denoise(points: DataFrame, slicing: Slicing, penalty: float) -> DataFrame:
     return (
         points.select(*slicing.keys, TIME, "readings")
         .unionByName(slicing.with_keys(runs), allowMissingColumns=True)
+        .transform(slicing.gather)
         .withColumn("denoised_liters", value_of_run.over(slicing.window()))
         .where(F.isnotnull("readings"))
         .select(runs.columns)
@@ -72,8 +73,8 @@ def _fused_runs(points: DataFrame, slicing: Slicing, penalty: float) -> DataFram
         summed = {name: np.add.reduceat(columns[name], starts) for name in POINT_TOTALS}
         return {**take_rows(columns, starts), **summed}
 
-    runs = map_groups(points, slicing.keys, [TIME], fuse, _RUN_FIELDS)
-    return runs.where(all_present(*slicing.keys)).repartition(*slicing.keys)
+    runs = map_groups(points, slicing.keys, [TIME], fuse, _RUN_FIELDS, slicing.partitions)
+    return slicing.gather(runs.where(all_present(*slicing.keys)))
 
 
 def _cut_at_certain_steps(points: DataFrame, slicing: Slicing, penalty: float) -> DataFrame:
@@ -104,7 +105,7 @@ def _cut_at_certain_steps(points: DataFrame, slicing: Slicing, penalty: float) -
             "pull": np.where(rises[cut], penalty, -penalty),
         }
 
-    cuts = map_groups(points, slicing.keys, [TIME], first_step, _CUT_FIELDS)
+    cuts = map_groups(points, slicing.keys, [TIME], first_step, _CUT_FIELDS, slicing.partitions)
     pull = (
         F.when(F.col(TIME) == F.col("before_cut"), F.col("pull"))
         .when(F.col(TIME) == F.col("cut_time"), -F.col("pull"))
