@@ -4,13 +4,14 @@ import pytest
 
 from tests import by_hand
 from tests.frames import at, frame, payload, readings, rows_of, sheet
-from tests.odd_fleet import HEADER
+from tests.odd_fleet import HEADER, MANY_ROWS
 from tests.stopping import stops_at, stops_while_swapping
-from tests.watching import results_of
+from tests.watching import results_of, rows_read_from
 from ullage.jobs import maintenance
 from ullage.jobs.closing_levels import ClosingLevels, correct_and_restate
 from ullage.jobs.exports import write_without_repeats
-from ullage.schema import DAY, MONTH, VOLTAGE
+from ullage.schema import DAY, MONTH, READING, TANK, VOLTAGE
+from ullage.session import settings
 from ullage.sources.staging import Change, append, compact
 from ullage.sources.store import as_stored, copy_to_store, open_store
 
@@ -22,6 +23,7 @@ STORED = [
     (1, NOON, 1000),
     (1, "2025-02-01 00:00:00", 5000),
 ]
+MANY_TIMES = [f"2025-01-07 08:{minute:02d}:00" for minute in range(MANY_ROWS + 1)]
 
 
 @pytest.mark.side_by_side
@@ -61,6 +63,67 @@ def test_corrections_rewrite_only_their_months_and_only_once(spark, tmp_path):
     assert set(store.files()) == corrected
 
 
+@pytest.mark.parametrize(("session", "passes"), [("spark", 3), ("tight", 2)])
+def test_corrections_find_their_files_while_they_are_compared(request, tmp_path, session, passes):
+    spark = request.getfixturevalue(session)
+    stored = [(tank, time, 1000) for tank in (1, 2, 3) for time in MANY_TIMES]
+    store = copy_to_store(readings(spark, stored), str(tmp_path))
+    rows = sheet(1, 1, HEADER, *([time, "7"] for time in MANY_TIMES))
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+        rows_read_from(store) as read,
+    ):
+        maintenance.apply_corrections(store, frame(spark, "workbook_rows", rows))
+    assert read.value == passes * len(stored)
+    assert rows_of(store.read(), *READING) == [
+        (tank, at(time), 7 if tank == 1 else 1000) for tank, time, _ in stored
+    ]
+
+
+def test_many_corrections_are_compared_only_with_their_own_tank_days(tight, tmp_path):
+    stored = [(tank, time, 1000) for tank in (1, 2, 3) for time in MANY_TIMES]
+    store = copy_to_store(readings(tight, stored), str(tmp_path))
+    rows = sheet(1, 1, HEADER, *([time, "1000"] for time in MANY_TIMES))
+    with results_of(maintenance, "prefilter", lambda near, *_: set(rows_of(near, TANK))) as tanks:
+        maintenance.apply_corrections(store, frame(tight, "workbook_rows", rows))
+    assert tanks == [{(1,)}]
+
+
+@pytest.mark.side_by_side
+def test_corrections_reach_repeats_in_every_file_and_spare_rows_without_a_key(either, tmp_path):
+    keyless = [(None, at(NOON), 5), (2, at(NOON), None)]
+    stored = [*keyless, *((1, time, None) for time in MANY_TIMES)]
+    store = copy_to_store(readings(either, stored), str(tmp_path / "odd [name] %20"))
+    for voltage in (7, 8, None):
+        repeats = [(1, NOON, voltage), (3, NOON, 7)] * 2
+        append(store, as_stored(readings(either, repeats), "topic"))
+    rows = [
+        *sheet(1, 1, HEADER, [], [None, None], *([time, "7"] for time in [*MANY_TIMES, NOON])),
+        *sheet(2, 3, HEADER, [NOON, "7"]),
+        *sheet(3, None, HEADER, [NOON, "4"]),
+    ]
+    report = maintenance.apply_corrections(store, frame(either, "workbook_rows", rows * 2))
+    expected = [
+        (None, at(NOON), 4, 0, "inserted"),
+        *((1, at(time), 7, 1, "corrected") for time in MANY_TIMES),
+        (1, at(NOON), 7, 6, "corrected"),
+        (3, at(NOON), 7, 6, "confirmed"),
+    ]
+    assert rows_of(report) == expected
+    remaining = readings(either, [*keyless, *(row[:3] for row in expected)])
+    assert rows_of(store.read(), *READING) == rows_of(remaining)
+
+
+@pytest.mark.side_by_side
+def test_corrections_may_be_none_or_meet_an_empty_store(spark, tmp_path):
+    store = open_store(spark, str(tmp_path))
+    assert rows_of(maintenance.apply_corrections(store, frame(spark, "workbook_rows", []))) == []
+    report = maintenance.apply_corrections(store, _emptied_at_noon(spark))
+    assert rows_of(report) == [(1, at(NOON), 5836, 0, "inserted")]
+    assert rows_of(maintenance.apply_corrections(store, frame(spark, "workbook_rows", []))) == []
+    assert _voltages(store) == [5836]
+
+
 @pytest.mark.side_by_side
 def test_a_store_can_lose_its_repeats_in_place(spark, tmp_path):
     store = _new_store(spark, tmp_path)

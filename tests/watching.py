@@ -5,8 +5,10 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
+from ullage.sources.tables import Table
 from ullage.sources.workspace import SHARED_FOLDER_SETTING
 
 
@@ -38,6 +40,24 @@ def counting_scans(rows: DataFrame) -> Iterator[tuple[DataFrame, list[float]]]:
     scans.append(read.value / rows.count())
 
 
+@contextmanager
+def rows_read_from(table: Table) -> Iterator[Accumulator]:
+    """The number of rows in all the scans of a table's files that the block plans and runs."""
+    read, scan = table.spark.sparkContext.accumulator(0), Table.scan
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def counted(self, names):
+        rows = scan(self, names)
+        return rows.mapInArrow(count, rows.schema) if self.path == table.path else rows
+
+    with patch.object(Table, "scan", counted):
+        yield read
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[list[Path]]:
     """After the block, the folders that it left in the shared folder."""

@@ -7,11 +7,11 @@ from ullage.functions.clock import HOUR_S, day_of, floor_time
 from ullage.functions.columns import row_count, sums
 from ullage.functions.level import STANDARD_MODEL, LevelModel
 from ullage.functions.payloads import good_messages
-from ullage.operators.joins import attach, prefilter
+from ullage.operators.joins import fits_broadcast, prefilter
 from ullage.schema import DAY, MONTH, READING, TANK, TIME, VOLTAGE
 from ullage.sources.staging import changing
 from ullage.sources.store import as_stored
-from ullage.sources.tables import Table
+from ullage.sources.tables import STORED_IN, Table
 from ullage.sources.workbooks import WORKBOOK, accepted_rows, parse_rows, read_headers
 from ullage.sources.workspace import cached, materialize
 
@@ -64,27 +64,52 @@ def apply_corrections(store: Table, workbook_rows: DataFrame) -> DataFrame:
         .groupBy(key)
         .agg(F.max_by(VOLTAGE, F.struct(WORKBOOK, "row_no")).alias(VOLTAGE))
     )
-    outcome = (
-        F.when(F.col("replaced_rows") == 0, "inserted")
-        .when(F.col("only_voltage") == F.col(VOLTAGE), "confirmed")
-        .otherwise("corrected")
-    )
     with changing(store) as change, cached(winners):
-        stored = prefilter(store.read_days_of(winners, TIME), winners, key)
-        held = stored.groupBy(key).agg(
-            row_count("replaced_rows"),
-            F.when(F.min(VOLTAGE) == F.max(VOLTAGE), F.min(VOLTAGE)).alias("only_voltage"),
-        )
-        compared = winners.join(held, key, "left").fillna(0, ["replaced_rows"])
-        report = materialize(
-            compared.select(*READING, "replaced_rows", outcome.alias("outcome")), "corrections"
-        )
+        stored = store.located().read_days_of(winners, TIME)
+        report = materialize(_compare(winners, stored), "corrections")
         changes = report.where((F.col("outcome") != "confirmed") | (F.col("replaced_rows") > 1))
-        replacing = changes.where(F.col("replaced_rows") > 0).select(key)
-        stale = attach(store.located().read_days_of(replacing, TIME), replacing, key, "semi")
+        replaced = changes.select(*key, F.explode("file_nos").alias("file_no"))
+        stale = replaced.join(_with_file_no(store.files_behind(stored)), "file_no")
         change.delete(store, stale, key)
         change.append(store, as_stored(changes, "correction"))
-    return report
+    return report.drop("file_nos")
+
+
+def _compare(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each winner's ``replaced_rows``, its ``outcome``, and the ``file_nos`` of those rows."""
+    held = (
+        _with_file_no(_near(stored, winners))
+        .groupBy(TANK, TIME, F.col(VOLTAGE).alias("held_voltage"), "file_no")
+        .agg(row_count("copies"))
+    )
+    outcome = (
+        F.when(F.count("copies") == 0, "inserted")
+        .when(F.bool_and(F.col("held_voltage") == F.col(VOLTAGE)), "confirmed")
+        .otherwise("corrected")
+    )
+    return (
+        winners.join(held, [TANK, TIME], "left")
+        .groupBy(*READING)
+        .agg(
+            F.zeroifnull(F.sum("copies")).alias("replaced_rows"),
+            outcome.alias("outcome"),
+            F.collect_set("file_no").alias("file_nos"),
+        )
+    )
+
+
+def _near(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Narrow the stored rows to the winners' keys or, if those are too many, to their tank-days."""
+    stored, winners = (rows.withColumn(DAY, day_of(TIME)) for rows in (stored, winners))
+    keys, tank_days = winners.agg(F.count("*"), F.count_distinct(TANK, DAY)).first()
+    if fits_broadcast(winners, keys):
+        return prefilter(stored, winners, [TANK, TIME], key_count=keys)
+    return prefilter(stored, winners, [TANK, DAY], key_count=tank_days)
+
+
+def _with_file_no(located: DataFrame) -> DataFrame:
+    """A file's name is much longer than a reading, so its hash stands for it in shuffles."""
+    return located.withColumn("file_no", F.xxhash64(STORED_IN))
 
 
 def open_archive(spark: SparkSession, path: str) -> Table:

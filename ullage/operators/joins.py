@@ -42,32 +42,21 @@ def salted_join(
     how: str = "left",
     *,
     where: Column | None = None,
+    salt: Column | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads the most common keys of ``rows`` over all partitions.
 
     With n shuffle partitions at most n keys are salted, which bounds their broadcast list. Any
     other key holds under 1/n of the rows, no more than a partition gets anyway.
-    """
-    spark = rows.sparkSession
-    partitions, hashed = int(spark.conf.get("spark.sql.shuffle.partitions")), key_hash(rows, keys)
-    common = F.broadcast(
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > max_group_rows(spark))
-        .orderBy(F.desc("count"), *keys)
-        .limit(partitions)
-        .select(hashed.alias("_key"), F.lit(partitions).alias("_salts"))
-        .distinct()
-    )
-
-    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_key", hashed).join(common, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = with_salt(rows, F.spark_partition_id() % salts)
-    copied = with_salt(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(spread, copied, [*keys, "_salt"], how, where).drop("_salt")
+    Finding those keys takes a pass over the rows. To save it, pass a ``salt`` that divides any
+    common key and is the same for a row and its facts.
+    """
+    if salt is None:
+        rows, facts = _salt_common_keys(rows, facts, keys)
+    else:
+        rows, facts = rows.withColumn("_salt", salt), facts.withColumn("_salt", salt)
+    return _join(rows, facts, [*keys, "_salt"], how, where).drop("_salt")
 
 
 def join_per_tank(rows: DataFrame, slicing: Slicing, per_tank: DataFrame) -> DataFrame:
@@ -81,10 +70,17 @@ def join_per_tank(rows: DataFrame, slicing: Slicing, per_tank: DataFrame) -> Dat
     return rows.join(per_slice, slicing.keys, "left")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep rows out of a coming shuffle if the ``wanted`` keys are few. Otherwise all rows stay."""
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, key_count: int | None = None
+) -> DataFrame:
+    """Keep rows out of a coming shuffle if the ``wanted`` keys are few. Otherwise all rows stay.
+
+    Pass ``key_count`` where their number is known already, to save the counting job.
+    """
     listed = wanted.select(*keys).distinct()
-    return rows.join(F.broadcast(listed), list(keys), "semi") if fits_broadcast(listed) else rows
+    if fits_broadcast(listed, key_count):
+        return rows.join(F.broadcast(listed), list(keys), "semi")
+    return rows
 
 
 def fits_broadcast(facts: DataFrame, count: int | None = None) -> bool:
@@ -103,6 +99,31 @@ def key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in fields))
 
 
+def _salt_common_keys(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    spark = rows.sparkSession
+    partitions, hashed = int(spark.conf.get("spark.sql.shuffle.partitions")), key_hash(rows, keys)
+    common = F.broadcast(
+        rows.groupBy(*keys)
+        .count()
+        .where(F.col("count") > max_group_rows(spark))
+        .orderBy(F.desc("count"), *keys)
+        .limit(partitions)
+        .select(hashed.alias("_key"), F.lit(partitions).alias("_salts"))
+        .distinct()
+    )
+
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.withColumn("_key", hashed).join(common, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = with_salt(rows, F.spark_partition_id() % salts)
+    copied = with_salt(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread, copied
+
+
 def _join(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, where: Column | None
 ) -> DataFrame:

@@ -13,8 +13,9 @@ from contextlib import contextmanager
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ullage.operators.joins import attach
+from ullage.operators.joins import attach, fits_broadcast, salted_join
 from ullage.sources.files import Folder
 from ullage.sources.tables import STORED_IN, Table
 
@@ -59,12 +60,13 @@ class Change:
         self.append(table, rows)
 
     def delete(self, table: Table, stale: DataFrame, key: Sequence[str]) -> None:
-        """Write the files that hold some rows of ``table.located()`` again, without their keys."""
+        """Write the files that hold some rows of ``table.located()`` again, without their keys.
+
+        A key that lies in several files has to be among the ``stale`` rows for each of them.
+        """
         found = dict(stale.groupBy(STORED_IN).count().collect())
         if found:
-            kept = attach(
-                table.scan(found), stale.select(*key), key, "anti", fact_count=sum(found.values())
-            )
+            kept = _without(table.located().scan(found), stale, key, sum(found.values()))
             self.drop(table, found)
             self.append(table, kept)
 
@@ -146,6 +148,14 @@ def compact(home: Table, *others: Table, months: Collection[int] | None = None)
                 change.append(table, table.scan(crowded))
 
 
+def _without(located: DataFrame, stale: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    keys = stale.select(*key)
+    if fits_broadcast(keys, count):
+        return attach(located, keys, key, "anti", fact_count=count)
+    # The files divide a common key already, into parts that one task has written.
+    return salted_join(located, stale.select(*key, STORED_IN), key, "anti", salt=F.hash(STORED_IN))
+
+
 def _rename_all(folder: Folder, renames: Iterable[Sequence[str]]) -> None:
     for source, target in renames:
         folder.move(source, target)

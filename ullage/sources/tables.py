@@ -10,6 +10,7 @@ from datetime import date, datetime, time, timedelta
 from functools import cached_property
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -116,9 +117,14 @@ class Table:
             rows, file = empty_frame(self.spark, schema), F.lit("")
         else:
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-            file = F.substring_index("_metadata.file_path", "/", -2 if self.partitioned_by else -1)
+            file = self._below("_metadata.file_path")
         return rows.withColumn(STORED_IN, file) if self.tells_files else rows
 
+    def files_behind(self, rows: DataFrame) -> DataFrame:
+        """The ``stored_in`` of each file that a read of this table has listed. None is opened."""
+        paths = pa.table({"path": pa.array(rows.inputFiles(), pa.string())})
+        return self.spark.createDataFrame(paths).select(self._below("path").alias(STORED_IN))
+
     def write_copy(self, rows: DataFrame, path: str) -> Self:
         """Write rows in this table's layout to a new folder, and return the table there."""
         rows = rows.select(self.schema.names).to(self.schema)
@@ -128,6 +134,9 @@ class Table:
         rows.write.parquet(path, partitionBy=self.partitioned_by)
         return replace(self, path=path, written=set())
 
+    def _below(self, path: str) -> Column:
+        return F.substring_index(path, "/", -2 if self.partitioned_by else -1)
+
     def _in_files(self, rows: DataFrame) -> DataFrame:
         moment = F.col(self.time_column).cast("timestamp_ntz")
         if self.by_tank:
