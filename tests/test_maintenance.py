@@ -1,6 +1,7 @@
 """Jobs that change the store: what they leave alone, and that they can be stopped and repeated."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.frames import at, frame, payload, readings, rows_of, sheet
@@ -10,7 +11,7 @@ from tests.watching import results_of, rows_read_from
 from ullage.jobs import maintenance
 from ullage.jobs.closing_levels import ClosingLevels, correct_and_restate
 from ullage.jobs.exports import write_without_repeats
-from ullage.schema import DAY, MONTH, READING, TANK, VOLTAGE
+from ullage.schema import DAY, MONTH, READING, TANK, TIME, VOLTAGE
 from ullage.session import settings
 from ullage.sources.staging import Change, append, compact
 from ullage.sources.store import as_stored, copy_to_store, open_store
@@ -174,6 +175,46 @@ def test_refreshing_closing_levels_writes_only_the_days_that_got_rows(spark, tmp
     assert upserts == [[(at(NOON).date(),)]]
 
 
+@pytest.mark.parametrize("until", [None, "9000-01-01"])
+def test_the_first_refresh_reads_the_store_once(either, tmp_path, until):
+    store = _new_store(either, tmp_path)
+    closing = ClosingLevels(either, str(tmp_path / "closing"))
+    with rows_read_from(store) as read:
+        closing.refresh(store.read(), until)
+    assert read.value == len(STORED)
+    assert rows_of(closing.read(), "readings") == [(1,), (2,), (2,)]
+
+
+@pytest.mark.side_by_side
+def test_rows_without_a_tank_day_give_no_closing_level_but_count_as_read(spark, tmp_path):
+    rows = [
+        *[(1, NOON, 477, "2025-01-08")] * 2,
+        (1, NOON, 5836, None),
+        (2, NOON, None, "2025-01-08"),
+        (3, NOON, 477, None),
+        (None, NOON, 477, "2025-01-09"),
+        (4, None, 477, "2025-01-10"),
+    ]
+    far_off = frame(spark, "fuel_readings", [(5, NOON, 477, "2025-01-11")]).withColumn(
+        TIME, F.col(TIME) + F.expr("INTERVAL 9000 YEARS")
+    )
+    closing = ClosingLevels(spark, str(tmp_path))
+    closing.refresh(frame(spark, "fuel_readings", rows).union(far_off))
+    assert rows_of(closing.read()) == [(1, at(NOON).date(), 2, 70.0), (2, at(NOON).date(), 1, None)]
+    assert closing.read_through() == at("2025-01-11")
+
+
+@pytest.mark.side_by_side
+def test_a_refresh_without_stored_rows_moves_on_only_if_it_is_told_how_far(spark, tmp_path):
+    closing = ClosingLevels(spark, str(tmp_path))
+    for rows in ([], [(1, NOON, 477, None)]):
+        closing.refresh(frame(spark, "fuel_readings", rows))
+        assert closing.read_through() is None
+    closing.refresh(frame(spark, "fuel_readings", []), until="2025-01-08")
+    assert closing.read_through() == at("2025-01-07 23:59:59.999999")
+    assert rows_of(closing.read()) == []
+
+
 @pytest.mark.side_by_side
 def test_a_refresh_after_a_correction_equals_a_full_recomputation(spark, tmp_path):
     store = _new_store(spark, tmp_path)

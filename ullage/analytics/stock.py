restate_levels_after_corrections: build the first closing levels in one pass

Symptom: The first refresh of the closing levels read the whole store three times.
Evidence: Three stages each read 7,884,907 rows: for the latest stored_at, for the list of touched tank-days, and for the totals, which were then joined to that list of all their own keys.
Fix: With no earlier refresh every tank-day is new, so the totals are taken straight from the store and the latest stored_at comes from the same aggregation. Later refreshes work as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2274 -> 1204 s, shuffle 8.23 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 4.67 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 772 -> 436 MB; at 6 GB of input CPU 17093 -> 10889 s, shuffle 71.08 -> 51.31 GB, spill 20.56 -> 5.32 GB, read 41.71 -> 27.60 GB, longest task 56 -> 58 s, peak JVM execution memory of a task 1309 -> 1510 MB; with hot keys, at 1 GB of input CPU 1529 -> 1281 s, shuffle 4.90 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 4.80 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -18,13 +18,16 @@ from ullage.schema import DAY, LEVEL, TANK, TIME
 DAY_TOTALS = ("readings", "weight", "weighted_liters")
 
 
-def day_totals(readings: DataFrame, model: LevelModel = STANDARD_MODEL) -> DataFrame:
-    """Per tank-day, its ``last_time`` and the sums that give its closing level without a sort."""
+def day_totals(readings: DataFrame, model: LevelModel = STANDARD_MODEL, *more: Column) -> DataFrame:
+    """Per tank-day, its ``last_time`` and the sums that give its closing level without a sort.
+
+    Any ``more`` aggregates are taken in the same pass.
+    """
     weights = model.day_weights()
     return (
         readings.withColumns(weights)
         .groupBy(TANK, day_of(TIME).alias(DAY))
-        .agg(F.max(TIME).alias("last_time"), row_count("readings"), *sums(*weights))
+        .agg(F.max(TIME).alias("last_time"), row_count("readings"), *sums(*weights), *more)
     )
 
 

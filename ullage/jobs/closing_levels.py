@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage.analytics.stock import day_totals
-from ullage.functions.clock import Moment, day_of, to_datetime, wall_clock
-from ullage.functions.columns import row_count
+from ullage.functions.clock import Moment, day_of, has_four_digit_year, to_datetime, wall_clock
+from ullage.functions.columns import all_present, row_count
 from ullage.functions.level import STANDARD_MODEL, LevelModel, level_from_weights
 from ullage.jobs.maintenance import apply_corrections
 from ullage.operators.joins import prefilter
@@ -39,17 +39,12 @@ class ClosingLevels:
         Rows stored from ``until`` on wait for the next one. While the store is being written, pass
         a moment that its writer has certainly passed.
         """
+        last = None if until is None else to_datetime(until) - timedelta(microseconds=1)
         with changing(self.table) as change:
-            done = self.read_through()
-            is_unread = F.col("stored_at") > wall_clock(done) if done else F.lit(True)
-            if until is None:
-                last = readings.where(is_unread).agg(F.max("stored_at")).first()[0]
+            if done := self.read_through():
+                self._catch_up(change, readings, done, last)
             else:
-                last = to_datetime(until) - timedelta(microseconds=1)
-            if last is not None and (done is None or last > done):
-                seen = readings.where(F.col("stored_at") <= wall_clock(last))
-                self._redo(change, seen, seen.where(is_unread))
-                change.record(_READ_THROUGH, last.isoformat())
+                self._take_all(change, readings, last)
 
     def restate(self, readings: DataFrame, changed: DataFrame) -> None:
         """Redo the tank-days that some rows fall on, whenever their readings were stored."""
@@ -60,12 +55,43 @@ class ClosingLevels:
         """The table as it is now."""
         return self.table.read().select(self.table.schema.names)
 
+    def _take_all(self, change: Change, readings: DataFrame, last: datetime | None) -> None:
+        """At first every tank-day is new, so none has to be searched for and one pass does it."""
+        # A row without a tank or a usable time gives no level, but it does count as read.
+        time = F.when(has_four_digit_year(F.col(TIME)), F.col(TIME))
+        seen = _stored_through(readings, last).withColumn(TIME, time)
+        with cached(day_totals(seen, self.model, F.max("stored_at").alias("stored_at"))) as totals:
+            if last := last or _last_stored(totals):
+                self._write(change, totals.where(all_present(*_KEY)))
+                change.record(_READ_THROUGH, last.isoformat())
+
+    def _catch_up(
+        self, change: Change, readings: DataFrame, done: datetime, last: datetime | None
+    ) -> None:
+        is_unread = F.col("stored_at") > wall_clock(done)
+        last = last or _last_stored(readings.where(is_unread))
+        if last is not None and last > done:
+            seen = _stored_through(readings, last)
+            self._redo(change, seen, seen.where(is_unread))
+            change.record(_READ_THROUGH, last.isoformat())
+
     def _redo(self, change: Change, readings: DataFrame, changed: DataFrame) -> None:
         with cached(changed.select(TANK, day_of(TIME).alias(DAY)).distinct()) as touched:
             near = on_days(readings, TIME, days_of(touched, DAY)).withColumn(DAY, day_of(TIME))
             totals = day_totals(prefilter(near, touched, _KEY), self.model).join(touched, _KEY)
-            levels = totals.withColumn("closing_level", level_from_weights())
-            change.upsert(self.table, levels, _KEY)
+            self._write(change, totals)
+
+    def _write(self, change: Change, totals: DataFrame) -> None:
+        change.upsert(self.table, totals.withColumn("closing_level", level_from_weights()), _KEY)
+
+
+def _stored_through(readings: DataFrame, last: datetime | None) -> DataFrame:
+    stored_at = F.col("stored_at")
+    return readings.where(stored_at <= wall_clock(last) if last else stored_at.isNotNull())
+
+
+def _last_stored(rows: DataFrame) -> datetime | None:
+    return rows.agg(F.max("stored_at")).first()[0]
 
 
 def compare_runs(first: DataFrame, second: DataFrame) -> DataFrame:
