@@ -1,5 +1,8 @@
 """Jobs that change the store: what they leave alone, and that they can be stopped and repeated."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,7 +67,7 @@ def test_corrections_rewrite_only_their_months_and_only_once(spark, tmp_path):
     assert set(store.files()) == corrected
 
 
-@pytest.mark.parametrize(("session", "passes"), [("spark", 3), ("tight", 2)])
+@pytest.mark.parametrize(("session", "passes"), [("spark", 2), ("tight", 2)])
 def test_corrections_find_their_files_while_they_are_compared(request, tmp_path, session, passes):
     spark = request.getfixturevalue(session)
     stored = [(tank, time, 1000) for tank in (1, 2, 3) for time in MANY_TIMES]
@@ -81,6 +84,23 @@ def test_corrections_find_their_files_while_they_are_compared(request, tmp_path,
     ]
 
 
+def test_corrected_files_keep_their_other_rows_together_and_in_time_order(spark, tmp_path):
+    store = open_store(spark, str(tmp_path))
+    for tank in (1, 2, 3):
+        repeats = [(tank, time, None) for time in MANY_TIMES] * 2
+        stored = [(tank, NOON, 1000), *repeats, (None, NOON, tank)]
+        append(store, as_stored(readings(spark, stored), "topic"))
+    kept = [[row for row in rows if row[2] != 1000] for rows in _rows_by_file(store)]
+    rows = [row for tank in (1, 2, 3) for row in sheet(tank, tank, HEADER, [NOON, "7"])]
+    in_one_task = {f"spark.sql.files.{bound}PartitionNum": 1 for bound in ("min", "max")}
+    with settings(spark, in_one_task):
+        maintenance.apply_corrections(store, frame(spark, "workbook_rows", rows))
+    added = [(tank, at(NOON), 7) for tank in (1, 2, 3)]
+    files = _rows_by_file(store)
+    assert all(rows in files for rows in kept)
+    assert [sorted(rows) for rows in files if rows not in kept] == [added]
+
+
 def test_many_corrections_are_compared_only_with_their_own_tank_days(tight, tmp_path):
     stored = [(tank, time, 1000) for tank in (1, 2, 3) for time in MANY_TIMES]
     store = copy_to_store(readings(tight, stored), str(tmp_path))
@@ -243,6 +263,11 @@ def _emptied_at_noon(spark):
     return frame(spark, "workbook_rows", sheet(1, 1, HEADER, [NOON, "5836"]))
 
 
+def _rows_by_file(store):
+    files = (pq.ParquetFile(Path(store.path, name)).read(READING) for name in store.files())
+    return [[tuple(row.values()) for row in file.to_pylist()] for file in files]
+
+
 def _voltages(store):
     return [voltage for (voltage,) in rows_of(store.read(), VOLTAGE)]
 

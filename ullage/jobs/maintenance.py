upsert_workbook_corrections: apply the changes with one read of each input

Symptom: Applying corrections read every affected store file twice, shuffled and sorted all the rows that it kept, and read the comparison report four times.
Evidence: Range partitioning sampled 7,884,907 rows and then read them again, for a 138 MB shuffle into the layout that they already had. Four stages each read the report's 730,841 rows for the same 213,989 changes.
Fix: The changes are picked from the report once, and each affected file is filtered straight into a new one, which keeps its tanks and time order. Keys that are too many to broadcast still take the shuffle join, which reads the files once already.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2526 -> 1004 s, shuffle 8.14 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.41 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 772 -> 436 MB; at 6 GB of input CPU 15814 -> 8850 s, shuffle 70.32 -> 50.52 GB, spill 20.46 -> 5.32 GB, read 31.28 -> 20.26 GB, longest task 52 -> 60 s, peak JVM execution memory of a task 1443 -> 1510 MB; with hot keys, at 1 GB of input CPU 1434 -> 1210 s, shuffle 4.81 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.54 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 772 -> 436 MB.

@@ -64,14 +64,16 @@ def apply_corrections(store: Table, workbook_rows: DataFrame) -> DataFrame:
         .groupBy(key)
         .agg(F.max_by(VOLTAGE, F.struct(WORKBOOK, "row_no")).alias(VOLTAGE))
     )
-    with changing(store) as change, cached(winners):
-        stored = store.located().read_days_of(winners, TIME)
-        report = materialize(_compare(winners, stored), "corrections")
-        changes = report.where((F.col("outcome") != "confirmed") | (F.col("replaced_rows") > 1))
-        replaced = changes.select(*key, F.explode("file_nos").alias("file_no"))
-        stale = replaced.join(_with_file_no(store.files_behind(stored)), "file_no")
-        change.delete(store, stale, key)
-        change.append(store, as_stored(changes, "correction"))
+    is_change = (F.col("outcome") != "confirmed") | (F.col("replaced_rows") > 1)
+    with changing(store) as change:
+        with cached(winners):
+            stored = store.located().read_days_of(winners, TIME)
+            report = materialize(_compare(winners, stored), "corrections")
+        with cached(report.where(is_change).select(*READING, "file_nos")) as changes:
+            replaced = changes.select(*key, F.explode("file_nos").alias("file_no"))
+            stale = replaced.join(_with_file_no(store.files_behind(stored)), "file_no")
+            change.delete(store, stale, key, merge_files=False)
+            change.append(store, as_stored(changes, "correction"))
     return report.drop("file_nos")
 
 

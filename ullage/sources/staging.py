@@ -59,16 +59,26 @@ class Change:
         self.drop(table, table.entries(partitions))
         self.append(table, rows)
 
-    def delete(self, table: Table, stale: DataFrame, key: Sequence[str]) -> None:
+    def delete(
+        self, table: Table, stale: DataFrame, key: Sequence[str], *, merge_files: bool = True
+    ) -> None:
         """Write the files that hold some rows of ``table.located()`` again, without their keys.
 
         A key that lies in several files has to be among the ``stale`` rows for each of them.
+
+        Merging what is left of those files takes a shuffle. Without ``merge_files`` each is written
+        by itself, unless the stale keys are too many to broadcast and the rows move anyway.
         """
         found = dict(stale.groupBy(STORED_IN).count().collect())
         if found:
-            kept = _without(table.located().scan(found), stale, key, sum(found.values()))
+            count = sum(found.values())
+            kept = _without(table.located().scan(found), stale, key, count)
             self.drop(table, found)
-            self.append(table, kept)
+            if merge_files or not fits_broadcast(stale.select(*key), count):
+                self.append(table, kept)
+            else:
+                staged = table.write_as_read(kept, self._next_folder())
+                self._bring_in(table, staged.folder, staged.files())
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """As :meth:`append`, in place of the rows with their keys. A key never changes its day."""

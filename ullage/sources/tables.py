@@ -8,6 +8,7 @@ from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, time, timedelta
 from functools import cached_property
+from threading import Lock
 from typing import Self
 
 import pyarrow as pa
@@ -27,11 +28,22 @@ from ullage.functions.clock import (
     wall_clock,
 )
 from ullage.schema import MONTH, TANK
+from ullage.session import settings
 from ullage.sources.datasets import empty_frame
 from ullage.sources.files import Folder, literal_path
 
 STORED_IN = "stored_in"
 
+_FILE_BY_FILE = {
+    # No task reads two files, whose rows would follow each other out of time order.
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+    # A task then holds one month, and with a writer to spare Spark does not sort it by month.
+    "spark.sql.maxConcurrentOutputFileWriters": 2,
+}
+# Threads share a session's settings, so one must not restore them while another relies on them.
+_FILE_BY_FILE_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class Table:
@@ -134,6 +146,15 @@ class Table:
         rows.write.parquet(path, partitionBy=self.partitioned_by)
         return replace(self, path=path, written=set())
 
+    def write_as_read(self, rows: DataFrame, path: str) -> Self:
+        """As :meth:`write_copy`, for rows of a :meth:`scan` that were filtered but not shuffled.
+
+        They are in the table's layout already, so each file's rows go straight into a new file.
+        """
+        with _FILE_BY_FILE_LOCK, settings(self.spark, _FILE_BY_FILE):
+            rows.drop(STORED_IN).write.parquet(path, partitionBy=self.partitioned_by)
+        return replace(self, path=path, written=set())
+
     def _below(self, path: str) -> Column:
         return F.substring_index(path, "/", -2 if self.partitioned_by else -1)
 
