@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from tests.frames import at, frame, payload, rows_of, sheet
-from tests.odd_fleet import HEADER
+from tests.odd_fleet import HEADER, MANY_ROWS
 from tests.stopping import stops_at, stops_while_swapping
-from tests.watching import results_of, scratch_tables
+from tests.watching import results_of, scratch_tables, shuffles_of
 from ullage.functions.free_form_times import parse_free_form_time
 from ullage.jobs.publishing import (
     Backfill,
@@ -158,6 +158,34 @@ def test_line_breaks_in_every_record_hide_no_column(spark, tmp_path):
         ]
 
 
+def test_only_records_of_several_lines_are_shuffled_to_be_numbered(spark, tmp_path):
+    _write(tmp_path / "long.csv", "a,b\n" * 500 + '"c\nd",e\n')
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+        read_rows(spark, [str(tmp_path / "long.csv")]) as rows,
+    ):
+        assert len(rows.collect()) == 501
+        assert [moved for moved, _ in shuffles_of(rows)] == [1]
+
+
+def test_equal_empty_and_odd_files_are_each_numbered_by_themselves(either, tmp_path):
+    odd = "a,b\n\n" + "1,2\n" * MANY_ROWS + ',\n"never\nclosed'
+    texts = {"first.csv": odd, "copy.csv": odd, "empty.csv": "", "blank.csv": "\n\n"}
+    for name, text in texts.items():
+        _write(tmp_path / name, text)
+    records = [["a", "b"], *[["1", "2"]] * MANY_ROWS, ["", ""], []]
+    with (
+        settings(either, {"spark.sql.files.maxPartitionBytes": 7}),
+        read_rows(either, [str(tmp_path / name) for name in texts]) as rows,
+    ):
+        found = [(Path(file).name, *row) for file, *row in rows_of(rows, "file", "row_no", "cells")]
+    assert found == [
+        (name, *row) for name in ("copy.csv", "first.csv") for row in enumerate(records, 1)
+    ]
+    with read_rows(either, [str(tmp_path / "empty.csv")]) as rows:
+        assert rows_of(rows) == []
+
+
 @pytest.mark.side_by_side
 def test_the_export_of_a_single_sensor_needs_no_tank_column(spark, tmp_path):
     _write(tmp_path / "in" / "fuel.csv", f"ServerDateTime,AnalogIN1\n{NOON},4114\n")

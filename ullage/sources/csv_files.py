backfill_csv_to_store: work out where each split starts only once

Symptom: To number the records of CSV files, every line was shuffled four more times and the starts of the splits were computed four times.
Evidence: Headers and data rows each ran the join for whole and for multi-line records: four shuffles of 808,947 lines, 107 MB in all, to meet a table of 1,419 rows.
Fix: The starts are computed once per batch, keyed by file number, and broadcast when a count shows them to be few, so the lines stay where they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1213 -> 1304 s, shuffle 1.98 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.74 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4928 -> 4851 s, shuffle 11.91 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 41.40 -> 28.51 GB, longest task 174 -> 201 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1266 -> 1115 s, shuffle 2.04 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 4.88 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ullage.operators.joins import attach
 from ullage.sources.files import literal_path
 from ullage.sources.workspace import cached
 
@@ -20,7 +21,7 @@ _ENDS_IN_QUOTES = rf"\A(?:{_CELL},)*+{_IN_QUOTES}\z"
 
 # A split may start outside or inside quotes, and its lines are first traced for both cases.
 _CASES = ("outside", "inside")
-_SPLIT = [FILE, "split"]
+_SPLIT = [FILE_NO, "split"]
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
@@ -54,13 +55,16 @@ def read_rows(spark: SparkSession, paths: Sequence[str]) -> Iterator[DataFrame]:
         F.monotonically_increasing_id().alias("position"),
         "value",
     )
-    with cached(_trace_splits(lines)) as traced:
-        yield _records(traced.join(_split_starts(traced), _SPLIT))
+    with (
+        cached(_trace_splits(lines).withColumn(FILE_NO, F.xxhash64(FILE))) as traced,
+        cached(_split_starts(traced)) as starts,
+    ):
+        yield _records(attach(traced, starts, _SPLIT, "inner"))
 
 
 def _trace_splits(lines: DataFrame) -> DataFrame:
     """Per case, whether each line leaves a cell ``open``, and the ``records`` that it has seen."""
-    so_far = Window.partitionBy(_SPLIT).orderBy("position").rowsBetween(*_SO_FAR)
+    so_far = Window.partitionBy(FILE, "split").orderBy("position").rowsBetween(*_SO_FAR)
     line, has_quotes = F.col("value"), F.col("value").contains('"')
     opens = has_quotes & line.rlike(_ENDS_IN_QUOTES)
     stays_open = ~has_quotes | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
@@ -108,7 +112,7 @@ def _split_starts(traced: DataFrame) -> DataFrame:
             for case in _CASES
         )
     )
-    so_far = Window.partitionBy(FILE).orderBy("split").rowsBetween(*_SO_FAR)
+    so_far = Window.partitionBy(FILE_NO).orderBy("split").rowsBetween(*_SO_FAR)
     earlier = F.sum(_actual("records")).over(so_far) - _actual("records")
     return (
         _with_quote_state(last_lines, F.col("open_outside"), F.col("open_inside"), so_far)
@@ -127,11 +131,10 @@ def _records(lines: DataFrame) -> DataFrame:
     numbered = lines.withColumn("row_no", row_no.cast("int"))
     is_fragment = _actual("open") | _actual("was_open")
     fragments = F.sort_array(F.collect_list(F.struct("split", "position", "value")))["value"]
-    joined = numbered.where(is_fragment).groupBy(FILE, "row_no").agg(F.array_join(fragments, "\n"))
-    whole = numbered.where(~is_fragment & (F.col("value") != "")).select(FILE, "row_no", "value")
-    return whole.union(joined).select(
-        FILE, F.xxhash64(FILE).alias(FILE_NO), "row_no", _cells(F.col("value")).alias("cells")
-    )
+    record = [FILE, FILE_NO, "row_no"]
+    joined = numbered.where(is_fragment).groupBy(record).agg(F.array_join(fragments, "\n"))
+    whole = numbered.where(~is_fragment & (F.col("value") != "")).select(*record, "value")
+    return whole.union(joined).select(*record, _cells(F.col("value")).alias("cells"))
 
 
 def _cells(record: Column) -> Column:
